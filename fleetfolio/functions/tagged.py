@@ -10,6 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from fleetfolio.functions.columns import let
 from fleetfolio.functions.json_text import parse_whole
 from fleetfolio.functions.numbers import shortest_decimal, without_trailing_zeros
 from fleetfolio.functions.utc import format_iso, parse_iso
@@ -60,7 +61,7 @@ def encode_row(schema: T.StructType) -> Column:
 def decode_row(attrs: Column, schema: T.StructType) -> Column:
     """An item as a struct of `schema`. A value that is missing or doesn't fit its field is null."""
     item = read_attributes(attrs, {field.name: _shape(field.dataType) for field in schema})
-    return _untag_fields(item, schema)
+    return let(item, lambda found: _untag_fields(found, schema))
 
 
 def _quoted(name: str) -> str:

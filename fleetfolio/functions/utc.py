@@ -96,5 +96,8 @@ def parse_iso(text: Column) -> Column:
 
 def format_iso(time: Column | str) -> Column:
     """UTC text without a zone, with six decimals, or none on a whole second."""
-    wall_clock = F.timestamp_add("MICROSECOND", F.unix_micros(time), F.expr("TIMESTAMP_NTZ '1970-01-01'"))
-    return F.replace(F.date_format(wall_clock, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"), F.lit(".000000"))
+    # date_format would pass through the session's zone, which has no 02:30 on the night that clocks go forward.
+    fraction = F.pmod(F.unix_micros(time), F.lit(micros(SECOND)))
+    second = F.timestamp_add("MICROSECOND", F.unix_micros(time) - fraction, F.expr("TIMESTAMP_NTZ '1970-01-01'"))
+    decimals = F.when(fraction == 0, "").otherwise(F.concat(F.lit("."), F.lpad(fraction.cast("string"), 6, "0")))
+    return F.concat(F.replace(second.cast("string"), F.lit(" "), F.lit("T")), decimals)

@@ -7,16 +7,12 @@ from pyspark.sql import functions as F
 
 from fleetfolio.functions.codec import canonical_document
 from fleetfolio.functions.columns import let, not_null, once
-from fleetfolio.functions.json_text import elements, json_type, member, parse_whole, string_value
+from fleetfolio.functions.json_text import member, members, parse_whole, string_value
 from fleetfolio.functions.numbers import digits_to_long, shortest_decimal
 from fleetfolio.functions.utc import utc_date
 from fleetfolio.operators.picking import greatest_per_key
 
 
-def _body() -> Column:
-    return parse_whole(F.col("body"), "VARIANT")
-
-
 def listing_forms() -> Column:
     """The elements of a listing's `myforms` array; null if the body has no such array."""
     return parse_whole(F.col("body"), "STRUCT<myforms: ARRAY<VARIANT>>")["myforms"]
@@ -49,15 +45,22 @@ def is_under(document: Column, types: Sequence[str], parent_id: int) -> Column:
     return has_type & (identifier_text(member(document, "parent_form_id")) == str(parent_id))
 
 
-def list_children(pages: DataFrame, types: Sequence[str], parent_id: int, limit: int) -> DataFrame:
-    """The `limit` forms with the lowest ids among those of `types` under a parent, each as last seen."""
+def list_children(
+    pages: DataFrame, types: Sequence[str], parent_id: int, limit: int, with_template: bool = True
+) -> DataFrame:
+    """The `limit` forms with the lowest ids among those of `types` under a parent, each as last seen.
+
+    A form counts only if its id is written in digits alone, whether as a number or as text.
+    """
     document = F.col("document")
+    written_id = member(document, "id")
+    id_text = F.when(F.schema_of_variant(written_id).isin("STRING", "BIGINT"), written_id.cast("string"))
+    shown = document if with_template else F.map_filter(members(document), lambda name, _: name != "decode_template")
     children = (
         pages.select("response_id", F.posexplode(page_documents()).alias("pos", "document"))
         .where(is_under(document, types, parent_id))
-        .withColumn("id", digits_to_long(identifier_text(member(document, "id"))))
+        .withColumns({"id": digits_to_long(id_text), "json": F.to_json(shown)})
         .where(not_null("id"))
-        .withColumn("json", F.to_json(document))
     )
     first_page = greatest_per_key(children, ["id"], ["response_id", "pos", "json"]).orderBy("id").limit(limit)
     return first_page.select("id", "response_id", canonical_document(F.col("json")).alias("doc"))
@@ -68,7 +71,7 @@ def fault(content: Column) -> Column:
     return (
         F.when(content.isNotNull(), None)
         .when(F.col("body").isNull(), "call_failed")
-        .when(_body().isNull(), "not_json")
+        .when(parse_whole(F.col("body"), "VARIANT").isNull(), "not_json")
         .otherwise("unexpected_shape")
     )
 
@@ -81,7 +84,3 @@ def daily_outcomes(responses: DataFrame, endpoint: str, content: Column) -> Data
         .groupBy(F.lit(endpoint).alias("endpoint"), "fetch_date", "outcome")
         .agg(F.count("*").alias("responses"))
     )
-
-
-def is_object(value: Column) -> Column:
-    return json_type(value) == "object"

@@ -34,12 +34,8 @@ class SearchResult:
     scanned: int
     matched: int
 
-
-@dataclass(frozen=True)
-class PageSearchResult(SearchResult):
-    """Also lists the responses that held no documents, with their `fault`."""
-
-    errors: DataFrame
+    def __str__(self) -> str:
+        return f"scanned {self.scanned} documents, matched {self.matched}"
 
 
 def _item_texts(store: Store, term: str | None = None) -> Column:
@@ -61,10 +57,11 @@ def _segment() -> Column:
     return F.pmod("id", F.lit(SEGMENTS)).cast("int")
 
 
-def _save(matches: DataFrame, output: str, scanned: int, matched: int) -> None:
-    log.info("scanned %d documents, matched %d", scanned, matched)
-    if matched:
-        write_json_lines(matches, "doc", output)
+def _save(result: SearchResult, output: str) -> SearchResult:
+    log.info("%s", result)
+    if result.matched:
+        write_json_lines(result.matches, "doc", output)
+    return result
 
 
 def search_store(items: DataFrame, term: str, output: str, store: Store = BY_ID) -> SearchResult:
@@ -76,14 +73,16 @@ def search_store(items: DataFrame, term: str, output: str, store: Store = BY_ID)
         .select(store.key, store.document().alias("doc"))
     )
     matches, counts = stage_measured(found, matched=F.count("*"))
-    _save(matches, output, **scan.get, **counts)
-    return SearchResult(matches, **scan.get, **counts)
+    return _save(SearchResult(matches, scan.get["scanned"], counts["matched"]), output)
 
 
-def search_pages(pages: DataFrame, types: Sequence[str], parent_id: int, term: str, output: str) -> PageSearchResult:
+def search_pages(
+    pages: DataFrame, types: Sequence[str], parent_id: int, term: str, output: str, errors: str
+) -> SearchResult:
     """Find the forms of `types` under a parent with `term` in a section, once per time that they are listed.
 
-    They are saved as JSON lines unless there are none. A response without documents doesn't stop the search.
+    They are saved as JSON lines unless there are none. Responses without an array of documents don't stop
+    the search; if there are any, they are written to `errors` with their fault.
     """
     document = F.col("document")
     in_sections = plain_texts(member(document, "decode_template"))["sections"]
@@ -99,11 +98,9 @@ def search_pages(pages: DataFrame, types: Sequence[str], parent_id: int, term: s
     )
     kept, counts = stage_measured(kept, matched=F.count("pos"), faults=F.count("fault"))
     if counts["faults"]:
-        log.warning("%d responses held no array of documents", counts["faults"])
-    matches = kept.where(not_null("pos")).drop("fault")
-    _save(matches, output, scan.get["scanned"], counts["matched"])
-    errors = kept.where(not_null("fault")).select("response_id", "fault")
-    return PageSearchResult(matches, scan.get["scanned"], counts["matched"], errors)
+        log.warning("%d responses held no array of documents; see %s", counts["faults"], errors)
+        kept.where(not_null("fault")).select("response_id", "fault").write.parquet(errors)
+    return _save(SearchResult(kept.where(not_null("pos")).drop("fault"), scan.get["scanned"], counts["matched"]), output)
 
 
 def search_capped(items: DataFrame, term: str, per_segment: int, output: str) -> DataFrame:

@@ -29,6 +29,13 @@ class Store:
     def table(self, spark: SparkSession, location: str) -> KeyedTable:
         return KeyedTable(spark, location, f"{self.key} {self.key_type}, attrs STRING", [self.key])
 
+    def read(self, spark: SparkSession, location: str) -> DataFrame:
+        """The items of an existing store. A mistyped location is an error, not an empty store."""
+        table = self.table(spark, location)
+        if not table.exists():
+            raise FileNotFoundError(f"there is no document store at {location}")
+        return table.read()
+
     def key_to_read(self, typed: Column) -> Column:
         """The key that a lookup means. Reading is lenient: ' 42' and '42abc' both mean the id 42."""
         return leading_integer(typed) if self.numeric_key else typed
@@ -66,3 +73,5 @@ BY_ID = Store(
     update_types=("string",),
     single_updates=False,
 )
+
+STORES = {store.name: store for store in (BY_CODE, BY_ID)}

@@ -5,7 +5,7 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetfolio.forms.responses import detail_template, fault, identifier_text, is_object, listing_forms
+from fleetfolio.forms.responses import detail_template, fault, identifier_text, listing_forms
 from fleetfolio.forms.stores import BY_CODE
 from fleetfolio.functions.codec import text_attrs
 from fleetfolio.functions.columns import let, not_null
@@ -40,7 +40,7 @@ def listed_forms(listings: DataFrame) -> DataFrame:
     status = (
         F.when(F.col("pos").isNull(), F.col("fault"))
         .when(not_null("form_id", "code"), "valid")
-        .when(~is_object(form), "not_object")
+        .when(json_type(form) != "object", "not_object")
         .when(F.col("form_id").isNull(), "bad_id")
         .otherwise("bad_code")
     )
@@ -63,22 +63,23 @@ def listed_forms(listings: DataFrame) -> DataFrame:
 
 
 def latest_templates(details: DataFrame) -> DataFrame:
-    """Per `form_id`, the JSON text of the `template` in its newest response; null if that one is unusable."""
+    """Per `form_id`, whether its newest response `has_template`, and if so the `template` as JSON text."""
     in_key_order = F.from_json("body", "myform STRUCT<decode_template: STRING>")["myform"]["decode_template"]
 
-    def as_json(template: Column) -> Column:
-        return F.when(json_type(template).isin("array", "object"), in_key_order).otherwise(F.to_json(template))
+    def as_json(sorted_json: Column) -> Column:
+        return F.when(sorted_json.substr(1, 1).isin("[", "{"), in_key_order).otherwise(sorted_json)
 
     newest = greatest_per_key(details, ["form_id"], ["response_id", "body"])
-    return newest.select("form_id", F.lit(True).alias("responded"), let(detail_template(), as_json).alias("template"))
+    template = let(F.to_json(detail_template()), as_json)
+    return newest.select("form_id", detail_template().isNotNull().alias("has_template"), template.alias("template"))
 
 
 def validate_listings(listings: DataFrame, details: DataFrame) -> DataFrame:
     """For every listed element, whether the sync accepts it, and if so whether its template can be found."""
     template_status = (
         F.when(F.col("status") != "valid", None)
-        .when(F.col("responded").isNull(), "no_response")
-        .when(not_null("template"), "found")
+        .when(F.col("has_template").isNull(), "no_response")
+        .when(F.col("has_template"), "found")
         .otherwise("unusable")
     )
     forms = listed_forms(listings).where(not_null("pos")).drop("form")

@@ -2,12 +2,13 @@
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, StructType
 
 from fleetfolio.forms.stores import Store
 from fleetfolio.functions.columns import is_blank, not_null, once
+from fleetfolio.functions.json_text import members, parse_whole
 from fleetfolio.functions.tagged import decode_row, encode_row
 from fleetfolio.sources.outputs import write_json_lines
 from fleetfolio.sources.scratch import stage_measured
@@ -43,11 +44,20 @@ def export_items(rows: DataFrame, key: str, output: str) -> DataFrame:
     """
     keyed = rows.where(~is_blank(F.col(key).cast("string")))
     write_json_lines(keyed.select(encode_row(rows.schema).alias("item")), "item", output)
-    return read_item_lines(rows.sparkSession, output, key)
+    lines = rows.sparkSession.read.text(output).toDF("item")
+    return lines.select(_key_of(F.col("item"), key, "STRING").alias(key), "item")
 
 
-def read_item_lines(spark: SparkSession, location: str, key: str) -> DataFrame:
-    """JSON lines of whole tagged items, as the text of their `key` attribute and the `item`."""
-    item = F.col("value")
-    key_text = decode_row(item, StructType().add(key, "string"))[key]
-    return spark.read.text(location).select(key_text.alias(key), item.alias("item"))
+def import_items(spark: SparkSession, location: str, store: Store) -> DataFrame:
+    """Read JSON lines of whole tagged items as the store's key and `attrs`.
+
+    A line that is unreadable or lacks a usable key comes back unchanged, under a null key.
+    """
+    line = F.col("value")
+    others = F.map_filter(members(parse_whole(line, "VARIANT")), lambda name, _: name != store.key)
+    keyed = spark.read.text(location).withColumn(store.key, once(_key_of(line, store.key, store.key_type)))
+    return keyed.select(store.key, F.when(not_null(store.key), F.to_json(others)).otherwise(line).alias("attrs"))
+
+
+def _key_of(item: Column, key: str, key_type: str) -> Column:
+    return decode_row(item, StructType().add(key, DataType.fromDDL(key_type)))[key]

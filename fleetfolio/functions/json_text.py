@@ -11,15 +11,8 @@ _STRICT = {
     "columnNameOfCorruptRecord": "misfit",
 }
 
-# The JSON type that a value's first character announces. Every other character starts a number.
-_TYPE_BY_FIRST_CHARACTER = {
-    '"': "string",
-    "{": "object",
-    "[": "array",
-    "t": "boolean",
-    "f": "boolean",
-    "n": "null",
-}
+# JSON types by the first two letters of the SQL type that Spark infers for a value.
+_JSON_TYPES = "ST:string,BI:number,DE:number,DO:number,BO:boolean,VO:null,AR:array,OB:object"
 
 
 def parse_checked(text: Column, data_type: str) -> Column:
@@ -48,9 +41,7 @@ def parse_whole(text: Column, data_type: str) -> Column:
 
 def json_type(value: Column) -> Column:
     """'string', 'number', 'boolean', 'null', 'array' or 'object' for a variant; null if it is missing."""
-    types = {**_TYPE_BY_FIRST_CHARACTER, **dict.fromkeys("-0123456789", "number")}
-    by_character = F.str_to_map(F.lit(",".join(f"{first}:{name}" for first, name in types.items())))
-    return F.try_element_at(by_character, F.substring(F.to_json(value), 1, 1))
+    return F.try_element_at(F.str_to_map(F.lit(_JSON_TYPES)), F.substring(F.schema_of_variant(value), 1, 2))
 
 
 def member(value: Column, name: str) -> Column:

@@ -1,9 +1,11 @@
-"""Fitting small models to large tables: a curve per group, and clusters."""
+"""Fitting small models to large tables: a curve per group, a classifier, and clusters."""
 
+import math
 from collections.abc import Sequence
 
+from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -56,6 +58,38 @@ def quadratic_at(curve: Column, x: float) -> Column:
     return curve["c0"] + offset * (curve["c1"] + offset * curve["c2"])
 
 
+def _half_octave(name: str) -> Column:
+    """A number's sign and magnitude in steps of sqrt(2), as one integer from -129 to 129 that keeps the order."""
+    value = F.nanvl(F.col(name).cast("double"), F.lit(0.0))
+    step = F.least(F.greatest(F.floor(2 * F.log2(F.abs(value))), F.lit(-64)), F.lit(64))
+    return F.signum(value) * (step + 65)
+
+
+def with_tree_probability(
+    rows: DataFrame, training: DataFrame, features: Sequence[str], label: str, column: str, max_depth: int = 6
+) -> DataFrame:
+    """Add to `rows` the probability of the boolean `label`, from a decision tree fitted to all of `training`.
+
+    One pass counts the training rows per cell of a logarithmic grid, and the tree is grown on the weighted
+    cells. It samples nothing, so it is the same however the rows are ordered or split. With only one class
+    in training that class is certain, and with no rows the probability is a half.
+    """
+    cell = F.array(*map(_half_octave, features))
+    cells, seen = stage_measured(
+        training.groupBy(cell.alias("cell"), F.col(label).cast("double").alias("label")).count(),
+        cells=F.count("*"),
+        labels=F.collect_set("label"),
+    )
+    if len(seen["labels"]) < 2:
+        return rows.withColumn(column, F.lit(max(seen["labels"], default=0.5)))
+    # Spark samples candidate splits only from more than maxBins squared rows.
+    learner = DecisionTreeClassifier(weightCol="count", maxDepth=max_depth, maxBins=math.isqrt(seen["cells"]) + 64)
+    examples = cells.withColumn("features", array_to_vector(F.col("cell")))
+    tree = learner.fit(examples.withMetadata("label", {"ml_attr": {"type": "nominal", "num_vals": 2}}))
+    scored = tree.transform(rows.withColumn("features", array_to_vector(cell)))
+    return scored.select(*rows.columns, vector_to_array(F.col("probability"))[1].alias(column))
+
+
 def assign_clusters(rows: DataFrame, features: Sequence[str], clusters: int, column: str) -> DataFrame:
     """Add a k-means cluster number, learned on the standardised `features`.
 

@@ -4,7 +4,8 @@ from collections.abc import Iterator
 from itertools import islice
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -39,20 +40,21 @@ def connected_components(links: DataFrame) -> DataFrame:
 def _contract_within_tasks(links: DataFrame) -> DataFrame:
     """Bring each node's links to lesser nodes together, and point whatever a task sees connected at its least."""
 
-    def contract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         while chunk := list(islice(batches, _BATCHES_PER_CONTRACTION)):
-            codes, nodes = pd.factorize(pd.concat(chunk).to_numpy().ravel(), sort=True)
-            ends = codes.reshape(-1, 2)
+            named = pa.chunked_array([batch[side] for side in ("node", "other") for batch in chunk])
+            nodes = named.unique().sort()
+            ends = pc.index_in(named, nodes).to_numpy().reshape(2, -1)
             least = np.arange(len(nodes))
-            while len(ends := ends[ends[:, 0] != ends[:, 1]]):
-                np.minimum.at(least, ends.max(axis=1), ends.min(axis=1))
+            while (ends := ends[:, ends[0] != ends[1]]).size:
+                np.minimum.at(least, ends.max(axis=0), ends.min(axis=0))
                 while not np.array_equal(least, jumped := least[least]):
                     least = jumped
                 ends = least[ends]
-            moved = least != np.arange(len(nodes))
-            yield pd.DataFrame({"node": nodes[moved], "other": nodes[least[moved]]})
+            moved = np.flatnonzero(least != np.arange(len(nodes)))
+            yield pa.record_batch({"node": nodes.take(moved), "other": nodes.take(least[moved])})
 
-    return links.hint("rebalance", "node").mapInPandas(contract, links.schema)
+    return links.hint("rebalance", "node").mapInArrow(contract, links.schema)
 
 
 def _forms_stars(links: DataFrame) -> bool:

@@ -24,6 +24,7 @@ MAX_SLICES = 20_000
 
 _SLICES_PER_TASK = 4
 _SAMPLED_ROWS_PER_SLICE = 16
+_MICROSECONDS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 _EARLIER_ROWS = (Window.unboundedPreceding, -1)
 
 
@@ -31,14 +32,36 @@ _EARLIER_ROWS = (Window.unboundedPreceding, -1)
 class Slicing:
     """One sequence per value of `keys`, in ascending `order` with nulls first, and where the long ones are cut.
 
-    `slice` never decreases along a sequence. `is_cut` tells the rows of sequences with several slices, and
-    is None if there are no such sequences.
+    Each of the `cuts` is the hash of a key, and the JSON text of a place in that key's sequence.
     """
 
     keys: Sequence[str]
     order: Sequence[str]
-    slice: Column
-    is_cut: Column | None
+    cuts: Sequence[tuple[int, str]] = ()
+
+    def is_cut(self) -> Column:
+        """Whether a row belongs to a sequence with several slices."""
+        hashes = ", ".join(f"{key}L" for key in sorted({key for key, _ in self.cuts}))
+        return F.expr(f"{_key_hash(self.keys)} IN ({hashes})")
+
+    def with_slice(self, rows: DataFrame) -> DataFrame:
+        """Add the number of each row's slice, which never decreases along a sequence."""
+        rows = rows.withColumn(SLICE, F.lit(0))
+        if not self.cuts:
+            return rows
+        columns = [*self.keys, *self.order]
+        listed = F.lit(f"[{','.join(place for _, place in self.cuts)}]")
+        cuts = F.sort_array(F.from_json(listed, ArrayType(rows.select(columns).schema)))
+        rows = rows.withColumns({"_cuts": cuts, "_place": F.when(self.is_cut(), F.struct(*columns))})
+        # A binary search for the cuts up to the row. One projection per step keeps it in generated code.
+        for bit in reversed(range(len(self.cuts).bit_length())):
+            ahead = f"{SLICE} + {1 << bit}"
+            rows = rows.withColumn(SLICE, F.expr(f"if(_place >= get(_cuts, {ahead} - 1), {ahead}, {SLICE})"))
+        return rows.drop("_cuts", "_place")
+
+
+def _key_hash(keys: Sequence[str]) -> str:
+    return f"xxhash64({', '.join(['0', *(f'`{key}`' for key in keys)])})"
 
 
 def plan_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Slicing:
@@ -52,36 +75,17 @@ def plan_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> S
     total = places.count()
     min_rows = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, "4000"))
     slices = min(total // min_rows, _SLICES_PER_TASK * parallelism(spark), MAX_SLICES)
-    key_hash = f"xxhash64({', '.join(['0', *(f'`{key}`' for key in keys)])})"
-    cuts = _sample_cuts(places, key_hash, total, slices) if slices > 1 else []
-    # A sequence that holds two cuts is longer than a slice. The others stay whole.
-    long_keys = {key for key, held in Counter(key for key, _ in cuts).items() if held > 1 or not keys}
-    cuts = [place for key, place in cuts if key in long_keys]
-    if not cuts:
-        return Slicing(keys, order, F.lit(0), None)
-    is_cut = F.expr(f"{key_hash} IN ({', '.join(f'{key}L' for key in sorted(long_keys))})")
-    sorted_cuts = F.sort_array(F.from_json(F.lit(f"[{','.join(cuts)}]"), ArrayType(places.schema)))
-    position = _count_at_most(sorted_cuts, len(cuts), F.struct(*places.columns))
-    return Slicing(keys, order, F.when(is_cut, position).otherwise(0), is_cut)
-
-
-def _sample_cuts(places: DataFrame, key_hash: str, total: int, slices: int) -> list[tuple[int, str]]:
-    """Evenly spaced rows of a sorted sample, each as the hash of its key and its JSON text."""
+    if slices < 2:
+        return Slicing(keys, order)
+
     wanted = slices * _SAMPLED_ROWS_PER_SLICE
     sample = places.sample(min(1.0, wanted / total), seed=0).orderBy(*places.columns).limit(2 * wanted)
-    drawn = sample.select(F.expr(key_hash), F.to_json(F.struct(*places.columns))).collect()
+    drawn = sample.select(F.expr(_key_hash(keys)), F.to_json(F.struct(*places.columns), _MICROSECONDS)).collect()
     step = max(1, len(drawn) // slices)
-    return [tuple(row) for row in drawn[step::step]]
-
-
-def _count_at_most(ascending: Column, length: int, value: Column) -> Column:
-    """How many elements of an ascending array are at most `value`, by binary search."""
-    strides = F.lit([1 << bit for bit in reversed(range(length.bit_length()))])
-
-    def advance(count: Column, stride: Column) -> Column:
-        return F.when(F.get(ascending, count + stride - 1) <= value, count + stride).otherwise(count)
-
-    return F.aggregate(strides, F.lit(0), advance)
+    cuts = drawn[step::step]
+    # A sequence that holds two cuts is longer than a slice. The others stay whole.
+    held = Counter(key for key, _ in cuts)
+    return Slicing(keys, order, [(key, place) for key, place in cuts if held[key] > 1 or not keys])
 
 
 def accumulate(
@@ -98,19 +102,19 @@ def accumulate(
     measures = {**sums, **maxima}
     combine = {**dict.fromkeys(sums, F.sum), **dict.fromkeys(maxima, F.max)}
     slice_keys = [*slicing.keys, SLICE]
-    sliced = rows.withColumn(SLICE, slicing.slice)
+    sliced = slicing.with_slice(rows)
 
     within = Window.partitionBy(*slice_keys).orderBy(*slicing.order).rowsBetween(*_EARLIER_ROWS)
     result = sliced.withColumns({name: combine[name](value).over(within) for name, value in measures.items()})
     result = result.withColumns({name: F.zeroifnull(name) for name in sums})
-    if slicing.is_cut is None:
+    if not slicing.cuts:
         return result.drop(SLICE)
 
     totals = {name: combine[name](value) for name, value in measures.items()}
     across = Window.partitionBy(*slicing.keys).orderBy(SLICE).rowsBetween(*_EARLIER_ROWS)
     before_slice = F.struct(*aliased({name: combine[name](name).over(across) for name in measures}))
     carries = (
-        sliced.where(slicing.is_cut)
+        sliced.where(slicing.is_cut())
         .groupBy(*slice_keys)
         .agg(*aliased(totals))
         .select(*slice_keys, before_slice.alias("_carry"))

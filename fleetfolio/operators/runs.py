@@ -40,7 +40,7 @@ def collapse_runs(rows: DataFrame, slicing: Slicing, rule: RunRule) -> DataFrame
     order = [first[name] for name in slicing.order]
 
     in_slice = Window.partitionBy(*keys, SLICE).orderBy(*order)
-    pieces = rows.select(*keys, slicing.slice.alias(SLICE), row.alias("first")).withColumns(
+    pieces = slicing.with_slice(rows).select(*keys, SLICE, row.alias("first")).withColumns(
         {"_before": F.lag(first).over(in_slice), "_is_final": F.lead(SLICE).over(in_slice).isNull()}
     )
     pieces = pieces.withColumns(
@@ -55,7 +55,7 @@ def collapse_runs(rows: DataFrame, slicing: Slicing, rule: RunRule) -> DataFrame
     # A row outside all runs still matters at the edge of a slice, where it keeps two pieces apart.
     pieces = _join_pieces(pieces.where(rule.member(first) | F.col("_at_edge")), [*keys, SLICE], order, rule)
 
-    if slicing.is_cut is not None:
+    if slicing.cuts:
         # Pieces inside a slice are finished, and each forms a group of its own.
         pieces = pieces.withColumn("_finished", F.when(~F.col("_at_edge"), F.struct(*order)))
         edges = Window.partitionBy(*keys, "_finished").orderBy(*order)

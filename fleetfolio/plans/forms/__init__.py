@@ -1,5 +1,6 @@
 """Syncing, reading, writing, searching and profiling the form stores."""
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from fleetfolio.forms import inventory, requests, responses, search, sync, transfer
 from fleetfolio.forms.stores import BY_CODE, BY_ID, Store
 from fleetfolio.session import run_together
-from fleetfolio.sources.inputs import read_input
+from fleetfolio.sources.inputs import read_input, read_json_input
 from fleetfolio.sources.outputs import overwrite_table
 from fleetfolio.sources.scratch import scratch_folder
 
@@ -26,18 +27,24 @@ USUAL_ATTRIBUTES = (
 )
 
 
-def _items(spark: SparkSession, data_dir: str, store: Store) -> DataFrame:
+def _export(spark: SparkSession, data_dir: str, store: Store) -> DataFrame:
+    """A store's items, for a job that finds them by key."""
     return read_input(spark, data_dir, f"forms_by_{store.name}")
 
 
+def _items(spark: SparkSession, data_dir: str, store: Store) -> DataFrame:
+    """A store's items, for a job that looks into all of them."""
+    return read_json_input(spark, data_dir, f"forms_by_{store.name}")
+
+
 def _responses(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return read_input(spark, data_dir, "form_listings"), read_input(spark, data_dir, "form_details")
+    return read_json_input(spark, data_dir, "form_listings"), read_input(spark, data_dir, "form_details")
 
 
 def _load_store(spark: SparkSession, data_dir: str, store: Store) -> str:
     """Load a store's export into a new table that can be written to, and return its location."""
     table = store.table(spark, scratch_folder(spark, f"store-{store.name}"))
-    table.replace(_items(spark, data_dir, store))
+    table.replace(_export(spark, data_dir, store))
     return table.location
 
 
@@ -48,7 +55,7 @@ def _apply(spark: SparkSession, data_dir: str, store: Store, op: str | None = No
     return requests.apply_requests(log, store, location, scratch_folder(spark, "rejections"))
 
 
-def _for_both_stores(spark: SparkSession, job) -> DataFrame:
+def _for_both_stores(spark: SparkSession, job: Callable[[Store], DataFrame]) -> DataFrame:
     by_code, by_id = run_together(spark, [partial(job, BY_CODE), partial(job, BY_ID)])
     return by_code.unionByName(by_id)
 
@@ -61,7 +68,7 @@ def forms_sync(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forms_sync_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell which items a sync would insert, replace or leave."""
-    return sync.preview_sync(*_responses(spark, data_dir), _items(spark, data_dir, BY_CODE))
+    return sync.preview_sync(*_responses(spark, data_dir), _export(spark, data_dir, BY_CODE))
 
 
 def forms_listing_validate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,7 +79,7 @@ def forms_listing_validate(spark: SparkSession, data_dir: str) -> DataFrame:
 def forms_response_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each service endpoint's usable and failed responses per day."""
     listings, details = _responses(spark, data_dir)
-    pages = read_input(spark, data_dir, "form_search_pages")
+    pages = read_json_input(spark, data_dir, "form_search_pages")
     return (
         responses.daily_outcomes(listings, "listing", responses.listing_forms())
         .unionByName(responses.daily_outcomes(details, "detail", responses.detail_template()))
@@ -82,20 +89,20 @@ def forms_response_health(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forms_filter_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer the request for the first page of notes and reports under the parent form."""
-    pages = read_input(spark, data_dir, "form_search_pages")
+    pages = read_json_input(spark, data_dir, "form_search_pages")
     return responses.list_children(pages, CHILD_TYPES, PARENT_FORM, PAGE_SIZE)
 
 
 def forms_get_by_code(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer all lookups by code."""
     log = read_input(spark, data_dir, "form_requests")
-    return requests.answer_gets(log, _items(spark, data_dir, BY_CODE), BY_CODE).withColumnRenamed("key", "item_key")
+    return requests.answer_gets(log, _export(spark, data_dir, BY_CODE), BY_CODE).withColumnRenamed("key", "item_key")
 
 
 def forms_get_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer all lookups by id, reading what the caller typed as an integer."""
     log = read_input(spark, data_dir, "form_requests")
-    return requests.answer_gets(log, _items(spark, data_dir, BY_ID), BY_ID).withColumnRenamed("key", "form_id")
+    return requests.answer_gets(log, _export(spark, data_dir, BY_ID), BY_ID).withColumnRenamed("key", "form_id")
 
 
 def forms_put(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,8 +143,9 @@ def forms_store_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forms_api_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find and save the listed notes and reports whose sections mention the link."""
-    pages = read_input(spark, data_dir, "form_search_pages")
-    return search.search_pages(pages, CHILD_TYPES, PARENT_FORM, LINK, scratch_folder(spark, "matches")).matches
+    pages = read_json_input(spark, data_dir, "form_search_pages")
+    output, errors = scratch_folder(spark, "matches"), scratch_folder(spark, "errors")
+    return search.search_pages(pages, CHILD_TYPES, PARENT_FORM, LINK, output, errors).matches
 
 
 def forms_search_capped(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetfolio.session import configure
-from fleetfolio.sources.inputs import input_pattern, read_input
+from fleetfolio.sources.inputs import input_pattern, read_input, read_json_input
 from fleetfolio.sources.scratch import scratch_folder
 from fleetfolio.sources.topics import folder_topic, publish, read_messages
 from fleetfolio.streaming.ingest import start_bronze, start_silver
@@ -20,9 +20,8 @@ MAINTENANCE_STOP = datetime(2025, 3, 21, tzinfo=UTC)
 SCHEDULED_RUNS = (datetime(2025, 3, 19, 12, tzinfo=UTC), datetime(2025, 3, 21, 12, tzinfo=UTC))
 
 
-def _log_segments(spark: SparkSession, data_dir: str, *stops: datetime) -> list[DataFrame]:
+def _log_segments(messages: DataFrame, *stops: datetime) -> list[DataFrame]:
     """The whole message log in consecutive parts: what was enqueued before each stop, and the rest."""
-    messages = read_input(spark, data_dir, "ev_messages")
     before = [F.lit(False), *(F.col("enqueued_at") < stop for stop in stops), F.lit(True)]
     return [messages.where(this_stop & ~last_stop) for last_stop, this_stop in pairwise(before)]
 
@@ -44,7 +43,7 @@ def bronze_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
         publish(messages, topic)
         start_bronze(spark, topic, bronze, f"{lake}/checkpoint").awaitTermination()
 
-    before, after = _log_segments(spark, data_dir, MAINTENANCE_STOP)
+    before, after = _log_segments(read_input(spark, data_dir, "ev_messages"), MAINTENANCE_STOP)
     land(before)
     backfill_bronze(read_input(spark, data_dir, "ev_backfill"), bronze, "recovered")
     land(after)
@@ -73,14 +72,15 @@ def _stream_to_silver(messages: DataFrame, lake: str, load: str, **settings) ->
 def silver_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream bronze into silver, repairing impossible values and filling missing ones."""
     lake = scratch_folder(spark, "lake")
-    _stream_to_silver(read_input(spark, data_dir, "ev_messages"), lake, "log")
+    _stream_to_silver(read_json_input(spark, data_dir, "ev_messages"), lake, "log")
     return silver_table(spark, f"{lake}/silver").read()
 
 
 def silver_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream each event into silver once, in three runs that share their watermark and seen keys."""
     lake = scratch_folder(spark, "lake")
-    for run, messages in enumerate(_log_segments(spark, data_dir, *SCHEDULED_RUNS)):
+    log = read_json_input(spark, data_dir, "ev_messages")
+    for run, messages in enumerate(_log_segments(log, *SCHEDULED_RUNS)):
         _stream_to_silver(messages, lake, f"run-{run}", deduplicate_within=ALLOWED_LATENESS)
     return silver_table(spark, f"{lake}/silver").read()
 
@@ -89,7 +89,7 @@ def silver_schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Restart the silver stream with the added field cell_temp_c, and read old and new rows together."""
     lake = scratch_folder(spark, "lake")
     added = {"cell_temp_c": "DOUBLE"}
-    before, after = _log_segments(spark, data_dir, MAINTENANCE_STOP)
+    before, after = _log_segments(read_json_input(spark, data_dir, "ev_messages"), MAINTENANCE_STOP)
     _stream_to_silver(before, lake, "before")
     _stream_to_silver(after, lake, "after", extra_fields=added)
     return silver_table(spark, f"{lake}/silver", added).read()
@@ -97,7 +97,8 @@ def silver_schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild silver in one batch from the log and the recovered events, keeping first arrivals."""
-    messages, recovered = (read_input(spark, data_dir, name) for name in ("ev_messages", "ev_backfill"))
+    messages = read_json_input(spark, data_dir, "ev_messages")
+    recovered = read_input(spark, data_dir, "ev_backfill")
     return rebuild_silver(messages, recovered, scratch_folder(spark, "silver"))
 
 

@@ -33,7 +33,7 @@ def configure(spark: SparkSession) -> SparkSession:
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session for the library's jobs. Leave `master` out under spark-submit."""
-    defaults = {"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": "false", **TUNING_SETTINGS}
+    defaults = {"spark.ui.enabled": "false", **TUNING_SETTINGS}
     builder = SparkSession.builder.appName("fleetfolio").config(map={**defaults, **(settings or {})})
     if master:
         builder = builder.master(master)

@@ -1,5 +1,6 @@
 """Folder operations on whichever file system Spark resolves a location to."""
 
+import re
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -43,6 +44,8 @@ def publish_folder(rows: DataFrame, parent: str, name: str) -> bool:
 
     Returns false, without computing `rows`, if the folder is already there.
     """
+    if not re.fullmatch(r"[\w.=-]+", name):
+        raise ValueError(f"{name!r} may hold only letters, digits and the characters _ . = -")
     spark = rows.sparkSession
     file_system, target = _resolve(spark, f"{parent}/{name}")
     if file_system.exists(target):

@@ -60,6 +60,17 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return configure(spark).read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def read_json_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """`read_input` for a job that parses all of the table's JSON texts.
+
+    JSON compresses so well that a table can be one or two splits and still hold minutes of parsing. Such a
+    table is spread over the cores by its first column. One with enough splits is not shuffled.
+    """
+    rows = read_input(spark, data_dir, name)
+    cores = spark.sparkContext.defaultParallelism
+    return rows.repartition(cores, rows.columns[0]) if rows.rdd.getNumPartitions() * 2 <= cores else rows
+
+
 def input_pattern(data_dir: str, name: str) -> str:
     """The table's location as a glob. File streams refuse a path to a single file, but take a glob for one."""
     return f"{data_dir}/{{{name}.parquet}}"

@@ -1,7 +1,7 @@
 """Intermediate tables in the cluster's shared checkpoint folder. They survive the loss of any executor."""
 
 import tempfile
-from functools import lru_cache
+from functools import cache
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -10,20 +10,20 @@ from fleetfolio.functions.columns import aliased
 from fleetfolio.sources.folders import make_temporary_folder
 
 
-@lru_cache(maxsize=1)
-def _scratch_root(spark: SparkSession) -> str:
+@cache
+def _scratch_root(spark: SparkSession, shared: str) -> str:
+    return make_temporary_folder(spark, shared)
+
+
+def scratch_folder(spark: SparkSession, label: str) -> str:
+    """An unused location under spark.checkpoint.dir that lasts until the application ends."""
     context = spark.sparkContext
     shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not shared:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
         shared = tempfile.gettempdir()
-    return make_temporary_folder(spark, shared)
-
-
-def scratch_folder(spark: SparkSession, label: str) -> str:
-    """An unused location that lasts until the application ends."""
-    return f"{_scratch_root(spark)}/{label}-{uuid4().hex}"
+    return f"{_scratch_root(spark, shared)}/{label}-{uuid4().hex}"
 
 
 def stage(rows: DataFrame) -> DataFrame:

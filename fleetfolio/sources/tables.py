@@ -12,6 +12,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from fleetfolio.operators.joins import join_null_safe
 from fleetfolio.operators.picking import greatest_per_key
@@ -34,10 +35,12 @@ class AppendTable:
     location: str
     schema: str
 
+    def create(self) -> None:
+        """Make the table readable, as empty, if nothing was written to it yet."""
+        make_folder(self.spark, self.location)
+
     def append(self, rows: DataFrame, load: str) -> bool:
         """Add `rows` under the name `load`. Returns false, and adds nothing, if that load is already in."""
-        if not load or "/" in load:
-            raise ValueError(f"a load needs a name without slashes, not {load!r}")
         return publish_folder(rows, self.location, f"load={load}")
 
     def replace(self, rows: DataFrame) -> None:
@@ -49,10 +52,11 @@ class AppendTable:
         return self._load(self.spark.read)
 
     def read_stream(self, **options: str) -> DataFrame:
+        """The rows loaded so far and from now on. A reader may be started before the first writer."""
+        self.create()
         return self._load(self.spark.readStream.options(**options))
 
     def _load(self, reader) -> DataFrame:
-        make_folder(self.spark, self.location)
         return reader.schema(self.schema).option("recursiveFileLookup", "true").parquet(self.location)
 
 
@@ -76,8 +80,10 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         live = self._live(self._folders())
-        snapshots = [f"{self.location}/{name}" for name in live if _is_snapshot(name)]
-        snapshot = self.spark.read.schema(self.schema).parquet(*snapshots)
+        if live and _is_snapshot(live[0]):
+            snapshot = self.spark.read.schema(self.schema).parquet(f"{self.location}/{live[0]}")
+        else:
+            snapshot = self.spark.range(0).select().to(StructType.fromDDL(self.schema)).where(F.lit(False))
         change_sets = [name for name in live if not _is_snapshot(name)]
         if not change_sets:
             return snapshot
@@ -85,8 +91,7 @@ class KeyedTable:
         kept = join_null_safe(snapshot, changes.select(*self.keys), self.keys, "left_anti")
         if len(change_sets) > 1:
             changes = greatest_per_key(changes, self.keys, ["_number"], keep_rest=True)
-        written = changes.where(~F.col(DELETED).eqNullSafe(True)).select(snapshot.columns)
-        return kept.unionByName(written) if snapshots else written
+        return kept.unionByName(changes.where(~F.col(DELETED).eqNullSafe(True)).select(snapshot.columns))
 
     def replace(self, rows: DataFrame) -> None:
         """Make `rows`, which may be computed from this table, its whole content."""

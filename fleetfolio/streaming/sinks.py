@@ -46,6 +46,7 @@ def append_to(stream: DataFrame, table: AppendTable, checkpoint: str, interval:
         if not table.append(batch, label):
             _drain(batch)
 
+    table.create()
     return for_each_batch(stream, append, checkpoint, interval)
 
 

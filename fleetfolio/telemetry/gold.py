@@ -57,7 +57,7 @@ def derive_star(readings: DataFrame, history: DataFrame, load_time: datetime) ->
         dim_station=star.dim_station(readings),
         dim_driver=history,
         dim_time=star.dim_time(readings),
-        fact_trip=star.fact_trip(readings, history, load_time),
+        fact_trip=star.with_fact_id(star.keyed_facts(readings, history, load_time)),
     )
 
 
@@ -104,7 +104,9 @@ def refresh_vehicles(readings: DataFrame, location: str, earlier_vehicles: DataF
 
 
 def rebuild_facts(readings: DataFrame, history: DataFrame, location: str, load_time: datetime) -> DataFrame:
-    return overwrite_table(star.fact_trip(readings, history, load_time), location, partition_by="event_date")
+    """Overwrite the fact table, partitioned by date, and return it as read back."""
+    rows = star.by_event_date(star.keyed_facts(readings, history, load_time))
+    return overwrite_table(star.with_fact_id(rows), location, partition_by="event_date")
 
 
 def build_star(
@@ -161,11 +163,10 @@ def merge_facts(readings: DataFrame, location: str, load_time: datetime) -> Data
     """
     spark = readings.sparkSession
     table = _read_by_date(spark, location, INCREMENTAL_FACT_SCHEMA)
-    arrived, touched = stage_measured(
-        star.with_load_columns(star.facts(readings), load_time), dates=F.collect_set("event_date")
-    )
-    date = F.col("event_date")
-    known = table.where(date.isin(touched["dates"]) | date.isNull()).select(star.GRAIN)
+    day = F.unix_date("event_date")
+    arrived = star.with_load_columns(star.facts(readings), load_time)
+    arrived, touched = stage_measured(arrived, days=F.collect_set(day))
+    known = table.where(day.isin(touched["days"]) | day.isNull()).select(star.GRAIN)
     unknown = join_null_safe(arrived, known, star.GRAIN, "left_anti")
     inserts = with_new_keys(unknown, "fact_id", star.GRAIN, above=highest_key(table, "fact_id"))
     star.by_event_date(inserts.select(table.columns)).write.parquet(location, "append", "event_date")

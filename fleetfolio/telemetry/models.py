@@ -2,15 +2,13 @@
 
 from datetime import date, datetime, timedelta
 
-from pyspark.ml.classification import DecisionTreeClassifier
-from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetfolio.functions.columns import not_null
 from fleetfolio.functions.utc import DAY, HOUR, clock_part, instant, is_weekend, utc_date
-from fleetfolio.operators.fitting import assign_clusters, fit_quadratics, quadratic_at
-from fleetfolio.sources.scratch import stage, stage_measured
+from fleetfolio.operators.fitting import assign_clusters, fit_quadratics, quadratic_at, with_tree_probability
+from fleetfolio.sources.scratch import stage_measured
 from fleetfolio.telemetry.events import UNKNOWN_STATION
 from fleetfolio.telemetry.star import GRAIN, facts
 
@@ -35,27 +33,15 @@ def power_curves(readings: DataFrame, speeds: tuple[int, ...] = (30, 60, 100), m
     return curves.select("make", "model", "samples", *values, F.col("rmse").alias("rmse_kw"))
 
 
-def predict_charging(readings: DataFrame, cutoff: datetime, max_depth: int = 6) -> DataFrame:
+def predict_charging(readings: DataFrame, cutoff: datetime) -> DataFrame:
     """Score the facts from `cutoff` on with `p_charging`, from a decision tree trained on all earlier facts.
 
     A high probability on a fact that isn't charging points to a flag that was lost and filled with false.
     """
     earlier = F.col("timestamp") < instant(cutoff)
-    label = F.col("is_charging").cast("double")
-    known, training = stage_measured(
-        facts(readings.where(not_null("timestamp"))), share=F.avg(F.when(earlier, label))
-    )
-    later = known.where(~earlier)
-    if training["share"] in (None, 0.0, 1.0):
-        probability = F.lit(0.5 if training["share"] is None else training["share"])
-    else:
-        features = array_to_vector(F.array(*(F.nanvl(name, F.lit(0.0)) for name in CHARGING_FEATURES)))
-        two_classes = {"ml_attr": {"type": "nominal", "num_vals": 2}}
-        examples = known.where(earlier).select(features.alias("features"), label.alias("label", metadata=two_classes))
-        tree = DecisionTreeClassifier(maxDepth=max_depth, maxBins=64, seed=0).fit(examples)
-        later = tree.transform(later.withColumn("features", features))
-        probability = vector_to_array(F.col("probability"))[1]
-    return later.select(*GRAIN, "is_charging", probability.alias("p_charging"))
+    training, later = facts(readings.where(earlier)), facts(readings.where(~earlier))
+    scored = with_tree_probability(later, training, CHARGING_FEATURES, "is_charging", "p_charging")
+    return scored.select(*GRAIN, "is_charging", "p_charging")
 
 
 def usage_segments(readings: DataFrame, segments: int = 4) -> DataFrame:
@@ -86,16 +72,17 @@ def forecast_demand(readings: DataFrame, first_day: date, history_weeks: int = 8
     zero. `actual` and `week_before` are returned for comparison.
     """
     day = F.col("event_date")
+    in_history = (day >= first_day - timedelta(weeks=history_weeks)) & (day < first_day)
     demand, fleet = stage_measured(
         readings.where(F.col("is_charging") & (F.col("station_id") != UNKNOWN_STATION))
         .withColumn("event_date", utc_date("timestamp"))
         .where(day < first_day + timedelta(days=7))
         .groupBy("station_id", "event_date")
         .agg(F.count_distinct("vehicle_id").alias("actual")),
-        active_days=F.collect_set(day),
+        active_days=F.collect_set(F.when(in_history, day)),
     )
     coming = [first_day + timedelta(days=ahead) for ahead in range(7)]
-    learned = sorted(d for d in fleet["active_days"] if first_day - timedelta(weeks=history_weeks) <= d < first_day)
+    learned = fleet["active_days"]
     calendar = sorted({*learned, *coming, *(d - timedelta(days=7) for d in coming)})
     grid = demand.where(day < first_day).select("station_id").distinct().withColumn("event_date", F.explode(F.lit(calendar)))
     grid = grid.join(demand, ["station_id", "event_date"], "left").withColumn("actual", F.zeroifnull("actual"))

@@ -93,13 +93,15 @@ def reconcile_layers(messages: DataFrame, recovered: DataFrame, readings: DataFr
     bodies = message_bodies(messages).withColumn("is_streamed", F.lit(True))
     bodies = bodies.unionByName(recovered.select("raw_json", F.lit(False).alias("is_streamed")))
     date = utc_date("timestamp")
+    day = F.unix_date(date)
     arrived, seen = stage_measured(
         clean_events(bodies, ["is_streamed"])
         .groupBy(GRAIN)
         .agg(F.count_if("is_streamed").alias("streamed"), F.count_if(~F.col("is_streamed")).alias("backfilled")),
-        dates=F.collect_set(date),
+        days=F.collect_set(day),
     )
-    loaded = fact_keys(readings.where(date.isin(seen["dates"]) | date.isNull())).withColumn("loaded", F.lit(True))
+    on_those_days = readings.where(day.isin(seen["days"]) | day.isNull())
+    loaded = fact_keys(on_those_days).withColumn("loaded", F.lit(True))
     raw_rows = [F.sum(name).alias(name) for name in ("streamed", "backfilled")]
     return (
         join_null_safe(arrived, loaded, GRAIN, "left")
@@ -117,13 +119,16 @@ def reconcile_layers(messages: DataFrame, recovered: DataFrame, readings: DataFr
 def repeated_events(readings: DataFrame) -> DataFrame:
     """The events that occur more than once, with their number of variants and the columns that disagree."""
     others = [name for name in readings.columns if name not in EVENT_KEY]
-    keyed = readings.where(not_null(*EVENT_KEY))
-    repeated = keyed.groupBy(EVENT_KEY).count().where(F.col("count") > 1)
-    variants = lookup(keyed, repeated, EVENT_KEY, "left_semi").groupBy(readings.columns).count()
+    # Few events repeat, so their keys' hashes are found first and only their rows are compared in full.
+    hashed = readings.where(not_null(*EVENT_KEY)).withColumn("key_hash", F.xxhash64(*EVENT_KEY))
+    repeated = hashed.groupBy("key_hash").count().where(F.col("count") > 1)
+    variants = lookup(hashed, repeated, ["key_hash"], "left_semi").groupBy(readings.columns).count()
     # Inside a struct a null is a value, so it differs from the others instead of being skipped.
     differs = {name: F.min(F.struct(name)) != F.max(F.struct(name)) for name in others}
-    return variants.groupBy(EVENT_KEY).agg(
-        F.sum("count").alias("copies"), F.count("*").alias("variants"), names_where(differs).alias("differing")
+    return (
+        variants.groupBy(EVENT_KEY)
+        .agg(F.sum("count").alias("copies"), F.count("*").alias("variants"), names_where(differs).alias("differing"))
+        .where(F.col("copies") > 1)
     )
 
 

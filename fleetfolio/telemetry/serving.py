@@ -1,5 +1,6 @@
 """Handing the star to SQL users: plain Parquet exports, external tables, and checks on what they will get."""
 
+from collections.abc import Iterable, Mapping
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from fleetfolio.functions.columns import any_of
 from fleetfolio.session import run_together
 from fleetfolio.sources.outputs import declare_table, overwrite_table
+from fleetfolio.sources.scratch import stage
 from fleetfolio.telemetry.gold import Star
 
 # Served tables have their gold names, except for these.
@@ -97,7 +99,13 @@ def serve_star(star: Star, root: str, database: str) -> None:
     exports = export_star(star, root)
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(database)} LOCATION {{root}}", root=root)
     for name, rows in exports.items():
-        declare_table(spark, f"{database}.{name}", f"{root}/{name}", rows.schema)
+        declare_table(spark, f"{_quoted(database)}.{name}", f"{root}/{name}", rows.schema)
+
+
+def declare_exports(spark: SparkSession, root: str, database: str, names: Iterable[str]) -> None:
+    """Drop the named tables and declare them again with the columns of their files, which stay as they are."""
+    for name in names:
+        declare_table(spark, f"{_quoted(database)}.{name}", f"{root}/{name}")
 
 
 def facts_with_dimensions(spark: SparkSession, database: str) -> DataFrame:
@@ -115,9 +123,10 @@ def key_integrity(star: Star) -> DataFrame:
 
     Parquet tables can't enforce constraints, so this measures them. `null_keys` break no constraint.
     """
+    references = stage(star.fact_trip.select([column for column, _, _ in FOREIGN_KEYS]))
 
     def check(column: str, dimension: str, key: str) -> DataFrame:
-        uses = star.fact_trip.groupBy(column).agg(F.count("*").alias("facts"))
+        uses = references.groupBy(column).agg(F.count("*").alias("facts"))
         targets = star.tables()[dimension].groupBy(F.col(key).alias(column)).agg(F.count("*").alias("targets"))
         tallies = {
             "facts": F.lit(True),
@@ -134,7 +143,7 @@ def key_integrity(star: Star) -> DataFrame:
     return reduce(DataFrame.unionByName, (check(*foreign_key) for foreign_key in FOREIGN_KEYS))
 
 
-def width_violations(readings: DataFrame, widths: dict[str, int] = COLUMN_WIDTHS) -> DataFrame:
+def width_violations(readings: DataFrame, widths: Mapping[str, int] = COLUMN_WIDTHS) -> DataFrame:
     """The distinct texts that are too long for their warehouse column, and how many readings hold each."""
     limit = F.map_from_arrays(F.lit(list(widths)), F.lit(list(widths.values())))[F.col("column_name")]
     return (

@@ -93,12 +93,13 @@ def with_fact_id(rows: DataFrame) -> DataFrame:
     return rows.select(F.monotonically_increasing_id().alias("fact_id"), "*")
 
 
-def fact_trip(readings: DataFrame, history: DataFrame, load_time: datetime) -> DataFrame:
-    """The fact table. Facts point at their driver's current version, whatever their time."""
-    keyed = with_load_columns(with_driver_key(facts(readings), history), load_time).withColumn("time_sk", time_key())
+def keyed_facts(readings: DataFrame, history: DataFrame, load_time: datetime) -> DataFrame:
+    """The fact table's rows without their id. They point at their driver's current version, whatever their time."""
+    keyed = with_driver_key(facts(readings), history).withColumn("time_sk", time_key())
     references = ["vehicle_id", "station_id", "driver_sk", "time_sk"]
-    columns = [*references, "timestamp", "event_date", *MEASURES, "event_ingestion_time"]
-    return with_fact_id(by_event_date(keyed.select(columns)))
+    return with_load_columns(keyed, load_time).select(
+        *references, "timestamp", "event_date", *MEASURES, "event_ingestion_time"
+    )
 
 
 def dense_fact_keys(readings: DataFrame) -> DataFrame:

@@ -9,16 +9,22 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetfolio.forms import requests, search, sync
+from fleetfolio.forms import requests, search, sync, transfer
 from fleetfolio.forms.stores import STORES
 from fleetfolio.plans.registry import PLANS
 from fleetfolio.session import build_session
 from fleetfolio.sources import topics
 from fleetfolio.sources.inputs import SCHEMAS
-from fleetfolio.streaming import ingest
+from fleetfolio.streaming import ingest, live_tables
 from fleetfolio.streaming.store_updates import start_store_updates
 from fleetfolio.telemetry import events, gold, layers, pipeline, serving
 
+_LIVE_TABLES = {
+    "station-load": (live_tables.station_load_table, live_tables.start_station_load),
+    "vehicle-state": (live_tables.vehicle_state_table, live_tables.start_vehicle_state),
+    "charging-visits": (live_tables.visit_table, live_tables.start_charging_visits),
+}
+
 
 def _table(spark: SparkSession, location: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(location)
@@ -26,7 +32,9 @@ def _table(spark: SparkSession, location: str, name: str) -> DataFrame:
 
 def _topic(text: str) -> topics.Topic:
     """A folder, or a local JSON file that names a source and its options, which keeps secrets off the command line."""
-    return topics.Topic(**json.loads(Path(text).read_text("utf-8"))) if text.endswith(".json") else topics.folder_topic(text)
+    if text.endswith(".json"):
+        return topics.Topic(**json.loads(Path(text).read_text("utf-8")))
+    return topics.folder_topic(text)
 
 
 def _assignment(text: str) -> tuple[str, str]:
@@ -49,13 +57,14 @@ def _backfill(spark: SparkSession, args: Namespace) -> None:
 def _silver(spark: SparkSession, args: Namespace) -> None:
     """Clean the bronze table into the silver table."""
     lateness = None if args.deduplicate_minutes is None else timedelta(minutes=args.deduplicate_minutes)
-    query = ingest.start_silver(spark, args.bronze, args.silver, args.checkpoint, lateness, dict(args.field), args.interval)
-    query.awaitTermination()
+    locations = args.bronze, args.silver, args.checkpoint
+    ingest.start_silver(spark, *locations, lateness, dict(args.field), args.interval).awaitTermination()
 
 
 def _rebuild_silver(spark: SparkSession, args: Namespace) -> None:
     """Replace the silver table with each event's first arrival."""
-    layers.rebuild_silver(topics.read_messages(spark, args.topic), _table(spark, args.recovered, "ev_backfill"), args.silver)
+    recovered = _table(spark, args.recovered, "ev_backfill")
+    layers.rebuild_silver(topics.read_messages(spark, args.topic), recovered, args.silver)
 
 
 def _gold(spark: SparkSession, args: Namespace) -> None:
@@ -74,6 +83,13 @@ def _pipeline(spark: SparkSession, args: Namespace) -> None:
     pipeline.run_pipeline(spark, args.topic, args.lake, args.database, args.load_time, backfills).show()
 
 
+def _live(spark: SparkSession, args: Namespace) -> None:
+    """Keep a live table up to date from the silver table."""
+    open_table, start = _LIVE_TABLES[args.table]
+    readings = layers.silver_table(spark, args.silver).read_stream()
+    start(readings, open_table(spark, args.output), args.checkpoint, args.interval).awaitTermination()
+
+
 def _publish(spark: SparkSession, args: Namespace) -> None:
     """Replay the silver table into a topic."""
     topics.publish(events.to_messages(layers.silver_table(spark, args.silver).read()), args.topic)
@@ -84,6 +100,17 @@ def _load_store(spark: SparkSession, args: Namespace) -> None:
     STORES[args.keyed_by].table(spark, args.store).replace(_table(spark, args.export, f"forms_by_{args.keyed_by}"))
 
 
+def _import_store(spark: SparkSession, args: Namespace) -> None:
+    """Make JSON lines of tagged items the whole content of a document store."""
+    transfer.import_items(spark, args.lines, STORES[args.keyed_by], args.store, args.errors)
+
+
+def _export_store(spark: SparkSession, args: Namespace) -> None:
+    """Write a document store as plain JSON lines."""
+    store = STORES[args.keyed_by]
+    transfer.export_documents(store.read(spark, args.store), store, args.output)
+
+
 def _sync(spark: SparkSession, args: Namespace) -> None:
     """Copy the listed forms into the store keyed by code."""
     listings, details = _table(spark, args.listings, "form_listings"), _table(spark, args.details, "form_details")
@@ -156,9 +183,11 @@ def _options() -> dict[str, dict]:
         "--recovered": _required("Parquet table of recovered events"),
         "--name": _required("name under which the backfill is recorded"),
         "--load-time": {"type": datetime.fromisoformat, "default": datetime.now(UTC), "help": "ISO time; default now"},
+        "--table": _required("which live table to keep", choices=sorted(_LIVE_TABLES)),
         "--store": _required("location of the document store"),
         "--keyed-by": _required("the store's kind of key", choices=sorted(STORES)),
         "--export": _required("Parquet export of the store"),
+        "--lines": _required("JSON lines of whole tagged items"),
         "--listings": _required("Parquet table of saved listings"),
         "--details": _required("Parquet table of saved form details"),
         "--pages": _required("Parquet table of saved search pages"),
@@ -180,8 +209,11 @@ _COMMANDS = {
     "gold": (_gold, "--silver --gold --load-time"),
     "serve": (_serve, "--gold --output --database"),
     "pipeline": (_pipeline, "--topic --lake --database --load-time --backfill"),
+    "live": (_live, "--table --silver --output --checkpoint --interval"),
     "publish": (_publish, "--silver --topic"),
     "load-store": (_load_store, "--export --store --keyed-by"),
+    "import-store": (_import_store, "--lines --store --keyed-by --errors"),
+    "export-store": (_export_store, "--store --keyed-by --output"),
     "sync": (_sync, "--listings --details --store --errors --batch"),
     "get": (_get, "--requests --store --keyed-by --output"),
     "apply": (_apply, "--requests --store --keyed-by --errors --batch"),

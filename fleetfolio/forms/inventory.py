@@ -26,6 +26,7 @@ def template_fields(items: DataFrame, store: Store = BY_ID) -> DataFrame:
     element, value = F.col("element"), F.col("field.field_value")
     sections = F.coalesce(element["sections"]["L"]["M"], F.array())
     element_and_sections = F.array_prepend(sections, element.dropFields("sections"))
+    value_type = F.coalesce(*(F.when(value[tag].isNotNull(), name) for tag, name in _TYPE_BY_TAG.items()))
     template = stored_template(F.col("attrs"), store.template, _LABELLED_VALUE)
     return (
         items.select(store.key, F.posexplode(template).alias("element_pos", "element"))
@@ -36,7 +37,7 @@ def template_fields(items: DataFrame, store: Store = BY_ID) -> DataFrame:
             "element_pos",
             (F.col("pos") - 1).alias("section_pos"),
             F.col("field.label.S").alias("label"),
-            F.coalesce(*(F.when(value[tag].isNotNull(), name) for tag, name in _TYPE_BY_TAG.items())).alias("value_type"),
+            value_type.alias("value_type"),
             F.coalesce(scalar_text(value), value["BOOL"].cast("string")).alias("value_text"),
         )
     )
@@ -54,8 +55,11 @@ def attribute_census(items: DataFrame, store: Store) -> DataFrame:
 
 def _attribute_texts(*names: str) -> Column:
     """Selects one column per attribute with its string or number text, which is null in an unreadable item."""
-    item = read_attributes(F.col("attrs"), dict.fromkeys(names, SCALAR))
-    return F.inline(F.array(let(item, lambda found: F.struct(*(scalar_text(found[name]).alias(name) for name in names)))))
+
+    def texts(item: Column) -> Column:
+        return F.struct(*(scalar_text(item[name]).alias(name) for name in names))
+
+    return F.inline(F.array(let(read_attributes(F.col("attrs"), dict.fromkeys(names, SCALAR)), texts)))
 
 
 def form_hierarchy(items: DataFrame) -> DataFrame:

@@ -100,7 +100,8 @@ def search_pages(
     if counts["faults"]:
         log.warning("%d responses held no array of documents; see %s", counts["faults"], errors)
         kept.where(not_null("fault")).select("response_id", "fault").write.parquet(errors)
-    return _save(SearchResult(kept.where(not_null("pos")).drop("fault"), scan.get["scanned"], counts["matched"]), output)
+    matches = kept.where(not_null("pos")).drop("fault")
+    return _save(SearchResult(matches, scan.get["scanned"], counts["matched"]), output)
 
 
 def search_capped(items: DataFrame, term: str, per_segment: int, output: str) -> DataFrame:
@@ -120,8 +121,8 @@ def search_statistics(items: DataFrame, term: str) -> DataFrame:
     """Items scanned, searchable and matched per segment, empty ones included, and in all under segment -1."""
     template = F.col("template")
     per_segment = (
-        items.select(_segment().alias("segment"), once(stored_template(F.col("attrs"), BY_ID.template)).alias("template"))
-        .groupBy("segment")
+        items.withColumn("template", once(stored_template(F.col("attrs"), BY_ID.template)))
+        .groupBy(_segment().alias("segment"))
         .agg(
             F.count("*").alias("scanned"),
             F.count(template).alias("searchable"),

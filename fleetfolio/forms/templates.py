@@ -39,7 +39,8 @@ def plain_texts(template: Column) -> Column:
     def values(parent: Column) -> Column:
         return F.transform(elements(parent), lambda element: string_value(member(element, "field_value")))
 
-    return _texts(values(template), F.transform(elements(template), lambda element: values(member(element, "sections"))))
+    sections = F.transform(elements(template), lambda element: values(member(element, "sections")))
+    return _texts(values(template), sections)
 
 
 def count_containing(texts: Column, term: str) -> Column:

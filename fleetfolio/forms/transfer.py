@@ -10,6 +10,7 @@ from fleetfolio.forms.stores import Store
 from fleetfolio.functions.columns import is_blank, not_null, once
 from fleetfolio.functions.json_text import members, parse_whole
 from fleetfolio.functions.tagged import decode_row, encode_row
+from fleetfolio.operators.picking import greatest_per_key
 from fleetfolio.sources.outputs import write_json_lines
 from fleetfolio.sources.scratch import stage_measured
 
@@ -48,15 +49,26 @@ def export_items(rows: DataFrame, key: str, output: str) -> DataFrame:
     return lines.select(_key_of(F.col("item"), key, "STRING").alias(key), "item")
 
 
-def import_items(spark: SparkSession, location: str, store: Store) -> DataFrame:
-    """Read JSON lines of whole tagged items as the store's key and `attrs`.
+def import_items(spark: SparkSession, lines: str, store: Store, location: str, errors: str) -> DataFrame:
+    """Replace the store at `location` with JSON lines of whole tagged items, and return it as read back.
 
-    A line that is unreadable or lacks a usable key comes back unchanged, under a null key.
+    Lines that are unreadable or lack a usable key are copied to `errors`, if there are any. Lines have no
+    order, so of several with one key the greatest text is kept.
     """
     line = F.col("value")
     others = F.map_filter(members(parse_whole(line, "VARIANT")), lambda name, _: name != store.key)
-    keyed = spark.read.text(location).withColumn(store.key, once(_key_of(line, store.key, store.key_type)))
-    return keyed.select(store.key, F.when(not_null(store.key), F.to_json(others)).otherwise(line).alias("attrs"))
+    keyed = spark.read.text(lines).withColumn(store.key, once(_key_of(line, store.key, store.key_type)))
+    usable = not_null(store.key)
+    items, counts = stage_measured(
+        keyed.select(store.key, F.when(usable, F.to_json(others)).otherwise(line).alias("attrs")),
+        unusable=F.count_if(~usable),
+    )
+    if counts["unusable"]:
+        log.warning("%d lines hold no usable item; see %s", counts["unusable"], errors)
+        write_json_lines(items.where(~usable), "attrs", errors)
+    table = store.table(spark, location)
+    table.replace(greatest_per_key(items.where(usable), [store.key], ["attrs"]))
+    return table.read()
 
 
 def _key_of(item: Column, key: str, key_type: str) -> Column:

@@ -28,6 +28,11 @@ def micros_between(earlier: Column | str, later: Column | str) -> Column:
     return F.unix_micros(later) - F.unix_micros(earlier)
 
 
+def end_micros(end: Column | str) -> Column:
+    """The end of a period in microseconds since 1970. Null means open, and so later than any time."""
+    return F.coalesce(F.unix_micros(end), F.lit(2**63 - 1))
+
+
 def floor_time(time: Column | str, span: timedelta) -> Column:
     """The start of the `span`-long period, counted from 1970, that holds `time`."""
     since_epoch = F.unix_micros(time)

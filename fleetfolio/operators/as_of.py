@@ -6,12 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetfolio.functions.columns import not_null
+from fleetfolio.functions.utc import end_micros
 from fleetfolio.operators.joins import lookup
 from fleetfolio.operators.ordered import number_rows, plan_slices, with_last_known
 from fleetfolio.sources.scratch import stage
 
-_FOREVER = 2**63 - 1
-
 
 def join_as_of(
     events: DataFrame,
@@ -30,7 +29,7 @@ def join_as_of(
     While no key has more than `max_listed_versions`, each event searches its key's list of versions.
     Longer histories are flattened into a timeline and merged with the events in time order.
     """
-    start, end = F.unix_micros(validity[0]), F.coalesce(F.unix_micros(validity[1]), F.lit(_FOREVER))
+    start, end = F.unix_micros(validity[0]), end_micros(validity[1])
     spans = versions.where(not_null(key) & (start < end)).select(
         key, F.struct(start.alias("_start"), *values, end.alias("_end")).alias("_version")
     )

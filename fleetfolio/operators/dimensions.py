@@ -8,14 +8,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetfolio.functions.columns import names_where, not_null
-from fleetfolio.functions.utc import instant
+from fleetfolio.functions.utc import end_micros, instant
 from fleetfolio.operators.joins import join_null_safe, lookup
 from fleetfolio.operators.keys import highest_key, with_new_keys
 from fleetfolio.operators.ordered import number_rows, plan_slices, with_last_known
 from fleetfolio.sources.scratch import stage
 
-_FOREVER = 2**63 - 1
-
 
 def upsert_type1(served: DataFrame, incoming: DataFrame, key: str) -> DataFrame:
     """Overwrite served rows with incoming ones and keep the rest. Rows with a null key are left out.
@@ -120,12 +118,7 @@ class Type2Dimension:
     def audit(self, history: DataFrame) -> DataFrame:
         """Per member, count versions, reused surrogate keys, and gaps and overlaps between neighbours."""
         reused = history.groupBy("surrogate_key").agg(F.count("*").alias("uses")).where(F.col("uses") > 1)
-        spans = history.withColumns(
-            {
-                "start": F.unix_micros("effective_from"),
-                "end": F.coalesce(F.unix_micros("effective_to"), F.lit(_FOREVER)),
-            }
-        )
+        spans = history.withColumns({"start": F.unix_micros("effective_from"), "end": end_micros("effective_to")})
         in_order = plan_slices(spans, [self.key], ["start", "end"])
         distinct_spans = (
             lookup(spans, reused, ["surrogate_key"])

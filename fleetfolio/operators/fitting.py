@@ -93,26 +93,31 @@ def with_tree_probability(
 def assign_clusters(rows: DataFrame, features: Sequence[str], clusters: int, column: str) -> DataFrame:
     """Add a k-means cluster number, learned on the standardised `features`.
 
-    Equal points share a cluster, and every cluster is used if there are that many different points.
+    Equal points share a cluster, and every cluster is used if there are that many different points. A value
+    that isn't finite counts as the mean.
     """
-    summaries = {name: F.array(F.avg(name), F.stddev_pop(name), F.max(name) - F.min(name)) for name in features}
+    finite = {name: F.when(F.abs(name) < math.inf, F.col(name)) for name in features}
+    summaries = {name: F.array(F.avg(x), F.stddev_pop(x), F.max(x) - F.min(x)) for name, x in finite.items()}
     rows, found = stage_measured(rows, **summaries)
-    axes = [(F.col(name) - mean) / deviation for name, (mean, deviation, spread) in found.items() if spread]
+    axes = [
+        F.zeroifnull((finite[name] - mean) / deviation) for name, (mean, deviation, spread) in found.items() if spread
+    ]
     if not axes:
         return rows.withColumn(column, F.lit(0))
     points = rows.select(array_to_vector(F.array(*axes)).alias("features"))
     model = KMeans(k=clusters, seed=0, maxIter=50, tol=1e-3).fit(points)
-    sizes = model.summary.clusterSizes
-    centres = [centre.tolist() for centre, size in zip(model.clusterCenters(), sizes) if size]
+    centres = [centre.tolist() for centre in model.clusterCenters()]
 
-    def distances() -> Column:
-        return F.array(*(sum(F.pow(axis - at, 2) for axis, at in zip(axes, centre)) for centre in centres))
+    def nearest() -> Column:
+        distances = (sum(F.pow(axis - at, 2) for axis, at in zip(axes, centre)) for centre in centres)
+        numbered = (F.struct(gap.alias("distance"), F.lit(n).alias("number")) for n, gap in enumerate(distances))
+        return F.array_min(F.array(*numbered))
 
     # The random start can leave a cluster without points. The point farthest from all centres then founds it.
-    while len(centres) < clusters:
-        distance, point = rows.agg(F.max(F.struct(F.array_min(distances()), F.array(*axes)))).first()[0]
-        if distance == 0:
-            break
+    while True:
+        farthest = F.max(F.struct(nearest()["distance"], F.array(*axes)))
+        used, (distance, point) = rows.agg(F.collect_set(nearest()["number"]), farthest).first()
+        centres = [centres[number] for number in sorted(used)]
+        if len(centres) == clusters or distance == 0:
+            return rows.withColumn(column, nearest()["number"])
         centres.append(point)
-    nearest = F.array_position(distances(), F.array_min(distances())) - 1
-    return rows.withColumn(column, nearest.cast("int"))

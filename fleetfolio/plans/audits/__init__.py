@@ -30,6 +30,11 @@ def late_event_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.late_messages(read_json_input(spark, data_dir, "ev_messages"))
 
 
+def fast_clock_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the vehicles whose fast clocks push the watermark past other vehicles' punctual messages."""
+    return quality.fast_clocks(read_json_input(spark, data_dir, "ev_messages"))
+
+
 def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account per event day for the rows that disappear between the layers."""
     recovered, readings = (read_input(spark, data_dir, name) for name in ("ev_backfill", "ev_readings"))

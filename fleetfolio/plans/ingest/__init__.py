@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetfolio.session import configure
-from fleetfolio.sources.inputs import input_pattern, read_input, read_json_input
+from fleetfolio.sources.inputs import input_pattern, read_input, read_json_input, spread_if_narrow
 from fleetfolio.sources.scratch import scratch_folder
 from fleetfolio.sources.topics import folder_topic, publish, read_messages
 from fleetfolio.streaming.ingest import start_bronze, start_silver
@@ -105,6 +105,6 @@ def silver_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
 def telemetry_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the readings into a topic, and read the messages back."""
     topic = folder_topic(scratch_folder(spark, "topic"))
-    publish(to_messages(read_input(spark, data_dir, "ev_readings")), topic)
+    publish(to_messages(spread_if_narrow(read_input(spark, data_dir, "ev_readings"), "timestamp")), topic)
     headline = F.json_tuple("raw_json", "vehicle_id", "timestamp").alias("vehicle_id", "wire_timestamp")
     return message_bodies(read_messages(spark, topic)).select(headline, F.col("raw_json").alias("message"))

@@ -31,5 +31,5 @@ SELECT
     TRY_CAST(regexp_extract(event -> 'soc', '^-?[0-9]+$') AS INTEGER) AS soc,
     TRY_CAST(CAST(event -> 'power_kw' AS VARCHAR) AS DOUBLE) AS power_kw,
     TRY_CAST(CAST(event -> 'distance_delta_km' AS VARCHAR) AS DOUBLE) AS distance_delta_km,
-    CASE WHEN json_type(event, 'is_charging') = 'BOOLEAN' THEN CAST(event ->> 'is_charging' AS BOOLEAN) END AS is_charging
+    if(json_type(event, 'is_charging') = 'BOOLEAN', (event ->> 'is_charging') = 'true', NULL) AS is_charging
 FROM events

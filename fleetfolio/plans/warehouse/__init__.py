@@ -78,6 +78,11 @@ def driver_history_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     return gold.replay_drivers(_readings(spark, data_dir), scratch_folder(spark, "dim_driver"))
 
 
+def station_power_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recover when each station's charging power changed, as a type-2 history."""
+    return star.station_power_versions(_readings(spark, data_dir))
+
+
 def vehicle_dim_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh the served vehicles from silver, and tell what changed."""
     served = read_input(spark, data_dir, "served_vehicles")

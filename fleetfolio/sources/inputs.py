@@ -60,15 +60,19 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return configure(spark).read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
-def read_json_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """`read_input` for a job that parses all of the table's JSON texts.
+def spread_if_narrow(rows: DataFrame, by: str) -> DataFrame:
+    """Spread a scan over the cores if it would leave half of them idle. A large table is not shuffled.
 
-    JSON compresses so well that a table can be one or two splits and still hold minutes of parsing. Such a
-    table is spread over the cores by its first column. One with enough splits is not shuffled.
+    Parquet compresses so well that a table can be one or two splits and still hold minutes of JSON work.
     """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores, by) if rows.rdd.getNumPartitions() * 2 <= cores else rows
+
+
+def read_json_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """`read_input` for a job that parses all the JSON in a table whose first column is unique."""
     rows = read_input(spark, data_dir, name)
-    cores = spark.sparkContext.defaultParallelism
-    return rows.repartition(cores, rows.columns[0]) if rows.rdd.getNumPartitions() * 2 <= cores else rows
+    return spread_if_narrow(rows, rows.columns[0])
 
 
 def input_pattern(data_dir: str, name: str) -> str:

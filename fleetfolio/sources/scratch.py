@@ -7,6 +7,7 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from fleetfolio.functions.columns import aliased
+from fleetfolio.session import runs_locally
 from fleetfolio.sources.folders import make_temporary_folder
 
 
@@ -17,10 +18,9 @@ def _scratch_root(spark: SparkSession, shared: str) -> str:
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """An unused location under spark.checkpoint.dir that lasts until the application ends."""
-    context = spark.sparkContext
-    shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not shared:
-        if context.master.partition("[")[0] != "local":
+        if not runs_locally(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
         shared = tempfile.gettempdir()
     return f"{_scratch_root(spark, shared)}/{label}-{uuid4().hex}"

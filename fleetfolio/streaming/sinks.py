@@ -2,11 +2,33 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from fleetfolio.session import runs_locally, temporary_settings
 from fleetfolio.sources.tables import AppendTable, KeyedTable
 
+# Settings that the library's queries start with, where the session leaves them unset.
+QUERY_DEFAULTS = {
+    # State that never expires must not be limited by the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # No query here has two stateful operators. Saying so lets the newest watermark decide what is late,
+    # instead of the one from a batch before, and then no empty batch is needed to move it on.
+    "spark.sql.streaming.statefulOperator.allowMultiple": "false",
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+}
+
+
+def _missing_settings(spark: SparkSession) -> dict[str, str]:
+    defaults = dict(QUERY_DEFAULTS)
+    if runs_locally(spark):
+        # State partitions are never coalesced, and Spark's default of 200 would swamp a single machine.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    return {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
+
 
 def for_each_batch(
     stream: DataFrame,
@@ -27,13 +49,10 @@ def for_each_batch(
         write(batch, f"{query_id}-{number}")
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    return (
-        stream.writeStream.foreachBatch(write_labelled)
-        .outputMode(output_mode)
-        .option("checkpointLocation", checkpoint)
-        .trigger(**trigger)
-        .start()
-    )
+    writer = stream.writeStream.foreachBatch(write_labelled).outputMode(output_mode).trigger(**trigger)
+    # A query keeps its own copy of the settings that it was started with.
+    with temporary_settings(stream.sparkSession, _missing_settings(stream.sparkSession)):
+        return writer.option("checkpointLocation", checkpoint).start()
 
 
 def _drain(batch: DataFrame) -> None:

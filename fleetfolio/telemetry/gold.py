@@ -90,7 +90,7 @@ def load_drivers(
 def replay_drivers(readings: DataFrame, location: str) -> DataFrame:
     """Replace the type-2 dimension with the history that weekly loads of `readings` would have left."""
     table = driver_table(readings.sparkSession, location)
-    table.replace(star.DRIVERS.replay(star.weekly_driver_loads(readings)))
+    table.replace(star.DRIVERS.replay(star.weekly_loads(readings, star.DRIVERS)))
     return table.read()
 
 

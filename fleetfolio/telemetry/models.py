@@ -24,7 +24,8 @@ def power_curves(readings: DataFrame, speeds: tuple[int, ...] = (30, 60, 100), m
     """
     speed = F.col("speed_kmh")
     samples = (
-        readings.where(~F.col("is_charging") & (speed > 0) & (speed <= MAX_PLAUSIBLE_SPEED_KMH) & (F.col("power_kw") > 0))
+        readings.where(~F.col("is_charging") & (F.col("power_kw") > 0))
+        .where((speed > 0) & (speed <= MAX_PLAUSIBLE_SPEED_KMH))
         .select("vehicle_id", "timestamp", "make", "model", "speed_kmh", "power_kw")
         .distinct()
     )
@@ -81,11 +82,14 @@ def forecast_demand(readings: DataFrame, first_day: date, history_weeks: int = 8
         .agg(F.count_distinct("vehicle_id").alias("actual")),
         active_days=F.collect_set(F.when(in_history, day)),
     )
-    coming = [first_day + timedelta(days=ahead) for ahead in range(7)]
     learned = fleet["active_days"]
-    calendar = sorted({*learned, *coming, *(d - timedelta(days=7) for d in coming)})
-    grid = demand.where(day < first_day).select("station_id").distinct().withColumn("event_date", F.explode(F.lit(calendar)))
-    grid = grid.join(demand, ["station_id", "event_date"], "left").withColumn("actual", F.zeroifnull("actual"))
+    calendar = sorted({*learned, *(first_day + timedelta(days=offset) for offset in range(-7, 7))})
+    stations = demand.where(day < first_day).select("station_id").distinct()
+    grid = (
+        stations.withColumn("event_date", F.explode(F.lit(calendar)))
+        .join(demand, ["station_id", "event_date"], "left")
+        .withColumn("actual", F.zeroifnull("actual"))
+    )
 
     factor = F.get(F.lit(_weekday_factors(demand, learned)), F.weekday(day))
     observed = F.when(day.isin(learned), F.log1p("actual"))

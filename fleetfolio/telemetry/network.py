@@ -19,7 +19,8 @@ def nearby_stations(readings: DataFrame, radius_km: float) -> DataFrame:
     A coordinate of zero is what cleaning leaves for a lost one, so such readings don't place a station.
     """
     lat, lon = F.abs("station_lat"), F.abs("station_lon")
-    placed = readings.where((F.col("station_id") != UNKNOWN_STATION) & (lat > 0) & (lat <= 90) & (lon > 0) & (lon <= 180))
+    is_real = (lat > 0) & (lat <= 90) & (lon > 0) & (lon <= 180)
+    placed = readings.where((F.col("station_id") != UNKNOWN_STATION) & is_real)
     latest = latest_attributes(placed, ["station_id"], ["station_lat", "station_lon", "station_power_kw"])
     stations = stage(latest.toDF("id", "lat", "lon", "power_kw"))
     pairs = pairs_within(stations, radius_km).selectExpr(

@@ -88,6 +88,29 @@ def late_messages(messages: DataFrame, lateness: timedelta = ALLOWED_LATENESS) -
     )
 
 
+def fast_clocks(messages: DataFrame, lateness: timedelta = ALLOWED_LATENESS) -> DataFrame:
+    """The vehicles whose clocks run ahead of the broker's, and the punctual messages that they make late.
+
+    One event from the future moves the watermark for the whole fleet. A message is its victim if it reached
+    the broker within `lateness`, yet trails that event, the newest before it, by `lateness` or more.
+    """
+    timed = stage(timed_messages(messages))
+    ahead = micros_between("enqueued_at", "timestamp")
+    culprits = (
+        timed.where(ahead > 0)
+        .groupBy("vehicle_id")
+        .agg(F.count("*").alias("early_messages"), F.max(ahead).alias("max_ahead_us"))
+    )
+    log = plan_slices(timed, [], ["arrival_seq"])
+    victims = (
+        accumulate(timed, log, maxima={"newest": F.struct("timestamp", "vehicle_id")})
+        .where((-ahead < micros(lateness)) & (micros_between("timestamp", "newest.timestamp") >= micros(lateness)))
+        .groupBy(F.col("newest.vehicle_id").alias("vehicle_id"))
+        .agg(F.count("*").alias("victims"))
+    )
+    return join_null_safe(culprits, victims, ["vehicle_id"], "left").withColumn("victims", F.zeroifnull("victims"))
+
+
 def reconcile_layers(messages: DataFrame, recovered: DataFrame, readings: DataFrame) -> DataFrame:
     """Per event date: the raw rows, the events and facts they amount to, and the facts `readings` already has."""
     bodies = message_bodies(messages).withColumn("is_streamed", F.lit(True))

@@ -19,6 +19,7 @@ VEHICLE_ATTRIBUTES = ["vin", "make", "model", "year", "battery_kwh", "odo_km"]
 STATION_ATTRIBUTES = ["station_name", "station_power_kw", "station_lat", "station_lon"]
 
 DRIVERS = Type2Dimension("driver_id", ["driver_name"])
+STATION_POWER = Type2Dimension("station_id", ["station_power_kw"])
 
 # The key of the time dimension's row for readings without a time. It lies long before any date in ISO text.
 NO_TIME_KEY = -(2**62)
@@ -42,11 +43,19 @@ def latest_drivers(readings: DataFrame) -> DataFrame:
     return latest_attributes(readings, ["driver_id"], ["driver_name"])
 
 
-def weekly_driver_loads(readings: DataFrame) -> DataFrame:
-    """The names that a load at the end of each UTC week would have brought."""
+def weekly_loads(readings: DataFrame, dimension: Type2Dimension) -> DataFrame:
+    """What a load of the dimension at the end of each UTC week would have brought."""
     load_time = midnight(F.date_add(week_start("timestamp"), 7))
     weeks = readings.where(not_null("timestamp")).withColumn("effective_from", load_time)
-    return latest_attributes(weeks, ["driver_id", "effective_from"], ["driver_name"])
+    return latest_attributes(weeks, [dimension.key, "effective_from"], list(dimension.tracked))
+
+
+def station_power_versions(readings: DataFrame) -> DataFrame:
+    """The weekly type-2 history of each station's power, which the station dimension overwrites.
+
+    A power of 0 stands for a lost value and opens no version.
+    """
+    return STATION_POWER.replay(weekly_loads(readings.where(F.col("station_power_kw") > 0), STATION_POWER))
 
 
 def time_key() -> Column:

@@ -1,9 +1,10 @@
 import os
+from contextlib import ExitStack
 
 import pytest
 
-from fleetfolio import build_session
 from fleetfolio.operators.ordered import MIN_SLICE_ROWS_SETTING
+from fleetfolio.session import build_session, temporary_settings
 from tests.rough_tables import write_rough_copy
 
 
@@ -37,16 +38,8 @@ def tiny_dir():
 @pytest.fixture
 def settings(spark):
     """Changes session settings for one test."""
-    before = {}
-
-    def change(values):
-        for name, value in values.items():
-            before.setdefault(name, spark.conf.get(name, None))
-            spark.conf.set(name, value)
-
-    yield change
-    for name, value in before.items():
-        spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+    with ExitStack() as stack:
+        yield lambda values: stack.enter_context(temporary_settings(spark, values))
 
 
 @pytest.fixture(scope="session")

@@ -8,6 +8,8 @@ import re
 from collections import Counter
 from datetime import UTC, datetime
 
+import numpy as np
+
 from tests.support import input_records
 
 CODE = "code_synchronisations"
@@ -45,7 +47,9 @@ def tag(value):
         return {"L": list(map(tag, value))}
     if isinstance(value, dict):
         return {"M": dict(zip(value, map(tag, value.values())))}
-    return {"BOOL": value} if isinstance(value, bool) else {"S": value} if isinstance(value, str) else {"N": dump(value)}
+    if isinstance(value, bool):
+        return {"BOOL": value}
+    return {"S": value} if isinstance(value, str) else {"N": dump(value)}
 
 
 def untag(value):
@@ -57,7 +61,11 @@ def untag(value):
 
 
 def as_text(value):
-    return value if isinstance(value, str) else "1" if value is True else "" if value is False else dump(value)
+    if isinstance(value, bool):
+        return "1" if value else ""
+    if isinstance(value, float):
+        return np.format_float_positional(value)
+    return value if isinstance(value, str) else dump(value)
 
 
 def flatten_types(value):
@@ -87,7 +95,8 @@ def digits(text):
 
 
 def requests_of(data_dir, store):
-    return sorted((row for row in input_records(data_dir, "form_requests") if row["store"] == store), key=lambda row: row["seq"])
+    log = sorted(input_records(data_dir, "form_requests"), key=lambda row: row["seq"])
+    return [row for row in log if row["store"] == store]
 
 
 def judge(request):

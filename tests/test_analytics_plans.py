@@ -120,10 +120,10 @@ def test_chatty_vehicles_are_found_with_nearly_the_right_counts(spark, data_dir,
 
 
 def test_charging_model_beats_the_base_rate_on_later_facts(spark, data_dir):
-    facts = statement("facts")
-    _, [(share,)] = query_duckdb(data_dir, f"SELECT avg(is_charging::INT) FROM ({facts}) WHERE timestamp < '2025-03-10'")
+    facts = f"FROM ({statement('facts')}) WHERE timestamp"
+    _, [(share,)] = query_duckdb(data_dir, f"SELECT avg(is_charging::INT) {facts} < '2025-03-10'")
     columns = "timestamp, station_id, driver_id, vehicle_id, is_charging"
-    _, later = query_duckdb(data_dir, f"SELECT {columns} FROM ({facts}) WHERE timestamp >= '2025-03-10'")
+    _, later = query_duckdb(data_dir, f"SELECT {columns} {facts} >= '2025-03-10'")
     result = analytics.charging_flag_model(spark, data_dir)
     assert_rows(result.drop("p_charging"), later)
     flag, probability = np.array(tuples(result, "is_charging", "p_charging")).T

@@ -67,7 +67,8 @@ def test_typed_keys(spark):
 def test_shortest_decimal_matches_python(spark):
     chance = random.Random(0)
     values = [120.0, 0.1, -2.5, 1e7, 1e-4, 1e21, 2e23, 123456789.125, 2.82879384806159e17, 100.001]
-    values += [round(chance.uniform(-1, 1), chance.randrange(1, 17)) * 10 ** chance.randrange(-9, 12) for _ in range(300)]
+    for _ in range(300):
+        values.append(round(chance.uniform(-1, 1), chance.randrange(1, 17)) * 10 ** chance.randrange(-9, 12))
     expected = [format(Decimal(repr(value + 0.0)).normalize(), "f") for value in values]
     assert evaluate(spark, numbers.shortest_decimal, values, "double") == expected
     assert evaluate(spark, numbers.shortest_decimal, [-0.0, float("nan"), float("-inf")], "double") == ["0", None, None]

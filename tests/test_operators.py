@@ -50,7 +50,8 @@ def test_picking_treats_null_as_a_key_and_as_the_least_value(spark):
 def test_null_keys_in_joins(spark):
     left = spark.createDataFrame([("a", 1), ("", 2), (None, 3)], "key string, x int")
     right = spark.createDataFrame([("a", 4), ("b", 5), (None, 6)], "key string, y int")
-    assert_rows(join_null_safe(left, right, ["key"], "full"), [("a", 1, 4), ("", 2, None), (None, 3, 6), ("b", None, 5)])
+    both = join_null_safe(left, right, ["key"], "full")
+    assert_rows(both, [("a", 1, 4), ("", 2, None), (None, 3, 6), ("b", None, 5)])
     assert_rows(lookup(left, right, ["key"]), [("a", 1, 4), ("", 2, None), (None, 3, None)])
     assert_rows(orphans(left, right, ["key"]), [("", 2)])
 
@@ -195,7 +196,8 @@ def test_many_terms_are_matched_literally(spark, chance, max_broadcast_bytes):
 
     documents = [(key, [word(30) for _ in range(chance.randrange(4))]) for key in range(40)]
     terms = [word(5) for _ in range(60)] + ["", None]
-    counts = [(key, term, sum(term in text for text in texts)) for key, texts in documents for term in set(terms) if term]
+    usable = set(terms) - {"", None}
+    counts = [(key, term, sum(term in text for text in texts)) for key, texts in documents for term in usable]
     hits = count_texts_with_terms(
         spark.createDataFrame([*documents, (99, None)], "key int, texts array<string>"),
         "key",

@@ -37,14 +37,14 @@ def listed_forms(listings: DataFrame) -> DataFrame:
         _usable_identifier(member(form, "id")).alias("form_id"),
         _usable_identifier(member(form, BY_CODE.key)).alias("code"),
     )
+    valid = not_null("form_id", "code")
     status = (
         F.when(F.col("pos").isNull(), F.col("fault"))
-        .when(not_null("form_id", "code"), "valid")
+        .when(valid, "valid")
         .when(json_type(form) != "object", "not_object")
         .when(F.col("form_id").isNull(), "bad_id")
         .otherwise("bad_code")
     )
-    valid = not_null("form_id", "code")
     return (
         listings.withColumn("listed", listed)
         .select("response_id", "listed", fault(F.col("listed")).alias("fault"))

@@ -94,13 +94,13 @@ def assign_clusters(rows: DataFrame, features: Sequence[str], clusters: int, col
     """Add a k-means cluster number, learned on the standardised `features`.
 
     Equal points share a cluster, and every cluster is used if there are that many different points. A value
-    that isn't finite counts as the mean.
+    that is NaN, or too large to be squared, counts as the mean.
     """
-    finite = {name: F.when(F.abs(name) < math.inf, F.col(name)) for name in features}
-    summaries = {name: F.array(F.avg(x), F.stddev_pop(x), F.max(x) - F.min(x)) for name, x in finite.items()}
+    usable = {name: F.when(F.abs(name) < 1e100, F.col(name)) for name in features}
+    summaries = {name: F.array(F.avg(x), F.stddev_pop(x), F.max(x) - F.min(x)) for name, x in usable.items()}
     rows, found = stage_measured(rows, **summaries)
     axes = [
-        F.zeroifnull((finite[name] - mean) / deviation) for name, (mean, deviation, spread) in found.items() if spread
+        F.zeroifnull((usable[name] - mean) / deviation) for name, (mean, deviation, spread) in found.items() if spread
     ]
     if not axes:
         return rows.withColumn(column, F.lit(0))

@@ -14,7 +14,7 @@ from fleetfolio.operators.joins import join_null_safe, lookup
 from fleetfolio.sources.scratch import stage, stage_measured
 
 # With Spark's default of 10,000 rows per Arrow batch, a task holds a million links at a time.
-_BATCHES_PER_CONTRACTION = 100
+_BATCHES_IN_MEMORY = 100
 _JUMPS_PER_PASS = 3
 _RANK_STEPS_PER_STAGE = 5
 
@@ -29,7 +29,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     links = links.where(F.col("node") != F.col("other"))
     links = links.select(F.greatest("node", "other").alias("node"), F.least("node", "other").alias("other"))
     while True:
-        links = stage(_contract_within_tasks(links))
+        links = stage(_join_up_within_tasks(links))
         if _forms_stars(links):
             return links.withColumnRenamed("other", "component")
         lowest = links.groupBy(F.col("node").alias("via")).agg(F.min("other").alias("lowest"))
@@ -37,11 +37,11 @@ def connected_components(links: DataFrame) -> DataFrame:
         links = onward.select("node", F.coalesce("lowest", "via").alias("other"))
 
 
-def _contract_within_tasks(links: DataFrame) -> DataFrame:
+def _join_up_within_tasks(links: DataFrame) -> DataFrame:
     """Bring each node's links to lesser nodes together, and point whatever a task sees connected at its least."""
 
-    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        while chunk := list(islice(batches, _BATCHES_PER_CONTRACTION)):
+    def join_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        while chunk := list(islice(batches, _BATCHES_IN_MEMORY)):
             named = pa.chunked_array([batch[side] for side in ("node", "other") for batch in chunk])
             nodes = named.unique().sort()
             ends = pc.index_in(named, nodes).to_numpy().reshape(2, -1)
@@ -54,7 +54,7 @@ def _contract_within_tasks(links: DataFrame) -> DataFrame:
             moved = np.flatnonzero(least != np.arange(len(nodes)))
             yield pa.record_batch({"node": nodes.take(moved), "other": nodes.take(least[moved])})
 
-    return links.hint("rebalance", "node").mapInArrow(contract, links.schema)
+    return links.hint("rebalance", "node").mapInArrow(join_up, links.schema)
 
 
 def _forms_stars(links: DataFrame) -> bool:

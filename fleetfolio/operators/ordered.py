@@ -5,6 +5,7 @@ the rows is cut into consecutive slices. Every slice gets its own window, and a
 carries each result across the cuts. Where the cuts fall changes how the work is spread, never the result.
 """
 
+import json
 from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -24,7 +25,7 @@ MAX_SLICES = 20_000
 
 _SLICES_PER_TASK = 4
 _SAMPLED_ROWS_PER_SLICE = 16
-_MICROSECONDS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
+_SORTABLE_JSON = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC", "ignoreNullFields": "false"}
 _EARLIER_ROWS = (Window.unboundedPreceding, -1)
 
 
@@ -65,7 +66,7 @@ def _key_hash(keys: Sequence[str]) -> str:
 
 
 def plan_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Slicing:
-    """Find the long sequences in `rows` and cut them into slices of about equal size. Runs two small jobs.
+    """Find the long sequences in `rows` and cut them into slices of about equal size. Scans their columns twice.
 
     The result is valid for any table with these columns, so it can be planned on a table that is cheap to
     scan and used on one derived from it. Without `keys` the whole table is one sequence.
@@ -78,9 +79,10 @@ def plan_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> S
     if slices < 2:
         return Slicing(keys, order)
 
-    wanted = slices * _SAMPLED_ROWS_PER_SLICE
-    sample = places.sample(min(1.0, wanted / total), seed=0).orderBy(*places.columns).limit(2 * wanted)
-    drawn = sample.select(F.expr(_key_hash(keys)), F.to_json(F.struct(*places.columns), _MICROSECONDS)).collect()
+    sample = places.sample(min(1.0, slices * _SAMPLED_ROWS_PER_SLICE / total), seed=0)
+    drawn = sample.select(F.expr(_key_hash(keys)), F.to_json(F.struct(*places.columns), _SORTABLE_JSON)).collect()
+    # Values compare only within their type. Spark sorts the cuts again, so this order need only be close.
+    drawn.sort(key=lambda row: [(type(value).__name__, value) for value in json.loads(row[1]).values()])
     step = max(1, len(drawn) // slices)
     cuts = drawn[step::step]
     # A sequence that holds two cuts is longer than a slice. The others stay whole.

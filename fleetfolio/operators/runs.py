@@ -33,16 +33,14 @@ def collapse_runs(rows: DataFrame, slicing: Slicing, rule: RunRule) -> DataFrame
     Runs are found within each slice. A second pass over the pieces joins those that meet at a cut, so a
     task sees at most two pieces per slice of a long sequence. Rows of a sequence must differ in its order.
     """
-    keys = list(slicing.keys)
+    keys, order = list(slicing.keys), list(slicing.order)
     # With the order columns in front, a run's first and last rows are its least and greatest.
-    row = F.struct(*slicing.order, *(name for name in rows.columns if name not in (*keys, *slicing.order)))
+    row = F.struct(*order, *(name for name in rows.columns if name not in keys + order))
     first = F.col("first")
-    order = [first[name] for name in slicing.order]
 
     in_slice = Window.partitionBy(*keys, SLICE).orderBy(*order)
-    pieces = slicing.with_slice(rows).select(*keys, SLICE, row.alias("first")).withColumns(
-        {"_before": F.lag(first).over(in_slice), "_is_final": F.lead(SLICE).over(in_slice).isNull()}
-    )
+    neighbours = {"_before": F.lag(first).over(in_slice), "_is_final": F.lead(SLICE).over(in_slice).isNull()}
+    pieces = slicing.with_slice(rows).select(*keys, SLICE, *order, row.alias("first")).withColumns(neighbours)
     pieces = pieces.withColumns(
         {
             "last": first,
@@ -57,7 +55,8 @@ def collapse_runs(rows: DataFrame, slicing: Slicing, rule: RunRule) -> DataFrame
 
     if slicing.cuts:
         # Pieces inside a slice are finished, and each forms a group of its own.
-        pieces = pieces.withColumn("_finished", F.when(~F.col("_at_edge"), F.struct(*order)))
+        places = {name: first[name] for name in order}
+        pieces = pieces.withColumns(places).withColumn("_finished", F.when(~F.col("_at_edge"), F.struct(*order)))
         edges = Window.partitionBy(*keys, "_finished").orderBy(*order)
         across_cut = F.when(F.lag(SLICE).over(edges) != F.col(SLICE), F.lag("last").over(edges))
         pieces = _join_pieces(pieces.withColumn("_before", across_cut), [*keys, "_finished"], order, rule)
@@ -66,7 +65,7 @@ def collapse_runs(rows: DataFrame, slicing: Slicing, rule: RunRule) -> DataFrame
     return pieces.where(rule.member(first)).select(*keys, "first", "last", *measures)
 
 
-def _join_pieces(pieces: DataFrame, groups: list[str], order: list[Column], rule: RunRule) -> DataFrame:
+def _join_pieces(pieces: DataFrame, groups: list[str], order: list[str], rule: RunRule) -> DataFrame:
     """Merge each piece into the one before it, if its first row continues the row `_before` it."""
     before, first = F.col("_before"), F.col("first")
     joins = rule.member(before) & rule.member(first) & rule.continues(before, first)

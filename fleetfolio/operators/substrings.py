@@ -11,7 +11,7 @@ from fleetfolio.operators.joins import lookup
 
 
 def count_texts_with_terms(
-    documents: DataFrame, key: str, terms: DataFrame, max_broadcast_bytes: int = 4 << 20
+    documents: DataFrame, key: str, terms: DataFrame, max_broadcast_bytes: int = 1 << 20
 ) -> DataFrame:
     """Per `key` and distinct `term`, the number of the document's `texts` that contain it, as `hits`.
 

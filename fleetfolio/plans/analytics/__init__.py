@@ -4,7 +4,7 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetfolio.sources.inputs import read_input, read_json_input
+from fleetfolio.sources.inputs import read_input, read_spread
 from fleetfolio.telemetry import estimates, journeys, models, network, usage
 
 DETOUR_KM = 3.0
@@ -73,7 +73,7 @@ def approx_station_reach(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_ingest_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate hourly quantiles of the delay between event and arrival."""
-    return estimates.ingest_lag(read_json_input(spark, data_dir, "ev_messages"))
+    return estimates.ingest_lag(read_spread(spark, data_dir, "ev_messages"))
 
 
 def approx_chatty_vehicles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,41 +4,41 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetfolio.operators.joins import orphans
 from fleetfolio.plans.warehouse import LOAD_TIME
-from fleetfolio.sources.inputs import read_input, read_json_input
+from fleetfolio.sources.inputs import read_input, read_spread
 from fleetfolio.sources.scratch import scratch_folder
 from fleetfolio.telemetry import gold, quality, serving, star
 
 
 def payload_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge every message without repairing it, and quarantine the faulty ones."""
-    messages = read_json_input(spark, data_dir, "ev_messages")
+    messages = read_spread(spark, data_dir, "ev_messages")
     return quality.quarantine_messages(messages, scratch_folder(spark, "quarantine"))
 
 
 def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the fields and types in the messages, including those that the declared schema loses."""
-    return quality.schema_drift(read_json_input(spark, data_dir, "ev_messages"))
+    return quality.schema_drift(read_spread(spark, data_dir, "ev_messages"))
 
 
 def cleaning_rule_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count per day how often each cleaning rule fires."""
-    return quality.daily_rule_counts(read_json_input(spark, data_dir, "ev_messages"))
+    return quality.daily_rule_counts(read_spread(spark, data_dir, "ev_messages"))
 
 
 def late_event_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the messages that the watermark could drop."""
-    return quality.late_messages(read_json_input(spark, data_dir, "ev_messages"))
+    return quality.late_messages(read_spread(spark, data_dir, "ev_messages"))
 
 
 def fast_clock_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the vehicles whose fast clocks push the watermark past other vehicles' punctual messages."""
-    return quality.fast_clocks(read_json_input(spark, data_dir, "ev_messages"))
+    return quality.fast_clocks(read_spread(spark, data_dir, "ev_messages"))
 
 
 def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account per event day for the rows that disappear between the layers."""
     recovered, readings = (read_input(spark, data_dir, name) for name in ("ev_backfill", "ev_readings"))
-    return quality.reconcile_layers(read_json_input(spark, data_dir, "ev_messages"), recovered, readings)
+    return quality.reconcile_layers(read_spread(spark, data_dir, "ev_messages"), recovered, readings)
 
 
 def duplicate_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:

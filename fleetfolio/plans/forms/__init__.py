@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from fleetfolio.forms import inventory, requests, responses, search, sync, transfer
 from fleetfolio.forms.stores import BY_CODE, BY_ID, Store
 from fleetfolio.session import run_together
-from fleetfolio.sources.inputs import read_input, read_json_input
+from fleetfolio.sources.inputs import read_input, read_spread
 from fleetfolio.sources.outputs import overwrite_table
 from fleetfolio.sources.scratch import scratch_folder
 
@@ -34,11 +34,11 @@ def _export(spark: SparkSession, data_dir: str, store: Store) -> DataFrame:
 
 def _items(spark: SparkSession, data_dir: str, store: Store) -> DataFrame:
     """A store's items, for a job that looks into all of them."""
-    return read_json_input(spark, data_dir, f"forms_by_{store.name}")
+    return read_spread(spark, data_dir, f"forms_by_{store.name}")
 
 
 def _responses(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return read_json_input(spark, data_dir, "form_listings"), read_input(spark, data_dir, "form_details")
+    return read_spread(spark, data_dir, "form_listings"), read_input(spark, data_dir, "form_details")
 
 
 def _load_store(spark: SparkSession, data_dir: str, store: Store) -> str:
@@ -49,7 +49,7 @@ def _load_store(spark: SparkSession, data_dir: str, store: Store) -> str:
 
 
 def _apply(spark: SparkSession, data_dir: str, store: Store, op: str | None = None) -> DataFrame:
-    log = read_input(spark, data_dir, "form_requests")
+    log = read_spread(spark, data_dir, "form_requests")
     log = log.where(F.col("op") == op) if op else log
     location = _load_store(spark, data_dir, store)
     return requests.apply_requests(log, store, location, scratch_folder(spark, "rejections"))
@@ -79,7 +79,7 @@ def forms_listing_validate(spark: SparkSession, data_dir: str) -> DataFrame:
 def forms_response_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each service endpoint's usable and failed responses per day."""
     listings, details = _responses(spark, data_dir)
-    pages = read_json_input(spark, data_dir, "form_search_pages")
+    pages = read_spread(spark, data_dir, "form_search_pages")
     return (
         responses.daily_outcomes(listings, "listing", responses.listing_forms())
         .unionByName(responses.daily_outcomes(details, "detail", responses.detail_template()))
@@ -89,7 +89,7 @@ def forms_response_health(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forms_filter_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer the request for the first page of notes and reports under the parent form."""
-    pages = read_json_input(spark, data_dir, "form_search_pages")
+    pages = read_spread(spark, data_dir, "form_search_pages")
     return responses.list_children(pages, CHILD_TYPES, PARENT_FORM, PAGE_SIZE)
 
 
@@ -132,7 +132,7 @@ def forms_apply_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forms_write_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the writes that each store would accept, or reject for each reason, without applying them."""
-    log = read_input(spark, data_dir, "form_requests")
+    log = read_spread(spark, data_dir, "form_requests")
     return _for_both_stores(spark, partial(requests.write_outcomes, log))
 
 
@@ -143,7 +143,7 @@ def forms_store_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forms_api_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find and save the listed notes and reports whose sections mention the link."""
-    pages = read_json_input(spark, data_dir, "form_search_pages")
+    pages = read_spread(spark, data_dir, "form_search_pages")
     output, errors = scratch_folder(spark, "matches"), scratch_folder(spark, "errors")
     return search.search_pages(pages, CHILD_TYPES, PARENT_FORM, LINK, output, errors).matches
 
@@ -162,7 +162,7 @@ def forms_search_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def forms_search_all_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find every copy of a form that mentions the attachment, in both stores and the saved details."""
     stores = {store: _items(spark, data_dir, store) for store in (BY_ID, BY_CODE)}
-    return search.search_everywhere(stores, read_input(spark, data_dir, "form_details"), ATTACHMENT)
+    return search.search_everywhere(stores, read_spread(spark, data_dir, "form_details"), ATTACHMENT)
 
 
 def forms_multi_term_search(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetfolio.session import configure
-from fleetfolio.sources.inputs import input_pattern, read_input, read_json_input, spread_if_narrow
+from fleetfolio.sources.inputs import input_pattern, read_input, read_spread
 from fleetfolio.sources.scratch import scratch_folder
 from fleetfolio.sources.topics import folder_topic, publish, read_messages
 from fleetfolio.streaming.ingest import start_bronze, start_silver
@@ -72,14 +72,14 @@ def _stream_to_silver(messages: DataFrame, lake: str, load: str, **settings) ->
 def silver_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream bronze into silver, repairing impossible values and filling missing ones."""
     lake = scratch_folder(spark, "lake")
-    _stream_to_silver(read_json_input(spark, data_dir, "ev_messages"), lake, "log")
+    _stream_to_silver(read_spread(spark, data_dir, "ev_messages"), lake, "log")
     return silver_table(spark, f"{lake}/silver").read()
 
 
 def silver_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream each event into silver once, in three runs that share their watermark and seen keys."""
     lake = scratch_folder(spark, "lake")
-    log = read_json_input(spark, data_dir, "ev_messages")
+    log = read_spread(spark, data_dir, "ev_messages")
     for run, messages in enumerate(_log_segments(log, *SCHEDULED_RUNS)):
         _stream_to_silver(messages, lake, f"run-{run}", deduplicate_within=ALLOWED_LATENESS)
     return silver_table(spark, f"{lake}/silver").read()
@@ -89,7 +89,7 @@ def silver_schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Restart the silver stream with the added field cell_temp_c, and read old and new rows together."""
     lake = scratch_folder(spark, "lake")
     added = {"cell_temp_c": "DOUBLE"}
-    before, after = _log_segments(read_json_input(spark, data_dir, "ev_messages"), MAINTENANCE_STOP)
+    before, after = _log_segments(read_spread(spark, data_dir, "ev_messages"), MAINTENANCE_STOP)
     _stream_to_silver(before, lake, "before")
     _stream_to_silver(after, lake, "after", extra_fields=added)
     return silver_table(spark, f"{lake}/silver", added).read()
@@ -97,7 +97,7 @@ def silver_schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild silver in one batch from the log and the recovered events, keeping first arrivals."""
-    messages = read_json_input(spark, data_dir, "ev_messages")
+    messages = read_spread(spark, data_dir, "ev_messages")
     recovered = read_input(spark, data_dir, "ev_backfill")
     return rebuild_silver(messages, recovered, scratch_folder(spark, "silver"))
 
@@ -105,6 +105,6 @@ def silver_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
 def telemetry_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the readings into a topic, and read the messages back."""
     topic = folder_topic(scratch_folder(spark, "topic"))
-    publish(to_messages(spread_if_narrow(read_input(spark, data_dir, "ev_readings"), "timestamp")), topic)
+    publish(to_messages(read_spread(spark, data_dir, "ev_readings", by="timestamp")), topic)
     headline = F.json_tuple("raw_json", "vehicle_id", "timestamp").alias("vehicle_id", "wire_timestamp")
     return message_bodies(read_messages(spark, topic)).select(headline, F.col("raw_json").alias("message"))

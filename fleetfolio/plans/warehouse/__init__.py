@@ -5,7 +5,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetfolio.sources.inputs import input_pattern, read_input, read_json_input
+from fleetfolio.sources.inputs import input_pattern, read_input, read_spread
 from fleetfolio.sources.outputs import overwrite_table
 from fleetfolio.sources.scratch import scratch_folder
 from fleetfolio.sources.topics import folder_topic
@@ -103,7 +103,7 @@ def fact_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the readings as facts, then merge in the newly arrived messages."""
     location = scratch_folder(spark, "facts")
     gold.create_incremental_facts(_readings(spark, data_dir), location, PREVIOUS_LOAD_TIME)
-    arrived = clean_messages(read_json_input(spark, data_dir, "ev_messages"))
+    arrived = clean_messages(read_spread(spark, data_dir, "ev_messages"))
     return gold.merge_facts(arrived, location, LOAD_TIME)
 
 
@@ -116,7 +116,7 @@ def serving_export(spark: SparkSession, data_dir: str) -> DataFrame:
 def serving_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Serve a first load of the star as external tables, and join all five through SQL.
 
-    The driver and time tables are dropped and declared again from their files, as after a change of columns.
+    dim_driver and dim_time are dropped and declared again from their files, as after a change of columns.
     """
     root, database = scratch_folder(spark, "serving"), _unused_database()
     tables = gold.derive_star(_readings(spark, data_dir), gold_dim_driver_init(spark, data_dir), LOAD_TIME)

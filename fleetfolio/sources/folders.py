@@ -1,6 +1,7 @@
 """Folder operations on whichever file system Spark resolves a location to."""
 
 import re
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,9 +12,10 @@ def _resolve(spark: SparkSession, location: str):
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
-def exists(spark: SparkSession, location: str) -> bool:
-    file_system, path = _resolve(spark, location)
-    return file_system.exists(path)
+def file_size(spark: SparkSession, uri: str) -> int:
+    """The bytes in a file as `DataFrame.inputFiles` names it."""
+    file_system, path = _resolve(spark, unquote(uri))
+    return file_system.getFileStatus(path).getLen()
 
 
 def make_folder(spark: SparkSession, location: str) -> None:

@@ -3,6 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetfolio.session import configure
+from fleetfolio.sources.folders import file_size
+
+# The smallest split that Spark makes by default, and how much compressed JSON is worth a task.
+_BYTES_PER_SPLIT = 4 << 20
+_BYTES_PER_JSON_TASK = 128 << 10
 
 # The fields of a telemetry event, in wire and table order.
 EVENT_FIELDS = {
@@ -60,19 +65,19 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return configure(spark).read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
-def spread_if_narrow(rows: DataFrame, by: str) -> DataFrame:
-    """Spread a scan over the cores if it would leave half of them idle. A large table is not shuffled.
+def read_spread(spark: SparkSession, data_dir: str, name: str, by: str | None = None) -> DataFrame:
+    """`read_input` for a job that parses or writes JSON for every row.
 
-    Parquet compresses so well that a table can be one or two splits and still hold minutes of JSON work.
+    Parquet compresses so well that a table can be one or two splits and still hold work for many cores. Such
+    a table is spread over them `by` a column, the first unless given. A larger one is not shuffled.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, by) if rows.rdd.getNumPartitions() * 2 <= cores else rows
-
-
-def read_json_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """`read_input` for a job that parses all the JSON in a table whose first column is unique."""
     rows = read_input(spark, data_dir, name)
-    return spread_if_narrow(rows, rows.columns[0])
+    files, cores = rows.inputFiles(), spark.sparkContext.defaultParallelism
+    if 2 * len(files) > cores:
+        return rows
+    size = sum(file_size(spark, file) for file in files)
+    tasks, splits = min(cores, size // _BYTES_PER_JSON_TASK), max(len(files), size // _BYTES_PER_SPLIT + 1)
+    return rows.repartition(tasks, by or rows.columns[0]) if tasks >= 2 * splits else rows
 
 
 def input_pattern(data_dir: str, name: str) -> str:

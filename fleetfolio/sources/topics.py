@@ -3,8 +3,9 @@
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from fleetfolio.sources.folders import make_folder, publish_folder
 from fleetfolio.sources.inputs import SCHEMAS
@@ -27,7 +28,8 @@ def folder_topic(location: str, **options: str) -> Topic:
 def kafka_topic(servers: str, name: str, login: tuple[str, str] | None = None, **options: str) -> Topic:
     """A topic on a broker. With a (user, password) `login` it authenticates by SASL/PLAIN over TLS.
 
-    Spark needs its Kafka connector package on the class path.
+    Spark needs its Kafka connector package on the class path. A message's `arrival_seq` is its offset, which
+    orders it only within its partition.
     """
     settings = {"kafka.bootstrap.servers": servers, "subscribe": name, "topic": name}
     if login:
@@ -40,14 +42,15 @@ def kafka_topic(servers: str, name: str, login: tuple[str, str] | None = None, *
                 f'username="{user}" password="{password}";'
             ),
         }
-    return Topic("kafka", {"startingOffsets": "earliest", **settings, **options})
+    return Topic("kafka", {**settings, **options})
 
 
-def _load(reader, topic: Topic, **overrides: str) -> DataFrame:
-    reader = reader.format(topic.format).options(**{**topic.options, **overrides})
+def _load(reader: DataFrameReader | DataStreamReader, topic: Topic, **overrides: str) -> DataFrame:
+    options = {**topic.options, **overrides}
     if topic.format == "kafka":
-        return reader.load().selectExpr("offset AS arrival_seq", "timestamp AS enqueued_at", "value")
-    return reader.schema(MESSAGE_SCHEMA).load()
+        records = reader.format("kafka").option("startingOffsets", "earliest").options(**options).load()
+        return records.selectExpr("offset AS arrival_seq", "timestamp AS enqueued_at", "value")
+    return reader.format(topic.format).options(**options).schema(MESSAGE_SCHEMA).load()
 
 
 def read_messages(spark: SparkSession, topic: Topic) -> DataFrame:

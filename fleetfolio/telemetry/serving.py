@@ -29,7 +29,7 @@ COLUMN_WIDTHS = {
     "station_name": 100,
 }
 
-# Each reference of the fact table: its column, and the dimension and key that it points at.
+# Each foreign key of the fact table: its column, and the dimension and key that it points at.
 FOREIGN_KEYS = [
     ("vehicle_id", "dim_vehicle", "vehicle_id"),
     ("station_id", "dim_station", "station_id"),
@@ -123,10 +123,10 @@ def key_integrity(star: Star) -> DataFrame:
 
     Parquet tables can't enforce constraints, so this measures them. `null_keys` break no constraint.
     """
-    references = stage(star.fact_trip.select([column for column, _, _ in FOREIGN_KEYS]))
+    fact_keys = stage(star.fact_trip.select([column for column, _, _ in FOREIGN_KEYS]))
 
     def check(column: str, dimension: str, key: str) -> DataFrame:
-        uses = references.groupBy(column).agg(F.count("*").alias("facts"))
+        uses = fact_keys.groupBy(column).agg(F.count("*").alias("facts"))
         targets = star.tables()[dimension].groupBy(F.col(key).alias(column)).agg(F.count("*").alias("targets"))
         tallies = {
             "facts": F.lit(True),

@@ -23,6 +23,8 @@ STATION_POWER = Type2Dimension("station_id", ["station_power_kw"])
 
 # The key of the time dimension's row for readings without a time. It lies long before any date in ISO text.
 NO_TIME_KEY = -(2**62)
+# Enough for dates to seldom share a bucket. Adaptive execution then merges small buckets and splits large ones.
+_DATE_BUCKETS = 1024
 
 
 def latest_attributes(readings: DataFrame, keys: list[str], attributes: list[str]) -> DataFrame:
@@ -94,7 +96,7 @@ def with_load_columns(rows: DataFrame, load_time: datetime) -> DataFrame:
 
 def by_event_date(rows: DataFrame) -> DataFrame:
     """Gather each date's rows into few tasks of even size, so that a write makes few files per date."""
-    return rows.hint("rebalance", "event_date")
+    return rows.hint("rebalance", _DATE_BUCKETS, "event_date")
 
 
 def with_fact_id(rows: DataFrame) -> DataFrame:
@@ -105,9 +107,9 @@ def with_fact_id(rows: DataFrame) -> DataFrame:
 def keyed_facts(readings: DataFrame, history: DataFrame, load_time: datetime) -> DataFrame:
     """The fact table's rows without their id. They point at their driver's current version, whatever their time."""
     keyed = with_driver_key(facts(readings), history).withColumn("time_sk", time_key())
-    references = ["vehicle_id", "station_id", "driver_sk", "time_sk"]
+    foreign_keys = ["vehicle_id", "station_id", "driver_sk", "time_sk"]
     return with_load_columns(keyed, load_time).select(
-        *references, "timestamp", "event_date", *MEASURES, "event_ingestion_time"
+        *foreign_keys, "timestamp", "event_date", *MEASURES, "event_ingestion_time"
     )
 
 

@@ -224,6 +224,12 @@ def test_every_cluster_is_used_if_there_are_enough_points(spark, distinct):
     assert {cluster for _, cluster in assignments} == set(range(min(distinct, 4)))
 
 
+def test_values_beyond_arithmetic_are_clustered_with_the_mean(spark):
+    values = [-10.0, 0.0, 10.0, float("nan"), float("inf"), 1e308]
+    clustered = fitting.assign_clusters(spark.createDataFrame(list(zip(values)), "x double"), ["x"], 3, "cluster")
+    assert sorted(Counter(tuples(clustered, "cluster")).values()) == [1, 1, 4]
+
+
 @pytest.mark.parametrize(
     ("labels", "expected"),
     [((), [0.5, 0.5]), ((True, True), [1.0, 1.0]), ((False, False), [0.0, 0.0]), ((False, True), [0.0, 1.0])],

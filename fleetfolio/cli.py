@@ -15,6 +15,7 @@ from fleetfolio.plans.registry import PLANS
 from fleetfolio.session import build_session
 from fleetfolio.sources import topics
 from fleetfolio.sources.inputs import SCHEMAS
+from fleetfolio.sources.tables import superseded_folders
 from fleetfolio.streaming import ingest, live_tables
 from fleetfolio.streaming.store_updates import start_store_updates
 from fleetfolio.telemetry import events, gold, layers, pipeline, serving
@@ -149,6 +150,12 @@ def _search_pages(spark: SparkSession, args: Namespace) -> None:
     print(search.search_pages(pages, args.types, args.parent, args.term, args.output, args.errors))
 
 
+def _superseded(spark: SparkSession, args: Namespace) -> None:
+    """List the folders of a table that newer writes have replaced."""
+    for folder in superseded_folders(spark, args.location):
+        print(folder)
+
+
 def _plan(spark: SparkSession, args: Namespace) -> None:
     """Run a ready-made plan on a folder of input tables."""
     result = PLANS[args.plan](spark, args.data_dir)
@@ -167,6 +174,7 @@ def _options() -> dict[str, dict]:
     return {
         "plan": {"choices": sorted(PLANS), "metavar": "PLAN", "help": "one of: %(choices)s"},
         "data_dir": {"help": "folder that holds the input tables as NAME.parquet"},
+        "location": {"help": "location of a table"},
         "--save": {"help": "new folder for the whole result, instead of showing its first rows"},
         "--topic": _required('folder of messages, or FILE.json with {"format": ..., "options": {...}}', type=_topic),
         "--lake": _required("folder that holds all layers and checkpoints"),
@@ -220,6 +228,7 @@ _COMMANDS = {
     "follow-requests": (_follow_requests, "--requests --store --keyed-by --errors --checkpoint --interval"),
     "search-store": (_search_store, "--store --keyed-by --term --output"),
     "search-pages": (_search_pages, "--pages --types --parent --term --output --errors"),
+    "superseded": (_superseded, "location"),
     "plan": (_plan, "plan data_dir --save"),
 }
 

@@ -17,8 +17,9 @@ from fleetfolio.functions.json_text import may_mention, member
 from fleetfolio.operators.joins import lookup
 from fleetfolio.operators.ordered import number_rows, plan_slices
 from fleetfolio.operators.substrings import count_texts_with_terms
-from fleetfolio.sources.outputs import overwrite_table, write_json_lines
+from fleetfolio.sources.outputs import write_json_lines
 from fleetfolio.sources.scratch import stage, stage_measured
+from fleetfolio.sources.tables import replace_table
 
 log = logging.getLogger(__name__)
 
@@ -182,4 +183,4 @@ def index_attachments(items: DataFrame, location: str, store: Store = BY_ID) ->
         .agg(F.count("*").cast("int").alias("mentions"))
     )
     sharing = mentions.groupBy("file_name").agg(F.count("*").alias("forms_sharing"))
-    return overwrite_table(lookup(mentions, sharing, ["file_name"]).orderBy("file_name", store.key), location)
+    return replace_table(lookup(mentions, sharing, ["file_name"]).orderBy("file_name", store.key), location)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fleetfolio.functions.codec import plain_document
 from fleetfolio.functions.numbers import digits_to_long, leading_integer
-from fleetfolio.sources.tables import KeyedTable
+from fleetfolio.sources.tables import VersionedTable
 
 
 @dataclass(frozen=True)
@@ -26,15 +26,13 @@ class Store:
     def key_type(self) -> str:
         return "BIGINT" if self.numeric_key else "STRING"
 
-    def table(self, spark: SparkSession, location: str) -> KeyedTable:
-        return KeyedTable(spark, location, f"{self.key} {self.key_type}, attrs STRING", [self.key])
+    def table(self, spark: SparkSession, location: str) -> VersionedTable:
+        return VersionedTable(spark, location, f"{self.key} {self.key_type}, attrs STRING", [self.key])
 
     def read(self, spark: SparkSession, location: str) -> DataFrame:
-        """The items of an existing store. A mistyped location is an error, not an empty store."""
+        """The items of an existing store, or of a plain Parquet export of one."""
         table = self.table(spark, location)
-        if not table.exists():
-            raise FileNotFoundError(f"there is no document store at {location}")
-        return table.read()
+        return table.read() if table.exists() else spark.read.parquet(location).select(self.key, "attrs")
 
     def key_to_read(self, typed: Column) -> Column:
         """The key that a lookup means. Reading is lenient: ' 42' and '42abc' both mean the id 42."""

@@ -66,9 +66,7 @@ def import_items(spark: SparkSession, lines: str, store: Store, location: str, e
     if counts["unusable"]:
         log.warning("%d lines hold no usable item; see %s", counts["unusable"], errors)
         write_json_lines(items.where(~usable), "attrs", errors)
-    table = store.table(spark, location)
-    table.replace(greatest_per_key(items.where(usable), [store.key], ["attrs"]))
-    return table.read()
+    return store.table(spark, location).replace(greatest_per_key(items.where(usable), [store.key], ["attrs"]))
 
 
 def _key_of(item: Column, key: str, key_type: str) -> Column:

@@ -10,8 +10,8 @@ from fleetfolio.forms import inventory, requests, responses, search, sync, trans
 from fleetfolio.forms.stores import BY_CODE, BY_ID, Store
 from fleetfolio.session import run_together
 from fleetfolio.sources.inputs import read_input, read_spread
-from fleetfolio.sources.outputs import overwrite_table
 from fleetfolio.sources.scratch import scratch_folder
+from fleetfolio.sources.tables import replace_table
 
 # The standing searches: an attachment, and a link in the notes and reports under one parent form.
 ATTACHMENT = "F_20473.pdf"
@@ -178,7 +178,7 @@ def forms_attachment_index(spark: SparkSession, data_dir: str) -> DataFrame:
 def forms_field_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flatten all stored templates into a table of fields."""
     fields = inventory.template_fields(_items(spark, data_dir, BY_ID))
-    return overwrite_table(fields, scratch_folder(spark, "fields"))
+    return replace_table(fields, scratch_folder(spark, "fields"))
 
 
 def forms_attribute_census(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,8 +6,8 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetfolio.sources.inputs import input_pattern, read_input, read_spread
-from fleetfolio.sources.outputs import overwrite_table
 from fleetfolio.sources.scratch import scratch_folder
+from fleetfolio.sources.tables import replace_table
 from fleetfolio.sources.topics import folder_topic
 from fleetfolio.telemetry import gold, serving, star
 from fleetfolio.telemetry.events import clean_messages
@@ -31,17 +31,17 @@ def _unused_database() -> str:
 
 def gold_dim_vehicle(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the vehicle dimension from each vehicle's latest reading."""
-    return overwrite_table(star.dim_vehicle(_readings(spark, data_dir)), scratch_folder(spark, "dim_vehicle"))
+    return replace_table(star.dim_vehicle(_readings(spark, data_dir)), scratch_folder(spark, "dim_vehicle"))
 
 
 def gold_dim_station(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the station dimension from each station's latest reading."""
-    return overwrite_table(star.dim_station(_readings(spark, data_dir)), scratch_folder(spark, "dim_station"))
+    return replace_table(star.dim_station(_readings(spark, data_dir)), scratch_folder(spark, "dim_station"))
 
 
 def gold_dim_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the time dimension from the event times seen."""
-    return overwrite_table(star.dim_time(_readings(spark, data_dir)), scratch_folder(spark, "dim_time"))
+    return replace_table(star.dim_time(_readings(spark, data_dir)), scratch_folder(spark, "dim_time"))
 
 
 def gold_dim_driver_init(spark: SparkSession, data_dir: str) -> DataFrame:

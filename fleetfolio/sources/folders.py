@@ -12,6 +12,12 @@ def _resolve(spark: SparkSession, location: str):
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
+def qualified(spark: SparkSession, location: str) -> str:
+    """The location in full. The SQL catalog would take a relative one as lying in its warehouse folder."""
+    file_system, path = _resolve(spark, location)
+    return file_system.makeQualified(path).toString()
+
+
 def file_size(spark: SparkSession, uri: str) -> int:
     """The bytes in a file as `DataFrame.inputFiles` names it."""
     file_system, path = _resolve(spark, unquote(uri))
@@ -32,19 +38,20 @@ def make_temporary_folder(spark: SparkSession, parent: str) -> str:
     return location
 
 
-def visible_names(spark: SparkSession, location: str) -> list[str]:
-    """The sorted names in a folder, without those that Spark treats as hidden; none if it is missing."""
+def visible_names(spark: SparkSession, location: str, pattern: str = "*") -> list[str]:
+    """The sorted names in a folder that match a glob and that Spark doesn't hide; none if it is missing."""
     file_system, path = _resolve(spark, location)
     if not file_system.exists(path):
         return []
-    names = (status.getPath().getName() for status in file_system.listStatus(path))
+    matching = file_system.listStatus(path, getattr(spark._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern))
+    names = (status.getPath().getName() for status in matching)
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
-def publish_folder(rows: DataFrame, parent: str, name: str) -> bool:
+def publish_folder(rows: DataFrame, parent: str, name: str, **options) -> bool:
     """Write `rows` as the Parquet folder `parent/name`, which appears whole or not at all.
 
-    Returns false, without computing `rows`, if the folder is already there.
+    Returns false, without computing `rows`, if the folder is already there. `options` go to the writer.
     """
     if not re.fullmatch(r"[\w.=-]+", name):
         raise ValueError(f"{name!r} may hold only letters, digits and the characters _ . = -")
@@ -53,7 +60,7 @@ def publish_folder(rows: DataFrame, parent: str, name: str) -> bool:
     if file_system.exists(target):
         return False
     hidden = f"{parent}/_unfinished-{uuid4().hex}"
-    rows.write.parquet(hidden)
+    rows.write.save(hidden, "parquet", **options)
     if file_system.exists(target) or not file_system.rename(_resolve(spark, hidden)[1], target):
         raise OSError(f"could not publish {parent}/{name}; is another job writing to this table?")
     return True

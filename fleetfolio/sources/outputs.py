@@ -1,13 +1,9 @@
-"""Outputs that a job rebuilds whole: Parquet tables, JSON-lines exports and external SQL tables."""
+"""Outputs for other systems: JSON-lines exports and external SQL tables."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-
-def overwrite_table(rows: DataFrame, location: str, partition_by: str | None = None, **options: str) -> DataFrame:
-    """Replace the plain Parquet table at `location` with `rows`, and return it as read back."""
-    rows.write.options(**options).parquet(location, mode="overwrite", partitionBy=partition_by)
-    return rows.sparkSession.read.schema(rows.schema).parquet(location).select(rows.columns)
+from fleetfolio.sources.folders import qualified
 
 
 def write_json_lines(rows: DataFrame, column: str, location: str) -> None:
@@ -25,4 +21,4 @@ def declare_table(spark: SparkSession, name: str, location: str, schema: StructT
         if spark.catalog.getTable(name).tableType != "EXTERNAL":
             raise ValueError(f"{name} exists and is not an external table")
         spark.sql("DROP TABLE IDENTIFIER(:name)", {"name": name})
-    spark.catalog.createTable(name, path=location, source="parquet", schema=schema)
+    spark.catalog.createTable(name, path=qualified(spark, location), source="parquet", schema=schema)

@@ -1,8 +1,8 @@
-"""Parquet tables that jobs keep adding to.
+"""Parquet tables that jobs write to again and again.
 
-Every write becomes one new folder that appears whole, so a job that stops half-way leaves the table as it
-was, and a write repeated under the same name takes effect once. Like Spark's streaming checkpoints, this
-relies on a file system that renames folders atomically.
+Every write becomes one new folder that appears whole, and no write touches an earlier one. So a job that stops
+half-way leaves the table as it was, running readers are never disturbed, and a write repeated under the same name
+takes effect once. Like Spark's streaming checkpoints, this relies on a file system that renames folders atomically.
 """
 
 from collections.abc import Sequence
@@ -21,6 +21,46 @@ from fleetfolio.sources.folders import make_folder, publish_folder, visible_name
 # The optional boolean column of a change set that marks a key as removed.
 DELETED = "_deleted"
 
+_NUMBER_DIGITS = 10
+_NUMBERED = "[0-9]" * _NUMBER_DIGITS
+
+
+def newest_snapshot(spark: SparkSession, location: str) -> str | None:
+    """The plain Parquet folder that the table at `location` was last replaced with, if it ever was."""
+    names = visible_names(spark, location, f"{_NUMBERED}-snapshot")
+    return f"{location}/{names[-1]}" if names else None
+
+
+def superseded_folders(spark: SparkSession, location: str) -> list[str]:
+    """The loads, change sets and snapshots of a table that new readers no longer open."""
+    snapshot = newest_snapshot(spark, location)
+    if snapshot is None:
+        return []
+    numbered, loads = (
+        [f"{location}/{name}" for name in visible_names(spark, location, pattern)]
+        for pattern in (f"{_NUMBERED}-*", "load=*")
+    )
+    return loads + numbered[: numbered.index(snapshot)]
+
+
+def _publish_next(rows: DataFrame, location: str, kind: str, **options) -> str:
+    """Write `rows` as the table's next numbered folder, and return its location."""
+    taken = visible_names(rows.sparkSession, location, f"{_NUMBERED}-*")
+    number = int(taken[-1][:_NUMBER_DIGITS]) + 1 if taken else 1
+    name = f"{number:0{_NUMBER_DIGITS}d}-{kind}"
+    if not publish_folder(rows, location, name, **options):
+        raise OSError(f"another job has just written {location}/{name}")
+    return f"{location}/{name}"
+
+
+def replace_table(rows: DataFrame, location: str, partition_by: str | None = None, **options: str) -> DataFrame:
+    """Overwrite the table at `location`: `rows` become its newest snapshot. Returns them as read back.
+
+    `rows` may be computed from the table itself.
+    """
+    snapshot = _publish_next(rows, location, "snapshot", partitionBy=partition_by, **options)
+    return rows.sparkSession.read.schema(rows.schema).parquet(snapshot).select(rows.columns)
+
 
 @dataclass(frozen=True)
 class AppendTable:
@@ -41,32 +81,35 @@ class AppendTable:
 
     def append(self, rows: DataFrame, load: str) -> bool:
         """Add `rows` under the name `load`. Returns false, and adds nothing, if that load is already in."""
-        return publish_folder(rows, self.location, f"load={load}")
+        return publish_folder(rows, self._loads(), f"load={load}")
 
     def replace(self, rows: DataFrame) -> None:
-        """Overwrite all loads with `rows`. Streams that write to the table can carry on afterwards."""
-        rows.withColumn("load", F.lit("rebuilt")).write.parquet(self.location, "overwrite", "load")
+        """Start over with `rows`, in a snapshot that takes the loads from now on.
+
+        Streams that write to the table can carry on. Those that read from it need a new checkpoint.
+        """
+        replace_table(rows.withColumn("load", F.lit("rebuilt")), self.location, partition_by="load")
 
     def read(self) -> DataFrame:
         """The rows loaded so far. The result keeps to them, whatever is appended later."""
-        return self._load(self.spark.read)
+        return self.spark.read.schema(self.schema).parquet(self._loads(), recursiveFileLookup=True)
 
     def read_stream(self, **options: str) -> DataFrame:
         """The rows loaded so far and from now on. A reader may be started before the first writer."""
         self.create()
-        return self._load(self.spark.readStream.options(**options))
+        reader = self.spark.readStream.schema(self.schema).options(**options)
+        return reader.parquet(self._loads(), recursiveFileLookup=True)
 
-    def _load(self, reader) -> DataFrame:
-        return reader.schema(self.schema).option("recursiveFileLookup", "true").parquet(self.location)
+    def _loads(self) -> str:
+        return newest_snapshot(self.spark, self.location) or self.location
 
 
 @dataclass(frozen=True)
-class KeyedTable:
-    """A table with one writer whose next state depends on its last, kept as numbered folders.
+class VersionedTable:
+    """A table with one writer, kept as numbered snapshots and, if it has `keys`, sets of changed rows.
 
-    A folder is a snapshot of all rows, or a set of changed rows that costs only as much to write as it
-    holds. Readers lay the change sets over the newest snapshot, and after `max_change_sets` of them the
-    writer folds them into a new snapshot. Older folders stay; `superseded` names them for retention.
+    A change set costs only as much to write as it holds. Readers lay the change sets over the newest
+    snapshot, and after `max_change_sets` of them the writer folds them into a new one.
     """
 
     spark: SparkSession
@@ -76,71 +119,55 @@ class KeyedTable:
     max_change_sets: int = 16
 
     def exists(self) -> bool:
-        return bool(self._folders())
+        return bool(visible_names(self.spark, self.location, f"{_NUMBERED}-*"))
 
     def read(self) -> DataFrame:
-        live = self._live(self._folders())
-        if live and _is_snapshot(live[0]):
-            snapshot = self.spark.read.schema(self.schema).parquet(f"{self.location}/{live[0]}")
+        schema = StructType.fromDDL(self.schema)
+        snapshot, change_sets = self._state()
+        if snapshot:
+            rows = self.spark.read.schema(schema).parquet(snapshot).select(schema.names)
         else:
-            snapshot = self.spark.range(0).select().to(StructType.fromDDL(self.schema)).where(F.lit(False))
-        change_sets = [name for name in live if not _is_snapshot(name)]
+            rows = self.spark.createDataFrame([], schema).where(F.lit(False))
         if not change_sets:
-            return snapshot
+            return rows
         changes = self._read_changes(change_sets)
-        kept = join_null_safe(snapshot, changes.select(*self.keys), self.keys, "left_anti")
+        kept = join_null_safe(rows, changes.select(*self.keys), self.keys, "left_anti")
         if len(change_sets) > 1:
             changes = greatest_per_key(changes, self.keys, ["_number"], keep_rest=True)
-        return kept.unionByName(changes.where(~F.col(DELETED).eqNullSafe(True)).select(snapshot.columns))
+        return kept.unionByName(changes.where(~F.col(DELETED).eqNullSafe(True)).select(schema.names))
 
-    def replace(self, rows: DataFrame) -> None:
-        """Make `rows`, which may be computed from this table, its whole content."""
-        self._publish(rows, "snapshot")
+    def replace(self, rows: DataFrame) -> DataFrame:
+        return replace_table(rows, self.location)
 
-    def has_applied(self, label: str) -> bool:
-        return self._change_set(label) is not None
+    def change_set(self, label: str) -> str | None:
+        """The location of the changes that were written under `label`, if any."""
+        return next((folder for folder in self._folders() if folder.endswith(f"-changes-{label}")), None)
 
     def upsert(self, changes: DataFrame, label: str | None = None) -> DataFrame:
         """Write or remove one row per key, unless `label` was applied before. Returns the stored changes."""
         label = label or uuid4().hex
-        name = self._change_set(label) or self._publish(changes, f"changes-{label}")
-        if sum(not _is_snapshot(live) for live in self._live(self._folders())) > self.max_change_sets:
+        folder = self.change_set(label) or _publish_next(changes, self.location, f"changes-{label}")
+        if len(self._state()[1]) > self.max_change_sets:
             self.replace(self.read())
-        return self._read_changes([name]).select(changes.columns)
-
-    def superseded(self) -> list[str]:
-        """The locations of the folders that new readers no longer open."""
-        folders = self._folders()
-        return [f"{self.location}/{name}" for name in folders[: len(folders) - len(self._live(folders))]]
+        return self._read_changes([folder]).select(changes.columns)
 
     def _folders(self) -> list[str]:
         names = visible_names(self.spark, self.location)
-        if not all(name.partition("-")[0].isdigit() for name in names):
-            raise ValueError(f"{self.location} holds other files than a keyed table's numbered folders")
-        return names
-
-    @staticmethod
-    def _live(folders: list[str]) -> list[str]:
-        return folders[max((index for index, name in enumerate(folders) if _is_snapshot(name)), default=0) :]
-
-    def _change_set(self, label: str) -> str | None:
-        return next((name for name in self._folders() if name.partition("-")[2] == f"changes-{label}"), None)
-
-    def _publish(self, rows: DataFrame, suffix: str) -> str:
-        newest = max((int(name.partition("-")[0]) for name in self._folders()), default=0)
-        name = f"{newest + 1:010d}-{suffix}"
-        if not publish_folder(rows, self.location, name):
-            raise OSError(f"another job has just written {self.location}/{name}")
-        return name
-
-    def _read_changes(self, names: list[str]) -> DataFrame:
+        if not all(name[:_NUMBER_DIGITS].isdigit() for name in names):
+            raise ValueError(f"{self.location} holds other files than a table's numbered folders")
+        return [f"{self.location}/{name}" for name in names]
+
+    def _state(self) -> tuple[str | None, list[str]]:
+        """The newest snapshot, and the change sets after it."""
+        snapshot, change_sets = None, []
+        for folder in self._folders():
+            if folder.rpartition("/")[2][_NUMBER_DIGITS:] == "-snapshot":
+                snapshot, change_sets = folder, []
+            else:
+                change_sets.append(folder)
+        return snapshot, change_sets
+
+    def _read_changes(self, folders: list[str]) -> DataFrame:
         reader = self.spark.read.schema(f"{self.schema}, {DELETED} BOOLEAN")
-        numbered = (
-            reader.parquet(f"{self.location}/{name}").withColumn("_number", F.lit(number))
-            for number, name in enumerate(names)
-        )
+        numbered = (reader.parquet(folder).withColumn("_number", F.lit(n)) for n, folder in enumerate(folders))
         return reduce(DataFrame.unionByName, numbered)
-
-
-def _is_snapshot(name: str) -> bool:
-    return name.partition("-")[2] == "snapshot"

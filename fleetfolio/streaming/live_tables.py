@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from fleetfolio.functions.columns import not_null
 from fleetfolio.functions.utc import floor_time, micros, micros_between
 from fleetfolio.operators.joins import lookup
-from fleetfolio.sources.tables import DELETED, AppendTable, KeyedTable
+from fleetfolio.sources.tables import DELETED, AppendTable, VersionedTable
 from fleetfolio.streaming.sinks import append_to, for_each_batch, upsert_into
 from fleetfolio.telemetry.events import clean_messages
 from fleetfolio.telemetry.journeys import MAX_GAP
@@ -19,13 +19,13 @@ LOAD_WINDOW = timedelta(minutes=15)
 _VISITOR = ["vehicle_id", "station_id"]
 
 
-def station_load_table(spark: SparkSession, location: str) -> KeyedTable:
+def station_load_table(spark: SparkSession, location: str) -> VersionedTable:
     schema = "station_id STRING, window_start TIMESTAMP, readings BIGINT, avg_power_kw DOUBLE, max_power_kw DOUBLE"
-    return KeyedTable(spark, location, schema, ["station_id", "window_start"])
+    return VersionedTable(spark, location, schema, ["station_id", "window_start"])
 
 
 def start_station_load(
-    readings: DataFrame, table: KeyedTable, checkpoint: str, interval: str | None = None
+    readings: DataFrame, table: VersionedTable, checkpoint: str, interval: str | None = None
 ) -> StreamingQuery:
     """Keep each station's charging readings and power per quarter hour."""
     load = (
@@ -40,16 +40,16 @@ def start_station_load(
     return upsert_into(load, table, checkpoint, interval)
 
 
-def vehicle_state_table(spark: SparkSession, location: str) -> KeyedTable:
+def vehicle_state_table(spark: SparkSession, location: str) -> VersionedTable:
     schema = (
         "vehicle_id STRING, first_seen TIMESTAMP, last_seen TIMESTAMP, odo_km DOUBLE, soc INT, "
         "is_charging BOOLEAN, station_id STRING, driver_id STRING, readings BIGINT"
     )
-    return KeyedTable(spark, location, schema, ["vehicle_id"])
+    return VersionedTable(spark, location, schema, ["vehicle_id"])
 
 
 def start_vehicle_state(
-    readings: DataFrame, table: KeyedTable, checkpoint: str, interval: str | None = None
+    readings: DataFrame, table: VersionedTable, checkpoint: str, interval: str | None = None
 ) -> StreamingQuery:
     """Keep each vehicle's newest reading by event time, which a late one never sets back."""
     state = F.struct(F.col("timestamp").alias("last_seen"), "odo_km", "soc", "is_charging", "station_id", "driver_id")
@@ -62,12 +62,12 @@ def start_vehicle_state(
     return upsert_into(vehicles, table, checkpoint, interval)
 
 
-def visit_table(spark: SparkSession, location: str) -> KeyedTable:
+def visit_table(spark: SparkSession, location: str) -> VersionedTable:
     schema = (
         "vehicle_id STRING, station_id STRING, started_at TIMESTAMP, ended_at TIMESTAMP, "
         "min_soc INT, max_soc INT, peak_kw DOUBLE"
     )
-    return KeyedTable(spark, location, schema, [*_VISITOR, "started_at"])
+    return VersionedTable(spark, location, schema, [*_VISITOR, "started_at"])
 
 
 def _combine_spans(spans: DataFrame, group: str) -> DataFrame:
@@ -116,7 +116,7 @@ def visit_changes(visits: DataFrame, spans: DataFrame, max_gap: timedelta = MAX_
 
 
 def start_charging_visits(
-    readings: DataFrame, table: KeyedTable, checkpoint: str, interval: str | None = None
+    readings: DataFrame, table: VersionedTable, checkpoint: str, interval: str | None = None
 ) -> StreamingQuery:
     """Keep each vehicle's charging visits to stations, open ones included.
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from fleetfolio.session import runs_locally, temporary_settings
-from fleetfolio.sources.tables import AppendTable, KeyedTable
+from fleetfolio.sources.tables import AppendTable, VersionedTable
 
 # Settings that the library's queries start with, where the session leaves them unset.
 QUERY_DEFAULTS = {
@@ -69,11 +69,13 @@ def append_to(stream: DataFrame, table: AppendTable, checkpoint: str, interval:
     return for_each_batch(stream, append, checkpoint, interval)
 
 
-def upsert_into(stream: DataFrame, table: KeyedTable, checkpoint: str, interval: str | None = None) -> StreamingQuery:
+def upsert_into(
+    stream: DataFrame, table: VersionedTable, checkpoint: str, interval: str | None = None
+) -> StreamingQuery:
     """Keep `table` equal to a streaming aggregate, writing only the rows that each batch changed."""
 
     def upsert(batch: DataFrame, label: str) -> None:
-        if table.has_applied(label):
+        if table.change_set(label):
             _drain(batch)
         else:
             table.upsert(batch, label)

@@ -5,7 +5,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fleetfolio.forms.requests import changed_items, effects_of, judge_writes, latest_effects, rejected, rejection_table
 from fleetfolio.forms.stores import Store
-from fleetfolio.sources.tables import KeyedTable
+from fleetfolio.sources.tables import VersionedTable
 from fleetfolio.streaming.sinks import for_each_batch
 
 
@@ -21,7 +21,7 @@ def start_store_updates(
     spark = requests.sparkSession
     table = store.table(spark, location)
     ledger_schema = f"key {store.key_type}, name STRING, seq BIGINT, value STRING"
-    ledger = KeyedTable(spark, f"{checkpoint}/ledger", ledger_schema, ["key", "name"])
+    ledger = VersionedTable(spark, f"{checkpoint}/ledger", ledger_schema, ["key", "name"])
 
     def apply(batch: DataFrame, label: str) -> None:
         judged = judge_writes(batch, store).persist()

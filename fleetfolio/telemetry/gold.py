@@ -6,15 +6,15 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from fleetfolio.operators.dimensions import upsert_type1
 from fleetfolio.operators.joins import join_null_safe
 from fleetfolio.operators.keys import highest_key, with_new_keys
 from fleetfolio.session import run_together
 from fleetfolio.sources.inputs import SCHEMAS
-from fleetfolio.sources.outputs import overwrite_table
 from fleetfolio.sources.scratch import stage, stage_measured
-from fleetfolio.sources.tables import KeyedTable
+from fleetfolio.sources.tables import VersionedTable, newest_snapshot, replace_table
 from fleetfolio.telemetry import star
 
 _MEASURE_SCHEMA = (
@@ -61,12 +61,12 @@ def derive_star(readings: DataFrame, history: DataFrame, load_time: datetime) ->
     )
 
 
-def driver_table(spark: SparkSession, location: str) -> KeyedTable:
-    return KeyedTable(spark, location, SCHEMAS["driver_history"])
+def driver_table(spark: SparkSession, location: str) -> VersionedTable:
+    return VersionedTable(spark, location, SCHEMAS["driver_history"])
 
 
-def vehicle_table(spark: SparkSession, location: str) -> KeyedTable:
-    return KeyedTable(spark, location, SCHEMAS["served_vehicles"])
+def vehicle_table(spark: SparkSession, location: str) -> VersionedTable:
+    return VersionedTable(spark, location, SCHEMAS["served_vehicles"])
 
 
 def load_drivers(
@@ -81,17 +81,13 @@ def load_drivers(
     history = table.read() if table.exists() else earlier_history
     incoming = star.latest_drivers(readings)
     if history is None:
-        table.replace(star.DRIVERS.first_load(incoming, load_time))
-    else:
-        table.replace(star.DRIVERS.merge(history, incoming, load_time))
-    return table.read()
+        return table.replace(star.DRIVERS.first_load(incoming, load_time))
+    return table.replace(star.DRIVERS.merge(history, incoming, load_time))
 
 
 def replay_drivers(readings: DataFrame, location: str) -> DataFrame:
     """Replace the type-2 dimension with the history that weekly loads of `readings` would have left."""
-    table = driver_table(readings.sparkSession, location)
-    table.replace(star.DRIVERS.replay(star.weekly_loads(readings, star.DRIVERS)))
-    return table.read()
+    return replace_table(star.DRIVERS.replay(star.weekly_loads(readings, star.DRIVERS)), location)
 
 
 def refresh_vehicles(readings: DataFrame, location: str, earlier_vehicles: DataFrame | None = None) -> DataFrame:
@@ -106,7 +102,7 @@ def refresh_vehicles(readings: DataFrame, location: str, earlier_vehicles: DataF
 def rebuild_facts(readings: DataFrame, history: DataFrame, location: str, load_time: datetime) -> DataFrame:
     """Overwrite the fact table, partitioned by date, and return it as read back."""
     rows = star.by_event_date(star.keyed_facts(readings, history, load_time))
-    return overwrite_table(star.with_fact_id(rows), location, partition_by="event_date")
+    return replace_table(star.with_fact_id(rows), location, partition_by="event_date")
 
 
 def build_star(
@@ -114,6 +110,7 @@ def build_star(
 ) -> Star:
     """Write the five tables under `gold`, and return them as read back. Running it again changes no count.
 
+    The history of drivers is merged into, or created if it is missing. The other tables are overwritten.
     A DataFrame keeps the list of files that it was opened with, so all five tables see one state of
     silver even while a stream appends to it.
     """
@@ -126,27 +123,26 @@ def build_star(
         readings.sparkSession,
         [
             drivers_then_facts,
-            lambda: overwrite_table(star.dim_vehicle(readings), f"{gold}/dim_vehicle"),
-            lambda: overwrite_table(star.dim_station(readings), f"{gold}/dim_station"),
-            lambda: overwrite_table(star.dim_time(readings), f"{gold}/dim_time"),
+            lambda: replace_table(star.dim_vehicle(readings), f"{gold}/dim_vehicle"),
+            lambda: replace_table(star.dim_station(readings), f"{gold}/dim_station"),
+            lambda: replace_table(star.dim_time(readings), f"{gold}/dim_time"),
         ],
     )
     return Star(vehicles, stations, drivers, times, trips)
 
 
-def _read_by_date(spark: SparkSession, location: str, schema: str) -> DataFrame:
-    columns = [column.split()[0] for column in schema.split(",")]
-    return spark.read.schema(schema).parquet(location).select(columns)
+def read_star(spark: SparkSession, gold: str) -> Star:
+    """The tables that `build_star` last wrote under `gold`."""
+    snapshots = {table.name: newest_snapshot(spark, f"{gold}/{table.name}") for table in fields(Star)}
+    if not all(snapshots.values()):
+        raise FileNotFoundError(f"there is no complete star under {gold}")
+    dimensions = {name: spark.read.parquet(folder) for name, folder in snapshots.items() if name != "fact_trip"}
+    return Star(**dimensions, fact_trip=VersionedTable(spark, f"{gold}/fact_trip", FACT_TRIP_SCHEMA).read())
 
 
-def read_star(spark: SparkSession, gold: str) -> Star:
-    return Star(
-        dim_vehicle=spark.read.parquet(f"{gold}/dim_vehicle"),
-        dim_station=spark.read.parquet(f"{gold}/dim_station"),
-        dim_driver=driver_table(spark, f"{gold}/dim_driver").read(),
-        dim_time=spark.read.parquet(f"{gold}/dim_time"),
-        fact_trip=_read_by_date(spark, f"{gold}/fact_trip", FACT_TRIP_SCHEMA),
-    )
+def read_incremental_facts(spark: SparkSession, location: str) -> DataFrame:
+    schema = StructType.fromDDL(INCREMENTAL_FACT_SCHEMA)
+    return spark.read.schema(schema).parquet(location).select(schema.names)
 
 
 def create_incremental_facts(readings: DataFrame, location: str, load_time: datetime) -> None:
@@ -162,7 +158,7 @@ def merge_facts(readings: DataFrame, location: str, load_time: datetime) -> Data
     run managed to add counts as known to the next one, so nothing is inserted twice.
     """
     spark = readings.sparkSession
-    table = _read_by_date(spark, location, INCREMENTAL_FACT_SCHEMA)
+    table = read_incremental_facts(spark, location)
     day = F.unix_date("event_date")
     arrived = star.with_load_columns(star.facts(readings), load_time)
     arrived, touched = stage_measured(arrived, days=F.collect_set(day))
@@ -170,4 +166,4 @@ def merge_facts(readings: DataFrame, location: str, load_time: datetime) -> Data
     unknown = join_null_safe(arrived, known, star.GRAIN, "left_anti")
     inserts = with_new_keys(unknown, "fact_id", star.GRAIN, above=highest_key(table, "fact_id"))
     star.by_event_date(inserts.select(table.columns)).write.parquet(location, "append", "event_date")
-    return _read_by_date(spark, location, INCREMENTAL_FACT_SCHEMA)
+    return read_incremental_facts(spark, location)

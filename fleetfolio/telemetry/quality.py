@@ -12,8 +12,8 @@ from fleetfolio.operators.joins import join_null_safe, lookup
 from fleetfolio.operators.ordered import accumulate, plan_slices, with_last_known
 from fleetfolio.operators.rules import count_fired_rules
 from fleetfolio.sources.inputs import EVENT_FIELDS
-from fleetfolio.sources.outputs import overwrite_table
 from fleetfolio.sources.scratch import stage, stage_measured
+from fleetfolio.sources.tables import replace_table
 from fleetfolio.telemetry.events import clean_events, cleaning_rules, message_bodies, parse_events
 from fleetfolio.telemetry.layers import ALLOWED_LATENESS, EVENT_KEY
 from fleetfolio.telemetry.star import GRAIN, fact_keys
@@ -40,7 +40,7 @@ def quarantine_messages(messages: DataFrame, quarantine: str) -> DataFrame:
     """Write the faulty messages, as they came and with their verdict, to `quarantine`. Returns all verdicts."""
     faulty = F.col("verdict") != "ok"
     judged = stage(judge_messages(messages).withColumn("value", F.when(faulty, F.col("value"))))
-    overwrite_table(judged.where(faulty).select(*messages.columns, "verdict"), quarantine)
+    replace_table(judged.where(faulty).select(*messages.columns, "verdict"), quarantine)
     return judged.select("arrival_seq", "verdict", *EVENT_FIELDS)
 
 

@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 
 from fleetfolio.functions.columns import any_of
 from fleetfolio.session import run_together
-from fleetfolio.sources.outputs import declare_table, overwrite_table
+from fleetfolio.sources.folders import qualified
+from fleetfolio.sources.outputs import declare_table
 from fleetfolio.sources.scratch import stage
+from fleetfolio.sources.tables import newest_snapshot, replace_table
 from fleetfolio.telemetry.gold import Star
 
 # Served tables have their gold names, except for these.
@@ -65,10 +67,13 @@ def with_integer_flags(rows: DataFrame) -> DataFrame:
 
 
 def export_star(star: Star, root: str) -> dict[str, DataFrame]:
-    """Replace one plain Parquet folder per table under `root`. Returns them by served name, as read back."""
+    """Write each table under `root` as one plain Parquet folder that replaces its earlier export.
+
+    Returns the exports by served name, as read back.
+    """
     served = {SERVED_NAMES.get(name, name): rows for name, rows in star.tables().items()}
     writes = (
-        partial(overwrite_table, with_integer_flags(rows), f"{root}/{name}", **WRITER_OPTIONS.get(name, {}))
+        partial(replace_table, with_integer_flags(rows), f"{root}/{name}", **WRITER_OPTIONS.get(name, {}))
         for name, rows in served.items()
     )
     return dict(zip(served, run_together(star.fact_trip.sparkSession, writes)))
@@ -94,18 +99,24 @@ def _quoted(database: str) -> str:
 
 
 def serve_star(star: Star, root: str, database: str) -> None:
-    """Export the star and declare its tables in `database`, with the columns that were written."""
+    """Export the star and declare its tables in `database`, with the columns that were written.
+
+    SQL users keep seeing the earlier export until all five tables are complete.
+    """
     spark = star.fact_trip.sparkSession
     exports = export_star(star, root)
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(database)} LOCATION {{root}}", root=root)
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(database)} LOCATION {{root}}", root=qualified(spark, root))
     for name, rows in exports.items():
-        declare_table(spark, f"{_quoted(database)}.{name}", f"{root}/{name}", rows.schema)
+        declare_table(spark, f"{_quoted(database)}.{name}", newest_snapshot(spark, f"{root}/{name}"), rows.schema)
 
 
 def declare_exports(spark: SparkSession, root: str, database: str, names: Iterable[str]) -> None:
     """Drop the named tables and declare them again with the columns of their files, which stay as they are."""
     for name in names:
-        declare_table(spark, f"{_quoted(database)}.{name}", f"{root}/{name}")
+        export = newest_snapshot(spark, f"{root}/{name}")
+        if export is None:
+            raise FileNotFoundError(f"{name} was never exported to {root}")
+        declare_table(spark, f"{_quoted(database)}.{name}", export)
 
 
 def facts_with_dimensions(spark: SparkSession, database: str) -> DataFrame:

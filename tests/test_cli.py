@@ -1,8 +1,10 @@
 """The commands, run in the order in which a team would schedule them."""
 
 import json
+import os
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from fleetfolio.cli import main
 from fleetfolio.forms.stores import BY_CODE, BY_ID
@@ -26,7 +28,7 @@ def test_telemetry_commands(spark, tiny_dir, tmp_path, run):
     run("backfill --recovered DATA/ev_backfill.parquet --bronze OUT/bronze --name march")
     run("silver --bronze OUT/bronze --silver OUT/silver --checkpoint OUT/cleaned --field cell_temp_c=double")
     run("gold --silver OUT/silver --gold OUT/gold --load-time 2025-03-25")
-    run("serve --gold OUT/gold --output OUT/served --database stepwise")
+    run(f"serve --gold OUT/gold --output {os.path.relpath(tmp_path)}/served --database stepwise")
     run("pipeline --topic OUT/topic.json --lake OUT/lake --database at_once --backfill march=DATA/ev_backfill.parquet")
     for database in ("stepwise", "at_once"):
         assert_rows(station_activity(spark, database), query_duckdb(tiny_dir, statement("telemetry_end_to_end"))[1])
@@ -49,7 +51,7 @@ def test_form_commands(spark, tiny_dir, tmp_path, run, capsys):
     run(f"get {log} --store OUT/id --keyed-by id --output OUT/answers")
     assert_rows(spark.read.parquet(f"{tmp_path}/answers"), form_model.forms_get_by_id(tiny_dir))
 
-    run(f"search-store --store OUT/id --keyed-by id --term {ATTACHMENT} --output OUT/found")
+    run(f"search-store --store DATA/forms_by_id.parquet --keyed-by id --term {ATTACHMENT} --output OUT/found")
     assert f"matched {len(list(form_model.forms_store_search(tiny_dir)))}\n" in capsys.readouterr().out
     wanted = f"--types note report --parent 48260 --term {LINK}"
     run(f"search-pages --pages DATA/form_search_pages.parquet {wanted} --output OUT/linked --errors OUT/faults")
@@ -71,11 +73,18 @@ def test_a_store_can_be_imported_and_exported(spark, tmp_path, run):
     assert_rows(spark.read.text(f"{tmp_path}/plain/documents"), [('{"age":30,"id":7}',)])
 
 
+def test_superseded_folders_are_listed(tmp_path, run, capsys):
+    for _ in range(2):
+        run("load-store --export DATA/forms_by_id.parquet --store OUT --keyed-by id")
+    run("superseded OUT")
+    assert capsys.readouterr().out == f"{tmp_path}/0000000001-snapshot\n"
+
+
 def test_a_plan_can_be_saved(spark, tiny_dir, tmp_path, run):
     run("plan gold_dim_station DATA --save OUT/stations")
     assert_rows(spark.read.parquet(f"{tmp_path}/stations"), query_duckdb(tiny_dir, statement("gold_dim_station"))[1])
 
 
 def test_searching_a_mistyped_store_location_is_an_error(run):
-    with pytest.raises(FileNotFoundError):
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
         run("search-store --store OUT/nowhere --keyed-by id --term x --output OUT/found")

@@ -7,9 +7,9 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from fleetfolio.sources.outputs import declare_table, overwrite_table
+from fleetfolio.sources.outputs import declare_table
 from fleetfolio.sources.scratch import scratch_folder, stage
-from fleetfolio.sources.tables import DELETED, AppendTable, KeyedTable
+from fleetfolio.sources.tables import DELETED, AppendTable, VersionedTable, replace_table, superseded_folders
 from fleetfolio.sources.topics import kafka_topic
 from tests.support import assert_rows
 
@@ -49,7 +49,7 @@ def test_a_missing_append_table_is_not_read_as_empty(spark, tmp_path):
 
 
 def test_change_sets_lie_over_the_snapshot_until_they_are_folded_in(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path / "table"), SCHEMA, ["key"], max_change_sets=2)
+    table = VersionedTable(spark, str(tmp_path / "table"), SCHEMA, ["key"], max_change_sets=2)
     assert not table.exists()
     assert_rows(table.read(), [])
     expected = {}
@@ -58,12 +58,30 @@ def test_change_sets_lie_over_the_snapshot_until_they_are_folded_in(spark, tmp_p
         table.upsert(rows_of(spark, *batch.items()).withColumn(DELETED, F.col("value").isNull()))
         expected |= batch
         assert_rows(table.read(), [(key, value) for key, value in expected.items() if value])
-    assert len(table.superseded()) == 3
-    assert not any(folder in file for folder in table.superseded() for file in table.read().inputFiles())
+    superseded = superseded_folders(spark, table.location)
+    assert len(superseded) == 3
+    assert not any(folder in file for folder in superseded for file in table.read().inputFiles())
 
 
-def test_a_failed_or_repeated_write_leaves_a_keyed_table_alone(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"])
+def test_replacing_a_table_disturbs_no_running_reader(spark, tmp_path):
+    opened_earlier = replace_table(rows_of(spark, ("a", 1)), str(tmp_path), partition_by="key")
+    replace_table(rows_of(spark, ("b", 2)), str(tmp_path), partition_by="key")
+    assert_rows(VersionedTable(spark, str(tmp_path), SCHEMA).read(), [("b", 2)])
+    assert_rows(opened_earlier, [("a", 1)])
+
+
+def test_a_replaced_append_table_takes_new_loads(spark, tmp_path):
+    table = AppendTable(spark, str(tmp_path), SCHEMA)
+    table.append(rows_of(spark, ("a", 1)), "old")
+    assert superseded_folders(spark, table.location) == []
+    table.replace(table.read().withColumn("value", F.lit(2)))
+    table.append(rows_of(spark, ("b", 3)), "new")
+    assert_rows(table.read(), [("a", 2), ("b", 3)])
+    assert superseded_folders(spark, table.location) == [f"{tmp_path}/load=old"]
+
+
+def test_a_failed_or_repeated_write_leaves_a_versioned_table_alone(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path), SCHEMA, ["key"])
     table.upsert(rows_of(spark, ("a", 1)), "batch-1")
     for write in (table.replace, table.upsert):
         with pytest.raises(Exception, match="lost"):
@@ -73,10 +91,10 @@ def test_a_failed_or_repeated_write_leaves_a_keyed_table_alone(spark, tmp_path):
     assert_rows(table.read(), [("a", 2)])
 
 
-def test_plain_parquet_is_not_mistaken_for_an_empty_keyed_table(spark, tmp_path):
-    overwrite_table(rows_of(spark, ("a", 1)), str(tmp_path))
+def test_plain_parquet_is_not_mistaken_for_an_empty_versioned_table(spark, tmp_path):
+    rows_of(spark, ("a", 1)).write.parquet(str(tmp_path), "append")
     with pytest.raises(ValueError, match="other files"):
-        KeyedTable(spark, str(tmp_path), SCHEMA).read()
+        VersionedTable(spark, str(tmp_path), SCHEMA).read()
 
 
 def test_staging_uses_the_shared_checkpoint_folder(spark):
@@ -96,7 +114,7 @@ def test_a_cluster_without_a_shared_folder_is_refused(master):
 def test_declaring_a_table_again_keeps_the_files_and_spares_managed_tables(spark, tmp_path):
     old, new = str(tmp_path / "old"), str(tmp_path / "new")
     for location, value in ((old, 1), (new, 2)):
-        overwrite_table(rows_of(spark, ("a", value)), location)
+        rows_of(spark, ("a", value)).write.parquet(location)
         declare_table(spark, "external_rows", location)
         assert_rows(spark.table("external_rows"), [("a", value)])
     assert_rows(spark.read.parquet(old), [("a", 1)])

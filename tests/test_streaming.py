@@ -60,8 +60,8 @@ def crash_after_write(monkeypatch):
     def crash(run, nth=1):
         writes, publish_folder = count(1), tables.publish_folder
 
-        def publish_then_die(*arguments):
-            published = publish_folder(*arguments)
+        def publish_then_die(*arguments, **options):
+            published = publish_folder(*arguments, **options)
             if next(writes) == nth:
                 raise OSError("power cut")
             return published

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from fleetfolio.plans import ingest
 from fleetfolio.plans.analytics import TRAINING_CUTOFF
 from fleetfolio.sources.inputs import read_input
+from fleetfolio.sources.tables import newest_snapshot
 from fleetfolio.sources.topics import folder_topic, publish
 from fleetfolio.telemetry import estimates, events, gold, journeys, layers, models, pipeline, quality, serving, star
 from tests.support import READING, assert_rows, at, body, messages_of, readings_of, records, table_of, tuples
@@ -69,7 +70,8 @@ def test_faulty_messages_are_quarantined_as_they_came(spark, tmp_path):
     }
     judged = quality.quarantine_messages(messages_of(spark, *verdicts), str(tmp_path))
     assert_rows(judged.select("arrival_seq", "verdict"), enumerate(verdicts.values(), 1))
-    assert_rows(spark.read.parquet(str(tmp_path)).select("value", "verdict"), list(verdicts.items())[1:])
+    quarantined = spark.read.parquet(newest_snapshot(spark, str(tmp_path)))
+    assert_rows(quarantined.select("value", "verdict"), list(verdicts.items())[1:])
 
 
 def test_drift_counts_a_repeated_name_with_its_last_value(spark):
@@ -160,11 +162,12 @@ def test_served_tables_agree_with_their_files(spark, tmp_path):
         serving.serve_star(tables, str(root), "served")
     serving.declare_exports(spark, str(root), "served", ["dim_driver", "dim_time"])
     for name in ("dim_vehicle", "dim_station", "dim_driver", "dim_time", "fact_charging"):
-        declared, files = spark.table(f"served.{name}"), spark.read.parquet(f"{root}/{name}")
+        declared, files = spark.table(f"served.{name}"), spark.read.parquet(newest_snapshot(spark, f"{root}/{name}"))
         assert declared.dtypes == files.dtypes and "boolean" not in dict(files.dtypes).values()
+        assert sorted(declared.inputFiles()) == sorted(files.inputFiles())
         assert tuples(declared) == tuples(files) and declared.count() == 1
     assert tuples(spark.table("served.fact_charging"), "timestamp", "is_charging") == [(moment, 1)]
-    times = pq.ParquetFile(next((root / "dim_time").glob("*.parquet")))
+    times = pq.ParquetFile(next((root / "dim_time").rglob("*.parquet")))
     assert times.metadata.row_group(0).column(0).compression == "UNCOMPRESSED"
     assert times.schema_arrow.field("timestamp").type.unit == "us"
 

@@ -22,9 +22,9 @@ _RANK_STEPS_PER_STAGE = 5
 def connected_components(links: DataFrame) -> DataFrame:
     """Label nodes with the least node that they are connected to, given undirected links (`node`, `other`).
 
-    Returns (`node`, `component`) for every node except the least of each component. Passes alternate two
-    steps that keep components intact and never add links, after Kiveris et al., "Connected Components in
-    MapReduce and Beyond" (2014). Their number grows with the logarithm of the longest chain.
+    Returns (`node`, `component`) for every node except the least of each component. Each pass takes the two
+    steps of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014), which keep components intact
+    and never add links. In practice the number of passes grows with the logarithm of the longest chain.
     """
     links = links.where(F.col("node") != F.col("other"))
     links = links.select(F.greatest("node", "other").alias("node"), F.least("node", "other").alias("other"))
@@ -32,13 +32,27 @@ def connected_components(links: DataFrame) -> DataFrame:
         links = stage(_join_up_within_tasks(links))
         if _forms_stars(links):
             return links.withColumnRenamed("other", "component")
-        lowest = links.groupBy(F.col("node").alias("via")).agg(F.min("other").alias("lowest"))
-        onward = lookup(links.withColumnRenamed("other", "via"), lowest, ["via"])
-        links = onward.select("node", F.coalesce("lowest", "via").alias("other"))
+        links = _small_star(_large_star(links))
+
+
+def _with_lowest_neighbour(links: DataFrame, end: str) -> DataFrame:
+    """Add the `lowest` node that each link's `end` points at. Links always point at their lesser node."""
+    return lookup(links, links.groupBy(F.col("node").alias(end)).agg(F.min("other").alias("lowest")), [end])
+
+
+def _large_star(links: DataFrame) -> DataFrame:
+    """Point each link past its lesser node, at the lowest neighbour of that node."""
+    return _with_lowest_neighbour(links, "other").select("node", F.coalesce("lowest", "other").alias("other"))
+
+
+def _small_star(links: DataFrame) -> DataFrame:
+    """Point each node, and all the nodes that it points at, at the lowest of them."""
+    moved = F.when(F.col("other") == F.col("lowest"), F.col("node")).otherwise(F.col("other"))
+    return _with_lowest_neighbour(links, "node").select(moved, "lowest").toDF("node", "other").distinct()
 
 
 def _join_up_within_tasks(links: DataFrame) -> DataFrame:
-    """Bring each node's links to lesser nodes together, and point whatever a task sees connected at its least."""
+    """Point whatever a task sees connected at its least node. This only saves passes; no result depends on it."""
 
     def join_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         while chunk := list(islice(batches, _BATCHES_IN_MEMORY)):

@@ -142,10 +142,10 @@ def reconcile_layers(messages: DataFrame, recovered: DataFrame, readings: DataFr
 def repeated_events(readings: DataFrame) -> DataFrame:
     """The events that occur more than once, with their number of variants and the columns that disagree."""
     others = [name for name in readings.columns if name not in EVENT_KEY]
-    # Few events repeat, so their keys' hashes are found first and only their rows are compared in full.
-    hashed = readings.where(not_null(*EVENT_KEY)).withColumn("key_hash", F.xxhash64(*EVENT_KEY))
-    repeated = hashed.groupBy("key_hash").count().where(F.col("count") > 1)
-    variants = lookup(hashed, repeated, ["key_hash"], "left_semi").groupBy(readings.columns).count()
+    keyed, key_hash = readings.where(not_null(*EVENT_KEY)), F.xxhash64(*EVENT_KEY).alias("key_hash")
+    # Few events repeat, and the hashes of their keys tell which are worth comparing column by column.
+    repeated = keyed.groupBy(key_hash).count().where(F.col("count") > 1).drop("count")
+    variants = lookup(keyed.groupBy(readings.columns).count().select("*", key_hash), repeated, ["key_hash"], "inner")
     # Inside a struct a null is a value, so it differs from the others instead of being skipped.
     differs = {name: F.min(F.struct(name)) != F.max(F.struct(name)) for name in others}
     return (

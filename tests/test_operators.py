@@ -3,7 +3,7 @@
 import math
 import random
 from collections import Counter
-from itertools import groupby, pairwise, permutations
+from itertools import count, groupby, pairwise, permutations
 
 import numpy as np
 import pytest
@@ -21,6 +21,12 @@ from tests import form_model, graph_model
 from tests.support import assert_rows, at, tuples
 
 MANY_TASKS = {"spark.sql.shuffle.partitions": "16", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+# As on a large table, every shuffle partition is big enough for adaptive execution to split it.
+SPLIT_TASKS = {
+    **MANY_TASKS,
+    "spark.sql.shuffle.partitions": "3",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1",
+}
 SEQUENCES = "key string, place int, value int"
 
 
@@ -148,8 +154,16 @@ def test_as_of_join_with_gaps_nested_overlaps_and_ties(spark, chance, max_listed
     assert_rows(joined, expected)
 
 
-def test_components_of_long_chains_and_a_hub_spread_over_tasks(spark, settings, chance):
-    settings(MANY_TASKS)
+@pytest.mark.parametrize("layout", [MANY_TASKS, SPLIT_TASKS], ids=["many tasks", "split tasks"])
+def test_components_of_long_chains_and_a_hub_take_few_passes(spark, settings, monkeypatch, chance, layout):
+    passes, stage = count(1), graphs.stage
+
+    def stage_counted(rows):
+        assert next(passes) <= 12
+        return stage(rows)
+
+    monkeypatch.setattr(graphs, "stage", stage_counted)
+    settings(layout)
     names = [f"{chance.choice('aé\uffff🔧')}\0{number}" for number in range(900)]
     links = [*pairwise(names[:400]), *((names[400], name) for name in names[400:700]), (names[0], names[1])]
     links += [tuple(chance.sample(names[700:], 2)) for _ in range(90)]

@@ -100,7 +100,9 @@ def assign_clusters(rows: DataFrame, features: Sequence[str], clusters: int, col
     summaries = {name: F.array(F.avg(x), F.stddev_pop(x), F.max(x) - F.min(x)) for name, x in usable.items()}
     rows, found = stage_measured(rows, **summaries)
     axes = [
-        F.zeroifnull((usable[name] - mean) / deviation) for name, (mean, deviation, spread) in found.items() if spread
+        F.zeroifnull(F.try_divide(usable[name] - mean, F.lit(deviation)))
+        for name, (mean, deviation, spread) in found.items()
+        if spread
     ]
     if not axes:
         return rows.withColumn(column, F.lit(0))

@@ -53,6 +53,17 @@ def rough_dir(tiny_dir, tmp_path_factory):
     return str(folder)
 
 
-@pytest.fixture(scope="session", params=["sample_dir", "rough_dir"])
-def data_dir(request):
+@pytest.fixture(params=["sample_dir", "rough_dir"])
+def data_dir(request, settings):
+    """The sample as it is, and the rough tables treated as if they were too large for any shortcut."""
+    if request.param == "rough_dir":
+        settings(
+            {
+                "spark.sql.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.adaptive.coalescePartitions.enabled": "false",
+                "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1",
+                "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1",
+                "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1",
+            }
+        )
     return request.getfixturevalue(request.param)

@@ -16,7 +16,7 @@ from tests import graph_model
 from tests.support import assert_rows, input_records, query_duckdb, records, tuples
 
 
-@pytest.fixture(scope="module")
+@pytest.fixture
 def readings(data_dir):
     return input_records(data_dir, "ev_readings")
 

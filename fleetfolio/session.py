@@ -18,23 +18,26 @@ REQUIRED_SETTINGS = {
     "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
-# Settings that only decide how fast it goes.
+# Settings that only decide how fast it goes and how much memory it takes.
 TUNING_SETTINGS = {
+    # A hot join key is split even where that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Long texts reach Python in small batches.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
 }
 
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Apply the required settings to a session that was built elsewhere."""
-    for name, value in REQUIRED_SETTINGS.items():
+    """Apply the required settings to a session that was built elsewhere, and the tuning that it leaves open."""
+    unset = {name: value for name, value in TUNING_SETTINGS.items() if spark.conf.get(name, None) is None}
+    for name, value in {**unset, **REQUIRED_SETTINGS}.items():
         spark.conf.set(name, value)
     return spark
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session for the library's jobs. Leave `master` out under spark-submit."""
-    defaults = {"spark.ui.enabled": "false", **TUNING_SETTINGS}
+    defaults = {"spark.ui.enabled": "false", "spark.python.sql.dataFrameDebugging.enabled": "false"}
     builder = SparkSession.builder.appName("fleetfolio").config(map={**defaults, **(settings or {})})
     if master:
         builder = builder.master(master)

@@ -7,32 +7,33 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 
-def _resolve(spark: SparkSession, location: str):
+def resolve(spark: SparkSession, location: str):
+    """The Hadoop file system and path of a location."""
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
 def qualified(spark: SparkSession, location: str) -> str:
     """The location in full. The SQL catalog would take a relative one as lying in its warehouse folder."""
-    file_system, path = _resolve(spark, location)
+    file_system, path = resolve(spark, location)
     return file_system.makeQualified(path).toString()
 
 
 def file_size(spark: SparkSession, uri: str) -> int:
     """The bytes in a file as `DataFrame.inputFiles` names it."""
-    file_system, path = _resolve(spark, unquote(uri))
+    file_system, path = resolve(spark, unquote(uri))
     return file_system.getFileStatus(path).getLen()
 
 
 def make_folder(spark: SparkSession, location: str) -> None:
-    file_system, path = _resolve(spark, location)
+    file_system, path = resolve(spark, location)
     file_system.mkdirs(path)
 
 
 def make_temporary_folder(spark: SparkSession, parent: str) -> str:
     """Make a new, uniquely named folder in `parent`. Only that folder is removed when the application ends."""
     location = f"{parent.rstrip('/')}/fleetfolio-{uuid4().hex}"
-    file_system, path = _resolve(spark, location)
+    file_system, path = resolve(spark, location)
     file_system.mkdirs(path)
     file_system.deleteOnExit(path)
     return location
@@ -40,7 +41,7 @@ def make_temporary_folder(spark: SparkSession, parent: str) -> str:
 
 def visible_names(spark: SparkSession, location: str, pattern: str = "*") -> list[str]:
     """The sorted names in a folder that match a glob and that Spark doesn't hide; none if it is missing."""
-    file_system, path = _resolve(spark, location)
+    file_system, path = resolve(spark, location)
     if not file_system.exists(path):
         return []
     matching = file_system.listStatus(path, getattr(spark._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern))
@@ -56,11 +57,11 @@ def publish_folder(rows: DataFrame, parent: str, name: str, **options) -> bool:
     if not re.fullmatch(r"[\w.=-]+", name):
         raise ValueError(f"{name!r} may hold only letters, digits and the characters _ . = -")
     spark = rows.sparkSession
-    file_system, target = _resolve(spark, f"{parent}/{name}")
+    file_system, target = resolve(spark, f"{parent}/{name}")
     if file_system.exists(target):
         return False
     hidden = f"{parent}/_unfinished-{uuid4().hex}"
     rows.write.save(hidden, "parquet", **options)
-    if file_system.exists(target) or not file_system.rename(_resolve(spark, hidden)[1], target):
+    if file_system.exists(target) or not file_system.rename(resolve(spark, hidden)[1], target):
         raise OSError(f"could not publish {parent}/{name}; is another job writing to this table?")
     return True

@@ -5,9 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from fleetfolio.session import configure
 from fleetfolio.sources.folders import file_size
 
-# The smallest split that Spark makes by default, and how much compressed JSON is worth a task.
+# The smallest split that Spark makes by default, and how much compressed text is worth a task.
 _BYTES_PER_SPLIT = 4 << 20
-_BYTES_PER_JSON_TASK = 128 << 10
+_BYTES_PER_TEXT_TASK = 128 << 10
 
 # The fields of a telemetry event, in wire and table order.
 EVENT_FIELDS = {
@@ -66,17 +66,22 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_spread(spark: SparkSession, data_dir: str, name: str, by: str | None = None) -> DataFrame:
-    """`read_input` for a job that parses or writes JSON for every row.
+    """`read_input` for a job that parses or writes JSON for every row."""
+    return spread(read_input(spark, data_dir, name), by)
+
+
+def spread(rows: DataFrame, by: str | None = None) -> DataFrame:
+    """Prepare a freshly read table for a job that works hard on every row.
 
     Parquet compresses so well that a table can be one or two splits and still hold work for many cores. Such
     a table is spread over them `by` a column, the first unless given. A larger one is not shuffled.
     """
-    rows = read_input(spark, data_dir, name)
+    spark = rows.sparkSession
     files, cores = rows.inputFiles(), spark.sparkContext.defaultParallelism
     if 2 * len(files) > cores:
         return rows
     size = sum(file_size(spark, file) for file in files)
-    tasks, splits = min(cores, size // _BYTES_PER_JSON_TASK), max(len(files), size // _BYTES_PER_SPLIT + 1)
+    tasks, splits = min(cores, size // _BYTES_PER_TEXT_TASK), max(len(files), size // _BYTES_PER_SPLIT + 1)
     return rows.repartition(tasks, by or rows.columns[0]) if tasks >= 2 * splits else rows
 
 

@@ -3,12 +3,15 @@
 import tempfile
 from functools import cache
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from fleetfolio.functions.columns import aliased
 from fleetfolio.session import runs_locally
-from fleetfolio.sources.folders import make_temporary_folder
+from fleetfolio.sources.folders import make_temporary_folder, resolve
+
+_staged_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 @cache
@@ -30,7 +33,16 @@ def stage(rows: DataFrame) -> DataFrame:
     """Compute `rows` once and read them back, without lineage and with their real size known to the planner."""
     location = scratch_folder(rows.sparkSession, "stage")
     rows.write.parquet(location)
-    return rows.sparkSession.read.schema(rows.schema).parquet(location)
+    staged = rows.sparkSession.read.schema(rows.schema).parquet(location)
+    _staged_folders[staged] = location
+    return staged
+
+
+def release(*staged: DataFrame) -> None:
+    """Free the folders that `stage` made for these tables. Nothing that reads them can run afterwards."""
+    for table in staged:
+        file_system, path = resolve(table.sparkSession, _staged_folders.pop(table))
+        file_system.delete(path, True)
 
 
 def stage_measured(rows: DataFrame, /, **aggregates: Column) -> tuple[DataFrame, dict]:

@@ -83,7 +83,7 @@ def decontaminate(documents: DataFrame, benchmark: DataFrame, remove: str = "doc
     found = find_contamination(documents.select("text", F.struct("*").alias("document")), benchmark, **options)
     if remove == "documents":
         return found.where(~F.col("contaminated")).select("document.*")
-    return found.select(F.inline(F.array(F.col("document").withField("text", F.col("clean_text")))))
+    return found.select(F.col("document").withField("text", F.col("clean_text")).alias("cut")).select("cut.*")
 
 
 def benchmark_ngrams(benchmark: DataFrame, window: int) -> DataFrame:

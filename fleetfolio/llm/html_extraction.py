@@ -174,8 +174,11 @@ def _continues(node: Node, step: Node, main: Node, measures: dict[Node, Density]
     kind = node.attributes.get("class")
     if (node.tag, kind) != (step.tag, step.attributes.get("class")) or node.tag == "td":
         return False
-    is_substantial = 4 * measures[node].plain_chars >= measures[main].plain_chars and len(node.children) > 1
-    return node.tag == "section" or bool(kind) and step is main or is_substantial and "id" not in node.attributes
+    if node.tag == "section" or kind and step is main:
+        return True
+    own, content = measures[node], measures[main]
+    is_like_content = 4 * own.plain_chars >= content.plain_chars and 2 * own.density >= content.density
+    return is_like_content and len(node.children) > 1 and "id" not in node.attributes
 
 
 def _headline(node: Node, measures: dict[Node, Density]) -> Node:

@@ -16,6 +16,7 @@ from dataclasses import dataclass
 from functools import partial
 from hashlib import blake2b
 from html.entities import html5
+from urllib.parse import unquote_to_bytes
 
 import pyarrow as pa
 import zstandard
@@ -41,6 +42,7 @@ _ESCAPE = re.compile(
     r"|\\u\{(?P<hex_braced>[0-9A-Fa-f]{1,6})\}|&#[xX](?P<hex_entity>[0-9A-Fa-f]{1,6});|&#(?P<decimal>[0-9]{1,7});"
     r"""|&(?P<named>[A-Za-z]{2,12};)|\\(?P<quoted>["'/\\]))"""
 )
+_URL_VALUE = re.compile(r"(?a)(?<![\w%.~/-])[\w%.~/-]{16,}")
 _UTF8_SEQUENCE = re.compile(r"\xc2\xad|[\xe2\xe3\xef][\x80-\xbf]{2}")
 _LINE_BREAK = re.compile(r"\r?\n")
 _ZERO = re.compile(r"\x00")
@@ -152,6 +154,9 @@ def _unwrap(layer: str, origin: _Origin | None, budget: int) -> Iterator[Layer]:
     if origin and (unpacked := _decompress(layer, max(budget, 0) + 1)):
         yield unpacked[1].decode("latin-1"), _Origin(unpacked[0], origin, whole)
     yield from _substitute(layer, whole, _ESCAPE, _unescape, "escapes", origin)
+    for match in _URL_VALUE.finditer(layer) if "%" in layer else ():
+        if _compression(unquote_to_bytes(match[0][:24])):
+            yield from _substitute(layer, match.span(), _ESCAPE, _unescape, "escapes", origin)
     if origin:
         yield from _substitute(layer, whole, _UTF8_SEQUENCE, _decode_utf8, "utf-8", origin)
         if _is_utf16(layer):

@@ -28,7 +28,9 @@ from fleetfolio.sources.scratch import stage
 
 _TEXT_BYTES = 4 << 20
 _WORDS_PER_COUNT = 600_000
-_TOKENS_PER_TRAINING_PORTION = 250_000
+# Copies that have each seen less than this average to a worse network than one copy that has seen it all.
+_TOKENS_PER_COPY = 200_000
+_TOKENS_PER_TRAINING_PORTION = 500_000
 _TOKENS_PER_SCORING_PORTION = 6_000_000
 _WINDOWS_PER_LANE = 96
 
@@ -47,7 +49,7 @@ class Settings:
     shapes: int = 512
     steps: int = 16
     passes: int = 4
-    learning_rate: float = 0.03
+    learning_rate: float = 0.025
     broadcast_words: int = 200_000
 
     def __post_init__(self) -> None:
@@ -88,12 +90,15 @@ def train_language_model(documents: DataFrame, settings: Settings = Settings())
     counts = stage(partial_counts.groupBy("word", "shape").agg(F.sum("count").alias("count")))
     vocabulary, symbol_counts, types = _build_vocabulary(counts, settings)
 
-    weights = initial_weights(symbol_counts, settings.classes, settings.width)
-    share = F.pmod(F.xxhash64("text"), F.lit(2**settings.passes - 1)) + 1
+    weights, tokens = initial_weights(symbol_counts, settings.classes, settings.width), int(symbol_counts.sum())
+    shares = 2**settings.passes - 1
+    share = F.pmod(F.xxhash64("text"), F.lit(shares)) + 1
     for number in range(settings.passes):
         chosen = documents.where(F.shiftright(share, number) == 1).select(text_of().alias("text"))
-        weights = _train_and_average(chosen, weights, vocabulary, settings.steps, settings.learning_rate / 2**number)
-    return LanguageModel(weights, vocabulary, counts, int(symbol_counts.sum()), types)
+        most_copies = 1 + tokens * 2**number // (shares * _TOKENS_PER_COPY)
+        rate = settings.learning_rate / 1.5**number
+        weights = _train_and_average(chosen.coalesce(most_copies), weights, vocabulary, settings.steps, rate)
+    return LanguageModel(weights, vocabulary, counts, tokens, types)
 
 
 def score_documents(documents: DataFrame, model: LanguageModel) -> DataFrame:
@@ -191,11 +196,11 @@ def _build_vocabulary(counts: DataFrame, settings: Settings) -> tuple[dict, np.n
 
 
 class _Encoded:
-    """Texts as `symbols`. `ranks` are the words' places among `known`; those of `shaped` go by their `shapes`."""
+    """Texts as `symbols`. `ranks` are the words' places in the vocabulary; those of `shaped` go by their `shapes`."""
 
-    def __init__(self, texts: pa.Array, vocabulary: dict, known: pa.Array):
+    def __init__(self, texts: pa.Array, vocabulary: dict):
         self.words = words = Words(texts, lower=True)
-        self.ranks = pc.index_in(words.strings(), known).fill_null(len(known)).to_numpy()
+        self.ranks = pc.index_in(words.strings(), vocabulary["words"]).fill_null(len(vocabulary["words"])).to_numpy()
         self.shaped = np.flatnonzero(self.ranks >= len(vocabulary["symbols"]))
         self.shapes = _shapes(words, self.shaped, len(vocabulary["shape_symbols"]))
         symbols = np.append(vocabulary["symbols"], np.int32(END)).take(self.ranks, mode="clip")
@@ -204,7 +209,8 @@ class _Encoded:
 
 
 def _train_and_average(texts: DataFrame, start: Weights, vocabulary: dict, steps: int, rate: float) -> Weights:
-    shared = texts.sparkSession.sparkContext.broadcast((start, vocabulary))
+    own_words = vocabulary["words"].take(np.arange(len(vocabulary["symbols"])))
+    shared = texts.sparkSession.sparkContext.broadcast((start, {**vocabulary, "words": own_words, "counts": None}))
     copies = texts.mapInArrow(partial(_train_copy, shared, steps, rate), "place BIGINT, value FLOAT, tokens BIGINT")
     mean = F.sum(F.col("value").cast("double") * F.col("tokens")) / F.sum("tokens")
     averaged = copies.groupBy("place").agg(mean.cast("float").alias("value")).toArrow().sort_by("place")
@@ -219,8 +225,7 @@ def _train_copy(shared: Broadcast, steps: int, rate: float, batches: Batches) ->
     start, vocabulary = shared.value
     weights = {name: values.copy() for name, values in start.items()}
     optimiser, tokens = Adam(weights.values()), 0
-    known = vocabulary["words"][: len(vocabulary["symbols"])]
-    encoded = (_Encoded(batch["text"], vocabulary, known).symbols for batch in text_batches(batches))
+    encoded = (_Encoded(batch["text"], vocabulary).symbols for batch in text_batches(batches))
     for parts in gathered(encoded, len, _TOKENS_PER_TRAINING_PORTION):
         symbols = np.concatenate(parts)
         train(weights, optimiser, symbols, _WINDOWS_PER_LANE * steps, steps, rate)
@@ -232,7 +237,7 @@ def _train_copy(shared: Broadcast, steps: int, rate: float, batches: Batches) ->
 
 def _count_terms(vocabulary: dict, log_counts: np.ndarray, batch: pa.RecordBatch) -> tuple[np.ndarray, dict]:
     """A batch's symbols, and all that the broadcast counts say about its texts."""
-    encoded = _Encoded(batch["text"], vocabulary, vocabulary["words"])
+    encoded = _Encoded(batch["text"], vocabulary)
     text, logs = encoded.words.text_numbers, log_counts[encoded.ranks]
     rare = np.flatnonzero(encoded.ranks == len(vocabulary["words"]))
     within_shapes = logs[encoded.shaped] - vocabulary["shape_log_totals"][encoded.shapes]

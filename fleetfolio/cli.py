@@ -4,12 +4,14 @@ import json
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetfolio.forms import requests, search, sync, transfer
+from fleetfolio.forms.pipeline import refresh_and_search
 from fleetfolio.forms.stores import STORES
 from fleetfolio.plans.registry import PLANS
 from fleetfolio.session import build_session
@@ -32,10 +34,11 @@ def _table(spark: SparkSession, location: str, name: str) -> DataFrame:
 
 
 def _topic(text: str) -> topics.Topic:
-    """A folder, or a local JSON file that names a source and its options, which keeps secrets off the command line."""
-    if text.endswith(".json"):
-        return topics.Topic(**json.loads(Path(text).read_text("utf-8")))
-    return topics.folder_topic(text)
+    """A folder, or a local JSON file that describes a broker or any source and keeps secrets off the command line."""
+    if not text.endswith(".json"):
+        return topics.folder_topic(text)
+    described = json.loads(Path(text).read_text("utf-8"))
+    return topics.kafka_topic(**described) if "servers" in described else topics.Topic(**described)
 
 
 def _assignment(text: str) -> tuple[str, str]:
@@ -59,7 +62,15 @@ def _silver(spark: SparkSession, args: Namespace) -> None:
     """Clean the bronze table into the silver table."""
     lateness = None if args.deduplicate_minutes is None else timedelta(minutes=args.deduplicate_minutes)
     locations = args.bronze, args.silver, args.checkpoint
-    ingest.start_silver(spark, *locations, lateness, dict(args.field), args.interval).awaitTermination()
+    query = ingest.start_silver(spark, *locations, lateness, dict(args.field), args.interval, args.bronze_format)
+    query.awaitTermination()
+
+
+def _adopt(spark: SparkSession, args: Namespace) -> None:
+    """Continue existing silver and bronze tables of any file format as one new silver table."""
+    old_silver = layers.silver_table(spark, args.silver, args.silver_format)
+    old_bronze = layers.bronze_table(spark, args.bronze, args.bronze_format)
+    ingest.adopt_tables(old_silver, old_bronze, args.output, args.checkpoint)
 
 
 def _rebuild_silver(spark: SparkSession, args: Namespace) -> None:
@@ -70,7 +81,14 @@ def _rebuild_silver(spark: SparkSession, args: Namespace) -> None:
 
 def _gold(spark: SparkSession, args: Namespace) -> None:
     """Build the star schema from the silver table."""
-    gold.build_star(layers.silver_table(spark, args.silver).read(), args.gold, args.load_time).row_counts().show()
+    readings = layers.silver_table(spark, args.silver, args.silver_format).read()
+    gold.build_star(readings, args.gold, args.load_time).row_counts().show()
+
+
+def _refresh(spark: SparkSession, args: Namespace) -> None:
+    """Load the star and export it into the folders that its SQL tables lie over."""
+    readings = layers.silver_table(spark, args.silver, args.silver_format).read()
+    pipeline.refresh_serving(readings, args.gold, args.output, args.database, args.load_time)
 
 
 def _serve(spark: SparkSession, args: Namespace) -> None:
@@ -103,7 +121,9 @@ def _load_store(spark: SparkSession, args: Namespace) -> None:
 
 def _import_store(spark: SparkSession, args: Namespace) -> None:
     """Make JSON lines of tagged items the whole content of a document store."""
-    transfer.import_items(spark, args.lines, STORES[args.keyed_by], args.store, args.errors)
+    store = replace(STORES[args.keyed_by], key=args.key_attribute or STORES[args.keyed_by].key)
+    outcomes = transfer.import_items(transfer.read_lines(spark, args.lines), store, args.store, args.errors)
+    outcomes.groupBy("status").count().show()
 
 
 def _export_store(spark: SparkSession, args: Namespace) -> None:
@@ -144,6 +164,13 @@ def _search_store(spark: SparkSession, args: Namespace) -> None:
     print(search.search_store(store.read(spark, args.store), args.term, args.output, store))
 
 
+def _refresh_forms(spark: SparkSession, args: Namespace) -> None:
+    """Sync the store keyed by code, apply the requests and search it."""
+    listings, details = _table(spark, args.listings, "form_listings"), _table(spark, args.details, "form_details")
+    log = _table(spark, args.requests, "form_requests")
+    print(refresh_and_search(listings, details, log, args.store, args.output, args.term, args.template))
+
+
 def _search_pages(spark: SparkSession, args: Namespace) -> None:
     """Save the listed forms under a parent whose sections contain a term."""
     pages = _table(spark, args.pages, "form_search_pages")
@@ -176,10 +203,12 @@ def _options() -> dict[str, dict]:
         "data_dir": {"help": "folder that holds the input tables as NAME.parquet"},
         "location": {"help": "location of a table"},
         "--save": {"help": "new folder for the whole result, instead of showing its first rows"},
-        "--topic": _required('folder of messages, or FILE.json with {"format": ..., "options": {...}}', type=_topic),
+        "--topic": _required("folder of messages, or FILE.json that describes a broker or a source", type=_topic),
         "--lake": _required("folder that holds all layers and checkpoints"),
         "--bronze": _required("location of the bronze table"),
         "--silver": _required("location of the silver table"),
+        "--bronze-format": {"default": "parquet", "help": "file format of the bronze table, such as json"},
+        "--silver-format": {"default": "parquet", "help": "file format of the silver table, such as orc"},
         "--gold": _required("folder of the gold tables"),
         "--database": _required("SQL database for the served tables"),
         "--checkpoint": _required("location of the stream's checkpoint"),
@@ -194,6 +223,8 @@ def _options() -> dict[str, dict]:
         "--table": _required("which live table to keep", choices=sorted(_LIVE_TABLES)),
         "--store": _required("location of the document store"),
         "--keyed-by": _required("the store's kind of key", choices=sorted(STORES)),
+        "--key-attribute": {"help": "name of the items' key, if it isn't the store's usual one"},
+        "--template": {"default": "template", "help": "attribute that holds the fields to search"},
         "--export": _required("Parquet export of the store"),
         "--lines": _required("JSON lines of whole tagged items"),
         "--listings": _required("Parquet table of saved listings"),
@@ -212,15 +243,17 @@ def _options() -> dict[str, dict]:
 _COMMANDS = {
     "bronze": (_bronze, "--topic --bronze --checkpoint --from-latest --interval"),
     "backfill": (_backfill, "--recovered --bronze --name"),
-    "silver": (_silver, "--bronze --silver --checkpoint --deduplicate-minutes --field --interval"),
+    "silver": (_silver, "--bronze --silver --checkpoint --deduplicate-minutes --field --interval --bronze-format"),
+    "adopt": (_adopt, "--silver --silver-format --bronze --bronze-format --output --checkpoint"),
     "rebuild-silver": (_rebuild_silver, "--topic --recovered --silver"),
-    "gold": (_gold, "--silver --gold --load-time"),
+    "gold": (_gold, "--silver --silver-format --gold --load-time"),
     "serve": (_serve, "--gold --output --database"),
+    "refresh": (_refresh, "--silver --silver-format --gold --output --database --load-time"),
     "pipeline": (_pipeline, "--topic --lake --database --load-time --backfill"),
     "live": (_live, "--table --silver --output --checkpoint --interval"),
     "publish": (_publish, "--silver --topic"),
     "load-store": (_load_store, "--export --store --keyed-by"),
-    "import-store": (_import_store, "--lines --store --keyed-by --errors"),
+    "import-store": (_import_store, "--lines --store --keyed-by --key-attribute --errors"),
     "export-store": (_export_store, "--store --keyed-by --output"),
     "sync": (_sync, "--listings --details --store --errors --batch"),
     "get": (_get, "--requests --store --keyed-by --output"),
@@ -228,6 +261,7 @@ _COMMANDS = {
     "follow-requests": (_follow_requests, "--requests --store --keyed-by --errors --checkpoint --interval"),
     "search-store": (_search_store, "--store --keyed-by --term --output"),
     "search-pages": (_search_pages, "--pages --types --parent --term --output --errors"),
+    "refresh-forms": (_refresh_forms, "--listings --details --requests --store --template --term --output"),
     "superseded": (_superseded, "location"),
     "plan": (_plan, "plan data_dir --save"),
 }

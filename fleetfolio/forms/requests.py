@@ -2,18 +2,19 @@
 
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetfolio.forms.stores import Store
 from fleetfolio.functions.codec import written_attrs
 from fleetfolio.functions.columns import not_null, once
-from fleetfolio.functions.json_text import json_type, members, parse_whole
+from fleetfolio.functions.json_text import json_type, members, parse_whole, verbatim_member
+from fleetfolio.functions.tagged import with_scalars
 from fleetfolio.operators.joins import lookup
 from fleetfolio.operators.picking import greatest_per_key
 from fleetfolio.session import run_together
 from fleetfolio.sources.inputs import SCHEMAS
-from fleetfolio.sources.scratch import stage
+from fleetfolio.sources.scratch import release, stage
 from fleetfolio.sources.tables import DELETED, AppendTable
 
 
@@ -68,10 +69,12 @@ def effects_of(judged: DataFrame) -> DataFrame:
     An update sets each attribute `name` to the JSON text `value`. A null name resets the whole item: to the
     document `value` for a put, and to nothing for a delete.
     """
-    sets = F.transform(
-        F.map_entries("attributes"),
-        lambda entry: F.struct(entry["key"].alias("name"), F.to_json(entry["value"]).alias("value")),
-    )
+
+    def effect(entry: Column) -> Column:
+        number = F.when(json_type(entry["value"]) == "number", verbatim_member(F.col("payload"), entry["key"]))
+        return F.struct(entry["key"].alias("name"), number.otherwise(F.to_json(entry["value"])).alias("value"))
+
+    sets = F.transform(F.map_entries("attributes"), effect)
     document = F.when(F.col("op") == "put", F.col("payload"))
     resets = F.array(F.struct(F.lit(None).cast("string").alias("name"), document.alias("value")))
     accepted = judged.where(F.col("rejection").isNull())
@@ -84,23 +87,33 @@ def latest_effects(effects: DataFrame) -> DataFrame:
 
 
 def changed_items(items: DataFrame, effects: DataFrame, store: Store) -> DataFrame:
-    """The change set that `latest_effects` make to `items`. Applying it a second time changes nothing."""
+    """The change set that `latest_effects` make to `items`. Applying it a second time changes nothing.
+
+    Updates of ordinary items are merged as maps. Only puts, and items that need respelling, go to the codec.
+    """
     resets = effects.where(F.col("name").isNull()).selectExpr("key", "seq AS reset_seq", "value AS document")
-    attributes = F.map_from_entries(F.collect_list(F.struct("name", F.parse_json("value"))))
     patches = (
         lookup(effects.where(not_null("name")), resets.drop("document"), ["key"])
         .where(F.col("reset_seq").isNull() | (F.col("seq") > F.col("reset_seq")))
         .groupBy("key")
-        .agg(F.to_json(attributes).alias("patch"))
+        .agg(F.collect_list(F.struct("name", "value")).alias("patch"))
     )
     # Narrowing the store to the patched keys first lets a small batch pass over it without shuffling it.
     stored = items.withColumnRenamed(store.key, "key").join(effects.select("key"), "key", "left_semi")
-    deleted = F.col("document").isNull() & F.col("patch").isNull()
-    attrs = written_attrs(F.when(F.col("reset_seq").isNull(), F.col("attrs")), F.col("document"), F.col("patch"))
+    document, before = F.col("document"), F.when(F.col("reset_seq").isNull(), F.col("attrs"))
+    merged = F.when(document.isNull() & not_null("patch"), with_scalars(before, F.col("patch")))
+    pairs = F.transform("patch", lambda to: F.concat(F.to_json(to["name"].cast("variant")), F.lit(":"), to["value"]))
+    patch = F.concat(F.lit("{"), F.array_join(pairs, ","), F.lit("}"))
+    left_over = (F.when(F.col("merged").isNull(), part) for part in (before, document, patch))
     return (
         resets.join(patches, "key", "full")
         .join(stored, "key", "left")
-        .select(F.col("key").alias(store.key), F.when(~deleted, attrs).alias("attrs"), deleted.alias(DELETED))
+        .withColumn("merged", once(merged))
+        .select(
+            F.col("key").alias(store.key),
+            F.coalesce("merged", written_attrs(*left_over)).alias("attrs"),
+            (document.isNull() & F.col("patch").isNull()).alias(DELETED),
+        )
     )
 
 
@@ -123,7 +136,9 @@ def apply_requests(
             lambda: stage(latest_effects(effects_of(judged))),
         ],
     )
-    table.upsert(changed_items(table.read(), effects, store), batch)
+    items = table.read(near=effects.withColumnRenamed("key", store.key))
+    table.upsert(changed_items(items, effects, store), batch)
+    release(effects)
     return table.read()
 
 

@@ -1,13 +1,13 @@
 """Saved responses of the forms service, as rows of forms. A failed or malformed response gives no forms."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetfolio.functions.codec import canonical_document
 from fleetfolio.functions.columns import let, not_null, once
-from fleetfolio.functions.json_text import member, members, parse_whole, string_value
+from fleetfolio.functions.json_text import member, parse_whole, string_value, verbatim_elements
 from fleetfolio.functions.numbers import digits_to_long, shortest_decimal
 from fleetfolio.functions.utc import utc_date
 from fleetfolio.operators.picking import greatest_per_key
@@ -28,7 +28,29 @@ def page_documents() -> Column:
     """The elements of a search page, which is an array or has one under `data`; null for any other body."""
     bare = parse_whole(F.col("body"), "ARRAY<VARIANT>")
     wrapped = parse_whole(F.col("body"), "STRUCT<data: ARRAY<VARIANT>>")["data"]
-    return F.when(F.col("body").rlike(r"^\s*\["), bare).otherwise(wrapped)
+    return F.when(_is_array(), bare).otherwise(wrapped)
+
+
+def _is_array() -> Column:
+    return F.col("body").rlike(r"^\s*\[")
+
+
+def wanted_documents(documents: Column, wanted: Callable[[Column], Column]) -> Column:
+    """Those of the `page_documents` that are wanted, each with its `pos`, as a `document` and as its own `json`.
+
+    Variants serve to choose. The texts, which keep every digit, are cut out only where something was chosen.
+    """
+    body = F.col("body")
+    texts = verbatim_elements(F.when(_is_array(), F.format_string('{"data":%s}', body)).otherwise(body), "data")
+
+    def describe(positions: Column, texts: Column) -> Column:
+        def one(pos: Column) -> Column:
+            return F.struct(pos.alias("pos"), documents[pos].alias("document"), F.get(texts, pos).alias("json"))
+
+        return F.transform(positions, one)
+
+    chosen = F.filter(F.transform(documents, lambda form, pos: F.when(wanted(form), pos)), lambda pos: pos >= 0)
+    return let(chosen, lambda found: F.when(F.size(found) > 0, let(texts, lambda cut: describe(found, cut))))
 
 
 def identifier_text(value: Column) -> Column:
@@ -52,18 +74,13 @@ def list_children(
 
     A form counts only if its id is written in digits alone, whether as a number or as text.
     """
-    document = F.col("document")
-    written_id = member(document, "id")
+    written_id = member(F.col("document"), "id")
     id_text = F.when(F.schema_of_variant(written_id).isin("STRING", "BIGINT"), written_id.cast("string"))
-    shown = document if with_template else F.map_filter(members(document), lambda name, _: name != "decode_template")
-    children = (
-        pages.select("response_id", F.posexplode(page_documents()).alias("pos", "document"))
-        .where(is_under(document, types, parent_id))
-        .withColumns({"id": digits_to_long(id_text), "json": F.to_json(shown)})
-        .where(not_null("id"))
-    )
-    first_page = greatest_per_key(children, ["id"], ["response_id", "pos", "json"]).orderBy("id").limit(limit)
-    return first_page.select("id", "response_id", canonical_document(F.col("json")).alias("doc"))
+    found = let(page_documents(), lambda forms: wanted_documents(forms, lambda form: is_under(form, types, parent_id)))
+    children = pages.select("response_id", F.inline_outer(found)).withColumn("id", digits_to_long(id_text))
+    latest = greatest_per_key(children.where(not_null("id")), ["id"], ["response_id", "pos", "json"])
+    doc = canonical_document(F.col("json"), without=None if with_template else "decode_template")
+    return latest.orderBy("id").limit(limit).select("id", "response_id", doc.alias("doc"))
 
 
 def fault(content: Column) -> Column:

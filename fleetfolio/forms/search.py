@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from fleetfolio.forms.responses import detail_template, fault, is_under, page_documents
+from fleetfolio.forms.responses import detail_template, fault, is_under, page_documents, wanted_documents
 from fleetfolio.forms.stores import BY_ID, Store
 from fleetfolio.forms.templates import count_containing, plain_texts, stored_template, stored_texts
 from fleetfolio.functions.codec import canonical_document
@@ -66,7 +66,12 @@ def _save(result: SearchResult, output: str) -> SearchResult:
 
 
 def search_store(items: DataFrame, term: str, output: str, store: Store = BY_ID) -> SearchResult:
-    """Find the items with `term` in a first-level field, and save them as JSON lines unless there are none."""
+    """Save what `find_in_store` finds as JSON lines, unless that is nothing."""
+    return _save(find_in_store(items, term, store), output)
+
+
+def find_in_store(items: DataFrame, term: str, store: Store = BY_ID) -> SearchResult:
+    """Find the items with `term` in a first-level field."""
     scan = Observation()
     found = (
         items.observe(scan, F.count("*").alias("scanned"))
@@ -74,7 +79,7 @@ def search_store(items: DataFrame, term: str, output: str, store: Store = BY_ID)
         .select(store.key, store.document().alias("doc"))
     )
     matches, counts = stage_measured(found, matched=F.count("*"))
-    return _save(SearchResult(matches, scan.get["scanned"], counts["matched"]), output)
+    return SearchResult(matches, scan.get["scanned"], counts["matched"])
 
 
 def search_pages(
@@ -85,17 +90,19 @@ def search_pages(
     They are saved as JSON lines unless there are none. Responses without an array of documents don't stop
     the search; if there are any, they are written to `errors` with their fault.
     """
-    document = F.col("document")
-    in_sections = plain_texts(member(document, "decode_template"))["sections"]
-    wanted = is_under(document, types, parent_id) & (count_containing(in_sections, term) > 0)
-    scan = Observation()
+
+    def wanted(document: Column) -> Column:
+        in_sections = plain_texts(member(document, "decode_template"))["sections"]
+        return is_under(document, types, parent_id) & (count_containing(in_sections, term) > 0)
+
+    scan, documents = Observation(), F.col("documents")
     kept = (
         pages.withColumn("documents", page_documents())
-        .select("response_id", "documents", fault(F.col("documents")).alias("fault"))
-        .select("response_id", "fault", F.posexplode_outer("documents").alias("pos", "document"))
-        .observe(scan, F.count("pos").alias("scanned"))
-        .where(not_null("fault") | wanted)
-        .select("response_id", "pos", "fault", canonical_document(F.to_json(document)).alias("doc"))
+        .observe(scan, F.zeroifnull(F.sum(F.array_size(documents))).alias("scanned"))
+        .select("response_id", fault(documents).alias("fault"), wanted_documents(documents, wanted).alias("found"))
+        .select("response_id", "fault", F.inline_outer("found"))
+        .where(not_null("fault") | not_null("pos"))
+        .select("response_id", "pos", "fault", canonical_document(F.col("json")).alias("doc"))
     )
     kept, counts = stage_measured(kept, matched=F.count("pos"), faults=F.count("fault"))
     if counts["faults"]:

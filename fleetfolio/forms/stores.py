@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fleetfolio.functions.codec import plain_document
 from fleetfolio.functions.numbers import digits_to_long, leading_integer
-from fleetfolio.sources.tables import VersionedTable
+from fleetfolio.sources.tables import VersionedTable, by_bucket
 
 
 @dataclass(frozen=True)
@@ -27,7 +27,8 @@ class Store:
         return "BIGINT" if self.numeric_key else "STRING"
 
     def table(self, spark: SparkSession, location: str) -> VersionedTable:
-        return VersionedTable(spark, location, f"{self.key} {self.key_type}, attrs STRING", [self.key])
+        schema = f"{self.key} {self.key_type}, attrs STRING"
+        return VersionedTable(spark, location, schema, [self.key], by_bucket(self.key))
 
     def read(self, spark: SparkSession, location: str) -> DataFrame:
         """The items of an existing store, or of a plain Parquet export of one."""

@@ -5,14 +5,13 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetfolio.forms.responses import detail_template, fault, identifier_text, listing_forms
+from fleetfolio.forms.responses import fault, identifier_text, listing_forms
 from fleetfolio.forms.stores import BY_CODE
 from fleetfolio.functions.codec import text_attrs
-from fleetfolio.functions.columns import let, not_null
-from fleetfolio.functions.json_text import json_type, member, members, parse_whole
+from fleetfolio.functions.columns import let, not_null, once
+from fleetfolio.functions.json_text import json_type, member, members, parse_whole, verbatim_elements, verbatim_value
 from fleetfolio.functions.tagged import if_tagged
 from fleetfolio.operators.joins import lookup
-from fleetfolio.operators.picking import greatest_per_key
 from fleetfolio.session import run_together
 from fleetfolio.sources.scratch import stage
 from fleetfolio.sources.tables import AppendTable
@@ -29,8 +28,8 @@ def listed_forms(listings: DataFrame) -> DataFrame:
 
     An unusable listing gives one row with a null `pos` and its fault as the status.
     """
-    # Variants tell the types apart but sort the keys. The sync depends on key order, which the texts keep.
-    texts = F.from_json("body", "myforms ARRAY<STRING>")["myforms"]
+    # Variants tell the types apart, but they sort keys and round numbers. What is stored comes from the texts.
+    texts = verbatim_elements(F.col("body"), "myforms")
     listed = F.zip_with(listing_forms(), texts, lambda typed, text: F.struct(typed.alias("typed"), text.alias("text")))
     form = F.col("element.typed")
     identifiers = F.struct(
@@ -62,16 +61,16 @@ def listed_forms(listings: DataFrame) -> DataFrame:
     )
 
 
-def latest_templates(details: DataFrame) -> DataFrame:
-    """Per `form_id`, whether its newest response `has_template`, and if so the `template` as JSON text."""
-    in_key_order = F.from_json("body", "myform STRUCT<decode_template: STRING>")["myform"]["decode_template"]
+def latest_templates(details: DataFrame, forms: DataFrame) -> DataFrame:
+    """For each `form_id` of `forms` with a response, whether the newest `has_template`, and that `template` as JSON.
 
-    def as_json(sorted_json: Column) -> Column:
-        return F.when(sorted_json.substr(1, 1).isin("[", "{"), in_key_order).otherwise(sorted_json)
-
-    newest = greatest_per_key(details, ["form_id"], ["response_id", "body"])
-    template = let(F.to_json(detail_template()), as_json)
-    return newest.select("form_id", detail_template().isNotNull().alias("has_template"), template.alias("template"))
+    The responses are chosen by their ids alone, so only the bodies that count are parsed, once each.
+    """
+    newest = details.groupBy("form_id").agg(F.max("response_id").alias("response_id"))
+    chosen = newest.join(forms.select("form_id").distinct(), "form_id", "left_semi").select("response_id")
+    template = once(verbatim_value(F.col("body"), "myform", "decode_template"))
+    templates = details.join(chosen, "response_id", "left_semi").select("form_id", template.alias("template"))
+    return templates.withColumn("has_template", not_null("template"))
 
 
 def validate_listings(listings: DataFrame, details: DataFrame) -> DataFrame:
@@ -82,8 +81,8 @@ def validate_listings(listings: DataFrame, details: DataFrame) -> DataFrame:
         .when(F.col("has_template"), "found")
         .otherwise("unusable")
     )
-    forms = listed_forms(listings).where(not_null("pos")).drop("form")
-    return lookup(forms, latest_templates(details), ["form_id"]).select(
+    forms = stage(listed_forms(listings).where(not_null("pos")).drop("form"))
+    return lookup(forms, latest_templates(details, forms), ["form_id"]).select(
         *forms.columns, template_status.alias("template_status")
     )
 
@@ -91,14 +90,15 @@ def validate_listings(listings: DataFrame, details: DataFrame) -> DataFrame:
 def items_to_put(forms: DataFrame, details: DataFrame) -> DataFrame:
     """One item per code among the `listed_forms`, from its last listing, and how often it was `listed`."""
     last = F.max(F.struct("response_id", "pos", "form_id", "form"))
-    winners = (
+    winners = stage(
         forms.where(not_null("code"))
         .groupBy(F.col("code").alias(BY_CODE.key))
         .agg(last.alias("last"), F.count("*").alias("listed"))
         .select(BY_CODE.key, "last.form_id", "last.form", "listed")
     )
     attrs = text_attrs(F.col("form"), F.coalesce("template", F.lit("[]")), BY_CODE.key)
-    return lookup(winners, latest_templates(details), ["form_id"]).select(BY_CODE.key, attrs.alias("attrs"), "listed")
+    with_templates = lookup(winners, latest_templates(details, winners), ["form_id"])
+    return with_templates.select(BY_CODE.key, attrs.alias("attrs"), "listed")
 
 
 def skipped_table(spark: SparkSession, location: str) -> AppendTable:

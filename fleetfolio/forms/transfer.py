@@ -4,15 +4,16 @@ import logging
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StructType
+from pyspark.sql.types import StructType
 
 from fleetfolio.forms.stores import Store
+from fleetfolio.functions.codec import without_attribute
 from fleetfolio.functions.columns import is_blank, not_null, once
-from fleetfolio.functions.json_text import members, parse_whole
-from fleetfolio.functions.tagged import decode_row, encode_row
-from fleetfolio.operators.picking import greatest_per_key
+from fleetfolio.functions.json_text import json_type, member, members, string_value
+from fleetfolio.functions.tagged import attribute_map, decode_row, encode_row, if_tagged, item_text, parse_at_any_depth
 from fleetfolio.sources.outputs import write_json_lines
-from fleetfolio.sources.scratch import stage_measured
+from fleetfolio.sources.scratch import stage, stage_measured
+from fleetfolio.sources.tables import replace_table
 
 log = logging.getLogger(__name__)
 
@@ -46,28 +47,70 @@ def export_items(rows: DataFrame, key: str, output: str) -> DataFrame:
     keyed = rows.where(~is_blank(F.col(key).cast("string")))
     write_json_lines(keyed.select(encode_row(rows.schema).alias("item")), "item", output)
     lines = rows.sparkSession.read.text(output).toDF("item")
-    return lines.select(_key_of(F.col("item"), key, "STRING").alias(key), "item")
+    return lines.select(decode_row(F.col("item"), StructType().add(key, "string"))[key].alias(key), "item")
 
 
-def import_items(spark: SparkSession, lines: str, store: Store, location: str, errors: str) -> DataFrame:
-    """Replace the store at `location` with JSON lines of whole tagged items, and return it as read back.
+def read_lines(spark: SparkSession, location: str) -> DataFrame:
+    """Each `line` of some text files with a `line_id` that orders them by file name, and then as in their file."""
+    # A split of a file is read in order by one task, so the generated ids ascend within it.
+    split = F.col("_metadata.file_block_start")
+    line_id = F.struct("_metadata.file_path", split, F.monotonically_increasing_id().alias("serial"))
+    return spark.read.text(location).select(line_id.alias("line_id"), F.col("value").alias("line"))
 
-    Lines that are unreadable or lack a usable key are copied to `errors`, if there are any. Lines have no
-    order, so of several with one key the greatest text is kept.
+
+def judge_lines(lines: DataFrame, store: Store | None) -> DataFrame:
+    """Each `line_id` with its `key`, if it has a usable one, and either `attrs` or a `fault` and the `line`.
+
+    Without a `store`, no line has a key.
     """
-    line = F.col("value")
-    others = F.map_filter(members(parse_whole(line, "VARIANT")), lambda name, _: name != store.key)
-    keyed = spark.read.text(lines).withColumn(store.key, once(_key_of(line, store.key, store.key_type)))
-    usable = not_null(store.key)
-    items, counts = stage_measured(
-        keyed.select(store.key, F.when(usable, F.to_json(others)).otherwise(line).alias("attrs")),
-        unusable=F.count_if(~usable),
+    line, item = F.col("line"), F.col("item")
+    key, attrs = (_item_key(item, store), _other_attributes(line, store)) if store else [F.lit(None).cast("string")] * 2
+    fault = (
+        F.when(~json_type(item).eqNullSafe("object"), "not_object")
+        .when(F.col("key").isNull(), "bad_key")
+        .when(if_tagged(F.to_json(item)).isNull(), "bad_value")
+    )
+    return (
+        lines.withColumn("item", once(parse_at_any_depth(line, "VARIANT")))
+        .withColumn("key", key)
+        .withColumn("fault", once(fault))
+        .withColumn("plain", F.when(F.col("fault").isNull(), attribute_map(line)))
+        .select("line_id", "key", attrs.alias("attrs"), "fault", F.when(not_null("fault"), line).alias("line"))
     )
-    if counts["unusable"]:
-        log.warning("%d lines hold no usable item; see %s", counts["unusable"], errors)
-        write_json_lines(items.where(~usable), "attrs", errors)
-    return store.table(spark, location).replace(greatest_per_key(items.where(usable), [store.key], ["attrs"]))
 
 
-def _key_of(item: Column, key: str, key_type: str) -> Column:
-    return decode_row(item, StructType().add(key, DataType.fromDDL(key_type)))[key]
+def _item_key(item: Column, store: Store) -> Column:
+    tagged = member(item, store.key)
+    text = F.when(F.size(members(tagged)) == 1, string_value(member(tagged, "N" if store.numeric_key else "S")))
+    return F.when(text.rlike(r"^-?[0-9]+\z") if store.numeric_key else text != "", text).try_cast(store.key_type)
+
+
+def _other_attributes(line: Column, store: Store) -> Column:
+    needs_codec = F.col("fault").isNull() & F.col("plain").isNull()
+    others = item_text(F.map_filter("plain", lambda name, _: name != store.key))
+    return F.coalesce(others, without_attribute(F.when(needs_codec, line), store.key))
+
+
+def quarantine_lines(judged: DataFrame, quarantine: str) -> DataFrame:
+    """Make the faulty ones of the `judge_lines` the content of `quarantine`, and return their outcomes."""
+    item_key = F.col("key").cast("string").alias("item_key")
+    faulty = judged.where(not_null("fault")).select("line_id", F.col("fault").alias("status"), item_key, "line")
+    return replace_table(faulty, quarantine).drop("line")
+
+
+def import_items(lines: DataFrame, store: Store, location: str, quarantine: str) -> DataFrame:
+    """Replace the store at `location` with lines (`line_id`, `line`) of whole tagged items.
+
+    Returns every line's `status` and `item_key`. Of the sound lines with one key, the last is 'loaded' and comes with
+    its `attrs` as read back; the others are 'replaced'. Faulty lines go to `quarantine` and don't stop the job.
+    """
+    judged = stage(judge_lines(lines, store))
+    sound = judged.where(F.col("fault").isNull()).select("line_id", F.col("key").alias(store.key), "attrs")
+    last = sound.groupBy(store.key).agg(F.max("line_id").alias("line_id"))
+    table = store.table(lines.sparkSession, location)
+    items = table.replace(sound.join(last.select("line_id"), "line_id", "left_semi").drop("line_id"))
+    outcomes = sound.drop("attrs").join(items.join(last, store.key).drop(store.key), "line_id", "left")
+    status = F.when(not_null("attrs"), "loaded").otherwise("replaced")
+    outcomes = outcomes.select("line_id", status.alias("status"), F.col(store.key).cast("string"), "attrs")
+    faulty = quarantine_lines(judged, quarantine)
+    return outcomes.withColumnRenamed(store.key, "item_key").unionByName(faulty, allowMissingColumns=True)

@@ -1,5 +1,7 @@
 """Strict JSON parsing, and type tests on the values found."""
 
+from uuid import uuid4
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,6 +13,14 @@ _STRICT = {
     "columnNameOfCorruptRecord": "misfit",
 }
 
+# The fields of the envelope, under names that no text can know.
+_FOUND, _COMPLETE = (f"f{uuid4().hex[:12]}" for _ in range(2))
+
+_STRING_REST = r'(?:[^"\\]++|\\.)*+"'
+_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][-+]?\d++)?+(?!\s*+:)"
+# Spark's parser stops at 1,000 levels, so a deeper text is read in layers of this many.
+_LAYER_DEPTH = 400
+
 # JSON types by the first two letters of the SQL type that Spark infers for a value.
 _JSON_TYPES = "ST:string,BI:number,DE:number,DO:number,BO:boolean,VO:null,AR:array,OB:object"
 
@@ -24,11 +34,11 @@ def parse_checked(text: Column, data_type: str) -> Column:
     Spark stops reading after the first value, which would let text with a damaged tail pass. So the
     text is parsed inside an envelope whose last field is reached only if nothing is left over.
     """
-    envelope = F.concat(F.lit('{"found":['), text, F.lit('],"complete":true}'))
-    parsed = F.from_json(envelope, f"found ARRAY<{data_type}>, complete BOOLEAN, misfit STRING", _STRICT)
+    envelope = F.concat(F.lit(f'{{"{_FOUND}":['), text, F.lit(f'],"{_COMPLETE}":true}}'))
+    parsed = F.from_json(envelope, f"{_FOUND} ARRAY<{data_type}>, {_COMPLETE} BOOLEAN, misfit STRING", _STRICT)
 
     def unwrap(result: Column) -> Column:
-        value = F.when(result["complete"] & (F.size(result["found"]) == 1), result["found"][0])
+        value = F.when(result[_COMPLETE] & (F.size(result[_FOUND]) == 1), result[_FOUND][0])
         return F.struct(value.alias("value"), result["misfit"].isNotNull().alias("mistyped"))
 
     return let(parsed, unwrap)
@@ -39,6 +49,76 @@ def parse_whole(text: Column, data_type: str) -> Column:
     return parse_checked(text, data_type)["value"]
 
 
+def may_be_too_deep(text: Column) -> Column:
+    return F.octet_length(text) > 4 * _LAYER_DEPTH
+
+
+def top_layer(text: Column) -> Column:
+    """JSON of any depth with the containers far down emptied, so that Spark can parse it. Broken text stays broken.
+
+    Each of those containers is set aside while it is open, and parsed by itself when it closes.
+    """
+
+    def read(state: Column, token: Column) -> Column:
+        depth, layers = state["depth"], state["layers"]
+        opens, closes = token.isin("{", "["), token.isin("}", "]")
+        extended = F.concat(layers[0], token)
+        emptied = F.when(F.try_parse_json(extended).isNull(), "!").otherwise(F.concat(extended.substr(1, 1), token))
+
+        def replacing(count: int, layer: Column) -> Column:
+            return F.concat(F.array(layer), F.slice(layers, count + 1, F.size(layers)))
+
+        layers = (
+            F.when(opens & ((depth + 1) % _LAYER_DEPTH == 0), replacing(0, token))
+            .when(closes & (depth % _LAYER_DEPTH == 0) & (depth > 0), replacing(2, F.concat(layers[1], emptied)))
+            .otherwise(replacing(1, extended))
+        )
+        return F.struct((depth + opens.cast("int") - closes.cast("int")).alias("depth"), layers.alias("layers"))
+
+    tokens = F.regexp_extract_all(text, F.lit(rf'(?s)(?:"{_STRING_REST}|[^"\[\]{{}}]++)++|.'), 0)
+    start = F.struct(F.lit(0), F.array(F.lit(""))).cast("STRUCT<depth: INT, layers: ARRAY<STRING>>")
+    return F.aggregate(tokens, start, read, lambda state: F.when(state["depth"] == 0, state["layers"][0]))
+
+
+def _parse_marked(text: Column, data_type: str, path: tuple[str, ...]) -> Column:
+    """Parse with every string as "|text" and every number as "digits|", so that none passes through a double."""
+    for name in reversed(path):
+        data_type = f"STRUCT<`|{name}`: {data_type}>"
+    value = parse_whole(F.regexp_replace(text, rf'"((?:[^"\\]++|\\.)*+)"|({_NUMBER})', '"$2|$1"'), data_type)
+    for name in path:
+        value = value[f"|{name}"]
+    return value
+
+
+def _unmarked(value: Column) -> Column:
+    container = F.regexp_replace(value, rf'(")\|({_STRING_REST})|"([^|]++)\|"', "$1$2$3")
+    return (
+        F.when(value.startswith("|"), F.to_json(F.substr(value, F.lit(2)).cast("variant")))
+        .when(value.endswith("|"), F.substring_index(value, "|", 1))
+        .otherwise(container)
+    )
+
+
+def verbatim_value(text: Column, *path: str) -> Column:
+    """The value under a path of names as JSON text; null if it is missing or null, or `text` is broken.
+
+    Unlike a variant, it keeps the order of its members and every digit of its numbers.
+    """
+    return let(_parse_marked(text, "STRING", path), _unmarked)
+
+
+def verbatim_elements(text: Column, *path: str) -> Column:
+    """`verbatim_value` for each element of the array under a path."""
+    return F.transform(_parse_marked(text, "ARRAY<STRING>", path), _unmarked)
+
+
+def verbatim_member(text: Column, name: Column) -> Column:
+    """`verbatim_value` for a top-level member that is named at run time."""
+    entries = F.map_entries(_parse_marked(text, "MAP<STRING, STRING>", ()))
+    named = F.filter(entries, lambda entry: entry["key"] == F.concat(F.lit("|"), name))
+    return let(F.try_element_at(named, F.lit(-1))["value"], _unmarked)
+
+
 def json_type(value: Column) -> Column:
     """'string', 'number', 'boolean', 'null', 'array' or 'object' for a variant; null if it is missing."""
     return F.try_element_at(F.str_to_map(F.lit(_JSON_TYPES)), F.substring(F.schema_of_variant(value), 1, 2))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fleetfolio.functions.columns import let
-from fleetfolio.functions.json_text import parse_whole
+from fleetfolio.functions.json_text import may_be_too_deep, members, parse_whole, top_layer
 from fleetfolio.functions.numbers import shortest_decimal, without_trailing_zeros
 from fleetfolio.functions.utc import format_iso, parse_iso
 
@@ -32,6 +32,9 @@ _TAGGED_TOKENS = r"""(?x) ^\s*+ \{ (?: \s*+ (?:
     | [\]}] \s*+ \}
 ) )*+ \s*+ \} \s*+ \z"""
 
+# Spark writes control characters and unpaired surrogates in its own way, and sorts names by UTF-16 code unit.
+_RESPELT_BY_SPARK = r"\\u(?:00[01]|[D-Fd-f])|[\x{E000}-\x{FFFF}]"
+
 
 def if_tagged(attrs: Column) -> Column:
     """`attrs`, or null if anything in it isn't a tagged value. JSON syntax is left to the parser."""
@@ -41,7 +44,50 @@ def if_tagged(attrs: Column) -> Column:
 def read_attributes(attrs: Column, shapes: dict[str, str]) -> Column:
     """The named attributes, each parsed as its tagged shape; null if the item is unreadable."""
     fields = ", ".join(f"{_quoted(name)}: {shape}" for name, shape in shapes.items())
-    return parse_whole(if_tagged(attrs), f"STRUCT<{fields}>")
+    return let(if_tagged(attrs), lambda item: parse_at_any_depth(item, f"STRUCT<{fields}>"))
+
+
+def parse_at_any_depth(text: Column, data_type: str) -> Column:
+    """`parse_whole` for callers that don't look hundreds of levels down."""
+    second_try = parse_whole(top_layer(F.when(may_be_too_deep(text), text)), data_type)
+    return F.coalesce(parse_whole(text, data_type), second_try)
+
+
+def attribute_map(attrs: Column) -> Column:
+    """An item's attributes as variants, which `item_text` can write back exactly.
+
+    Null or broken JSON has none. The result is null for the rare items that only the codec can rewrite.
+    """
+    parsed = members(parse_whole(attrs, "VARIANT"))
+    nothing = F.when(attrs.isNull() | ~may_be_too_deep(attrs), members(F.parse_json(F.lit("{}"))))
+    return F.when(attrs.isNull() | ~attrs.rlike(_RESPELT_BY_SPARK), F.coalesce(parsed, nothing))
+
+
+def item_text(attributes: Column) -> Column:
+    """A map of tagged values as a compact item with sorted keys."""
+    return F.to_json(F.to_variant_object(attributes))
+
+
+def with_scalars(attrs: Column, scalars: Column) -> Column:
+    """The item with some attributes set, given as structs of `name` and the JSON `value` of a string or number.
+
+    The result is null if the item or a value needs the codec, as a number with an exponent does.
+    """
+
+    def tag(scalar: Column) -> Column:
+        name, value = scalar["name"], scalar["value"]
+        number = F.regexp_replace(without_trailing_zeros(value), r"^-0\z", "0")
+        text = F.when(value.startswith('"'), F.format_string('{"S":%s}', value))
+        text = text.when(value.rlike(r"^[-\d.]+\z"), F.format_string('{"N":"%s"}', number))
+        is_plain = ~F.concat(F.to_json(F.array(name)), value).rlike(_RESPELT_BY_SPARK)
+        return F.struct(name, F.parse_json(F.when(is_plain, text)))
+
+    def merge(new: Column) -> Column:
+        stored = let(if_tagged(attrs), attribute_map)
+        merged = F.map_zip_with(stored, new, lambda _, before, after: F.coalesce(after, before))
+        return F.when(F.forall(F.map_values(new), lambda value: value.isNotNull()), item_text(merged))
+
+    return let(F.map_from_entries(F.transform(scalars, tag)), merge)
 
 
 def scalar_text(tagged: Column) -> Column:

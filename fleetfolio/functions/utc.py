@@ -1,6 +1,9 @@
 """UTC calendar arithmetic that gives the same answers under every session time zone."""
 
+from collections.abc import Iterable
 from datetime import UTC, datetime, timedelta
+from heapq import nlargest
+from itertools import pairwise
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -56,6 +59,25 @@ def midnight(date: Column) -> Column:
     return F.timestamp_micros(F.unix_date(date).cast("long") * micros(DAY))
 
 
+def fortnight(date: Column | str) -> Column:
+    """The number of the 14-day period that holds a date. Ten thousand years have only 261,000 of them."""
+    return F.floor(F.unix_date(date) / 14).cast("int")
+
+
+def within_fortnights(value: Column, fortnights: Iterable[int], bound=lambda date: date, most_ranges=32) -> Column:
+    """A test that a scan can push down, and that null and all values in the given periods pass.
+
+    It is a few plain ranges, with the narrowest gaps bridged. `bound` turns a date into the type of `value`.
+    """
+    ordered, test = sorted(fortnights), value.isNull()
+    gaps = nlargest(most_ranges - 1, (gap for gap in pairwise(ordered) if gap[1] - gap[0] > 1), lambda g: g[1] - g[0])
+    ends = sorted([*ordered[:1], *(end for gap in gaps for end in gap), *ordered[-1:]])
+    for first, last in zip(ends[0::2], ends[1::2]):
+        start, end = (bound(F.date_from_unix_date(F.lit(14 * number))) for number in (first, last + 1))
+        test |= (value >= start) & (value < end)
+    return test
+
+
 def week_start(time: Column | str) -> Column:
     """The date of the Monday on or before `time`."""
     return F.trunc(utc_date(time), "week")

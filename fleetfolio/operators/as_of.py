@@ -9,7 +9,7 @@ from fleetfolio.functions.columns import not_null
 from fleetfolio.functions.utc import end_micros
 from fleetfolio.operators.joins import lookup
 from fleetfolio.operators.ordered import number_rows, plan_slices, with_last_known
-from fleetfolio.sources.scratch import stage
+from fleetfolio.sources.scratch import stage, stage_measured
 
 
 def join_as_of(
@@ -26,17 +26,24 @@ def join_as_of(
     `validity` names a version's start, which is included, and its end, which is excluded or null while open.
     Versions may overlap and leave gaps; of several valid ones the greatest (start, *values) wins.
 
-    While no key has more than `max_listed_versions`, each event searches its key's list of versions.
-    Longer histories are flattened into a timeline and merged with the events in time order.
+    An event searches its key's list of versions. A key with more than `max_listed_versions` has its history flattened
+    into a timeline instead, which is merged with that key's events alone, in time order.
     """
     start, end = F.unix_micros(validity[0]), end_micros(validity[1])
     spans = versions.where(not_null(key) & (start < end)).select(
         key, F.struct(start.alias("_start"), *values, end.alias("_end")).alias("_version")
     )
-    lists_are_short = spans.groupBy(key).count().where(F.col("count") > max_listed_versions).isEmpty()
-    find = _search_lists if lists_are_short else _merge_with_timeline
-    found = find(events.withColumn("_at", F.unix_micros(time)), spans, key)
-    return found.select(*events.columns, *(F.col("_version")[name].alias(name) for name in values))
+    long = spans.groupBy(key).count().where(F.col("count") > max_listed_versions).select(key)
+    long, found = stage_measured(long, keys=F.count("*"))
+    timed = events.withColumn("_at", F.unix_micros(time))
+    result = [*events.columns, *(F.col("_version")[name].alias(name) for name in values)]
+    if not found["keys"]:
+        return _search_lists(timed, spans, key).select(result)
+    listed, merged = (
+        find(lookup(timed, long, [key], side), lookup(spans, long, [key], side), key).select(result)
+        for find, side in ((_search_lists, "left_anti"), (_merge_with_timeline, "left_semi"))
+    )
+    return listed.unionByName(merged)
 
 
 def _search_lists(events: DataFrame, spans: DataFrame, key: str) -> DataFrame:

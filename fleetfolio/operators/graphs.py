@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from fleetfolio.functions.columns import not_null
 from fleetfolio.operators.joins import join_null_safe, lookup
-from fleetfolio.sources.scratch import stage, stage_measured
+from fleetfolio.sources.scratch import release, stage, stage_measured
 
 # With Spark's default of 10,000 rows per Arrow batch, a task holds a million links at a time.
 _BATCHES_IN_MEMORY = 100
@@ -28,11 +28,11 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     links = links.where(F.col("node") != F.col("other"))
     links = links.select(F.greatest("node", "other").alias("node"), F.least("node", "other").alias("other"))
-    while True:
-        links = stage(_join_up_within_tasks(links))
-        if _forms_stars(links):
-            return links.withColumnRenamed("other", "component")
-        links = _small_star(_large_star(links))
+    links = stage(_join_up_within_tasks(links))
+    while not _forms_stars(links):
+        earlier, links = links, stage(_join_up_within_tasks(_small_star(_large_star(links))))
+        release(earlier)
+    return links.withColumnRenamed("other", "component")
 
 
 def _with_lowest_neighbour(links: DataFrame, end: str) -> DataFrame:

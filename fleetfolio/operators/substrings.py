@@ -1,60 +1,40 @@
 """Searching many texts for many literal terms, without trying every term on every text."""
 
-from collections import Counter
-
-import ahocorasick
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetfolio.operators.joins import lookup
+from fleetfolio.operators.picking import least_per_key
+from fleetfolio.sources.scratch import stage, stage_measured
 
 
-def count_texts_with_terms(
-    documents: DataFrame, key: str, terms: DataFrame, max_broadcast_bytes: int = 1 << 20
-) -> DataFrame:
+def count_texts_with_terms(documents: DataFrame, key: str, terms: DataFrame, anchor_chars: int = 8) -> DataFrame:
     """Per `key` and distinct `term`, the number of the document's `texts` that contain it, as `hits`.
 
-    Pairs without a hit, and null or empty terms, give no row. Terms of up to `max_broadcast_bytes` in all
-    are broadcast as one automaton that reads each text once. More terms are joined to the texts' substrings.
+    Pairs without a hit, and null or empty terms, give no row. Each term is stood in for by one piece of itself,
+    its *anchor*. The documents' pieces are joined to the anchors, and `contains` confirms what that suggests.
+    Anchors have `anchor_chars`, halved until they fit a short term, so a text is cut in only a few ways however
+    many terms and lengths there are.
     """
+    anchors, found = stage_measured(_anchors(terms, anchor_chars), sizes=F.collect_set(F.length("anchor")))
+    documents = stage(documents.select(key, "texts").where(F.size("texts") > 0))
+    pieces = (_pieces(F.concat_ws("", "texts"), F.lit(size)) for size in found["sizes"] or [anchor_chars])
+    cut = documents.select(key, F.explode(F.concat(*pieces)).alias("anchor"))
+    suggested = lookup(cut, anchors, ["anchor"], "inner").drop("anchor")
+    hits = F.size(F.filter("texts", lambda text: text.contains(F.col("term"))))
+    return lookup(suggested, documents, [key]).select(key, "term", hits.alias("hits")).where(F.col("hits") > 0)
+
+
+def _pieces(text: Column, size: Column) -> Column:
+    """The distinct substrings of `size` characters."""
+    return F.array_distinct(F.regexp_extract_all(text, F.format_string("(?s)(?=(.{%d})).", size)))
+
+
+def _anchors(terms: DataFrame, anchor_chars: int) -> DataFrame:
+    """Each term's `anchor`: its piece that the fewest other terms have, such as the digits in a file name."""
+    sizes = (anchor_chars >> halvings for halvings in range(anchor_chars.bit_length()))
+    size = F.coalesce(*(F.when(F.length("term") >= size, size) for size in sizes))
     terms = terms.select("term").where(F.col("term") != "").distinct()
-    term_bytes = terms.agg(F.sum(F.octet_length("term"))).first()[0]
-    documents = documents.where(F.size("texts") > 0)
-    if term_bytes and term_bytes <= max_broadcast_bytes:
-        return _scan_with_automaton(documents, key, [row.term for row in terms.collect()])
-    return _join_substrings(documents, key, terms)
-
-
-def _scan_with_automaton(documents: DataFrame, key: str, terms: list[str]) -> DataFrame:
-    automaton = ahocorasick.Automaton()
-    for term in terms:
-        automaton.add_word(term, term)
-    automaton.make_automaton()
-    shared = documents.sparkSession.sparkContext.broadcast(automaton)
-    hits_type = pa.list_(pa.struct([("term", pa.string()), ("hits", pa.int32())]))
-
-    @F.arrow_udf("array<struct<term: string, hits: int>>")
-    def find_terms(batch: pa.Array) -> pa.Array:
-        scan = shared.value.iter
-        hits = (
-            Counter(term for text in texts for term in {found for _, found in scan(text)})
-            for texts in batch.to_pylist()
-        )
-        return pa.array([list(counts.items()) for counts in hits], hits_type)
-
-    return documents.select(key, F.inline_outer(find_terms("texts"))).where(F.col("hits") > 0)
-
-
-def _join_substrings(documents: DataFrame, key: str, terms: DataFrame) -> DataFrame:
-    """Cut out every substring that is as long as some term, and keep those that are one."""
-    # Terms of n characters in all have fewer than sqrt(2n) different lengths.
-    lengths = terms.agg(F.collect_set(F.length("term"))).scalar()
-    substrings = F.regexp_extract_all("text", F.format_string("(?s)(?=(.{%d})).", "length"))
-    candidates = (
-        documents.select(key, F.explode("texts").alias("text"))
-        .withColumn("length", F.explode(lengths))
-        .select(key, F.explode(F.array_distinct(substrings)).alias("term"))
-    )
-    found = lookup(candidates, terms, ["term"], "left_semi")
-    return found.groupBy(key, "term").agg(F.count("*").cast("int").alias("hits"))
+    pieces = terms.withColumn("anchor", F.explode(_pieces(F.col("term"), size)))
+    counted = lookup(pieces, pieces.groupBy("anchor").count(), ["anchor"])
+    return least_per_key(counted, ["term"], ["count", "anchor"]).drop("count")

@@ -41,6 +41,11 @@ def charging_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return journeys.sessions(_readings(spark, data_dir))
 
 
+def battery_capacity_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate each vehicle's usable battery capacity from its charging sessions."""
+    return journeys.battery_capacities(journeys.sessions(_readings(spark, data_dir)))
+
+
 def vehicle_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn driving readings into trips with their ends, distance and top speed."""
     return journeys.trips(_readings(spark, data_dir))

@@ -1,5 +1,7 @@
 """Checks on the telemetry at every layer."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetfolio.operators.joins import orphans
@@ -63,9 +65,13 @@ def fact_vehicle_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def star_key_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count, for each foreign key of the fact table, the facts that a join by it would lose or multiply."""
+    """Count, for each foreign key of the fact table, the facts that a join by it would lose or multiply.
+
+    Vehicles and drivers are looked up in the dimensions as they are stored. The other two have no stored table here.
+    """
     readings, history = (read_input(spark, data_dir, name) for name in ("ev_readings", "driver_history"))
-    return serving.key_integrity(gold.derive_star(readings, history, LOAD_TIME))
+    served = read_input(spark, data_dir, "served_vehicles")
+    return serving.key_integrity(replace(gold.derive_star(readings, history, LOAD_TIME), dim_vehicle=served))
 
 
 def serving_width_violations(spark: SparkSession, data_dir: str) -> DataFrame:

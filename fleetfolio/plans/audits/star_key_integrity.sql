@@ -1,6 +1,6 @@
 WITH trips AS {{gold_fact_trip}}, lookups AS (
     SELECT 'vehicle_id' AS fact_column, 'dim_vehicle' AS dimension, vehicle_id IS NULL AS is_null,
-        (SELECT count(*) FROM {{gold_dim_vehicle}} d WHERE d.vehicle_id = f.vehicle_id) AS targets
+        (SELECT count(*) FROM served_vehicles d WHERE d.vehicle_id = f.vehicle_id) AS targets
     FROM trips f
     UNION ALL
     SELECT 'station_id', 'dim_station', station_id IS NULL,

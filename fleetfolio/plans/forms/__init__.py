@@ -6,8 +6,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetfolio.forms import inventory, requests, responses, search, sync, transfer
-from fleetfolio.forms.stores import BY_CODE, BY_ID, Store
+from fleetfolio.forms import inventory, pipeline, requests, responses, search, sync, transfer
+from fleetfolio.forms.stores import BY_CODE, BY_ID, STORES, Store
 from fleetfolio.session import run_together
 from fleetfolio.sources.inputs import read_input, read_spread
 from fleetfolio.sources.scratch import scratch_folder
@@ -166,7 +166,7 @@ def forms_search_all_sources(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forms_multi_term_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run all saved searches over the store in one scan."""
+    """Run all saved searches over the store at once."""
     return search.run_saved_searches(_items(spark, data_dir, BY_ID), read_input(spark, data_dir, "search_terms"))
 
 
@@ -205,6 +205,27 @@ def forms_decode_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return _for_both_stores(spark, export)
 
 
+def forms_import_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load two empty stores from lines of whole tagged items, and tell what became of every line."""
+    lines, folder = read_spread(spark, data_dir, "form_export_lines"), scratch_folder(spark, "import")
+
+    def load(store: Store) -> DataFrame:
+        own = lines.where(F.col("store") == store.name)
+        return transfer.import_items(own, store, f"{folder}/{store.name}", f"{folder}/quarantine/{store.name}")
+
+    strays = transfer.judge_lines(lines.where(~F.col("store").isin(*STORES)), None)
+    refused = transfer.quarantine_lines(strays, f"{folder}/quarantine/unknown-store")
+    outcomes = _for_both_stores(spark, load).unionByName(refused, allowMissingColumns=True)
+    return lines.select("line_id", "store").join(outcomes, "line_id")
+
+
+def forms_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sync the store keyed by code, apply the pending writes, and find the forms that mention the attachment."""
+    saved = *_responses(spark, data_dir), read_spread(spark, data_dir, "form_requests")
+    location = _load_store(spark, data_dir, BY_CODE)
+    return pipeline.refresh_and_search(*saved, location, scratch_folder(spark, "reports"), ATTACHMENT).matches
+
+
 def forms_typed_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the usual attributes of the stored forms as typed columns."""
     return transfer.typed_items(_items(spark, data_dir, BY_ID), BY_ID, USUAL_ATTRIBUTES)

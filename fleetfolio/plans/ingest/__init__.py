@@ -10,7 +10,7 @@ from fleetfolio.session import configure
 from fleetfolio.sources.inputs import input_pattern, read_input, read_spread
 from fleetfolio.sources.scratch import scratch_folder
 from fleetfolio.sources.topics import folder_topic, publish, read_messages
-from fleetfolio.streaming.ingest import start_bronze, start_silver
+from fleetfolio.streaming.ingest import adopt_tables, start_bronze, start_silver
 from fleetfolio.telemetry.events import message_bodies, to_messages
 from fleetfolio.telemetry.layers import ALLOWED_LATENESS, backfill_bronze, bronze_table, rebuild_silver, silver_table
 
@@ -85,14 +85,34 @@ def silver_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return silver_table(spark, f"{lake}/silver").read()
 
 
-def silver_schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Restart the silver stream with the added field cell_temp_c, and read old and new rows together."""
+def _evolved_silver(spark: SparkSession, data_dir: str) -> str:
+    """The location of a silver table whose stream was restarted with the added field cell_temp_c."""
     lake = scratch_folder(spark, "lake")
-    added = {"cell_temp_c": "DOUBLE"}
     before, after = _log_segments(read_spread(spark, data_dir, "ev_messages"), MAINTENANCE_STOP)
     _stream_to_silver(before, lake, "before")
-    _stream_to_silver(after, lake, "after", extra_fields=added)
-    return silver_table(spark, f"{lake}/silver", added).read()
+    _stream_to_silver(after, lake, "after", extra_fields={"cell_temp_c": "DOUBLE"})
+    return f"{lake}/silver"
+
+
+def silver_schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Restart the silver stream with the added field cell_temp_c, and read old and new rows together."""
+    return silver_table(spark, _evolved_silver(spark, data_dir)).read()
+
+
+def silver_column_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild a silver table that has gained cell_temp_c, which fills that column for older events too."""
+    silver = _evolved_silver(spark, data_dir)
+    rebuild_silver(read_spread(spark, data_dir, "ev_messages"), read_input(spark, data_dir, "ev_backfill"), silver)
+    return silver_table(spark, silver).read()
+
+
+def silver_adopt_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take over the readings kept as ORC and the recovered events kept as JSON lines, as one silver table."""
+    lake = scratch_folder(spark, "lake")
+    old_silver, old_bronze = silver_table(spark, f"{lake}/orc", "orc"), bronze_table(spark, f"{lake}/json", "json")
+    for name, table in (("ev_readings", old_silver), ("ev_backfill", old_bronze)):
+        read_input(spark, data_dir, name).write.save(table.location, table.format)
+    return adopt_tables(old_silver, old_bronze, f"{lake}/silver", f"{lake}/checkpoint")
 
 
 def silver_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,8 @@ from fleetfolio.sources.tables import replace_table
 from fleetfolio.sources.topics import folder_topic
 from fleetfolio.telemetry import gold, serving, star
 from fleetfolio.telemetry.events import clean_messages
-from fleetfolio.telemetry.pipeline import run_pipeline
+from fleetfolio.telemetry.layers import silver_table
+from fleetfolio.telemetry.pipeline import refresh_serving, run_pipeline
 
 PREVIOUS_LOAD_TIME = datetime(2025, 3, 17, tzinfo=UTC)
 LOAD_TIME = datetime(2025, 3, 25, tzinfo=UTC)
@@ -125,6 +126,17 @@ def serving_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return serving.facts_with_dimensions(spark, database)
 
 
+def serving_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Serve the readings, load again once the messages have joined them, and ask the same SQL tables."""
+    lake, database = scratch_folder(spark, "lake"), _unused_database()
+    silver = silver_table(spark, f"{lake}/silver")
+    arrived = clean_messages(read_spread(spark, data_dir, "ev_messages"))
+    for load_time, readings in ((PREVIOUS_LOAD_TIME, _readings(spark, data_dir)), (LOAD_TIME, arrived)):
+        silver.append(readings, f"{load_time:%Y-%m-%d}")
+        refresh_serving(silver.read(), f"{lake}/gold", f"{lake}/serving", database, load_time)
+    return serving.driver_activity(spark, database)
+
+
 def telemetry_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run bronze, silver, gold and serving in order, and report each station's activity through SQL."""
     backfills = {"recovered": read_input(spark, data_dir, "ev_backfill")}

@@ -1,11 +1,15 @@
 """Folder operations on whichever file system Spark resolves a location to."""
 
 import re
+from collections.abc import Callable
+from datetime import UTC, datetime
 from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+EARLIER = "_earlier"
+
 
 def resolve(spark: SparkSession, location: str):
     """The Hadoop file system and path of a location."""
@@ -45,23 +49,52 @@ def visible_names(spark: SparkSession, location: str, pattern: str = "*") -> lis
     if not file_system.exists(path):
         return []
     matching = file_system.listStatus(path, getattr(spark._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern))
-    names = (status.getPath().getName() for status in matching)
+    if not len(matching):
+        return []
+    # One call into the JVM spells out all paths, as {parent/a,parent/b}, instead of several calls for each.
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(matching)
+    spelt = getattr(spark._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+    names = f",{spelt[1:-1]}".split(f",{paths[0].getParent().toString().rstrip('/')}/")[1:]
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
+def _write_hidden(rows: DataFrame, parent: str, name: str, **options):
+    """Write `rows` beside `parent/name`. Returns the file system, the path written and the path meant."""
+    if not re.fullmatch(r"\w[\w.=-]*", name):
+        raise ValueError(f"{name!r} may hold only letters, digits and the characters _ . = -")
+    hidden = f"{parent}/_unfinished-{uuid4().hex}"
+    rows.write.save(hidden, **{"format": "parquet", **options})
+    return *resolve(rows.sparkSession, hidden), resolve(rows.sparkSession, f"{parent}/{name}")[1]
+
+
 def publish_folder(rows: DataFrame, parent: str, name: str, **options) -> bool:
     """Write `rows` as the Parquet folder `parent/name`, which appears whole or not at all.
 
     Returns false, without computing `rows`, if the folder is already there. `options` go to the writer.
     """
-    if not re.fullmatch(r"[\w.=-]+", name):
-        raise ValueError(f"{name!r} may hold only letters, digits and the characters _ . = -")
-    spark = rows.sparkSession
-    file_system, target = resolve(spark, f"{parent}/{name}")
+    file_system, target = resolve(rows.sparkSession, f"{parent}/{name}")
     if file_system.exists(target):
         return False
-    hidden = f"{parent}/_unfinished-{uuid4().hex}"
-    rows.write.save(hidden, "parquet", **options)
-    if file_system.exists(target) or not file_system.rename(resolve(spark, hidden)[1], target):
+    file_system, written, target = _write_hidden(rows, parent, name, **options)
+    if file_system.exists(target) or not file_system.rename(written, target):
         raise OSError(f"could not publish {parent}/{name}; is another job writing to this table?")
     return True
+
+
+def prepare_replacement(rows: DataFrame, parent: str, name: str, **options) -> Callable[[], None]:
+    """Write `rows`, and return a quick action that makes them the whole content of the folder `parent/name`.
+
+    The earlier content is kept, under `parent`/`EARLIER`, so that a bad write can be taken back.
+    """
+    spark = rows.sparkSession
+    file_system, written, target = _write_hidden(rows, parent, name, **options)
+
+    def swap() -> None:
+        if file_system.exists(target):
+            make_folder(spark, f"{parent}/{EARLIER}")
+            kept = f"{parent}/{EARLIER}/{name}-{datetime.now(UTC):%Y%m%dT%H%M%S.%f}"
+            file_system.rename(target, resolve(spark, kept)[1])
+        if file_system.exists(target) or not file_system.rename(written, target):
+            raise OSError(f"could not replace {parent}/{name}; is another job writing to it?")
+
+    return swap

@@ -58,6 +58,7 @@ SCHEMAS = {
         "seq BIGINT, requested_at TIMESTAMP, store STRING, op STRING, item_key STRING, payload STRING"
     ),
     "search_terms": "term_id BIGINT, term STRING",
+    "form_export_lines": "line_id BIGINT, store STRING, line STRING",
 }
 
 

@@ -1,5 +1,7 @@
 """Outputs for other systems: JSON-lines exports and external SQL tables."""
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -11,6 +13,15 @@ def write_json_lines(rows: DataFrame, column: str, location: str) -> None:
     rows.select(column).write.text(location)
 
 
+def is_declared(spark: SparkSession, name: str, location: str, schema: StructType) -> bool:
+    """Whether the SQL table exists with these columns over this folder."""
+    if not spark.catalog.tableExists(name):
+        return False
+    (details,) = spark.sql("DESCRIBE TABLE EXTENDED IDENTIFIER(:name) AS JSON", {"name": name}).first()
+    has_columns = spark.table(name).schema.simpleString() == schema.simpleString()
+    return has_columns and qualified(spark, json.loads(details).get("location", "/")) == qualified(spark, location)
+
+
 def declare_table(spark: SparkSession, name: str, location: str, schema: StructType | None = None) -> None:
     """Declare an external SQL table over a Parquet folder, in place of any earlier external one of that name.
 

@@ -5,24 +5,47 @@ half-way leaves the table as it was, running readers are never disturbed, and a
 takes effect once. Like Spark's streaming checkpoints, this relies on a file system that renames folders atomically.
 """
 
-from collections.abc import Sequence
-from dataclasses import dataclass
-from functools import reduce
+import re
+from collections.abc import Callable, Collection, Mapping, Sequence
+from dataclasses import dataclass, field
+from urllib.parse import quote, unquote
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, StructType
 
+from fleetfolio.functions.utc import utc_date
 from fleetfolio.operators.joins import join_null_safe
 from fleetfolio.operators.picking import greatest_per_key
-from fleetfolio.sources.folders import make_folder, publish_folder, visible_names
+from fleetfolio.sources.folders import EARLIER, make_folder, publish_folder, visible_names
+from fleetfolio.sources.inputs import schema_of
 
 # The optional boolean column of a change set that marks a key as removed.
 DELETED = "_deleted"
+# The session setting for the number of key buckets in a new table. Aim for a gigabyte or so in each.
+KEY_BUCKETS_SETTING = "spark.fleetfolio.keyBuckets"
 
 _NUMBER_DIGITS = 10
 _NUMBERED = "[0-9]" * _NUMBER_DIGITS
+_PART = "part"
+
+# Gives a row's partition as text, given the session and the partitions that the table already has.
+Partitioning = Callable[[SparkSession, Collection[str]], Column]
+
+
+def by_date(time: str) -> Partitioning:
+    return lambda spark, existing: F.coalesce(utc_date(time).cast("string"), F.lit("none"))
+
+
+def by_bucket(key: str) -> Partitioning:
+    """Buckets of a key's hash. They are named like 3-of-8, so a table keeps the number that it was made with."""
+
+    def bucket(spark: SparkSession, existing: Collection[str]) -> Column:
+        count = next(iter(existing), spark.conf.get(KEY_BUCKETS_SETTING, "8")).rpartition("-")[2]
+        return F.concat(F.pmod(F.xxhash64(key), F.lit(int(count))), F.lit(f"-of-{count}"))
+
+    return bucket
 
 
 def newest_snapshot(spark: SparkSession, location: str) -> str | None:
@@ -31,26 +54,50 @@ def newest_snapshot(spark: SparkSession, location: str) -> str | None:
     return f"{location}/{names[-1]}" if names else None
 
 
+def followed_snapshots(stream: DataFrame) -> list[str]:
+    """The names of the snapshots that a stream reads from. A table that was never replaced has none."""
+    leaves = stream._jdf.queryExecution().analyzed().collectLeaves()
+    sources = " ".join(leaf.toString() for leaf in map(leaves.apply, range(leaves.size())) if leaf.isStreaming())
+    return re.findall(rf"/({_NUMBERED}-snapshot)\]", sources)
+
+
 def superseded_folders(spark: SparkSession, location: str) -> list[str]:
-    """The loads, change sets and snapshots of a table that new readers no longer open."""
-    snapshot = newest_snapshot(spark, location)
-    if snapshot is None:
-        return []
-    numbered, loads = (
-        [f"{location}/{name}" for name in visible_names(spark, location, pattern)]
-        for pattern in (f"{_NUMBERED}-*", "load=*")
-    )
-    return loads + numbered[: numbered.index(snapshot)]
-
-
-def _publish_next(rows: DataFrame, location: str, kind: str, **options) -> str:
-    """Write `rows` as the table's next numbered folder, and return its location."""
-    taken = visible_names(rows.sparkSession, location, f"{_NUMBERED}-*")
+    """The loads, change sets, snapshots and earlier exports of a table that new readers no longer open."""
+    names = visible_names(spark, location, f"{_NUMBERED}-*")
+    current = {name for layers in _layers(spark, location, names, {}).values() for name in layers} | set(names[-1:])
+    current |= set([name for name in names if _kind(name) == "snapshot"][-1:])
+    loads = visible_names(spark, location, "load=*") if names else []
+    exports = [f"{EARLIER}/{name}" for name in visible_names(spark, f"{location}/{EARLIER}")]
+    return [f"{location}/{name}" for name in loads + names + exports if name not in current]
+
+
+def _kind(name: str) -> str:
+    return name.split("-")[1]
+
+
+def _layers(spark: SparkSession, location: str, names: list[str], listed: dict) -> dict[str, list[str]]:
+    """For each partition, the folders that make up its state, oldest first. An unpartitioned table has only ''.
+
+    Folders never change, so the partitions of each are looked up once and then remembered in `listed`.
+    """
+    newest = max((place for place, name in enumerate(names) if _kind(name) == "snapshot"), default=0)
+    layers = {}
+    for name in names[newest:]:
+        if name not in listed:
+            entries = visible_names(spark, f"{location}/{name}")
+            listed[name] = {entry.partition("=")[2] if entry.startswith(f"{_PART}=") else "" for entry in entries}
+        for part in listed[name]:
+            layers[part] = [*layers.get(part, []), name] if _kind(name) == "changes" else [name]
+    return layers
+
+
+def _publish_next(rows: DataFrame, location: str, taken: list[str], kind: str, **options) -> str:
+    """Write `rows` as the numbered folder after the `taken` ones, and return its name."""
     number = int(taken[-1][:_NUMBER_DIGITS]) + 1 if taken else 1
     name = f"{number:0{_NUMBER_DIGITS}d}-{kind}"
     if not publish_folder(rows, location, name, **options):
         raise OSError(f"another job has just written {location}/{name}")
-    return f"{location}/{name}"
+    return name
 
 
 def replace_table(rows: DataFrame, location: str, partition_by: str | None = None, **options: str) -> DataFrame:
@@ -58,8 +105,9 @@ def replace_table(rows: DataFrame, location: str, partition_by: str | None = Non
 
     `rows` may be computed from the table itself.
     """
-    snapshot = _publish_next(rows, location, "snapshot", partitionBy=partition_by, **options)
-    return rows.sparkSession.read.schema(rows.schema).parquet(snapshot).select(rows.columns)
+    taken = visible_names(rows.sparkSession, location, f"{_NUMBERED}-*")
+    snapshot = _publish_next(rows, location, taken, "snapshot", partitionBy=partition_by, **options)
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{location}/{snapshot}").select(rows.columns)
 
 
 @dataclass(frozen=True)
@@ -67,13 +115,32 @@ class AppendTable:
     """An append-only table that any number of batch jobs and streams write to, and read from.
 
     Spark's own file sink lists its files in a private log and hides rows that anyone else appends.
-    Here each load is a plain `load=NAME` subfolder instead. Loads may bring new columns: a column
-    of `schema` that a load lacks is read as nulls of its declared type.
+    Here each load is a plain `load=NAME` subfolder instead. A column that a load lacks is read as nulls
+    of its declared type. A table that another system keeps in another file `format` can only be read.
     """
 
     spark: SparkSession
     location: str
     schema: str
+    format: str = "parquet"
+
+    def added_columns(self) -> dict[str, str]:
+        """The names and types of the columns beyond `schema`, in the order in which they were added."""
+        entries = (name.split("=") for name in visible_names(self.spark, f"{self.location}/_columns"))
+        return {unquote(name): unquote(data_type) for _, name, data_type in entries}
+
+    def add_columns(self, columns: Mapping[str, str]) -> None:
+        """Declare columns for all later readers. Each is noted as an empty folder, so no data is touched."""
+        known = self.added_columns()
+        types = {column.name.lower(): column.dataType for column in StructType.fromDDL(self._whole_schema())}
+        for name, data_type in columns.items():
+            if name.lower() not in types:
+                types[name.lower()] = DataType.fromDDL(data_type)
+                entry = f"{len(known):04d}={quote(name, safe='')}={quote(data_type, safe='')}"
+                make_folder(self.spark, f"{self.location}/_columns/{entry}")
+                known[name] = data_type
+            elif types[name.lower()] != DataType.fromDDL(data_type):
+                raise ValueError(f"{self.location} already has {name} as {types[name.lower()].simpleString()}")
 
     def create(self) -> None:
         """Make the table readable, as empty, if nothing was written to it yet."""
@@ -81,24 +148,33 @@ class AppendTable:
 
     def append(self, rows: DataFrame, load: str) -> bool:
         """Add `rows` under the name `load`. Returns false, and adds nothing, if that load is already in."""
+        self._require_parquet()
         return publish_folder(rows, self._loads(), f"load={load}")
 
     def replace(self, rows: DataFrame) -> None:
         """Start over with `rows`, in a snapshot that takes the loads from now on.
 
-        Streams that write to the table can carry on. Those that read from it need a new checkpoint.
+        Streams that write to the table can carry on. Those that read from it are refused until they start over.
         """
+        self._require_parquet()
         replace_table(rows.withColumn("load", F.lit("rebuilt")), self.location, partition_by="load")
 
     def read(self) -> DataFrame:
         """The rows loaded so far. The result keeps to them, whatever is appended later."""
-        return self.spark.read.schema(self.schema).parquet(self._loads(), recursiveFileLookup=True)
+        return self.spark.read.load(self._loads(), self.format, self._whole_schema(), recursiveFileLookup=True)
 
     def read_stream(self, **options: str) -> DataFrame:
         """The rows loaded so far and from now on. A reader may be started before the first writer."""
         self.create()
-        reader = self.spark.readStream.schema(self.schema).options(**options)
-        return reader.parquet(self._loads(), recursiveFileLookup=True)
+        reader = self.spark.readStream.options(recursiveFileLookup=True, **options)
+        return reader.load(self._loads(), self.format, self._whole_schema())
+
+    def _whole_schema(self) -> str:
+        return ", ".join(filter(None, [self.schema, schema_of(self.added_columns())]))
+
+    def _require_parquet(self) -> None:
+        if self.format != "parquet":
+            raise ValueError(f"{self.location} is kept as {self.format} and can only be read")
 
     def _loads(self) -> str:
         return newest_snapshot(self.spark, self.location) or self.location
@@ -108,66 +184,101 @@ class AppendTable:
 class VersionedTable:
     """A table with one writer, kept as numbered snapshots and, if it has `keys`, sets of changed rows.
 
-    A change set costs only as much to write as it holds. Readers lay the change sets over the newest
-    snapshot, and after `max_change_sets` of them the writer folds them into a new one.
+    A change set costs only as much to write as it holds, and readers lay the change sets over the snapshot.
+    With a `partitioning` of the keys, every folder is partitioned by Spark's writer. A job then reads only the
+    partitions that it touches, and one is rewritten only after `max_change_sets` changes to itself.
     """
 
     spark: SparkSession
     location: str
     schema: str
     keys: Sequence[str] = ()
+    partitioning: Partitioning | None = None
     max_change_sets: int = 16
+    _listed: dict = field(default_factory=dict, init=False, repr=False, compare=False)
 
     def exists(self) -> bool:
         return bool(visible_names(self.spark, self.location, f"{_NUMBERED}-*"))
 
-    def read(self) -> DataFrame:
-        schema = StructType.fromDDL(self.schema)
-        snapshot, change_sets = self._state()
-        if snapshot:
-            rows = self.spark.read.schema(schema).parquet(snapshot).select(schema.names)
-        else:
-            rows = self.spark.createDataFrame([], schema).where(F.lit(False))
-        if not change_sets:
-            return rows
-        changes = self._read_changes(change_sets)
-        kept = join_null_safe(rows, changes.select(*self.keys), self.keys, "left_anti")
-        if len(change_sets) > 1:
-            changes = greatest_per_key(changes, self.keys, ["_number"], keep_rest=True)
-        return kept.unionByName(changes.where(~F.col(DELETED).eqNullSafe(True)).select(schema.names))
+    def read(self, near: DataFrame | None = None) -> DataFrame:
+        """The table's rows, or only the partitions that the keys in `near` belong to."""
+        layers = self._layers(self._names())
+        if near is not None and layers and self._is_partitioned(layers):
+            touched = {part for (part,) in near.select(self._part(layers)).distinct().collect()}
+            layers = {part: layers[part] for part in touched & layers.keys()}
+        return self._merge(layers)
 
     def replace(self, rows: DataFrame) -> DataFrame:
-        return replace_table(rows, self.location)
+        self._publish(rows, self._names(), "snapshot", {})
+        return self.read()
 
     def change_set(self, label: str) -> str | None:
-        """The location of the changes that were written under `label`, if any."""
-        return next((folder for folder in self._folders() if folder.endswith(f"-changes-{label}")), None)
+        """The name of the changes that were written under `label`, if any."""
+        return self._labelled(self._names(), label)
 
     def upsert(self, changes: DataFrame, label: str | None = None) -> DataFrame:
         """Write or remove one row per key, unless `label` was applied before. Returns the stored changes."""
-        label = label or uuid4().hex
-        folder = self.change_set(label) or _publish_next(changes, self.location, f"changes-{label}")
-        if len(self._state()[1]) > self.max_change_sets:
-            self.replace(self.read())
-        return self._read_changes([folder]).select(changes.columns)
-
-    def _folders(self) -> list[str]:
+        names, label = self._names(), label or uuid4().hex
+        if not (name := self._labelled(names, label)):
+            names.append(name := self._publish(changes, names, f"changes-{label}", self._layers(names)))
+        layers = self._layers(names)
+        deep = {
+            part: folders
+            for part, folders in layers.items()
+            if name in folders and sum(_kind(folder) == "changes" for folder in folders) > self.max_change_sets
+        }
+        if deep:
+            self._publish(self._merge(deep), names, "snapshot" if deep == layers else "folded", layers)
+        return self._scan(self._layers([name]), "changes").select(changes.columns)
+
+    def _names(self) -> list[str]:
         names = visible_names(self.spark, self.location)
         if not all(name[:_NUMBER_DIGITS].isdigit() for name in names):
             raise ValueError(f"{self.location} holds other files than a table's numbered folders")
-        return [f"{self.location}/{name}" for name in names]
-
-    def _state(self) -> tuple[str | None, list[str]]:
-        """The newest snapshot, and the change sets after it."""
-        snapshot, change_sets = None, []
-        for folder in self._folders():
-            if folder.rpartition("/")[2][_NUMBER_DIGITS:] == "-snapshot":
-                snapshot, change_sets = folder, []
-            else:
-                change_sets.append(folder)
-        return snapshot, change_sets
-
-    def _read_changes(self, folders: list[str]) -> DataFrame:
-        reader = self.spark.read.schema(f"{self.schema}, {DELETED} BOOLEAN")
-        numbered = (reader.parquet(folder).withColumn("_number", F.lit(n)) for n, folder in enumerate(folders))
-        return reduce(DataFrame.unionByName, numbered)
+        return names
+
+    @staticmethod
+    def _labelled(names: list[str], label: str) -> str | None:
+        return next((name for name in names if name[_NUMBER_DIGITS:] == f"-changes-{label}"), None)
+
+    def _layers(self, names: list[str]) -> dict[str, list[str]]:
+        return _layers(self.spark, self.location, names, self._listed)
+
+    def _is_partitioned(self, layers: Collection[str]) -> bool:
+        """A table that was written without partitions stays so until it is replaced."""
+        return self.partitioning is not None and "" not in layers
+
+    def _part(self, layers: Collection[str]) -> Column:
+        return self.partitioning(self.spark, layers)
+
+    def _publish(self, rows: DataFrame, names: list[str], kind: str, layers: Collection[str]) -> str:
+        if not self._is_partitioned(layers):
+            return _publish_next(rows, self.location, names, kind)
+        dealt = rows.withColumn(_PART, self._part(layers)).hint("rebalance", _PART)
+        return _publish_next(dealt, self.location, names, kind, partitionBy=_PART)
+
+    def _scan(self, layers: Mapping[str, list[str]], *kinds: str) -> DataFrame:
+        """The rows in the folders of some kinds, with the `_number` of their folder."""
+        folders = [
+            f"{self.location}/{name}" + (f"/{_PART}={part}" if part else "")
+            for part, names in layers.items()
+            for name in names
+            if _kind(name) in kinds
+        ]
+        schema = f"{self.schema}, {DELETED} BOOLEAN"
+        if not folders:
+            return self.spark.createDataFrame([], f"{schema}, _number STRING").where(F.lit(False))
+        number = F.regexp_extract("_metadata.file_path", f".*/({_NUMBERED})-", 1)
+        return self.spark.read.schema(schema).parquet(*folders).withColumn("_number", number)
+
+    def _merge(self, layers: Mapping[str, list[str]]) -> DataFrame:
+        columns = StructType.fromDDL(self.schema).names
+        rows = self._scan(layers, "snapshot", "folded").select(columns)
+        depth = max((sum(_kind(name) == "changes" for name in names) for names in layers.values()), default=0)
+        if not depth:
+            return rows
+        changes = self._scan(layers, "changes")
+        kept = join_null_safe(rows, changes.select(*self.keys), self.keys, "left_anti")
+        if depth > 1:
+            changes = greatest_per_key(changes, self.keys, ["_number"], keep_rest=True)
+        return kept.unionByName(changes.where(~F.col(DELETED).eqNullSafe(True)).select(columns))

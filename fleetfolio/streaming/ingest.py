@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from fleetfolio.functions.utc import micros
 from fleetfolio.operators.picking import drop_nearby_repeats
 from fleetfolio.sources.inputs import EVENT_FIELDS
+from fleetfolio.sources.tables import AppendTable
 from fleetfolio.sources.topics import Topic, subscribe, subscribe_live
 from fleetfolio.streaming.sinks import append_to
 from fleetfolio.telemetry.events import clean_events, message_bodies
@@ -53,16 +54,33 @@ def start_silver(
     deduplicate_within: timedelta | None = None,
     extra_fields: Mapping[str, str] | None = None,
     interval: str | None = None,
+    bronze_format: str = "parquet",
     **read_options: str,
 ) -> StreamingQuery:
     """Parse and clean bronze into silver. No body, however broken, stops the stream.
 
     `deduplicate_within` turns on `drop_repeats`. `extra_fields` declares further message fields by name and
-    type; they can be added at any restart, and earlier rows read as null there. `read_options`, such as
-    maxBytesPerTrigger, go to the file stream over bronze.
+    type. They can be added at any restart and stay with the table; earlier rows read as null there.
+    `read_options`, such as maxBytesPerTrigger, go to the file stream over bronze.
     """
-    bodies = bronze_table(spark, bronze).read_stream(**read_options)
-    readings = clean_events(bodies, fields={**EVENT_FIELDS, **(extra_fields or {})})
+    table = silver_table(spark, silver)
+    table.add_columns(extra_fields or {})
+    bodies = bronze_table(spark, bronze, bronze_format).read_stream(**read_options)
+    readings = clean_events(bodies, fields=EVENT_FIELDS | table.added_columns())
     if deduplicate_within is not None:
         readings = drop_repeats(readings, deduplicate_within)
-    return append_to(readings, silver_table(spark, silver, extra_fields), checkpoint, interval)
+    return append_to(readings, table, checkpoint, interval)
+
+
+def adopt_tables(old_silver: AppendTable, old_bronze: AppendTable, silver: str, checkpoint: str) -> DataFrame:
+    """Continue two tables of any file format as one new silver table, and return that as read back.
+
+    The old readings are copied as they are, and the old bronze bodies are cleaned and appended. Neither table is
+    changed. After a stop, the job is simply run again.
+    """
+    spark = old_silver.spark
+    table = silver_table(spark, silver)
+    table.add_columns(old_silver.added_columns())
+    table.append(old_silver.read(), "adopted")
+    start_silver(spark, old_bronze.location, silver, checkpoint, bronze_format=old_bronze.format).awaitTermination()
+    return table.read()

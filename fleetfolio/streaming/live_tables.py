@@ -8,36 +8,48 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fleetfolio.functions.columns import not_null
 from fleetfolio.functions.utc import floor_time, micros, micros_between
-from fleetfolio.operators.joins import lookup
-from fleetfolio.sources.tables import DELETED, AppendTable, VersionedTable
-from fleetfolio.streaming.sinks import append_to, for_each_batch, upsert_into
+from fleetfolio.operators.joins import join_null_safe, lookup
+from fleetfolio.sources.tables import DELETED, AppendTable, VersionedTable, by_bucket, by_date
+from fleetfolio.streaming.sinks import append_to, merge_into, upsert_into
 from fleetfolio.telemetry.events import clean_messages
 from fleetfolio.telemetry.journeys import MAX_GAP
 from fleetfolio.telemetry.star import with_driver_key
 
 LOAD_WINDOW = timedelta(minutes=15)
+_LOAD_KEY = ["station_id", "window_start"]
 _VISITOR = ["vehicle_id", "station_id"]
 
 
 def station_load_table(spark: SparkSession, location: str) -> VersionedTable:
     schema = "station_id STRING, window_start TIMESTAMP, readings BIGINT, avg_power_kw DOUBLE, max_power_kw DOUBLE"
-    return VersionedTable(spark, location, schema, ["station_id", "window_start"])
+    return VersionedTable(spark, location, schema, _LOAD_KEY, by_date("window_start"))
+
+
+def quarter_hour_load(readings: DataFrame) -> DataFrame:
+    return readings.groupBy("station_id", floor_time("timestamp", LOAD_WINDOW).alias("window_start")).agg(
+        F.count("*").alias("readings"),
+        F.avg("power_kw").alias("avg_power_kw"),
+        F.max("power_kw").alias("max_power_kw"),
+    )
+
+
+def load_changes(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+    """The quarter hours that `arrived` touches, with its readings added to the `stored` ones."""
+    both = join_null_safe(stored, arrived.select(_LOAD_KEY), _LOAD_KEY, "left_semi").unionByName(arrived)
+    return both.groupBy(_LOAD_KEY).agg(
+        F.sum("readings").alias("readings"),
+        (F.sum(F.col("avg_power_kw") * F.col("readings")) / F.sum("readings")).alias("avg_power_kw"),
+        F.max("max_power_kw").alias("max_power_kw"),
+    )
 
 
 def start_station_load(
     readings: DataFrame, table: VersionedTable, checkpoint: str, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep each station's charging readings and power per quarter hour."""
-    load = (
-        readings.where(F.col("is_charging") & not_null("timestamp"))
-        .groupBy("station_id", floor_time("timestamp", LOAD_WINDOW).alias("window_start"))
-        .agg(
-            F.count("*").alias("readings"),
-            F.avg("power_kw").alias("avg_power_kw"),
-            F.max("power_kw").alias("max_power_kw"),
-        )
-    )
-    return upsert_into(load, table, checkpoint, interval)
+    """Keep each station's charging readings and power per quarter hour. A batch costs only the days that it has."""
+    charging = readings.where(F.col("is_charging") & not_null("timestamp"))
+    charging = charging.select("station_id", "timestamp", "power_kw")
+    return merge_into(charging, table, quarter_hour_load, load_changes, checkpoint, interval)
 
 
 def vehicle_state_table(spark: SparkSession, location: str) -> VersionedTable:
@@ -45,7 +57,7 @@ def vehicle_state_table(spark: SparkSession, location: str) -> VersionedTable:
         "vehicle_id STRING, first_seen TIMESTAMP, last_seen TIMESTAMP, odo_km DOUBLE, soc INT, "
         "is_charging BOOLEAN, station_id STRING, driver_id STRING, readings BIGINT"
     )
-    return VersionedTable(spark, location, schema, ["vehicle_id"])
+    return VersionedTable(spark, location, schema, ["vehicle_id"], by_bucket("vehicle_id"))
 
 
 def start_vehicle_state(
@@ -67,7 +79,7 @@ def visit_table(spark: SparkSession, location: str) -> VersionedTable:
         "vehicle_id STRING, station_id STRING, started_at TIMESTAMP, ended_at TIMESTAMP, "
         "min_soc INT, max_soc INT, peak_kw DOUBLE"
     )
-    return VersionedTable(spark, location, schema, [*_VISITOR, "started_at"])
+    return VersionedTable(spark, location, schema, [*_VISITOR, "started_at"], by_bucket("vehicle_id"))
 
 
 def _combine_spans(spans: DataFrame, group: str) -> DataFrame:
@@ -123,16 +135,8 @@ def start_charging_visits(
     Spark's session windows close for good behind a watermark. Here the table itself is the state, so a
     reading that comes days late still joins the visits on either side of it.
     """
-
-    def merge(batch: DataFrame, label: str) -> None:
-        spans = charging_spans(batch).persist()
-        try:
-            table.upsert(visit_changes(table.read(), spans), label)
-        finally:
-            spans.unpersist()
-
     charging = readings.where("is_charging").select(*_VISITOR, "timestamp", "soc", "power_kw", "is_charging")
-    return for_each_batch(charging, merge, checkpoint, interval)
+    return merge_into(charging, table, charging_spans, visit_changes, checkpoint, interval)
 
 
 def enriched_table(spark: SparkSession, location: str) -> AppendTable:

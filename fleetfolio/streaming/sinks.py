@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from fleetfolio.session import runs_locally, temporary_settings
-from fleetfolio.sources.tables import AppendTable, VersionedTable
+from fleetfolio.sources.folders import make_folder, visible_names
+from fleetfolio.sources.tables import AppendTable, VersionedTable, followed_snapshots
 
 # Settings that the library's queries start with, where the session leaves them unset.
 QUERY_DEFAULTS = {
@@ -15,19 +16,28 @@ QUERY_DEFAULTS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # No query here has two stateful operators. Saying so lets the newest watermark decide what is late,
-    # instead of the one from a batch before, and then no empty batch is needed to move it on.
-    "spark.sql.streaming.statefulOperator.allowMultiple": "false",
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
+# No query here has two stateful operators. Saying so lets the newest watermark decide what is late, instead of the
+# one from a batch before, and no empty batch is needed to move it on. That changes results, so it is always set.
+QUERY_REQUIREMENTS = {"spark.sql.streaming.statefulOperator.allowMultiple": "false"}
 
 
-def _missing_settings(spark: SparkSession) -> dict[str, str]:
+def _query_settings(spark: SparkSession) -> dict[str, str]:
     defaults = dict(QUERY_DEFAULTS)
     if runs_locally(spark):
         # State partitions are never coalesced, and Spark's default of 200 would swamp a single machine.
         defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    return {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
+    return {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None} | QUERY_REQUIREMENTS
+
+
+def _refuse_replaced_source(stream: DataFrame, checkpoint: str) -> None:
+    """A rebuilt table holds its old rows in new files, which a resumed stream would count a second time."""
+    spark, folder = stream.sparkSession, f"{checkpoint}/follows"
+    followed = "+".join(followed_snapshots(stream)) or "original"
+    if visible_names(spark, folder) not in ([], [followed]):
+        raise ValueError(f"the source was rebuilt since {checkpoint} began; start over with a new one and a new output")
+    make_folder(spark, f"{folder}/{followed}")
 
 
 def for_each_batch(
@@ -48,10 +58,11 @@ def for_each_batch(
             raise RuntimeError("the streaming query id is not visible; PYSPARK_PIN_THREAD must not be false")
         write(batch, f"{query_id}-{number}")
 
+    _refuse_replaced_source(stream, checkpoint)
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(write_labelled).outputMode(output_mode).trigger(**trigger)
     # A query keeps its own copy of the settings that it was started with.
-    with temporary_settings(stream.sparkSession, _missing_settings(stream.sparkSession)):
+    with temporary_settings(stream.sparkSession, _query_settings(stream.sparkSession)):
         return writer.option("checkpointLocation", checkpoint).start()
 
 
@@ -81,3 +92,26 @@ def upsert_into(
             table.upsert(batch, label)
 
     return for_each_batch(stream, upsert, checkpoint, interval, output_mode="update")
+
+
+def merge_into(
+    stream: DataFrame,
+    table: VersionedTable,
+    summarise: Callable[[DataFrame], DataFrame],
+    changes: Callable[[DataFrame, DataFrame], DataFrame],
+    checkpoint: str,
+    interval: str | None = None,
+) -> StreamingQuery:
+    """Keep `table` up to date with no state but the table itself.
+
+    Each batch is summarised, and `changes(stored, summary)` is given only the partitions that the summary touches.
+    """
+
+    def merge(batch: DataFrame, label: str) -> None:
+        summary = summarise(batch).persist()
+        try:
+            table.upsert(changes(table.read(near=summary), summary), label)
+        finally:
+            summary.unpersist()
+
+    return for_each_batch(stream, merge, checkpoint, interval)

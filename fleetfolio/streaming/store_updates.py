@@ -5,7 +5,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fleetfolio.forms.requests import changed_items, effects_of, judge_writes, latest_effects, rejected, rejection_table
 from fleetfolio.forms.stores import Store
-from fleetfolio.sources.tables import VersionedTable
+from fleetfolio.sources.tables import VersionedTable, by_bucket
 from fleetfolio.streaming.sinks import for_each_batch
 
 
@@ -21,16 +21,17 @@ def start_store_updates(
     spark = requests.sparkSession
     table = store.table(spark, location)
     ledger_schema = f"key {store.key_type}, name STRING, seq BIGINT, value STRING"
-    ledger = VersionedTable(spark, f"{checkpoint}/ledger", ledger_schema, ["key", "name"])
+    ledger = VersionedTable(spark, f"{checkpoint}/ledger", ledger_schema, ["key", "name"], by_bucket("key"))
 
     def apply(batch: DataFrame, label: str) -> None:
         judged = judge_writes(batch, store).persist()
         try:
             rejection_table(spark, rejections).append(rejected(judged), label)
             arrived = effects_of(judged)
-            earlier = ledger.read().join(arrived.select("key").distinct(), "key", "left_semi")
+            earlier = ledger.read(near=arrived).join(arrived.select("key").distinct(), "key", "left_semi")
             effects = ledger.upsert(latest_effects(arrived.unionByName(earlier)), label)
-            table.upsert(changed_items(table.read(), effects, store), label)
+            items = table.read(near=effects.withColumnRenamed("key", store.key))
+            table.upsert(changed_items(items, effects, store), label)
         finally:
             judged.unpersist()
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from fleetfolio.functions.utc import fortnight, within_fortnights
 from fleetfolio.operators.dimensions import upsert_type1
 from fleetfolio.operators.joins import join_null_safe
 from fleetfolio.operators.keys import highest_key, with_new_keys
@@ -154,15 +155,14 @@ def create_incremental_facts(readings: DataFrame, location: str, load_time: date
 def merge_facts(readings: DataFrame, location: str, load_time: datetime) -> DataFrame:
     """Insert the facts that the table lacks, however late they are, and return the whole table.
 
-    Only the dates that `readings` touch are compared, and files are only added. Whatever an interrupted
+    Only the fortnights that `readings` touch are compared, and files are only added. Whatever an interrupted
     run managed to add counts as known to the next one, so nothing is inserted twice.
     """
     spark = readings.sparkSession
     table = read_incremental_facts(spark, location)
-    day = F.unix_date("event_date")
     arrived = star.with_load_columns(star.facts(readings), load_time)
-    arrived, touched = stage_measured(arrived, days=F.collect_set(day))
-    known = table.where(day.isin(touched["days"]) | day.isNull()).select(star.GRAIN)
+    arrived, touched = stage_measured(arrived, periods=F.collect_set(fortnight("event_date")))
+    known = table.where(within_fortnights(F.col("event_date"), touched["periods"])).select(star.GRAIN)
     unknown = join_null_safe(arrived, known, star.GRAIN, "left_anti")
     inserts = with_new_keys(unknown, "fact_id", star.GRAIN, above=highest_key(table, "fact_id"))
     star.by_event_date(inserts.select(table.columns)).write.parquet(location, "append", "event_date")

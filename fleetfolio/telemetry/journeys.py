@@ -96,3 +96,19 @@ def peak_concurrency(charging_sessions: DataFrame) -> DataFrame:
             F.timestamp_micros(F.min_by("at", F.struct(-occupied, "at"))).alias("first_peak_at"),
         )
     )
+
+
+def battery_capacities(charging_sessions: DataFrame) -> DataFrame:
+    """Per vehicle, the energy that a full charge takes, from the energy and charge gained in its usable sessions.
+
+    A session that ends at 100% isn't usable, because cleaning caps faulty values to that.
+    """
+    start, end, energy = F.col("start_soc"), F.col("end_soc"), F.col("energy_kwh")
+    usable = (start >= 0) & (start < end) & (end < 100) & (energy > 0)
+    totals = charging_sessions.groupBy("vehicle_id").agg(
+        F.count("*").alias("sessions"),
+        F.count_if(usable).alias("usable_sessions"),
+        F.sum(F.when(usable, energy).otherwise(0.0)).alias("energy_kwh"),
+        F.sum(F.when(usable, end - start).otherwise(0)).alias("soc_gained"),
+    )
+    return totals.withColumn("capacity_kwh", F.try_divide(100 * energy, F.col("soc_gained")))

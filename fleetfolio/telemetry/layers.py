@@ -1,6 +1,7 @@
 """The bronze (raw) and silver (clean) tables, and the batch jobs that write to them."""
 
 from collections.abc import Mapping
+from dataclasses import replace
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,13 +17,13 @@ EVENT_KEY = ["vehicle_id", "timestamp"]
 ALLOWED_LATENESS = timedelta(minutes=10)
 
 
-def bronze_table(spark: SparkSession, location: str) -> AppendTable:
-    return AppendTable(spark, location, "raw_json STRING")
+def bronze_table(spark: SparkSession, location: str, format: str = "parquet") -> AppendTable:
+    return AppendTable(spark, location, "raw_json STRING", format)
 
 
-def silver_table(spark: SparkSession, location: str, extra_fields: Mapping[str, str] | None = None) -> AppendTable:
-    """Clean readings. Rows written before one of the `extra_fields` was declared have null there."""
-    return AppendTable(spark, location, schema_of({**EVENT_FIELDS, **(extra_fields or {})}))
+def silver_table(spark: SparkSession, location: str, format: str = "parquet") -> AppendTable:
+    """Clean readings, with the columns that were added to the table. Rows from before have null there."""
+    return AppendTable(spark, location, schema_of(EVENT_FIELDS), format)
 
 
 def backfill_bronze(events: DataFrame, bronze: str, name: str) -> bool:
@@ -30,7 +31,7 @@ def backfill_bronze(events: DataFrame, bronze: str, name: str) -> bool:
     return bronze_table(events.sparkSession, bronze).append(events.select("raw_json"), f"backfill-{name}")
 
 
-def first_arrivals(messages: DataFrame, recovered: DataFrame) -> DataFrame:
+def first_arrivals(messages: DataFrame, recovered: DataFrame, fields: Mapping[str, str] = EVENT_FIELDS) -> DataFrame:
     """One clean reading per event, however late it came, with the `arrival_seq` of the message it is from.
 
     The earliest message wins. An event known only from `recovered` bodies takes the least of their texts.
@@ -38,12 +39,15 @@ def first_arrivals(messages: DataFrame, recovered: DataFrame) -> DataFrame:
     from_broker = message_bodies(messages, ["arrival_seq"]).selectExpr("*", "false AS is_recovered")
     from_recovery = recovered.selectExpr("raw_json", "true AS is_recovered", "raw_json AS recovered_text")
     precedence = ["is_recovered", "arrival_seq", "recovered_text"]
-    readings = clean_events(from_broker.unionByName(from_recovery, allowMissingColumns=True), precedence)
-    return least_per_key(readings, EVENT_KEY, precedence, keep_rest=True).select(*EVENT_FIELDS, "arrival_seq")
+    readings = clean_events(from_broker.unionByName(from_recovery, allowMissingColumns=True), precedence, fields)
+    return least_per_key(readings, EVENT_KEY, precedence, keep_rest=True).select(*fields, "arrival_seq")
 
 
 def rebuild_silver(messages: DataFrame, recovered: DataFrame, silver: str) -> DataFrame:
-    """Replace silver with the `first_arrivals`, which restores what a watermark dropped. Returns the table."""
-    table = silver_table(messages.sparkSession, silver, {"arrival_seq": "BIGINT"})
-    table.replace(first_arrivals(messages, recovered))
-    return table.read()
+    """Replace silver with the `first_arrivals`, and return it with their `arrival_seq`.
+
+    That restores what a watermark dropped, and fills the table's added columns for older events too.
+    """
+    table = silver_table(messages.sparkSession, silver)
+    table.replace(first_arrivals(messages, recovered, EVENT_FIELDS | table.added_columns()))
+    return replace(table, schema=f"{table.schema}, arrival_seq BIGINT").read()

@@ -2,13 +2,14 @@
 
 from datetime import date, datetime, timedelta
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetfolio.functions.columns import not_null
-from fleetfolio.functions.utc import DAY, HOUR, clock_part, instant, is_weekend, utc_date
+from fleetfolio.functions.utc import DAY, HOUR, clock_part, instant, is_weekend, midnight, utc_date
 from fleetfolio.operators.fitting import assign_clusters, fit_quadratics, quadratic_at, with_tree_probability
-from fleetfolio.sources.scratch import stage_measured
+from fleetfolio.sources.scratch import stage
 from fleetfolio.telemetry.events import UNKNOWN_STATION
 from fleetfolio.telemetry.star import GRAIN, facts
 
@@ -64,57 +65,45 @@ def usage_segments(readings: DataFrame, segments: int = 4) -> DataFrame:
     return assign_clusters(habits, habits.columns[1:], segments, "segment")
 
 
-def forecast_demand(readings: DataFrame, first_day: date, history_weeks: int = 8, shrinkage: float = 8.0) -> DataFrame:
-    """Forecast the vehicles charging at each station on the seven days from `first_day`, from earlier days only.
+def forecast_demand(
+    readings: DataFrame, first_day: date, half_life_days: float = 56.0, shrinkage: float = 8.0
+) -> DataFrame:
+    """Forecast the vehicles charging at each station on the seven days from `first_day`, from all earlier days.
 
-    On the scale ln(1 + demand), a station's forecast is its mean over the last `history_weeks`, times the
-    fleet's factor for that weekday. Its own deviation on working days or weekends is added, shrunk as if
-    `shrinkage` more days had shown none. Days on which the whole fleet is silent count as missing, not as
+    A day's weight halves every `half_life_days`. On the scale ln(1 + demand), a station's forecast is its weighted
+    mean, times the fleet's factor for that weekday. Its own deviation on working days or weekends is added, shrunk
+    as if `shrinkage` more days had shown none. Days on which the whole fleet is silent count as missing, not as
     zero. `actual` and `week_before` are returned for comparison.
     """
-    day = F.col("event_date")
-    in_history = (day >= first_day - timedelta(weeks=history_weeks)) & (day < first_day)
-    demand, fleet = stage_measured(
+    day, actual = F.col("event_date"), F.col("actual")
+    demand = stage(
         readings.where(F.col("is_charging") & (F.col("station_id") != UNKNOWN_STATION))
-        .withColumn("event_date", utc_date("timestamp"))
-        .where(day < first_day + timedelta(days=7))
-        .groupBy("station_id", "event_date")
-        .agg(F.count_distinct("vehicle_id").alias("actual")),
-        active_days=F.collect_set(F.when(in_history, day)),
+        .where(F.col("timestamp") < midnight(F.lit(first_day + timedelta(days=7))))
+        .groupBy("station_id", utc_date("timestamp").alias("event_date"))
+        .agg(F.count_distinct("vehicle_id").alias("actual"))
     )
-    learned = fleet["active_days"]
-    calendar = sorted({*learned, *(first_day + timedelta(days=offset) for offset in range(-7, 7))})
-    stations = demand.where(day < first_day).select("station_id").distinct()
-    grid = (
-        stations.withColumn("event_date", F.explode(F.lit(calendar)))
-        .join(demand, ["station_id", "event_date"], "left")
-        .withColumn("actual", F.zeroifnull("actual"))
+    past, weight = demand.where(day < first_day), F.pow(0.5, F.datediff(F.lit(first_day), day) / half_life_days)
+    level = weight * F.log1p(actual)
+    by_weekday = past.groupBy(day).agg(F.sum(level).alias("level")).groupBy(F.weekday(day))
+    weights, levels = fleet = np.zeros((2, 7))
+    for weekday, *sums in by_weekday.agg(F.sum(weight), F.sum("level")).collect():
+        fleet[:, weekday] = sums
+
+    def forecast(weekday: int) -> Column:
+        alike, own = (slice(5, 7), F.col("weekend")) if weekday >= 5 else (slice(5), F.col("total") - F.col("weekend"))
+        share = F.zeroifnull(F.try_divide("total", F.lit(float(levels.sum()))))
+        typical = levels[weekday] / weights[weekday] if weights[weekday] else levels.sum() / (weights.sum() or 1)
+        surplus = (own - share * float(levels[alike].sum())) / float(weights[alike].sum() + shrinkage)
+        return F.greatest(F.expm1(share * float(typical) + surplus), F.lit(0.0)).alias("forecast")
+
+    week = (first_day + timedelta(days=offset) for offset in range(7))
+    days = F.array(*(F.struct(F.lit(ahead).alias("event_date"), forecast(ahead.weekday())) for ahead in week))
+    recent, keys = demand.where(day >= first_day - timedelta(days=7)), ["station_id", "event_date"]
+    return (
+        past.groupBy("station_id")
+        .agg(F.sum(level).alias("total"), F.sum(level * is_weekend(day).cast("int")).alias("weekend"))
+        .select("station_id", F.inline(days))
+        .join(recent, keys, "left")
+        .join(recent.select("station_id", day + 7, actual).toDF(*keys, "week_before"), keys, "left")
+        .select(*keys, *(F.zeroifnull(name).alias(name) for name in ("actual", "week_before")), "forecast")
     )
-
-    factor = F.get(F.lit(_weekday_factors(demand, learned)), F.weekday(day))
-    observed = F.when(day.isin(learned), F.log1p("actual"))
-    # These windows hold one row per day of the calendar above.
-    station = Window.partitionBy("station_id")
-    kind_of_day = Window.partitionBy("station_id", is_weekend(day))
-    grid = grid.withColumn("expected", F.zeroifnull(F.avg(observed).over(station)) * factor)
-    surplus = F.zeroifnull(F.sum(observed - F.col("expected")).over(kind_of_day))
-    forecast = F.col("expected") + surplus / (F.count(observed).over(kind_of_day) + shrinkage)
-    return grid.select(
-        "station_id",
-        "event_date",
-        "actual",
-        F.lag("actual", 7).over(station.orderBy(day)).alias("week_before"),
-        F.greatest(F.expm1(forecast), F.lit(0.0)).alias("forecast"),
-    ).where(day >= first_day)
-
-
-def _weekday_factors(demand: DataFrame, days: list[date]) -> list[float]:
-    """From Monday to Sunday, the fleet's demand on such a day relative to its mean day."""
-    by_weekday = demand.where(F.col("event_date").isin(days)).groupBy(F.weekday("event_date"))
-    totals = dict(by_weekday.agg(F.sum(F.log1p("actual"))).collect())
-    mean_day = sum(totals.values()) / max(len(days), 1)
-    occurrences = [sum(day.weekday() == weekday for day in days) for weekday in range(7)]
-    return [
-        totals[weekday] / count / mean_day if count and mean_day else 1.0
-        for weekday, count in enumerate(occurrences)
-    ]

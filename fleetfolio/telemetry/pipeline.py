@@ -30,6 +30,13 @@ def run_pipeline(
         backfill_bronze(events, bronze, name)
     start_bronze(spark, topic, bronze, f"{lake}/checkpoints/bronze").awaitTermination()
     start_silver(spark, bronze, silver, f"{lake}/checkpoints/silver").awaitTermination()
-    star = build_star(silver_table(spark, silver).read(), f"{lake}/gold", load_time)
-    serve_star(star, f"{lake}/serving", database)
+    refresh_serving(silver_table(spark, silver).read(), f"{lake}/gold", f"{lake}/serving", database, load_time)
     return station_activity(spark, database)
+
+
+def refresh_serving(readings: DataFrame, gold: str, served: str, database: str, load_time: datetime) -> None:
+    """Load the gold tables and export them into the folders that the SQL tables lie over.
+
+    Repeating a load, for instance after a stop, neither loses nor doubles any driver's history.
+    """
+    serve_star(build_star(readings, gold, load_time), served, database)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fleetfolio.functions.columns import is_blank, names_where, not_null, once
 from fleetfolio.functions.json_text import json_type, members, parse_whole
-from fleetfolio.functions.utc import micros, micros_between, utc_date
+from fleetfolio.functions.utc import fortnight, micros, micros_between, midnight, utc_date, within_fortnights
 from fleetfolio.operators.joins import join_null_safe, lookup
 from fleetfolio.operators.ordered import accumulate, plan_slices, with_last_known
 from fleetfolio.operators.rules import count_fired_rules
@@ -116,14 +116,13 @@ def reconcile_layers(messages: DataFrame, recovered: DataFrame, readings: DataFr
     bodies = message_bodies(messages).withColumn("is_streamed", F.lit(True))
     bodies = bodies.unionByName(recovered.select("raw_json", F.lit(False).alias("is_streamed")))
     date = utc_date("timestamp")
-    day = F.unix_date(date)
     arrived, seen = stage_measured(
         clean_events(bodies, ["is_streamed"])
         .groupBy(GRAIN)
         .agg(F.count_if("is_streamed").alias("streamed"), F.count_if(~F.col("is_streamed")).alias("backfilled")),
-        days=F.collect_set(day),
+        periods=F.collect_set(fortnight(date)),
     )
-    on_those_days = readings.where(day.isin(seen["days"]) | day.isNull())
+    on_those_days = readings.where(within_fortnights(F.col("timestamp"), seen["periods"], midnight))
     loaded = fact_keys(on_those_days).withColumn("loaded", F.lit(True))
     raw_rows = [F.sum(name).alias(name) for name in ("streamed", "backfilled")]
     return (
@@ -145,7 +144,8 @@ def repeated_events(readings: DataFrame) -> DataFrame:
     keyed, key_hash = readings.where(not_null(*EVENT_KEY)), F.xxhash64(*EVENT_KEY).alias("key_hash")
     # Few events repeat, and the hashes of their keys tell which are worth comparing column by column.
     repeated = keyed.groupBy(key_hash).count().where(F.col("count") > 1).drop("count")
-    variants = lookup(keyed.groupBy(readings.columns).count().select("*", key_hash), repeated, ["key_hash"], "inner")
+    suspects = lookup(keyed.select("*", key_hash), repeated, ["key_hash"], "left_semi")
+    variants = suspects.groupBy(readings.columns).count()
     # Inside a struct a null is a value, so it differs from the others instead of being skipped.
     differs = {name: F.min(F.struct(name)) != F.max(F.struct(name)) for name in others}
     return (

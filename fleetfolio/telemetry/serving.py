@@ -8,10 +8,9 @@ from pyspark.sql import functions as F
 
 from fleetfolio.functions.columns import any_of
 from fleetfolio.session import run_together
-from fleetfolio.sources.folders import qualified
-from fleetfolio.sources.outputs import declare_table
+from fleetfolio.sources.folders import prepare_replacement, qualified
+from fleetfolio.sources.outputs import declare_table, is_declared
 from fleetfolio.sources.scratch import stage
-from fleetfolio.sources.tables import newest_snapshot, replace_table
 from fleetfolio.telemetry.gold import Star
 
 # Served tables have their gold names, except for these.
@@ -60,6 +59,21 @@ STATION_ACTIVITY_SQL = """
     JOIN {database}.dim_station USING (station_id)
 """
 
+DRIVER_ACTIVITY_SQL = """
+    SELECT driver_id, driver_name, effective_from, effective_to, is_current, zeroifnull(facts) AS facts,
+           zeroifnull(vehicles) AS vehicles, zeroifnull(stations) AS stations, last_date
+    FROM {database}.dim_driver d
+    LEFT JOIN (
+        SELECT driver_sk, count(*) AS facts, count(DISTINCT v.vehicle_id) AS vehicles,
+               count(DISTINCT s.station_id) AS stations, max(t.date) AS last_date
+        FROM {database}.fact_charging f
+        LEFT JOIN {database}.dim_time t ON f.time_sk = t.surrogate_key
+        LEFT JOIN {database}.dim_vehicle v ON f.vehicle_id = v.vehicle_id
+        LEFT JOIN {database}.dim_station s ON f.station_id = s.station_id
+        GROUP BY driver_sk
+    ) ON driver_sk = d.surrogate_key
+"""
+
 
 def with_integer_flags(rows: DataFrame) -> DataFrame:
     """Booleans as 32-bit 0 or 1, which every warehouse can read."""
@@ -67,16 +81,18 @@ def with_integer_flags(rows: DataFrame) -> DataFrame:
 
 
 def export_star(star: Star, root: str) -> dict[str, DataFrame]:
-    """Write each table under `root` as one plain Parquet folder that replaces its earlier export.
+    """Make each table the whole content of a fixed, plain Parquet folder under `root`.
 
-    Returns the exports by served name, as read back.
+    All five are written before any folder is swapped. Returns the exports by served name, as read back.
     """
-    served = {SERVED_NAMES.get(name, name): rows for name, rows in star.tables().items()}
+    spark = star.fact_trip.sparkSession
+    served = {SERVED_NAMES.get(name, name): with_integer_flags(rows) for name, rows in star.tables().items()}
     writes = (
-        partial(replace_table, with_integer_flags(rows), f"{root}/{name}", **WRITER_OPTIONS.get(name, {}))
-        for name, rows in served.items()
+        partial(prepare_replacement, rows, root, name, **WRITER_OPTIONS.get(name, {})) for name, rows in served.items()
     )
-    return dict(zip(served, run_together(star.fact_trip.sparkSession, writes)))
+    for swap in run_together(spark, writes):
+        swap()
+    return {name: spark.read.schema(rows.schema).parquet(f"{root}/{name}") for name, rows in served.items()}
 
 
 def export_summary(exports: dict[str, DataFrame]) -> DataFrame:
@@ -99,24 +115,31 @@ def _quoted(database: str) -> str:
 
 
 def serve_star(star: Star, root: str, database: str) -> None:
-    """Export the star and declare its tables in `database`, with the columns that were written.
+    """Export the star, and declare those of its tables that `database` doesn't yet have over these folders.
 
-    SQL users keep seeing the earlier export until all five tables are complete.
+    The folders are fixed, so a table that was declared once serves every later export.
     """
     spark = star.fact_trip.sparkSession
     exports = export_star(star, root)
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(database)} LOCATION {{root}}", root=qualified(spark, root))
     for name, rows in exports.items():
-        declare_table(spark, f"{_quoted(database)}.{name}", newest_snapshot(spark, f"{root}/{name}"), rows.schema)
+        table, folder = f"{_quoted(database)}.{name}", f"{root}/{name}"
+        if is_declared(spark, table, folder, rows.schema):
+            spark.catalog.refreshTable(table)
+        else:
+            declare_table(spark, table, folder, rows.schema)
 
 
 def declare_exports(spark: SparkSession, root: str, database: str, names: Iterable[str]) -> None:
     """Drop the named tables and declare them again with the columns of their files, which stay as they are."""
     for name in names:
-        export = newest_snapshot(spark, f"{root}/{name}")
-        if export is None:
-            raise FileNotFoundError(f"{name} was never exported to {root}")
-        declare_table(spark, f"{_quoted(database)}.{name}", export)
+        folder = f"{root}/{name}"
+        declare_table(spark, f"{_quoted(database)}.{name}", folder, spark.read.parquet(folder).schema)
+
+
+def driver_activity(spark: SparkSession, database: str) -> DataFrame:
+    """Each served version of a driver, with the facts, vehicles and stations under its key and their last date."""
+    return spark.sql(DRIVER_ACTIVITY_SQL.format(database=_quoted(database)))
 
 
 def facts_with_dimensions(spark: SparkSession, database: str) -> DataFrame:

@@ -7,8 +7,7 @@ import json
 import re
 from collections import Counter
 from datetime import UTC, datetime
-
-import numpy as np
+from decimal import Decimal
 
 from tests.support import input_records
 
@@ -18,7 +17,7 @@ KEYS = {"code": CODE, "id": "id"}
 
 def load(text):
     def number(digits):
-        return int(float(digits)) if float(digits).is_integer() else float(digits)
+        return int(Decimal(digits)) if Decimal(digits) == int(Decimal(digits)) else Decimal(digits)
 
     try:
         return json.loads(text, parse_float=number)
@@ -27,7 +26,11 @@ def load(text):
 
 
 def dump(value):
-    return json.dumps(value, ensure_ascii=False, sort_keys=True, separators=(",", ":"))
+    def spell(fraction):
+        return f"<exactly>{fraction:f}".rstrip("0")
+
+    text = json.dumps(value, ensure_ascii=False, sort_keys=True, separators=(",", ":"), default=spell)
+    return re.sub('"<exactly>([^"]*)"', r"\1", text)
 
 
 def get(value, *names):
@@ -63,8 +66,6 @@ def untag(value):
 def as_text(value):
     if isinstance(value, bool):
         return "1" if value else ""
-    if isinstance(value, float):
-        return np.format_float_positional(value)
     return value if isinstance(value, str) else dump(value)
 
 
@@ -114,7 +115,7 @@ def judge(request):
     if KEYS[store] in payload:
         return key, "payload_names_key"
     types = [type(value) for value in payload.values()]
-    fits = set(types) == {str} if store == "id" else types in ([str], [int], [float])
+    fits = set(types) == {str} if store == "id" else types in ([str], [int], [Decimal])
     return key, "accepted" if op == "put" or fits else "unfit_attributes"
 
 
@@ -265,6 +266,51 @@ def forms_store_search(data_dir):
             yield key, document_text("id", key, attrs)
 
 
+def forms_end_to_end(data_dir):
+    for code, attrs in replay(forms_sync(data_dir), requests_of(data_dir, "code")):
+        if mentions(get(document("code", code, attrs), "template"), "F_20473.pdf"):
+            yield code, document_text("code", code, attrs)
+
+
+def is_tagged(value):
+    match list(value.items()) if isinstance(value, dict) else None:
+        case [("S", str())] | [("BOOL", bool())] | [("NULL", True)]:
+            return True
+        case [("N", str(text))]:
+            return bool(re.fullmatch(r"[-+]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][-+]?[0-9]+)?", text))
+        case [("L", list(elements))]:
+            return all(map(is_tagged, elements))
+        case [("M", dict(members))]:
+            return all(map(is_tagged, members.values()))
+    return False
+
+
+def exported_key(store, tagged):
+    match store, tagged if is_tagged(tagged) else None:
+        case "id", {"N": text} if re.fullmatch("-?[0-9]+", text) and -(2**63) <= int(text) < 2**63:
+            return str(int(text))
+        case "code", {"S": text} if text:
+            return text
+    return None
+
+
+def forms_import_items(data_dir):
+    loaded = set()
+    for row in sorted(input_records(data_dir, "form_export_lines"), key=lambda row: -row["line_id"]):
+        store, item = row["store"], load(row["line"])
+        if not isinstance(item, dict):
+            yield row["line_id"], store, "not_object", None, None
+        elif (key := exported_key(store, item.pop(KEYS.get(store), None))) is None:
+            yield row["line_id"], store, "bad_key", None, None
+        elif not is_tagged({"M": item}):
+            yield row["line_id"], store, "bad_value", key, None
+        elif (store, key) in loaded:
+            yield row["line_id"], store, "replaced", key, None
+        else:
+            loaded.add((store, key))
+            yield row["line_id"], store, "loaded", key, dump(item)
+
+
 def forms_search_all_sources(data_dir):
     found = [
         (store, key, get(document(store, key, attrs), attribute))

@@ -32,7 +32,14 @@ IDENTIFIERS = [
     *('"a"', '"A "', '" "', '"00"', '"0.0"', "12.0", "1e3", "1.5e-7", "-4", "true", str(2**70)),
     *("null", '""', '"0"', "0", "-0.0", "0e5", "false", "[]", "[1]", "{}"),
 ]
+# Numbers that a double would change. Each stands in a payload, a listed form, its template and a search page.
+RARE_NUMBERS = ["2e23", "1e400", "12345678901234567.89", "-0.0", "0.1000000000000000000000000000000000000000010"]
+RARE_FORM = (
+    json.dumps(WITH_LINK | {"id": 89, CODE: "rare", "n": "?", "decode_template": [*TEMPLATES[len(FIELDS)], "?"]})
+).replace('"?"', f'[{",".join(RARE_NUMBERS)},"1|","|2"]')
 PAYLOADS = [
+    *(f'{{"n":{number}}}' for number in RARE_NUMBERS),
+    *('{"n":"1","n":2e23}', '{"\\uffff":"last in UTF-16"}'),
     *('{"a":"1"}', '{"a":12.0}', '{"a.b":1e3}', '{"A":"x","é":"\\u001f"}', '{"a":1,"a":"2"}', "{}", '{"a":null}'),
     *('{"a":true}', '{"a":[{},[]]}', '{"id":"1"}', f'{{"{CODE}":null}}', '{"a":"1"} x', '"{}"', None, '{"":""}'),
 ]
@@ -58,18 +65,20 @@ def responses_of(*bodies):
 def _listings():
     identified = [f'{{"id":{text},"{CODE}":"id {number}"}}' for number, text in enumerate(IDENTIFIERS)]
     identified += [f'{{"id":1,"{CODE}":{text},"template":"own","gone":null}}' for text in IDENTIFIERS]
+    identified.append(RARE_FORM)
     mixed = json.dumps({"myforms": [*NOT_FIELDS, json.dumps(FORMS[0]), *FORMS]})
     return responses_of(*FAULTS, mixed, f'{{"myforms":[{",".join(identified)}]}}', '{"myforms":[]}')
 
 
 def _pages():
     escaped = json.dumps([*NOT_FIELDS, *FORMS]).replace("/", "\\/")
-    return responses_of(*FAULTS, escaped, json.dumps({"data": VARIATIONS}), " []")
+    return responses_of(*FAULTS, escaped, json.dumps({"data": VARIATIONS}), " []", f"[{RARE_FORM}]")
 
 
 def _details():
     details = [(str(form["id"]), json.dumps({"myform": form})) for form in FORMS]
     details += [("2", None), ("3", json.dumps({"myform": json.dumps(FORMS[0])})), ("1000", details[0][1])]
+    details.append(("89", f'{{"myform":{RARE_FORM}}}'))
     return [(number, START, *detail) for number, detail in enumerate(details)]
 
 
@@ -81,13 +90,25 @@ def _requests():
     return [(seq, START, *request) for seq, request in enumerate(log)]
 
 
+def _export_lines():
+    keys = ['{"N":"7"}', '{"N":"007"}', '{"N":"-0"}', '{"N":"7.0"}', f'{{"N":"{2**63}"}}', '{"N":7}', "7", "null"]
+    keys += ['{"S":"7"}', '{"S":""}', '{"S":" "}', '{"N":"8","S":"8"}', '{"\\u004e":"9"}']
+    values = ['{"N":"2e23"}', '{"S":"\\u001f\\/"}', '{"M":{"\\uffff":{"S":""},"🔧":{"L":[]}}}', '{"S":5}', '{"N":"x"}']
+    values += ["{}", '{"NULL":false}', '{"L":[1]}', '{"S":"","N":"1"}', '{"M":{"S":"x"}}', '{"M":{"S":{"S":"x"}}}']
+    lines = [*FAULTS, "[]", "{}", *(f'{{"id": {key}, "{CODE}": {key}}}' for key in keys)]
+    lines += [f'{{"z":{text},"id":{{"N":"1{n}"}},"{CODE}":{{"S":"c{n}"}}}}' for n, text in enumerate(values)]
+    return [(number, *line) for number, line in enumerate(product(["id", "code", "other"], lines))]
+
+
 def tables():
     items = {key: item(decode_template=template, template=template) for key, template in enumerate(TEMPLATES, 1)}
     items |= {-9: items[1].replace("F_", "\\u0046_"), 0: "{}", 90: items[1][:-1], 93: items[1] + "}"}
+    items |= {94: item(a="\x1f"), 96: item(**{"🔧": 1}), 97: items[1][:-1], 100: items[1] + "}"}
     return {
         "form_listings": _listings(),
         "form_search_pages": _pages(),
         "form_details": _details(),
+        "form_export_lines": _export_lines(),
         "form_requests": _requests(),
         "forms_by_id": list(items.items()),
         "forms_by_code": [(str(key), attrs) for key, attrs in items.items()],

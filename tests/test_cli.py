@@ -5,12 +5,14 @@ import os
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql.streaming import DataStreamReader
 
 from fleetfolio.cli import main
 from fleetfolio.forms.stores import BY_CODE, BY_ID
 from fleetfolio.plans.forms import ATTACHMENT, LINK
 from fleetfolio.plans.statements import statement
 from fleetfolio.streaming.live_tables import vehicle_state_table
+from fleetfolio.telemetry.layers import silver_table
 from fleetfolio.telemetry.serving import station_activity
 from tests import form_model
 from tests.support import assert_rows, query_duckdb
@@ -44,6 +46,33 @@ def test_telemetry_commands(spark, tiny_dir, tmp_path, run):
     assert_rows(vehicle_state_table(spark, f"{tmp_path}/state").read().select("vehicle_id", "readings"), counts)
 
 
+def test_a_broker_is_subscribed_to_with_its_login_from_the_latest_offset(tmp_path, run, monkeypatch):
+    def stop_before_connecting(reader):
+        raise ConnectionError("no broker")
+
+    # The login is made up for the test.
+    broker, options = {"servers": "broker.example:9093", "name": "telemetry", "login": ["user", "made-up"]}, {}
+    (tmp_path / "broker.json").write_text(json.dumps(broker))
+    monkeypatch.setattr(DataStreamReader, "options", lambda reader, **given: options.update(given) or reader)
+    monkeypatch.setattr(DataStreamReader, "load", stop_before_connecting)
+    with pytest.raises(ConnectionError):
+        run("bronze --topic OUT/broker.json --bronze OUT/bronze --checkpoint OUT/landed --from-latest")
+    expected = {"subscribe": "telemetry", "startingOffsets": "latest", "failOnDataLoss": "false"}
+    assert expected.items() <= options.items() and 'password="made-up"' in options["kafka.sasl.jaas.config"]
+
+
+def test_tables_of_other_formats_are_adopted_once(spark, tiny_dir, tmp_path, run):
+    spark.read.parquet(f"{tiny_dir}/ev_readings.parquet").write.orc(f"{tmp_path}/orc")
+    spark.read.parquet(f"{tiny_dir}/ev_backfill.parquet").write.json(f"{tmp_path}/json")
+    old_files = {path: path.stat().st_mtime_ns for path in tmp_path.rglob("*")}
+    old = "--silver OUT/orc --silver-format orc --bronze OUT/json --bronze-format json"
+    for _ in range(2):
+        run(f"adopt {old} --output OUT/silver --checkpoint OUT/adopted")
+    _, expected = query_duckdb(tiny_dir, statement("silver_adopt_tables"))
+    assert_rows(silver_table(spark, f"{tmp_path}/silver").read(), expected)
+    assert old_files == {path: path.stat().st_mtime_ns for path in old_files}
+
+
 def test_form_commands(spark, tiny_dir, tmp_path, run, capsys):
     log = "--requests DATA/{form_requests.parquet}"
     for store in ("code", "id"):

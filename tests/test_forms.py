@@ -4,14 +4,16 @@ import json
 
 import pytest
 
-from fleetfolio.forms import requests, responses, search, sync, transfer
+from fleetfolio.forms import pipeline, requests, responses, search, sync, transfer
 from fleetfolio.forms.stores import BY_CODE, BY_ID
+from fleetfolio.functions import codec
 from fleetfolio.plans.forms import ATTACHMENT, LINK
 from fleetfolio.plans.registry import PLANS
 from fleetfolio.sources.inputs import read_input
+from fleetfolio.sources.tables import newest_snapshot
 from tests import form_model, odd_forms
 from tests.odd_forms import FAULTS, FIELDS, item, responses_of
-from tests.support import assert_rows, table_of, tuples
+from tests.support import START, assert_rows, table_of, tuples
 
 
 @pytest.fixture(scope="module")
@@ -70,7 +72,8 @@ def test_a_store_search_saves_whole_documents_or_nothing(spark, odd_dir, tmp_pat
 def test_a_page_search_reports_unusable_responses(spark, odd_dir, tmp_path):
     pages = read_input(spark, odd_dir, "form_search_pages")
     result = search.search_pages(pages, ["report"], 48260, LINK, f"{tmp_path}/none", f"{tmp_path}/errors")
-    assert (result.scanned, result.matched) == (len(odd_forms.NOT_FIELDS + odd_forms.FORMS + odd_forms.VARIATIONS), 0)
+    listed = [*odd_forms.NOT_FIELDS, *odd_forms.FORMS, *odd_forms.VARIATIONS, odd_forms.RARE_FORM]
+    assert (result.scanned, result.matched) == (len(listed), 0)
     assert not (tmp_path / "none").exists()
     assert_rows(spark.read.parquet(f"{tmp_path}/errors"), enumerate(FAULTS.values()))
 
@@ -96,13 +99,58 @@ def test_a_listing_takes_the_lowest_ids_written_in_digits(spark):
 def test_an_export_reports_the_items_that_it_cannot_decode(spark, odd_dir, tmp_path):
     documents = transfer.export_documents(read_input(spark, odd_dir, "forms_by_id"), BY_ID, str(tmp_path))
     assert_rows(spark.read.text(f"{tmp_path}/documents"), tuples(documents.dropna(), "doc"))
-    assert_rows(spark.read.parquet(f"{tmp_path}/unreadable"), [("id", "90"), ("id", "93")])
+    assert_rows(spark.read.parquet(f"{tmp_path}/unreadable"), [("id", key) for key in ("90", "93", "97", "100")])
 
 
 def test_exported_items_can_be_imported_as_a_store(spark, tmp_path):
     rows = [(1, "two\nlines", 120.0), (2, "", None), (None, "x", 1.0)]
     transfer.export_items(spark.createDataFrame(rows, "id long, text string, n double"), "id", f"{tmp_path}/items")
     (tmp_path / "items" / "damaged.txt").write_text('{"id":\n')
-    items = transfer.import_items(spark, f"{tmp_path}/items", BY_ID, f"{tmp_path}/store", f"{tmp_path}/errors")
-    assert_rows(items, [(1, item(n=120, text="two\nlines")), (2, item(n=None, text=""))])
-    assert_rows(spark.read.text(f"{tmp_path}/errors"), [('{"id":',)])
+    (tmp_path / "items" / "repeats.txt").write_text("\n".join(item(id=3, n=number) for number in (9, 5)))
+    for _ in range(2):
+        lines = transfer.read_lines(spark, f"{tmp_path}/items")
+        transfer.import_items(lines, BY_ID, f"{tmp_path}/store", f"{tmp_path}/errors")
+    expected = [(1, item(n=120, text="two\nlines")), (2, item(n=None, text="")), (3, item(n=5))]
+    assert_rows(BY_ID.read(spark, f"{tmp_path}/store"), expected)
+    quarantined = spark.read.parquet(newest_snapshot(spark, f"{tmp_path}/errors"))
+    assert_rows(quarantined.select("line", "status"), [('{"id":', "not_object")])
+
+
+def deep_item(depth, innermost='{"S":"[{"}'):
+    return item(decode_template=FIELDS[:1])[:-1] + ',"nest":' + '{"L":[' * depth + innermost + "]}" * depth + "}"
+
+
+def test_a_search_finds_items_that_are_too_deep_for_spark_s_parser(spark):
+    items = table_of(spark, "forms_by_id", (1, deep_item(600)), (2, deep_item(600, '{"S":"x"},')), (3, deep_item(3)))
+    found = dict(tuples(search.find_in_store(items, ATTACHMENT).matches))
+    assert set(found) == {1, 3} and found[1].endswith("[" * 600 + '"[{"' + "]" * 600 + "}")
+
+
+def update_all(spark, folder, items, payload):
+    BY_ID.table(spark, f"{folder}/store").replace(table_of(spark, "forms_by_id", *items.items()))
+    log = table_of(spark, "form_requests", *((key, START, "id", "update", str(key), payload) for key in items))
+    return requests.apply_requests(log, BY_ID, f"{folder}/store", f"{folder}/rejections")
+
+
+def test_an_update_keeps_the_attributes_of_an_item_of_any_depth(spark, tmp_path):
+    items = {depth: deep_item(depth) for depth in (3, 600, 20_000)}
+    expected = [(key, attrs[:-1] + ',"z":{"S":"1"}}') for key, attrs in items.items()]
+    assert_rows(update_all(spark, tmp_path, items, '{"z":"1"}'), expected)
+
+
+def test_ordinary_updates_do_not_reach_the_codec(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(codec, "_write_item", lambda *texts: 1 / 0 if any(texts) else None)
+    updated = update_all(spark, tmp_path, {1: item(b=[1, "é"], z="old"), 2: "broken"}, '{"z":"new","a":"\\u00e9"}')
+    assert_rows(updated, [(1, item(a="é", b=[1, "é"], z="new")), (2, item(a="é", z="new"))])
+
+
+def test_refreshing_and_searching_again_changes_nothing(spark, odd_dir, tmp_path):
+    saved = [read_input(spark, odd_dir, name) for name in ("form_listings", "form_details", "form_requests")]
+    store, reports = f"{tmp_path}/store", f"{tmp_path}/reports"
+    BY_CODE.table(spark, store).replace(read_input(spark, odd_dir, "forms_by_code"))
+    assert pipeline.refresh_and_search(*saved, store, reports, "nowhere").matched == 0
+    assert not (tmp_path / "reports" / "matches").exists()
+    items = tuples(BY_CODE.read(spark, store))
+    assert pipeline.refresh_and_search(*saved, store, reports, ATTACHMENT).scanned == len(items)
+    assert_rows(BY_CODE.read(spark, store), items)
+    assert_rows(spark.read.text(f"{reports}/matches"), [(doc,) for _, doc in form_model.forms_end_to_end(odd_dir)])

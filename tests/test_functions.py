@@ -165,3 +165,15 @@ def test_typed_rows_survive_encoding(spark):
 def test_a_type_without_a_tag_is_refused(spark):
     with pytest.raises(TypeError, match="binary"):
         tagged.encode_row(spark.createDataFrame([], "bytes binary").schema)
+
+
+def test_a_text_cannot_close_the_envelope_that_it_is_parsed_in(spark):
+    cases = {'{"a":1}': True, '{"a":1}],"complete":true} junk': False}
+    check(spark, lambda text: json_text.parse_whole(text, "STRUCT<a: INT>").isNotNull(), cases)
+
+
+def test_verbatim_values_keep_their_digits_and_order(spark):
+    kept = ['{"b":2e23,"a":[1.50,"1|","|\\"",null]}', '"{\\"a\\":1}"', '"|"', "-1E400", "false"]
+    cases = {f'{{"v": {value}}}': value for value in kept}
+    broken = ['{"v":null}', '{"v":01}', '{"v":{1:2}}', '{"v":1} 2', '{"v":1.}']
+    check(spark, lambda text: json_text.verbatim_value(text, "v"), cases | dict.fromkeys(broken))

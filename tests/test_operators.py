@@ -203,20 +203,20 @@ def test_nearby_pairs_at_the_poles_the_date_line_and_one_crowded_spot(spark, cha
     assert_rows(found.selectExpr("point.id AS one", "other.id", "distance_km"), [p for p in pairs if p[2] <= 3])
 
 
-@pytest.mark.parametrize("max_broadcast_bytes", [0, 1 << 20])
-def test_many_terms_are_matched_literally(spark, chance, max_broadcast_bytes):
+@pytest.mark.parametrize("anchor_chars", [1, 8])
+def test_many_terms_are_matched_literally(spark, chance, anchor_chars):
     def word(longest):
         return "".join(chance.choices("aA.%\n\0é🔧", k=chance.randrange(longest)))
 
     documents = [(key, [word(30) for _ in range(chance.randrange(4))]) for key in range(40)]
-    terms = [word(5) for _ in range(60)] + ["", None]
+    terms = [word(5) for _ in range(60)] + ["", None] + ["".join(texts)[5:20] for _, texts in documents]
     usable = set(terms) - {"", None}
     counts = [(key, term, sum(term in text for text in texts)) for key, texts in documents for term in usable]
     hits = count_texts_with_terms(
         spark.createDataFrame([*documents, (99, None)], "key int, texts array<string>"),
         "key",
         spark.createDataFrame([(term,) for term in terms], "term string"),
-        max_broadcast_bytes,
+        anchor_chars,
     )
     assert_rows(hits, [row for row in counts if row[2]])
 

@@ -11,6 +11,14 @@ from fleetfolio.plans.registry import PLANS
 from fleetfolio.sources.inputs import read_input
 from fleetfolio.telemetry import events, star
 
+# The plans that may call Python at all, always on Arrow batches.
+WITH_PYTHON = {
+    *("silver_dedup", "vehicle_driver_pools", "stream_forms_requests", "forms_sync", "forms_sync_preview"),
+    *("forms_filter_listing", "forms_get_by_code", "forms_get_by_id", "forms_put", "forms_set_attribute"),
+    *("forms_patch_by_id", "forms_delete", "forms_apply_requests", "forms_store_search", "forms_api_search"),
+    *("forms_search_capped", "forms_attribute_census", "forms_decode_export", "forms_import_items", "forms_end_to_end"),
+}
+
 
 @pytest.fixture
 def explain(capsys):
@@ -34,6 +42,18 @@ def test_no_step_pairs_all_rows_or_calls_python_row_by_row(spark, tiny_dir, monk
     monkeypatch.setattr(frame_class, "write", property(record_and_write))
     for frame in [PLANS[name](spark, tiny_dir), *written]:
         assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", explain(frame))
+        assert name in WITH_PYTHON or not re.search("ArrowEvalPython|InArrow|InPandas", explain(frame))
+
+
+def test_the_conflict_audit_shuffles_the_whole_wide_table_once(spark, tiny_dir, settings, explain):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    wide_side = re.search("(?s)LeftSemi(.*?)FileScan", explain(PLANS["duplicate_conflicts"](spark, tiny_dir)))[1]
+    assert wide_side.count("Exchange") == 1 and "Aggregate" not in wide_side
+
+
+def test_reconciling_pushes_its_days_into_the_scan_of_silver(spark, tiny_dir, explain):
+    plan = explain(PLANS["layer_reconciliation"](spark, tiny_dir))
+    assert re.search(r"PushedFilters: \[.*GreaterThanOrEqual\(timestamp", plan)
 
 
 def test_a_hot_key_in_a_lookup_is_split_over_tasks(spark, settings, explain):

@@ -7,9 +7,18 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
+from fleetfolio.sources.folders import prepare_replacement
 from fleetfolio.sources.outputs import declare_table
-from fleetfolio.sources.scratch import scratch_folder, stage
-from fleetfolio.sources.tables import DELETED, AppendTable, VersionedTable, replace_table, superseded_folders
+from fleetfolio.sources.scratch import release, scratch_folder, stage
+from fleetfolio.sources.tables import (
+    DELETED,
+    KEY_BUCKETS_SETTING,
+    AppendTable,
+    VersionedTable,
+    by_bucket,
+    replace_table,
+    superseded_folders,
+)
 from fleetfolio.sources.topics import kafka_topic
 from tests.support import assert_rows
 
@@ -63,6 +72,41 @@ def test_change_sets_lie_over_the_snapshot_until_they_are_folded_in(spark, tmp_p
     assert not any(folder in file for folder in superseded for file in table.read().inputFiles())
 
 
+def test_a_partitioned_table_reads_and_folds_only_the_buckets_touched(spark, tmp_path, settings):
+    table = VersionedTable(spark, str(tmp_path), SCHEMA, ["key"], by_bucket("key"), max_change_sets=1)
+    expected = {str(number): 1 for number in range(40)}
+    table.replace(rows_of(spark, *expected.items()))
+    settings({KEY_BUCKETS_SETTING: "3"})
+    for batch in ({"0": 2, None: 2}, {"0": None}, {"0": 4}, {"0": 5}):
+        table.upsert(rows_of(spark, *batch.items()).withColumn(DELETED, F.col("value").isNull()))
+        expected |= batch
+        assert_rows(table.read(), [(key, value) for key, value in expected.items() if value])
+    (bucket,) = {Path(file).parent.name for file in table.read(near=rows_of(spark, ("0", 0))).inputFiles()}
+    assert bucket.endswith("-of-8") and [path.name for path in tmp_path.glob("*-folded/part=*")] == [bucket] * 2
+    superseded = superseded_folders(spark, table.location)
+    assert superseded and not any(folder in file for folder in superseded for file in table.read().inputFiles())
+
+
+def test_a_failed_replacement_leaves_a_fixed_folder_alone(spark, tmp_path):
+    prepare_replacement(rows_of(spark, ("a", 1)), str(tmp_path), "rows")()
+    with pytest.raises(Exception, match="lost"):
+        prepare_replacement(failing_rows(spark), str(tmp_path), "rows")
+    swap = prepare_replacement(rows_of(spark, ("b", 2)), str(tmp_path), "rows")
+    assert_rows(spark.read.parquet(f"{tmp_path}/rows"), [("a", 1)])
+    swap()
+    assert_rows(spark.read.parquet(f"{tmp_path}/rows"), [("b", 2)])
+    assert_rows(spark.read.parquet(*superseded_folders(spark, str(tmp_path))), [("a", 1)])
+
+
+def test_releasing_frees_only_what_was_staged(spark):
+    staged = stage(rows_of(spark, ("a", 1)))
+    files = [Path(file.removeprefix("file:")) for file in staged.inputFiles()]
+    with pytest.raises(KeyError):
+        release(spark.read.parquet(str(files[0].parent)))
+    release(staged)
+    assert not any(file.exists() for file in files)
+
+
 def test_replacing_a_table_disturbs_no_running_reader(spark, tmp_path):
     opened_earlier = replace_table(rows_of(spark, ("a", 1)), str(tmp_path), partition_by="key")
     replace_table(rows_of(spark, ("b", 2)), str(tmp_path), partition_by="key")

@@ -1,6 +1,7 @@
 """Streams across stops, replays and late arrivals. The broken bodies here are made up for the tests."""
 
 import random
+from dataclasses import replace
 from datetime import UTC, datetime, timedelta
 from functools import partial
 from itertools import count
@@ -124,8 +125,12 @@ def test_a_field_can_be_added_at_a_restart_without_touching_old_files(spark, lak
     lake.run(body(soc=1, cell_temp_c=20))
     old_files = {path: path.stat().st_mtime_ns for path in Path(lake.silver).rglob("*.parquet")}
     lake.run(body(soc=2, cell_temp_c=21), body(soc=3, cell_temp_c="22"), extra_fields=added)
-    silver = silver_table(spark, lake.silver, added).read()
-    assert_rows(silver.select("soc", "cell_temp_c"), [(1, None), (2, 21.0), (3, None)])
+    lake.run(body(soc=4, cell_temp_c=23))
+    silver = silver_table(spark, lake.silver)
+    assert_rows(silver.read().select("soc", "cell_temp_c"), [(1, None), (2, 21.0), (3, None), (4, 23.0)])
+    assert silver.read_stream().dtypes[-1] == ("cell_temp_c", "double")
+    with pytest.raises(ValueError, match="already has cell_temp_c as double"):
+        lake.clean(extra_fields={"cell_temp_c": "STRING"})
     assert old_files and old_files == {path: path.stat().st_mtime_ns for path in old_files}
 
 
@@ -136,6 +141,66 @@ def test_the_silver_stream_carries_on_after_a_rebuild(spark, lake):
     assert_rows(silver_table(spark, lake.silver).read().select("soc"), [(1,), (3,)])
 
 
+def test_a_rebuild_fills_added_columns_and_refuses_the_streams_that_would_count_twice(spark, lake):
+    def follow(name):
+        table = live_tables.vehicle_state_table(spark, f"{lake.folder}/{name}")
+        readings = silver_table(spark, lake.silver).read_stream()
+        live_tables.start_vehicle_state(readings, table, f"{lake.folder}/{name}-checkpoint").awaitTermination()
+        return table.read().select("readings")
+
+    bodies = [body(cell_temp_c=20.5), body(timestamp=at(1), cell_temp_c=21.5)]
+    lake.run(*bodies)
+    lake.clean(extra_fields={"cell_temp_c": "DOUBLE"})
+    follow("old")
+    rebuild_silver(messages_of(spark, *bodies), table_of(spark, "ev_backfill"), lake.silver)
+    assert_rows(silver_table(spark, lake.silver).read().select("cell_temp_c"), [(20.5,), (21.5,)])
+    with pytest.raises(ValueError, match="rebuilt"):
+        follow("old")
+    assert_rows(follow("new"), [(2,)])
+
+
+def test_the_watermark_does_not_depend_on_the_session(spark, lake, settings):
+    settings({"spark.sql.streaming.statefulOperator.allowMultiple": "true"})
+    for minute in (30, 5):
+        lake.run(body(timestamp=at(minute)), deduplicate_within=ALLOWED_LATENESS)
+    assert_rows(silver_table(spark, lake.silver).read().select("timestamp"), [(at(30),)])
+
+
+def test_a_live_subscription_passes_over_messages_that_expired_unread(spark, lake, crash_after_write):
+    lake.land(from_latest=True)
+    lake.send("expired")
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(tables, "publish_folder", lambda *_, **__: False)
+        crash_after_write(lambda: lake.land(from_latest=True))
+    for file in Path(lake.topic.options["path"]).glob("*.parquet"):
+        file.unlink()
+    lake.send("fresh")
+    lake.land(from_latest=True)
+    assert_rows(bronze_table(spark, lake.bronze).read(), [("fresh",)])
+
+
+def test_station_load_keeps_no_state_and_leaves_other_days_alone(spark, tmp_path):
+    table = live_tables.station_load_table(spark, f"{tmp_path}/load")
+
+    def arrive(*minutes):
+        readings = readings_of(spark, *({"timestamp": at(minute), "is_charging": True} for minute in minutes))
+        readings.write.parquet(f"{tmp_path}/input", "append")
+        stream = spark.readStream.schema(readings.schema).parquet(f"{tmp_path}/input")
+        query = live_tables.start_station_load(stream, replace(table, max_change_sets=1), f"{tmp_path}/checkpoint")
+        query.awaitTermination()
+        assert query.lastProgress.stateOperators == []
+
+    arrive(0, 24 * 60)
+    # While the second day's file is deliberately corrupted, any batch that opened it would fail.
+    (other_day,) = Path(table.location).glob("*/part=2025-03-04/*.parquet")
+    content = other_day.read_bytes()
+    other_day.write_bytes(bytes(len(content)))
+    arrive(1)
+    other_day.write_bytes(content)
+    assert [path.name for path in Path(table.location).glob("*-folded/part=*")] == ["part=2025-03-03"]
+    assert_rows(table.read().select("window_start", "readings"), [(at(0), 2), (at(24 * 60), 1)])
+
+
 @pytest.fixture
 def in_disorder(spark, rough_dir, tmp_path, crash_after_write):
     """Feeds a table to a job in three shuffled parts, with a stop after each and a crash in the last two."""

@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from fleetfolio.plans import ingest
+from fleetfolio.plans import audits, ingest
 from fleetfolio.plans.analytics import TRAINING_CUTOFF
 from fleetfolio.sources.inputs import read_input
 from fleetfolio.sources.tables import newest_snapshot
@@ -139,6 +139,19 @@ def test_the_star_is_consistent_and_a_second_build_changes_no_count(spark, rough
     assert tables.fact_trip.select("fact_id").dropna().distinct().count() == dict(counts)["fact_trip"]
 
 
+def test_orphans_and_doubled_keys_are_counted_for_every_foreign_key(spark):
+    keys = spark.createDataFrame([(1,), (2,), (2,), (3,), (3,), (3,), (None,)], "key BIGINT")
+    facts = keys.select([F.col("key").alias(column) for column, _, _ in serving.FOREIGN_KEYS])
+    dimensions = {table: keys.where("key < 3").toDF(key) for _, table, key in serving.FOREIGN_KEYS}
+    report = serving.key_integrity(gold.Star(**dimensions, fact_trip=facts))
+    assert tuples(report, "facts", "null_keys", "orphans", "ambiguous") == [(7, 1, 3, 2)] * 4
+
+
+def test_the_key_audit_agrees_with_the_list_of_orphans(spark, sample_dir):
+    report = dict(tuples(audits.star_key_integrity(spark, sample_dir), "fact_column", "orphans"))
+    assert report["vehicle_id"] == audits.fact_vehicle_orphans(spark, sample_dir).count() > 0
+
+
 def test_merging_facts_only_adds_files_for_new_facts(spark, tmp_path):
     location = str(tmp_path / "facts")
     gold.create_incremental_facts(readings_of(spark, {}, {"timestamp": at(DAY)}, {"timestamp": None}), location, at(0))
@@ -154,15 +167,19 @@ def test_merging_facts_only_adds_files_for_new_facts(spark, tmp_path):
     assert [path.parent.name for path in set(tmp_path.rglob("*.parquet")) ^ old_files] == ["event_date=2025-03-04"]
 
 
-def test_served_tables_agree_with_their_files(spark, tmp_path):
+def test_tables_declared_once_and_their_folders_hold_exactly_the_second_export(spark, tmp_path):
     moment, root = at(0) + timedelta(microseconds=1), tmp_path / "it's served"
     readings = readings_of(spark, {"timestamp": moment, "is_charging": True})
     tables = gold.build_star(readings, f"{tmp_path}/gold", at(0))
-    for _ in range(2):
+    others = readings_of(spark, *({name: "other", "timestamp": at(1)} for name in star.GRAIN[1:]), {})
+    serving.serve_star(gold.build_star(others, f"{tmp_path}/earlier", at(0)), str(root), "served")
+    assert spark.table("served.fact_charging").count() == 4
+    with pytest.MonkeyPatch.context() as patch:
+        patch.delattr(serving, "declare_table")
         serving.serve_star(tables, str(root), "served")
     serving.declare_exports(spark, str(root), "served", ["dim_driver", "dim_time"])
     for name in ("dim_vehicle", "dim_station", "dim_driver", "dim_time", "fact_charging"):
-        declared, files = spark.table(f"served.{name}"), spark.read.parquet(newest_snapshot(spark, f"{root}/{name}"))
+        declared, files = spark.table(f"served.{name}"), spark.read.parquet(f"{root}/{name}")
         assert declared.dtypes == files.dtypes and "boolean" not in dict(files.dtypes).values()
         assert sorted(declared.inputFiles()) == sorted(files.inputFiles())
         assert tuples(declared) == tuples(files) and declared.count() == 1
@@ -239,6 +256,11 @@ def test_later_readings_do_not_influence_the_models(spark, tiny_dir):
     assert_rows(forecast(flipped), tuples(forecast(readings)))
 
 
-def test_a_station_that_was_last_used_long_ago_is_forecast_idle(spark):
-    forecast = models.forecast_demand(readings_of(spark, {"is_charging": True}), date(2026, 1, 5))
-    assert tuples(forecast, "actual", "week_before", "forecast") == [(0, 0, 0.0)] * 7
+def test_every_earlier_day_counts_in_the_forecast_but_older_ones_less(spark):
+    weeks_ago = {"recent": 1, "ten weeks": 10, "long ago": 200}
+    charges = ({"station_id": name, "timestamp": at(-7 * DAY * weeks)} for name, weeks in weeks_ago.items())
+    forecast = models.forecast_demand(readings_of(spark, *charges).withColumn("is_charging", F.lit(True)), at(0).date())
+    mondays = dict(tuples(forecast.where(F.col("event_date") == date(2025, 3, 3)), "station_id", "forecast"))
+    assert mondays["recent"] > mondays["ten weeks"] > 0.1
+    idle = tuples(forecast.where("station_id = 'long ago'"), "actual", "week_before", "forecast")
+    assert idle == [(0, 0, pytest.approx(0, abs=1e-6))] * 7

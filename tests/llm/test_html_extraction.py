@@ -34,7 +34,7 @@ LAYOUTS = {
     "sections": f"<nav>{LINKS}</nav><div><h1>Title</h1><section><p>{A}</section><section><h2>Short.</h2></section>"
     f"<section><p>{B}<p>{C}</section></div>",
     "long comments": f"<div class='post has-comments'><h1>Title</h1>{TEXT}</div><div id=comments>{REPLIES * 20}</div>",
-    "wrapped in a form": f"<form><div class=menu>{LINKS}</div><div><h1>Title</h1>{TEXT}</div><button>Go</button></form>",
+    "inside a form": f"<form><div class=menu>{LINKS}</div><div><h1>Title</h1>{TEXT}</div><button>Go</button></form>",
     "clutter within": f"<article><h1>Title</h1><p>{A}<span class=ad>{NOISE}</span><div hidden>{NOISE}</div><p>Short."
     f"<script>if (a<b) w('</p>')</script><!-- <p>{NOISE} --><form><p>{NOISE}</form><p title='a>b'>{B}<p>{C}"
     f"<ul>{LINKS}</ul></article>",

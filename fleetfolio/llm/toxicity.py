@@ -54,13 +54,14 @@ def train_toxicity_model(
     max_documents: int = 50_000,
     max_features: int = 2048,
     max_occurrences: int = 2_000_000,
-    penalty: float = 0.5,
+    penalty: float = 1.0,
 ) -> ToxicityModel:
     """Fit a model to `labels` (`doc_id`, `toxic`: 1 or 0). Nothing but the text is an input of a score.
 
     The sample is bounded: at most `max_documents` labelled ids, chosen by hash, and of their texts as many as hold
     `max_occurrences` of the features. These are the `max_features` that Spark finds most telling. `penalty` is the
-    cost of a unit of weight, which lets true causes explain coincidences away.
+    cost of a unit of weight for a feature that barely qualifies, which lets true causes explain coincidences away.
+    It falls steeply with the evidence, so that an insult keeps its weight even if it is seldom seen alone.
 
     Null ids and labels are ignored, an id or a text with both labels is toxic, and copies of a text count once.
     Without toxic examples, or without any, the model scores everything near zero.
@@ -71,7 +72,7 @@ def train_toxicity_model(
     examples, totals = stage_measured(
         labelled.groupBy("text").agg(F.max("toxic").alias("toxic")), all=F.count("*"), toxic=F.count_if("toxic")
     )
-    features = _telling_features(examples, totals["toxic"], totals["all"], max_features)
+    features, evidence = _telling_features(examples, totals["toxic"], totals["all"], max_features)
 
     locate = text_function(
         partial(_bags, HashSet(features)), "words BIGINT, sentences BIGINT, sentence ARRAY<INT>, feature ARRAY<INT>"
@@ -82,7 +83,7 @@ def train_toxicity_model(
     fits = (F.pmod("draw", F.lit(1 << 20)) < share * (1 << 20)) & (F.size("feature") <= max_occurrences)
     sample = bags.where(fits).toArrow().sort_by("draw")
     release(examples, bags)
-    return _fit(sample, features, penalty)
+    return _fit(sample, features, penalty * (_LEAST_EVIDENCE / evidence) ** 4)
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -140,8 +141,8 @@ def _count_features(batches: Batches) -> Batches:
             )
 
 
-def _telling_features(examples: DataFrame, toxic: int, total: int, limit: int) -> np.ndarray:
-    """The sorted hashes of the features whose presence says most about toxicity, by a likelihood-ratio test."""
+def _telling_features(examples: DataFrame, toxic: int, total: int, limit: int) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted hashes of the features whose presence says most about toxicity, and the G statistic of each."""
 
     def log_likelihood(hits: Column, trials: Column) -> Column:
         return sum(F.when(count > 0, count * F.log(count / trials)).otherwise(0.0) for count in (hits, trials - hits))
@@ -152,8 +153,10 @@ def _telling_features(examples: DataFrame, toxic: int, total: int, limit: int) -
     apart = log_likelihood(hits, having) + log_likelihood(toxic - hits, total - having)
     evidence = 2 * (apart - log_likelihood(F.lit(toxic), F.lit(max(total, 1))))
     telling = counts.where((hits * total > having * toxic) & (evidence >= _LEAST_EVIDENCE))
-    best = telling.orderBy(evidence.desc(), "feature").limit(limit).select("feature").toArrow()
-    return np.sort(best["feature"].to_numpy().view(np.uint64))
+    best = telling.select("feature", evidence.alias("evidence")).orderBy(F.desc("evidence"), "feature")
+    best = best.limit(limit).toArrow()
+    features = best["feature"].to_numpy().view(np.uint64)
+    return np.sort(features), best["evidence"].to_numpy()[np.argsort(features)]
 
 
 def _bags(known: HashSet, texts: pa.Array) -> dict:
@@ -172,7 +175,7 @@ def _log_length(words: np.ndarray) -> np.ndarray:
     return np.log(np.maximum(words, _TYPICAL_WORDS) / _TYPICAL_WORDS)
 
 
-def _fit(bags: pa.Table, features: np.ndarray, penalty: float) -> ToxicityModel:
+def _fit(bags: pa.Table, features: np.ndarray, penalties: np.ndarray) -> ToxicityModel:
     """Maximise the noisy-or likelihood of the labels, with weights that are never negative."""
     toxic, sentences = bags["toxic"].to_numpy(), bags["sentences"].to_numpy()
     lists = bags["sentence"].combine_chunks()
@@ -192,7 +195,7 @@ def _fit(bags: pa.Table, features: np.ndarray, penalty: float) -> ToxicityModel:
         total = np.bincount(bag, times * hazards, len(bags))
         by_total = np.where(toxic, -1 / np.expm1(np.clip(total, 1e-12, 50)), 1.0)
         by_logit = by_total[bag] * times * -np.expm1(-hazards)
-        by_weight = np.bincount(feature, by_logit[instance], len(features)) + penalty
+        by_weight = np.bincount(feature, by_logit[instance], len(features)) + penalties
         optimiser.step([by_weight, np.array([by_logit.sum(), (by_logit * length).sum()])], 0.2 * (1 - step / _STEPS))
         np.maximum(weights, 0, out=weights)
         shared[1] = np.clip(shared[1], -1, 0)

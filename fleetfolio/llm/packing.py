@@ -21,13 +21,15 @@ from tokenizers import Tokenizer
 from fleetfolio.llm.batches import Batches, gathered, owners, ranges, text_batches
 from fleetfolio.llm.corpus import keyed_texts
 from fleetfolio.llm.words import Words
+from fleetfolio.session import parallelism
 
 TOKEN = np.dtype("<u4")
 
 _PIECES = "doc_id BIGINT, start BIGINT, length BIGINT, doc_tokens BIGINT, sequence_id BIGINT, offset BIGINT, ids BINARY"
 # What a document counts for in a pool besides its text, so that empty ones fill it too.
 _BYTES_PER_DOCUMENT = 64
-_CACHED_WORDS = 500_000
+# About 200 MB in each Python worker.
+_CACHED_WORDS = 1_200_000
 _WORDS_PER_CALL = 1000
 
 
@@ -46,7 +48,7 @@ def pack_documents(
     little-endian unsigned 32-bit numbers. Sequence ids are unique, not consecutive, and the same on every run.
 
     `tokenizer_file` is a `tokenizers` definition on the submitting machine. Set `by_word` if it drops white space:
-    each distinct word is then tokenised only once per task, which is many times faster.
+    workers then remember the ids of the words that they have seen, which is many times faster.
 
     A null or empty text is just its end token. Every row is packed, whether its id is null or the row repeated.
     Pieces of equal length are placed in the order of their ids. Other columns are ignored, and an empty table gives
@@ -55,10 +57,15 @@ def pack_documents(
     if capacity < 1:
         raise ValueError("capacity must be positive")
     size = documents.agg(F.sum(F.zeroifnull(F.octet_length("text")) + _BYTES_PER_DOCUMENT)).first()[0]
-    pool = F.pmod(F.xxhash64("row"), F.lit(ceil((size or 1) / pool_bytes)))
-    definition = documents.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
-    pools = keyed_texts(documents).withColumn("pool", pool).repartition("pool").sortWithinPartitions("pool", "row")
-    return pools.mapInArrow(partial(_pack_pools, definition, end_id, by_word, capacity, pool_bytes), _PIECES)
+    spark, pools = documents.sparkSession, ceil((size or 1) / pool_bytes)
+    shared = spark.sparkContext.broadcast({"definition": Path(tokenizer_file).read_text(encoding="utf-8")})
+    return (
+        keyed_texts(documents)
+        .withColumn("pool", F.pmod(F.xxhash64("row"), F.lit(pools)).cast("int"))
+        .repartitionById(min(pools, parallelism(spark)), F.col("pool"))
+        .sortWithinPartitions("pool", "row")
+        .mapInArrow(partial(_pack_pools, shared, end_id, by_word, capacity, pool_bytes), _PIECES)
+    )
 
 
 def assemble_sequences(pieces: DataFrame, capacity: int = 4096, pad_id: int = 0) -> DataFrame:
@@ -141,8 +148,9 @@ class _Encoder:
         words = Words(texts)
         coded = words.strings().dictionary_encode()
         distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
-        if len(self._known) > _CACHED_WORDS:
-            self._known.clear()
+        # Common words are met early, so the latest ones are the first to be forgotten.
+        while len(self._known) > _CACHED_WORDS:
+            self._known.popitem()
         new = [word for word in distinct if word not in self._known]
         for start in range(0, len(new), _WORDS_PER_CALL):
             self._learn(new[start : start + _WORDS_PER_CALL])
@@ -165,11 +173,13 @@ def _split_by_pool(batches: Batches) -> Batches:
 
 
 def _pack_pools(
-    definition: Broadcast, end_id: int, by_word: bool, capacity: int, pool_bytes: int, batches: Batches
+    shared: Broadcast, end_id: int, by_word: bool, capacity: int, pool_bytes: int, batches: Batches
 ) -> Batches:
-    encoder = None
+    # A worker keeps a broadcast value from task to task, and with it the encoder and all that this has learnt.
+    if "encoder" not in shared.value:
+        shared.value["encoder"] = _Encoder(shared.value["definition"], end_id, by_word)
+    encoder = shared.value["encoder"]
     for pool, parts in groupby(_split_by_pool(text_batches(batches)), lambda part: part["pool"][0].as_py()):
-        encoder = encoder or _Encoder(definition.value, end_id, by_word)
         encoded = (
             document
             for part in parts

@@ -73,7 +73,8 @@ def with_findings(
     """
     key, found = unused_name(documents, "row"), unused_name(documents, "found")
     packed = findings.select(F.col("row").alias(key), F.struct(*findings.drop("row").columns).alias(found))
-    joined = documents.withColumn(key, row_key()).join(packed, key, "left")
+    # Findings grow with the corpus, and their compressed size says little, so they are never broadcast.
+    joined = documents.withColumn(key, row_key()).join(packed.hint("merge"), key, "left")
     return with_fields(joined, result(F.col(found))).drop(key, found)
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from fleetfolio.functions.utc import fortnight, within_fortnights
+from fleetfolio.functions.utc import fortnight, instant, within_fortnights
 from fleetfolio.operators.dimensions import upsert_type1
 from fleetfolio.operators.joins import join_null_safe
 from fleetfolio.operators.keys import highest_key, with_new_keys
@@ -164,6 +164,9 @@ def merge_facts(readings: DataFrame, location: str, load_time: datetime) -> Data
     arrived, touched = stage_measured(arrived, periods=F.collect_set(fortnight("event_date")))
     known = table.where(within_fortnights(F.col("event_date"), touched["periods"])).select(star.GRAIN)
     unknown = join_null_safe(arrived, known, star.GRAIN, "left_anti")
-    inserts = with_new_keys(unknown, "fact_id", star.GRAIN, above=highest_key(table, "fact_id"))
+    # Each hour of load time has its own range of ids, so file statistics rule out the facts of earlier loads.
+    start = F.shiftleft(F.floor(F.unix_seconds(instant(load_time)) / 3600), 42)
+    above = F.greatest(start, highest_key(table.where(F.col("fact_id") > start), "fact_id"))
+    inserts = with_new_keys(unknown, "fact_id", star.GRAIN, above)
     star.by_event_date(inserts.select(table.columns)).write.parquet(location, "append", "event_date")
     return read_incremental_facts(spark, location)

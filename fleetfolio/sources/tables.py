@@ -64,8 +64,10 @@ def followed_snapshots(stream: DataFrame) -> list[str]:
 def superseded_folders(spark: SparkSession, location: str) -> list[str]:
     """The loads, change sets, snapshots and earlier exports of a table that new readers no longer open."""
     names = visible_names(spark, location, f"{_NUMBERED}-*")
-    current = {name for layers in _layers(spark, location, names, {}).values() for name in layers} | set(names[-1:])
-    current |= set([name for name in names if _kind(name) == "snapshot"][-1:])
+    current = {name for layers in _layers(spark, location, names, {}).values() for name in layers}
+    newest = {_kind(name): name for name in names}
+    # Even if it was folded in at once, the last change set must stay: it tells a replayed batch that it is done.
+    current |= {newest.get("snapshot"), newest.get("changes")}
     loads = visible_names(spark, location, "load=*") if names else []
     exports = [f"{EARLIER}/{name}" for name in visible_names(spark, f"{location}/{EARLIER}")]
     return [f"{location}/{name}" for name in loads + names + exports if name not in current]

@@ -14,8 +14,8 @@ from fleetfolio.operators.joins import lookup
 from fleetfolio.operators.picking import greatest_per_key
 from fleetfolio.session import run_together
 from fleetfolio.sources.inputs import SCHEMAS
-from fleetfolio.sources.scratch import release, stage
-from fleetfolio.sources.tables import DELETED, AppendTable
+from fleetfolio.sources.scratch import release, stage, stage_measured
+from fleetfolio.sources.tables import DELETED, AppendTable, VersionedTable
 
 
 def answer_gets(requests: DataFrame, items: DataFrame, store: Store) -> DataFrame:
@@ -86,10 +86,10 @@ def latest_effects(effects: DataFrame) -> DataFrame:
     return greatest_per_key(effects, ["key", "name"], ["seq", "value"])
 
 
-def changed_items(items: DataFrame, effects: DataFrame, store: Store) -> DataFrame:
-    """The change set that `latest_effects` make to `items`. Applying it a second time changes nothing.
+def _merged_items(items: DataFrame, effects: DataFrame, store: Store) -> DataFrame:
+    """The items that `latest_effects` change. Updates of ordinary items are merged as maps, and give their `attrs`.
 
-    Updates of ordinary items are merged as maps. Only puts, and items that need respelling, go to the codec.
+    Puts, and items that need respelling, instead have the `parts` that the codec is to combine.
     """
     resets = effects.where(F.col("name").isNull()).selectExpr("key", "seq AS reset_seq", "value AS document")
     patches = (
@@ -104,19 +104,29 @@ def changed_items(items: DataFrame, effects: DataFrame, store: Store) -> DataFra
     merged = F.when(document.isNull() & not_null("patch"), with_scalars(before, F.col("patch")))
     pairs = F.transform("patch", lambda to: F.concat(F.to_json(to["name"].cast("variant")), F.lit(":"), to["value"]))
     patch = F.concat(F.lit("{"), F.array_join(pairs, ","), F.lit("}"))
-    left_over = (F.when(F.col("merged").isNull(), part) for part in (before, document, patch))
+    deleted = document.isNull() & F.col("patch").isNull()
+    parts = F.when(F.col("merged").isNull() & ~deleted, F.array(before, document, patch))
     return (
         resets.join(patches, "key", "full")
         .join(stored, "key", "left")
         .withColumn("merged", once(merged))
-        .select(
-            F.col("key").alias(store.key),
-            F.coalesce("merged", written_attrs(*left_over)).alias("attrs"),
-            (document.isNull() & F.col("patch").isNull()).alias(DELETED),
-        )
+        .select("key", "merged", deleted, parts)
+        .toDF(store.key, "attrs", DELETED, "parts")
     )
 
 
+def apply_effects(effects: DataFrame, store: Store, table: VersionedTable, label: str) -> None:
+    """Write what `latest_effects` do to a store as one change set. Doing so a second time changes no item."""
+    items = table.read(near=effects.withColumnRenamed("key", store.key))
+    merged, counts = stage_measured(_merged_items(items, effects, store), left_over=F.count("parts"))
+    changes = merged.where(F.col("parts").isNull())
+    if counts["left_over"]:
+        attrs = written_attrs(*(F.col("parts")[place] for place in range(3)))
+        changes = changes.unionByName(merged.where(not_null("parts")).withColumn("attrs", attrs))
+    table.upsert(changes.drop("parts"), label)
+    release(merged)
+
+
 def apply_requests(
     requests: DataFrame, store: Store, location: str, rejections: str, batch: str | None = None
 ) -> DataFrame:
@@ -136,8 +146,7 @@ def apply_requests(
             lambda: stage(latest_effects(effects_of(judged))),
         ],
     )
-    items = table.read(near=effects.withColumnRenamed("key", store.key))
-    table.upsert(changed_items(items, effects, store), batch)
+    apply_effects(effects, store, table, batch)
     release(effects)
     return table.read()
 

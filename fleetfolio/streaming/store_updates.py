@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from fleetfolio.forms.requests import changed_items, effects_of, judge_writes, latest_effects, rejected, rejection_table
+from fleetfolio.forms.requests import apply_effects, effects_of, judge_writes, latest_effects, rejected, rejection_table
 from fleetfolio.forms.stores import Store
 from fleetfolio.sources.tables import VersionedTable, by_bucket
 from fleetfolio.streaming.sinks import for_each_batch
@@ -30,8 +30,7 @@ def start_store_updates(
             arrived = effects_of(judged)
             earlier = ledger.read(near=arrived).join(arrived.select("key").distinct(), "key", "left_semi")
             effects = ledger.upsert(latest_effects(arrived.unionByName(earlier)), label)
-            items = table.read(near=effects.withColumnRenamed("key", store.key))
-            table.upsert(changed_items(items, effects, store), label)
+            apply_effects(effects, store, table, label)
         finally:
             judged.unpersist()
 

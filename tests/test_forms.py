@@ -6,7 +6,6 @@ import pytest
 
 from fleetfolio.forms import pipeline, requests, responses, search, sync, transfer
 from fleetfolio.forms.stores import BY_CODE, BY_ID
-from fleetfolio.functions import codec
 from fleetfolio.plans.forms import ATTACHMENT, LINK
 from fleetfolio.plans.registry import PLANS
 from fleetfolio.sources.inputs import read_input
@@ -139,7 +138,7 @@ def test_an_update_keeps_the_attributes_of_an_item_of_any_depth(spark, tmp_path)
 
 
 def test_ordinary_updates_do_not_reach_the_codec(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(codec, "_write_item", lambda *texts: 1 / 0 if any(texts) else None)
+    monkeypatch.delattr(requests, "written_attrs")
     updated = update_all(spark, tmp_path, {1: item(b=[1, "é"], z="old"), 2: "broken"}, '{"z":"new","a":"\\u00e9"}')
     assert_rows(updated, [(1, item(a="é", b=[1, "é"], z="new")), (2, item(a="é", z="new"))])
 

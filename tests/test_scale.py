@@ -13,9 +13,8 @@ from fleetfolio.telemetry import events, star
 
 # The plans that may call Python at all, always on Arrow batches.
 WITH_PYTHON = {
-    *("silver_dedup", "vehicle_driver_pools", "stream_forms_requests", "forms_sync", "forms_sync_preview"),
-    *("forms_filter_listing", "forms_get_by_code", "forms_get_by_id", "forms_put", "forms_set_attribute"),
-    *("forms_patch_by_id", "forms_delete", "forms_apply_requests", "forms_store_search", "forms_api_search"),
+    *("silver_dedup", "vehicle_driver_pools", "forms_sync", "forms_sync_preview", "forms_filter_listing", "forms_put"),
+    *("forms_get_by_code", "forms_get_by_id", "forms_apply_requests", "forms_store_search", "forms_api_search"),
     *("forms_search_capped", "forms_attribute_census", "forms_decode_export", "forms_import_items", "forms_end_to_end"),
 }
 
@@ -40,9 +39,9 @@ def test_no_step_pairs_all_rows_or_calls_python_row_by_row(spark, tiny_dir, monk
         return write(frame)
 
     monkeypatch.setattr(frame_class, "write", property(record_and_write))
-    for frame in [PLANS[name](spark, tiny_dir), *written]:
-        assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", explain(frame))
-        assert name in WITH_PYTHON or not re.search("ArrowEvalPython|InArrow|InPandas", explain(frame))
+    for plan in map(explain, [PLANS[name](spark, tiny_dir), *written]):
+        assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan)
+        assert name in WITH_PYTHON or not re.search("ArrowEvalPython|InArrow|InPandas", plan)
 
 
 def test_the_conflict_audit_shuffles_the_whole_wide_table_once(spark, tiny_dir, settings, explain):

@@ -22,11 +22,13 @@ from fleetfolio.llm.words import Words, coverage, window_hashes, window_ranks
 from fleetfolio.operators.joins import lookup
 from fleetfolio.sources.scratch import stage
 
-# In periodic text the minimiser never changes; a super-k-mer ends after this many windows all the same.
+# In periodic text the minimiser never changes; a super-k-mer ends all the same when its windows fill a bit mask.
 _LONGEST_RUN = 64
 
 # A stretch of `windows` consecutive windows, from word `first` of the document `row`.
 _STRETCH = f"row {ROW_KEY}, first BIGINT, windows BIGINT"
+# A super-k-mer on its way to a bucket, with masks of the windows `counted` there and of those known to be `repeated`.
+_ROUTED = f"row {ROW_KEY}, first BIGINT, text BINARY, bucket BIGINT, counted BIGINT, repeated BIGINT"
 
 
 def remove_repeated_passages(
@@ -36,7 +38,7 @@ def remove_repeated_passages(
 
     Words are what ASCII white space separates, and compare exactly. All occurrences go, the first one and those
     within the same document too. Adds `n_words`, `n_removed` and `removed_spans` (code points of the input text).
-    `minimiser_words` and `crowd`, the most super-k-mers that one bucket takes, affect only the cost.
+    `minimiser_words` and `crowd`, the occurrences for which a minimiser gets one more bucket, affect only the cost.
 
     Null, empty and short texts stay as they are, and texts of any length are read whole. Ids may be null or shared.
     Repeated rows are copies of each other like any others. An empty table gives an empty result.
@@ -45,14 +47,14 @@ def remove_repeated_passages(
         raise ValueError("window, minimiser_words and crowd must be positive")
     sizes = {"window": window, "minimiser_words": min(minimiser_words, window)}
     census = _census(keyed_texts(documents), sizes, crowd)
-    alone = census.where("minimiser IS NULL").drop("minimiser")
-    crowded = census.where("minimiser IS NOT NULL").select("minimiser", F.lit(True).alias("crowded"))
+    alone = census.where("minimiser IS NULL").drop("minimiser", "buckets")
+    crowded = census.where("minimiser IS NOT NULL").select("minimiser", "buckets")
 
     packed = keyed_texts(with_findings(documents.select("doc_id", "text"), _by_document(alone)), "unique").mapInArrow(
         partial(_pack_shared, **sizes), f"{_STRETCH}, minimiser BIGINT, text BINARY, copies BIGINT"
     )
     unique_in_buckets = (
-        _route(_merge_copies(packed, "minimiser"), crowded, window)
+        _route(_merge_copies(packed), crowded, window)
         .repartition("bucket")
         .sortWithinPartitions("bucket")
         .mapInArrow(partial(_find_unique_windows, window=window), _STRETCH)
@@ -85,16 +87,17 @@ def _census(texts: DataFrame, sizes: dict, crowd: int) -> DataFrame:
     )
     is_crowded = F.col("occurrences") > crowd
     notable = counted.where((F.col("occurrences") == 1) | is_crowded)
-    return stage(notable.select("row", "first", "windows", F.when(is_crowded, F.col("minimiser")).alias("minimiser")))
+    minimiser, buckets = F.when(is_crowded, F.col("minimiser")), F.ceil(F.col("occurrences") / crowd)
+    return stage(notable.select("row", "first", "windows", minimiser.alias("minimiser"), buckets.alias("buckets")))
 
 
 def _by_document(stretches: DataFrame) -> DataFrame:
     return stretches.groupBy("row").agg(F.collect_list(F.struct("first", "windows")).alias("unique"))
 
 
-def _merge_copies(packed: DataFrame, key: str) -> DataFrame:
+def _merge_copies(packed: DataFrame) -> DataFrame:
     """Equal strings go on as one. The owner is of use, and right, only where there is a single copy."""
-    return packed.groupBy(key, "text", "windows").agg(
+    return packed.groupBy("minimiser", "text", "windows").agg(
         F.sum("copies").alias("copies"),
         F.struct(F.min("row.doc_id").alias("doc_id"), F.min("row.text_hash").alias("text_hash")).alias("row"),
         F.min("first").alias("first"),
@@ -102,19 +105,12 @@ def _merge_copies(packed: DataFrame, key: str) -> DataFrame:
 
 
 def _route(packed: DataFrame, crowded: DataFrame, window: int) -> DataFrame:
-    """Give each string its `bucket`. Under a crowded minimiser, single windows are dealt out by their own hash."""
+    """Send each string to the bucket of its minimiser. A crowded minimiser has several, which share its windows."""
     marked = lookup(packed, crowded, ["minimiser"])
-    whole = marked.where("crowded IS NULL").drop("crowded").withColumnRenamed("minimiser", "bucket")
-    words = marked.where("crowded").withColumn("words", F.split(F.col("text").cast("string"), " "))
-    offsets = words.withColumn("offset", F.explode(F.sequence(F.lit(0), F.col("windows").cast("int") - 1)))
-    singles = offsets.select(
-        "row",
-        "copies",
-        (F.col("first") + F.col("offset")).alias("first"),
-        F.lit(1).cast("long").alias("windows"),
-        F.concat_ws(" ", F.slice("words", F.col("offset") + 1, window)).cast("binary").alias("text"),
+    whole = marked.where("buckets IS NULL").selectExpr(
+        "row", "first", "text", "minimiser AS bucket", "-1L AS counted", "if(copies > 1, -1L, 0L) AS repeated"
     )
-    return whole.unionByName(_merge_copies(singles.withColumn("bucket", F.xxhash64("text")), "bucket"))
+    return whole.unionByName(marked.where("buckets > 1").mapInArrow(partial(_deal_windows, window=window), _ROUTED))
 
 
 def _super_kmers(words: Words, window: int, minimiser_words: int) -> dict[str, np.ndarray]:
@@ -173,14 +169,41 @@ def _pack_shared(batches: Batches, window: int, minimiser_words: int) -> Batches
         )
 
 
+def _ranks(words: Words, starts: np.ndarray, window: int) -> np.ndarray:
+    return window_ranks(words.strings().dictionary_encode().indices.to_numpy(), starts, window)
+
+
+def _deal_windows(batches: Batches, window: int) -> Batches:
+    """Deal windows over their minimiser's buckets by their own hash. Of equal ones in a batch only one goes on."""
+    for batch in text_batches(batches):
+        words = Words(batch["text"])
+        starts = words.window_starts(window)
+        ranks = _ranks(words, starts, window)
+        is_repeated = np.bincount(ranks, batch["copies"].to_numpy()[words.text_numbers[starts]]) > 1
+        starts = starts[np.unique(ranks, return_index=True)[1]]
+        text = words.text_numbers[starts]
+        salts = window_hashes(words.hashes(), window)[starts].view(np.int64) % batch["buckets"].to_numpy()[text]
+        routes, route = np.unique(salts * len(batch) + text, return_inverse=True)
+        bits, (counted, repeated) = 1 << (starts - words.first[text]), np.zeros((2, len(routes)), np.int64)
+        np.bitwise_or.at(counted, route, bits)
+        np.bitwise_or.at(repeated, route, bits * is_repeated)
+        sent = batch.take(routes % len(batch))
+        bucket = sent["minimiser"].to_numpy() + routes // len(batch)
+        strings = {name: sent[name] for name in ("row", "first", "text")}
+        yield pa.record_batch({**strings, "bucket": bucket, "counted": counted, "repeated": repeated})
+
+
 def _find_unique_windows(batches: Batches, window: int) -> Batches:
     """Sort the windows of some whole buckets at a time, and report the stretches of those that occur once."""
     for batch in whole_groups(text_batches(batches), "bucket"):
         words = Words(batch["text"])
         starts = words.window_starts(window)
-        ranks = window_ranks(words.strings().dictionary_encode().indices.to_numpy(), starts, window)
-        counts = np.bincount(ranks, batch["copies"].to_numpy()[words.text_numbers[starts]])
-        unique = starts[counts[ranks] == 1]
+        text = words.text_numbers[starts]
+        counted, repeated = (
+            (batch[mask].to_numpy()[text] >> (starts - words.first[text])) & 1 == 1 for mask in ("counted", "repeated")
+        )
+        ranks = _ranks(words, starts[counted], window)
+        unique = starts[counted][np.bincount(ranks, 1 + repeated[counted])[ranks] == 1]
         text = words.text_numbers[unique]
         heads = np.flatnonzero((np.diff(unique, prepend=-2) > 1) | (np.diff(text, prepend=-1) > 0))
         found = _located(batch, words, unique[heads])

@@ -4,9 +4,10 @@ Documents are dealt by hash into pools of a few thousand. A pool is large enough
 small enough for a task's memory, and dealing mixes the sources. Only text is shuffled, and it is tokenised once.
 """
 
+import os
 from collections.abc import Sequence
 from functools import partial
-from itertools import groupby, pairwise
+from itertools import groupby, islice, pairwise
 from math import ceil
 from pathlib import Path
 
@@ -28,9 +29,9 @@ TOKEN = np.dtype("<u4")
 _PIECES = "doc_id BIGINT, start BIGINT, length BIGINT, doc_tokens BIGINT, sequence_id BIGINT, offset BIGINT, ids BINARY"
 # What a document counts for in a pool besides its text, so that empty ones fill it too.
 _BYTES_PER_DOCUMENT = 64
-# About 200 MB in each Python worker.
-_CACHED_WORDS = 1_200_000
-_WORDS_PER_CALL = 1000
+# About 170 MB in each Python worker.
+_CACHED_WORDS = 1_000_000
+_WORDS_PER_CALL = 200
 
 
 def pack_documents(
@@ -132,10 +133,15 @@ class _Encoder:
     """Turns texts into their token ids, end token included, as bytes."""
 
     def __init__(self, definition: str, end_id: int, by_word: bool):
+        # A task has one core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._end, self._by_word, self._known = np.array(end_id, TOKEN).tobytes(), by_word, {}
+        self._ends_word = np.zeros(self._tokenizer.get_vocab_size(), np.bool_)
+        if suffix := getattr(self._tokenizer.model, "end_of_word_suffix", None):
+            self._ends_word[[at for token, at in self._tokenizer.get_vocab().items() if token.endswith(suffix)]] = True
 
     def encode(self, texts: pa.Array) -> list[bytes]:
         return [ids + self._end for ids in (self._word_by_word if self._by_word else self._text_by_text)(texts)]
@@ -151,19 +157,30 @@ class _Encoder:
         # Common words are met early, so the latest ones are the first to be forgotten.
         while len(self._known) > _CACHED_WORDS:
             self._known.popitem()
-        new = [word for word in distinct if word not in self._known]
-        for start in range(0, len(new), _WORDS_PER_CALL):
-            self._learn(new[start : start + _WORDS_PER_CALL])
+        new = [word.decode() for word in distinct if word not in self._known]
+        for are_letters, alike in groupby(sorted(new, key=str.isalpha), str.isalpha):
+            while some := list(islice(alike, _WORDS_PER_CALL)):
+                self._learn(some, are_letters)
         ids = pa.array([self._known[word] for word in distinct], pa.binary()).take(coded.indices)
         by_text = pa.LargeListArray.from_arrays(np.append(words.first, len(words)), ids)
         return pc.binary_join(by_text, b"").to_pylist()
 
-    def _learn(self, words: list[bytes]) -> None:
-        spelt = [word.decode() for word in words]
-        encoding = self._tokenizer.encode(spelt, is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(encoding.ids, TOKEN).tobytes()
-        bounds = np.searchsorted(encoding.word_ids, np.arange(len(words) + 1)) * TOKEN.itemsize
-        self._known.update(zip(words, (ids[start:end] for start, end in pairwise(bounds.tolist()))))
+    def _learn(self, words: list[str], are_letters: bool) -> None:
+        ids, ends = (are_letters and self._as_one_text(words)) or self._as_separate_words(words)
+        data, bounds = ids.tobytes(), pairwise([0, *(ends * TOKEN.itemsize).tolist()])
+        self._known.update(zip(map(str.encode, words), [data[start:end] for start, end in bounds]))
+
+    def _as_separate_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of some words, and where those of each end."""
+        encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
+        return np.array(encoding.ids, TOKEN), np.searchsorted(encoding.word_ids, np.arange(len(words)), "right")
+
+    def _as_one_text(self, words: list[str]) -> tuple[np.ndarray, np.ndarray] | None:
+        """The same without the cost of tracking words, if the vocabulary marks exactly one end for each."""
+        (encoding,) = self._tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)
+        ids = np.array(encoding.ids, TOKEN)
+        ends = np.flatnonzero(self._ends_word[ids]) + 1
+        return (ids, ends) if len(ends) == len(words) else None
 
 
 def _split_by_pool(batches: Batches) -> Batches:

@@ -40,9 +40,12 @@ _ESCAPE = re.compile(
     rf"(?=[%\\&{_INVISIBLE}{_WIDE}])(?:(?P<invisible>[{_INVISIBLE}])|(?P<wide>[{_WIDE}])"
     r"|(?:%|\\x)(?P<hex2>[0-9A-Fa-f]{2})|[%\\]u(?P<hex4>[0-9A-Fa-f]{4})|\\U(?P<hex8>[0-9A-Fa-f]{8})"
     r"|\\u\{(?P<hex_braced>[0-9A-Fa-f]{1,6})\}|&#[xX](?P<hex_entity>[0-9A-Fa-f]{1,6});|&#(?P<decimal>[0-9]{1,7});"
-    r"""|&(?P<named>[A-Za-z]{2,12};)|\\(?P<quoted>["'/\\]))"""
+    r"""|&(?P<named>[A-Za-z]{2,12};)|\\(?P<quoted>["'/\\])|\\(?P<space>[nrt]))"""
 )
+_SPACES = {"n": "\n", "r": "\r", "t": "\t"}
 _URL_VALUE = re.compile(r"(?a)(?<![\w%.~/-])[\w%.~/-]{16,}")
+_FORM_VALUE = re.compile(r"(?a)(?<![\w%.~*+-])[\w%.~*+-]{14,}")
+_PLUS = re.compile(r"\+")
 _UTF8_SEQUENCE = re.compile(r"\xc2\xad|[\xe2\xe3\xef][\x80-\xbf]{2}")
 _LINE_BREAK = re.compile(r"\r?\n")
 _ZERO = re.compile(r"\x00")
@@ -51,6 +54,8 @@ _ZERO = re.compile(r"\x00")
 _WRAPPED = re.compile(r"(?a)(?:[\w+/-]{60,76}\r?\n)+[\w+/-]+={0,2}")
 _BASE64 = re.compile(r"(?a)(?<![\w+/-])[\w+/-]{16,}={0,2}")
 _PATH_STEP = re.compile(r"[^/]{16,}")
+_SEPARATOR = re.compile(r"[-_]+")
+_LONGEST_LABEL = 32
 _CONTROL_BYTES = bytes([*range(9), *range(14, 32)])
 
 # The first bytes of each compressed format that has a file reader.
@@ -60,6 +65,9 @@ _READERS = {
     "xz": (b"\xfd7zXZ\x00", lzma.open),
     "zstd": (b"\x28\xb5\x2f\xfd", zstandard.open),
 }
+# The formats that zlib reads, and how much data it takes to recognise one that has no header.
+_WINDOW_BITS = {"zlib": zlib.MAX_WBITS, "deflate": -zlib.MAX_WBITS}
+_HEAD_BYTES = 512
 
 _SCAN = "secrets ARRAY<STRUCT<kind: STRING, start: BIGINT, end: BIGINT, layers: ARRAY<STRING>>>, complete BOOLEAN"
 
@@ -155,8 +163,12 @@ def _unwrap(layer: str, origin: _Origin | None, budget: int) -> Iterator[Layer]:
         yield unpacked[1].decode("latin-1"), _Origin(unpacked[0], origin, whole)
     yield from _substitute(layer, whole, _ESCAPE, _unescape, "escapes", origin)
     for match in _URL_VALUE.finditer(layer) if "%" in layer else ():
-        if _compression(unquote_to_bytes(match[0][:24])):
+        if _compression(unquote_to_bytes(match[0][: 3 * _HEAD_BYTES])):
             yield from _substitute(layer, match.span(), _ESCAPE, _unescape, "escapes", origin)
+    # A plus is a space in form data but a digit in base64, so both readings are followed.
+    for match in _FORM_VALUE.finditer(layer) if "%" in layer and "+" in layer else ():
+        if "%" in match[0]:
+            yield from _substitute(layer, match.span(), _PLUS, lambda _: " ", "form", origin)
     if origin:
         yield from _substitute(layer, whole, _UTF8_SEQUENCE, _decode_utf8, "utf-8", origin)
         if _is_utf16(layer):
@@ -168,8 +180,7 @@ def _unwrap(layer: str, origin: _Origin | None, budget: int) -> Iterator[Layer]:
             yield from _substitute(layer, wrapped.span(), _LINE_BREAK, lambda _: "", "lines", origin)
         steps = _PATH_STEP.finditer(layer, *match.span()) if "/" in match[0] else ()
         for candidate in (match, *steps):
-            if decoded := _decode_base64(candidate[0]):
-                yield decoded, _Origin("base64", origin, candidate.span())
+            yield from _base64_layers(candidate, origin)
 
 
 def _substitute(
@@ -196,6 +207,8 @@ def _unescape(match: re.Match) -> str:
         return html5.get(value, match[0])
     if form == "invisible":
         return ""
+    if form == "space":
+        return _SPACES[value]
     if form in ("quoted", "wide"):
         return unicodedata.normalize("NFKC", value)
     number = int(value, 10 if form == "decimal" else 16)
@@ -213,29 +226,48 @@ def _is_utf16(layer: str) -> bool:
     return len(layer) >= 12 and "\0" * 5 in (layer[2:12:2], layer[3:13:2])
 
 
-def _decode_base64(digits: str) -> str | None:
-    """The bytes, if they are compressed or look like text. Long words and names decode to noise."""
-    digits = digits.rstrip("=")
-    data = base64.urlsafe_b64decode(digits[: len(digits) - (len(digits) % 4 == 1)] + "==")
-    decoded = data.decode("latin-1")
+def _is_text(data: bytes) -> bool:
     noise = len(data) - len(data.translate(None, _CONTROL_BYTES).decode(errors="ignore").encode())
-    return decoded if 4 * noise < len(data) or _compression(data) or _is_utf16(decoded) else None
+    return 4 * noise < len(data)
+
+
+def _base64_layers(run: re.Match, above: _Origin | None) -> Iterator[Layer]:
+    """What a run of digits holds, if that is compressed or looks like text. Long words and names decode to noise.
+
+    The run may begin with a label, such as `v1-`. Text then shows at one of four alignments, and compressed data,
+    which must be read from its first byte, behind the label's separator.
+    """
+    label_ends = (separator.end() for separator in _SEPARATOR.finditer(run[0], 3, _LONGEST_LABEL))
+    for skipped in (*range(4), *label_ends):
+        digits = run[0][skipped:].rstrip("=")
+        data = base64.urlsafe_b64decode(digits[: len(digits) - (len(digits) % 4 == 1)] + "==")
+        decoded = data.decode("latin-1")
+        if skipped < 4 and (_is_text(data) or _is_utf16(decoded)) or _compression(data[:_HEAD_BYTES]):
+            yield decoded, _Origin("base64", above, (run.start() + skipped, run.end()))
 
 
 def _compression(data: bytes) -> str | None:
     if len(data) > 2 and data[0] & 0x8F == 8 and int.from_bytes(data[:2]) % 31 == 0:
         return "zlib"
-    return next((name for name, (magic, _) in _READERS.items() if data.startswith(magic)), None)
+    for name, (magic, _) in _READERS.items():
+        if data.startswith(magic):
+            return name
+    # Bare deflate data, as in single sign-on messages, shows only by inflating to text.
+    try:
+        start = zlib.decompressobj(_WINDOW_BITS["deflate"]).decompress(data, _HEAD_BYTES)
+    except zlib.error:
+        return None
+    return "deflate" if _is_text(start) else None
 
 
 def _decompress(layer: str, limit: int) -> tuple[str, bytes] | None:
     """The format and up to about `limit` bytes of content. Of damaged data, what can be read is used."""
-    if not (name := _compression(layer[:8].encode("latin-1", "replace"))):
+    if not (name := _compression(layer[:_HEAD_BYTES].encode("latin-1", "replace"))):
         return None
     data, content = layer.encode("latin-1", "replace"), bytearray()
     with suppress(OSError, EOFError, zlib.error, lzma.LZMAError, zstandard.ZstdError):
-        if name == "zlib":
-            content += zlib.decompressobj().decompress(data, limit)
+        if name in _WINDOW_BITS:
+            content += zlib.decompressobj(_WINDOW_BITS[name]).decompress(data, limit)
         else:
             with _READERS[name][1](io.BytesIO(data)) as reader:
                 while len(content) < limit and (block := reader.read1(1 << 16)):

@@ -3,12 +3,13 @@
 import base64
 import bz2
 import gzip
+import json
 import lzma
 import re
 import zlib
 from collections import Counter
 from hashlib import sha256
-from urllib.parse import quote
+from urllib.parse import quote, quote_plus
 
 import pytest
 import zstandard
@@ -24,6 +25,8 @@ LIMIT = 1 << 20
 
 ENCODERS = {
     "url": lambda data: quote(data, safe="").encode(),
+    "form": lambda data: quote_plus(data).encode(),
+    "json string": lambda data: json.dumps(data.decode()).encode(),
     "unicode": lambda data: b"".join(b"\\u%04x" % byte for byte in data),
     "entities": lambda data: b"".join(b"&#%d;" % byte for byte in data),
     "base64": base64.b64encode,
@@ -32,6 +35,7 @@ ENCODERS = {
     "utf-16": lambda data: base64.b64encode(data.decode().encode("utf-16")),
     "gzip": lambda data: base64.b64encode(gzip.compress(data, mtime=0)),
     "zlib": lambda data: base64.b64encode(zlib.compress(data)),
+    "deflate": lambda data: base64.b64encode(zlib.compress(data, wbits=-zlib.MAX_WBITS)),
     "bzip2": lambda data: base64.b64encode(bz2.compress(data)),
     "xz": lambda data: base64.b64encode(lzma.compress(data, preset=0)),
     "zstd": lambda data: base64.b64encode(zstandard.compress(data)),
@@ -93,6 +97,22 @@ def test_spans_are_mapped_through_the_layers():
     assert found_in(f"{packed} {packed}") == [("assign", packed, ["base64", "gzip"])] * 2
 
 
+def test_a_plus_in_form_data_is_a_space():
+    assert found_in("q=password+%3D+%22madeup1%22&b") == [("assign", "madeup1", ["form", "escapes"])]
+
+
+def test_a_secret_may_straddle_the_escaped_line_breaks_of_wrapped_base64():
+    wrapped = json.dumps(base64.encodebytes(b"x" * 44 + SETTING).decode())
+    assert [(kind, layers) for kind, _, layers in found_in(wrapped)] == [("assign", ["escapes", "lines", "base64"])]
+
+
+@pytest.mark.parametrize("label", ["b_", "v1-", "key_", "blob-", "session_v1-"])
+@pytest.mark.parametrize("encoding", ["base64", "gzip", "deflate"])
+def test_a_label_before_base64_changes_no_finding(label, encoding):
+    blob = ENCODERS[encoding](SETTING).decode()
+    assert found_in(label + blob) == found_in(blob) != []
+
+
 def test_data_that_unpacks_to_itself_is_read_once(monkeypatch):
     monkeypatch.setattr(secret_scan, "_decompress", lambda layer, limit: ("gzip", layer.encode("latin-1")))
     assert found_in(base64.b64encode(SETTING).decode())

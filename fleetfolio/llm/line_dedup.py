@@ -3,7 +3,7 @@
 import string
 from bisect import bisect_left
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import partial
 from itertools import accumulate, groupby, pairwise
 
@@ -32,8 +32,10 @@ def remove_common_blocks(
     copied text is found as well. Pairs therefore grow with the lines, never with the square of a group.
 
     Each pair is aligned by patience diff, on the input texts. Aligned runs of `min_block_chars` go from the later
-    document. Lines compare by 64-bit hashes, without the white space at their ends; blank lines go only within a
-    block. Adds `n_lines` (not blank), `n_removed_lines`, and `source_ids`, the documents that the blocks are in.
+    document. One alignment cannot hold a passage that has changed places or that either document has twice, so such
+    passages are matched afterwards and go too. Lines compare by 64-bit hashes, without the white space at their
+    ends; blank lines go only within a block. Adds `n_lines` (not blank), `n_removed_lines`, and `source_ids`, the
+    documents that the blocks are in.
 
     Documents are ordered by id, null first, and by a hash of the text within one id. Repeated rows are one
     document. Null and empty texts stay as they are, texts of any length are read whole, and an empty table gives
@@ -42,7 +44,7 @@ def remove_common_blocks(
     outline = text_function(partial(_outline, min_passage_chars=min_passage_chars), _OUTLINE)
     outlines = stage(keyed_texts(documents).select("row", F.inline(F.array(outline("text")))).dropDuplicates(["row"]))
     pairs = overlapping_pairs(outlines, min_block_chars, max_frequency)
-    earlier = outlines.select(F.col("row").alias("earlier"), F.col("hashes").alias("earlier_hashes"))
+    earlier = outlines.select("row", "hashes", "passages").toDF("earlier", "earlier_hashes", "earlier_passages")
     both = lookup(lookup(pairs, earlier, ["earlier"], "inner"), outlines, ["row"], "inner")
 
     @F.arrow_udf("ARRAY<ARRAY<INT>>")
@@ -50,7 +52,8 @@ def remove_common_blocks(
         found = [_common_blocks(*(side.as_py() for side in pair), min_block_chars) for pair in zip(*lines)]
         return pa.array(found, pa.list_(pa.list_(pa.int32())))
 
-    blocks = both.withColumn("block", F.explode(align("earlier_hashes", "hashes", "lengths")))
+    aligned = align("earlier_hashes", "earlier_passages", "hashes", "passages", "lengths")
+    blocks = both.withColumn("block", F.explode(aligned))
     first, last = (F.col("numbers")[F.col("block")[end]] for end in (0, 1))
     deletions = stage(
         blocks.select("row", "earlier.doc_id", F.explode(F.sequence(first, last)).alias("number"))
@@ -119,11 +122,30 @@ def _outline(texts: pa.Array, min_passage_chars: int) -> dict:
     return outlines
 
 
-def _common_blocks(earlier: list[int], later: list[int], lengths: list[int], min_chars: int) -> list[list[int]]:
+def _common_blocks(
+    earlier: list[int], earlier_passages: list, later: list[int], passages: list, lengths: list[int], min_chars: int
+) -> list[list[int]]:
     """The first and last line in `later` of each long enough run that is aligned without a gap on either side."""
     shifts = [(source - rank, line - rank, line) for rank, (source, line) in enumerate(patience_diff(earlier, later))]
-    blocks = ([line for _, _, line in run] for _, run in groupby(shifts, lambda entry: entry[:2]))
-    return [[block[0], block[-1]] for block in blocks if sum(lengths[line] for line in block) >= min_chars]
+    runs = ([line for _, _, line in run] for _, run in groupby(shifts, lambda entry: entry[:2]))
+    blocks = [run for run in runs if sum(lengths[line] for line in run) >= min_chars]
+
+    aligned = {line for block in blocks for line in block}
+    sources = {passage: place for place, passage in enumerate(earlier_passages) if passage is not None}
+    strays = [(sources[passage], line) for line, passage in enumerate(passages) if passage in sources]
+    blocks += _runs_from([(source, line) for source, line in strays if line not in aligned], earlier, later)
+    return [[block[0], block[-1]] for block in blocks]
+
+
+def _runs_from(starts: list[tuple[int, int]], earlier: list[int], later: list[int]) -> Iterator[range]:
+    """Follow pairs of equal lines for as long as both documents agree. No line of `later` is followed twice."""
+    end = 0
+    for source, line in starts:
+        if line >= end:
+            end = line
+            while source < len(earlier) and end < len(later) and earlier[source] == later[end]:
+                source, end = source + 1, end + 1
+            yield range(line, end)
 
 
 def patience_diff(left: Sequence, right: Sequence) -> list[tuple[int, int]]:

@@ -62,6 +62,21 @@ def test_deletes_aligned_blocks_from_the_later_document_only(spark):
     ]
 
 
+def test_passages_go_even_if_they_changed_places_or_are_held_twice(spark):
+    one, two, refrain = ("\n".join(prose(f"{name} {number}", 5) for number in range(12)) for name in "abc")
+
+    def document(key, *passages):
+        own = [line(f"{key} {number}") for number in range(len(passages) + 1)]
+        mixed = [own[0], *(part for pair in zip(passages, own[1:]) for part in pair)]
+        return key, "\n".join(mixed), "\n".join(own)
+
+    originals = [document(1, one, two), document(2, refrain, refrain)]
+    borrowers = [document(3, two, one), document(4, one, one), document(5, refrain)]
+    rows = [(key, text) for key, text, _ in originals + borrowers]
+    result = {row["doc_id"]: row["text"] for row in collected(remove_common_blocks(documents_of(spark, rows)))}
+    assert result == {key: text for key, text, _ in originals} | {key: own for key, _, own in borrowers}
+
+
 def test_empty_table(spark):
     assert remove_common_blocks(documents_of(spark, [])).collect() == []
 

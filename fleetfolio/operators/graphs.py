@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 from itertools import islice
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -114,12 +115,17 @@ def resolve_ancestry(nodes: DataFrame) -> DataFrame:
             return resolved.unionByName(cyclic, allowMissingColumns=True)
 
 
-def page_rank(nodes: DataFrame, links: DataFrame, iterations: int, damping: float = 0.85) -> DataFrame:
+def page_rank(
+    nodes: DataFrame, links: DataFrame, iterations: int, damping: float = 0.85, links_per_task: int = 1_000_000
+) -> DataFrame:
     """The `score` of each non-null `node` after `iterations` steps over links (`source`, `target`, `weight`).
 
     Scores start equal. The undamped share of every score, and all of it where a node has no links, is spread
     evenly over all nodes. That amount is held by one extra node, null, and is itself linear in the scores of
     the step before. So a step is a single join and sum, with no total to fetch in between.
+
+    The links are partitioned once, and only scores travel in a step. A node with more than `links_per_task` links
+    is cut into shards that each get a copy of its score; that affects only the cost.
     """
     outgoing = links.groupBy(F.col("source").alias("node")).agg(F.sum("weight").alias("outgoing"))
     leak = F.when(not_null("outgoing"), 1 - damping).otherwise(1.0)
@@ -137,16 +143,42 @@ def page_rank(nodes: DataFrame, links: DataFrame, iterations: int, damping: floa
         .groupBy("source")
         .agg(F.sum(F.col("share") * F.col("leak")).alias("share"))
     )
-    transitions = stage(direct.unionByName(leaked, allowMissingColumns=True))
+    transitions, size = stage_measured(direct.unionByName(leaked, allowMissingColumns=True), links=F.count("*"))
+    hubs = transitions.groupBy("source").agg(F.ceil(F.count("*") / links_per_task).alias("shards")).where("shards > 1")
+    placed = _place_links(transitions, hubs, max(ceil(size["links"] / links_per_task), 1))
 
     scores = nodes.select(F.col("node").alias("source"), F.lit(even_share).alias("score"))
     scores = scores.unionByName(nodes.agg((F.sum("leak") * even_share).alias("score")), allowMissingColumns=True)
-    for step in range(iterations):
-        if step and step % _RANK_STEPS_PER_STAGE == 0:
-            scores = stage(scores)
+    scores = _with_shards(scores, hubs, "source")
+    for done in range(0, iterations, _RANK_STEPS_PER_STAGE):
+        earlier, scores = scores, stage(_pass_scores(scores, placed, min(_RANK_STEPS_PER_STAGE, iterations - done)))
+        if done:
+            release(earlier)
+    placed.unpersist()
+    return scores.where(not_null("source")).selectExpr("source AS node", "score")
+
+
+def _with_shards(rows: DataFrame, hubs: DataFrame, end: str) -> DataFrame:
+    """Add the number of `shards` of the node at each row's `end`."""
+    return join_null_safe(rows, hubs.toDF(end, "shards"), [end], "left").fillna(1, "shards")
+
+
+def _place_links(transitions: DataFrame, hubs: DataFrame, tasks: int) -> DataFrame:
+    """Cache the links by the `key` of their source's shard. A lost block is made again from the staged table."""
+    key = F.struct("source", F.pmod(F.xxhash64("target"), F.col("shards")).alias("shard"))
+    keyed = _with_shards(transitions, hubs, "source").select(key.alias("key"), "target", "share")
+    placed = _with_shards(keyed, hubs, "target").repartition(tasks, "key").sortWithinPartitions("key").persist()
+    # The planner relies on a cached table's partitioning only once it is filled.
+    placed.count()
+    return placed
+
+
+def _pass_scores(scores: DataFrame, placed: DataFrame, steps: int) -> DataFrame:
+    for _ in range(steps):
+        copies = scores.withColumn("shard", F.explode(F.sequence(F.lit(0), F.col("shards") - 1)))
         scores = (
-            join_null_safe(transitions, scores, ["source"], "inner")
+            placed.join(copies.select(F.struct("source", "shard").alias("key"), "score"), "key")
             .groupBy(F.col("target").alias("source"))
-            .agg(F.sum(F.col("share") * F.col("score")).alias("score"))
+            .agg(F.sum(F.col("share") * F.col("score")).alias("score"), F.max("shards").alias("shards"))
         )
-    return scores.where(not_null("source")).withColumnRenamed("source", "node")
+    return scores

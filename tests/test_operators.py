@@ -188,6 +188,28 @@ def test_page_rank_with_dead_ends_and_isolated_nodes(spark, link_count):
     assert_rows(scores, graph_model.page_rank(range(15), weights, 7).items())
 
 
+def test_page_rank_splits_hubs_and_leaves_the_links_in_place(spark, settings, monkeypatch):
+    plans, stage = [], graphs.stage
+
+    def stage_recorded(rows):
+        plans.append(rows._jdf.queryExecution().executedPlan().initialPlan())
+        return stage(rows)
+
+    def shuffled_columns(plan):
+        own = set(plan.schema().fieldNames()) if plan.nodeName() == "Exchange" else set()
+        children = plan.children()
+        return own.union(*(shuffled_columns(children.apply(number)) for number in range(children.size())))
+
+    monkeypatch.setattr(graphs, "stage", stage_recorded)
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    weights = {(0, node): node for node in range(1, 40)} | {(node, node // 2): 1 for node in range(1, 30)}
+    links = spark.createDataFrame([(*link, n) for link, n in weights.items()], "source long, target long, weight long")
+    scores = graphs.page_rank(spark.range(45).toDF("node"), links, 7, links_per_task=16)
+    assert_rows(scores, graph_model.page_rank(range(45), weights, 7).items())
+    moved = set().union(*map(shuffled_columns, plans))
+    assert "score" in moved and "share" not in moved
+
+
 def test_nearby_pairs_at_the_poles_the_date_line_and_one_crowded_spot(spark, chance):
     places = [(44.0, 0.5)] * 12 + [(89.96 + chance.random() / 25, chance.uniform(-180, 180)) for _ in range(40)]
     places += [(chance.random() / 10, chance.choice([-1, 1]) * (180 - chance.random() / 20)) for _ in range(60)]

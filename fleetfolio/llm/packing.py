@@ -29,6 +29,8 @@ TOKEN = np.dtype("<u4")
 _PIECES = "doc_id BIGINT, start BIGINT, length BIGINT, doc_tokens BIGINT, sequence_id BIGINT, offset BIGINT, ids BINARY"
 # What a document counts for in a pool besides its text, so that empty ones fill it too.
 _BYTES_PER_DOCUMENT = 64
+# Bounds what a task has to sort, and what is done again if its executor is lost.
+_POOLS_PER_TASK = 64
 # About 170 MB in each Python worker.
 _CACHED_WORDS = 1_000_000
 _WORDS_PER_CALL = 200
@@ -60,10 +62,11 @@ def pack_documents(
     size = documents.agg(F.sum(F.zeroifnull(F.octet_length("text")) + _BYTES_PER_DOCUMENT)).first()[0]
     spark, pools = documents.sparkSession, ceil((size or 1) / pool_bytes)
     shared = spark.sparkContext.broadcast({"definition": Path(tokenizer_file).read_text(encoding="utf-8")})
+    tasks = max(min(pools, parallelism(spark)), ceil(pools / _POOLS_PER_TASK))
     return (
         keyed_texts(documents)
         .withColumn("pool", F.pmod(F.xxhash64("row"), F.lit(pools)).cast("int"))
-        .repartitionById(min(pools, parallelism(spark)), F.col("pool"))
+        .repartitionById(tasks, F.col("pool"))
         .sortWithinPartitions("pool", "row")
         .mapInArrow(partial(_pack_pools, shared, end_id, by_word, capacity, pool_bytes), _PIECES)
     )

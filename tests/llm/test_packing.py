@@ -10,6 +10,7 @@ from tokenizers import Tokenizer
 
 from fleetfolio.llm import plans
 from fleetfolio.llm.packing import TOKEN, assemble_sequences, best_fit_decreasing, pack_documents
+from fleetfolio.session import parallelism
 from tests.llm.texts import ODD_ROWS, documents_of, prose, table_rows
 
 
@@ -66,6 +67,12 @@ def test_result_does_not_depend_on_the_partitions(spark, settings):
     assert results[0] == results[1]
 
 
+def test_tasks_grow_with_the_corpus_beyond_the_shuffle_setting(spark):
+    documents = documents_of(spark, [(key, "word " * 100) for key in range(200 * parallelism(spark))])
+    pieces = pack_documents(documents, tokenizer_file(), 2, pool_bytes=500)
+    assert pieces.rdd.getNumPartitions() > 3 * parallelism(spark)
+
+
 def test_sequences_are_padded_unless_their_length_is_a_power_of_two(spark):
     def piece(sequence, offset, *ids):
         return sequence, offset, len(ids), 0, 0, np.array(ids, TOKEN).tobytes()

@@ -2,27 +2,35 @@
 
 import string
 from bisect import bisect_left
-from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections import Counter, defaultdict
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 from itertools import accumulate, groupby, pairwise
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType
 from xxhash import xxh3_64_intdigest
 
 from fleetfolio.functions.columns import let
-from fleetfolio.llm.corpus import keyed_texts, text_function, with_findings
+from fleetfolio.llm.corpus import ROW_KEY, keyed_texts, text_function, with_findings
 from fleetfolio.operators.joins import lookup
 from fleetfolio.sources.scratch import release, stage
 
 # A document's lines that aren't blank: where they are, their lengths and hashes, and the passages that they begin.
 _OUTLINE = "numbers ARRAY<INT>, lengths ARRAY<INT>, hashes ARRAY<BIGINT>, passages ARRAY<BIGINT>"
+# Lines to delete from the document `row`, because they are in an earlier one.
+_BLOCKS = f"ARRAY<STRUCT<row: {ROW_KEY}, source_id: BIGINT, first: INT, last: INT>>"
 
 
 def remove_common_blocks(
-    documents: DataFrame, min_block_chars: int = 40, max_frequency: int = 16, min_passage_chars: int = 200
+    documents: DataFrame,
+    min_block_chars: int = 40,
+    max_frequency: int = 16,
+    min_passage_chars: int = 200,
+    bundle_lines: int = 10_000,
 ) -> DataFrame:
     """Delete from `text` the blocks of lines that align with an earlier, overlapping document.
 
@@ -35,32 +43,23 @@ def remove_common_blocks(
     document. One alignment cannot hold a passage that has changed places or that either document has twice, so such
     passages are matched afterwards and go too. Lines compare by 64-bit hashes, without the white space at their
     ends; blank lines go only within a block. Adds `n_lines` (not blank), `n_removed_lines`, and `source_ids`, the
-    documents that the blocks are in.
+    documents that the blocks are in. `bundle_lines`, of `bundle_pairs`, affects only the cost.
 
     Documents are ordered by id, null first, and by a hash of the text within one id. Repeated rows are one
     document. Null and empty texts stay as they are, texts of any length are read whole, and an empty table gives
     an empty result.
     """
     outline = text_function(partial(_outline, min_passage_chars=min_passage_chars), _OUTLINE)
-    outlines = stage(keyed_texts(documents).select("row", F.inline(F.array(outline("text")))).dropDuplicates(["row"]))
-    pairs = overlapping_pairs(outlines, min_block_chars, max_frequency)
-    earlier = outlines.select("row", "hashes", "passages").toDF("earlier", "earlier_hashes", "earlier_passages")
-    both = lookup(lookup(pairs, earlier, ["earlier"], "inner"), outlines, ["row"], "inner")
-
-    @F.arrow_udf("ARRAY<ARRAY<INT>>")
-    def align(*lines: pa.Array) -> pa.Array:
-        found = [_common_blocks(*(side.as_py() for side in pair), min_block_chars) for pair in zip(*lines)]
-        return pa.array(found, pa.list_(pa.list_(pa.int32())))
-
-    aligned = align("earlier_hashes", "earlier_passages", "hashes", "passages", "lengths")
-    blocks = both.withColumn("block", F.explode(aligned))
-    first, last = (F.col("numbers")[F.col("block")[end]] for end in (0, 1))
+    outlines = keyed_texts(documents).select("row", F.inline(F.array(outline("text")))).dropDuplicates(["row"])
+    outlines = stage(outlines.withColumn("row", F.col("row").withField("lines", F.size("hashes"))))
+    pairs = stage(overlapping_pairs(outlines, min_block_chars, max_frequency))
+    blocks = bundle_pairs(pairs, outlines, bundle_lines).select(F.inline(_aligner(min_block_chars)("host", "guests")))
     deletions = stage(
-        blocks.select("row", "earlier.doc_id", F.explode(F.sequence(first, last)).alias("number"))
+        blocks.select("row", "source_id", F.explode(F.sequence("first", "last")).alias("number"))
         .groupBy("row")
-        .agg(F.collect_set("number").alias("numbers"), F.sort_array(F.collect_set("doc_id")).alias("source_ids"))
+        .agg(F.collect_set("number").alias("numbers"), F.sort_array(F.collect_set("source_id")).alias("source_ids"))
     )
-    release(outlines)
+    release(outlines, pairs)
     return with_findings(documents, deletions, _without_deleted_lines)
 
 
@@ -84,6 +83,27 @@ def _with_first_holder(rows: DataFrame, key: str) -> DataFrame:
     return lookup(rows, counted.where("holders > 1"), [key], "inner")
 
 
+def bundle_pairs(pairs: DataFrame, outlines: DataFrame, bundle_lines: int) -> DataFrame:
+    """Gather pairs by their longer document, whose outline is the `host`, with those of the shorter as `guests`.
+
+    A host's guests are dealt into bundles of about `bundle_lines` lines, or of its own number if that is greater.
+    So a document with very many partners is spread over tasks, and a very long one doesn't travel once for each.
+    """
+    ordered = F.when(F.col("earlier.lines") >= F.col("row.lines"), F.array("earlier", "row"))
+    ordered = ordered.otherwise(F.array("row", "earlier"))
+    sides = pairs.select(ordered[0].alias("longer"), ordered[1].alias("shorter"))
+    needed = F.ceil(F.sum("shorter.lines") / F.greatest(F.max("longer.lines"), F.lit(bundle_lines)))
+    dealt = lookup(sides, sides.groupBy("longer").agg(needed.alias("bundles")), ["longer"])
+    # Outlines grow with the corpus, so they are never broadcast.
+    by_row = outlines.select("row", F.struct("*")).hint("merge")
+    bundles = (
+        lookup(dealt, by_row.toDF("shorter", "guest"), ["shorter"])
+        .groupBy("longer", F.pmod(F.xxhash64("shorter"), F.col("bundles")))
+        .agg(F.collect_list(F.col("guest").withField("is_later", F.col("shorter") > F.col("longer"))).alias("guests"))
+    )
+    return lookup(bundles, by_row.toDF("longer", "host"), ["longer"]).select("host", "guests")
+
+
 def _without_deleted_lines(found: Column) -> Column:
     def filled(lines: Column) -> Column:
         return F.size(F.filter(lines, lambda line: line.rlike(r"\S"))).cast("long")
@@ -122,19 +142,55 @@ def _outline(texts: pa.Array, min_passage_chars: int) -> dict:
     return outlines
 
 
-def _common_blocks(
-    earlier: list[int], earlier_passages: list, later: list[int], passages: list, lengths: list[int], min_chars: int
-) -> list[list[int]]:
-    """The first and last line in `later` of each long enough run that is aligned without a gap on either side."""
-    shifts = [(source - rank, line - rank, line) for rank, (source, line) in enumerate(patience_diff(earlier, later))]
+def _aligner(min_chars: int) -> Callable[..., Column]:
+    """A column function that gives the blocks to delete, for a host and its guests."""
+    schema = DataType.fromDDL(_BLOCKS)
+    arrow_type = to_arrow_type(schema)
+
+    def align(hosts: pa.Array, guests: pa.Array) -> pa.Array:
+        found = [list(_align_bundle(host.as_py(), own.as_py(), min_chars)) for host, own in zip(hosts, guests)]
+        return pa.array(found, arrow_type)
+
+    return F.arrow_udf(align, schema)
+
+
+def _align_bundle(host: dict, guests: list[dict], min_chars: int) -> Iterator[dict]:
+    index = LineIndex(host["hashes"])
+    for guest in guests:
+        places = index.excerpt(guest["hashes"])
+        excerpt = host | {name: [lines[place] for place in places] for name, lines in host.items() if name != "row"}
+        earlier, later = (excerpt, guest) if guest["is_later"] else (guest, excerpt)
+        for block in _common_blocks(earlier, later, min_chars):
+            first, last = later["numbers"][block[0]], later["numbers"][block[-1]]
+            yield {"row": later["row"], "source_id": earlier["row"]["doc_id"], "first": first, "last": last}
+
+
+class LineIndex:
+    """Where a document has each of its lines, so that it is read once for all of its partners."""
+
+    def __init__(self, lines: Sequence):
+        self._size, self._places = len(lines), defaultdict(list)
+        for place, line in enumerate(lines):
+            self._places[line].append(place)
+
+    def excerpt(self, partner: Sequence) -> list[int]:
+        """The places of the lines that `partner` has too, and the first of each gap. They align as the whole does."""
+        shared = [place for line in set(partner) for place in self._places.get(line, ())]
+        return sorted({0, *shared, *(place + 1 for place in shared)} - {self._size})
+
+
+def _common_blocks(earlier: dict, later: dict, min_chars: int) -> list[Sequence[int]]:
+    """The lines in the outline `later` of each long enough run that is aligned without a gap on either side."""
+    matches = patience_diff(earlier["hashes"], later["hashes"])
+    shifts = [(source - rank, line - rank, line) for rank, (source, line) in enumerate(matches)]
     runs = ([line for _, _, line in run] for _, run in groupby(shifts, lambda entry: entry[:2]))
-    blocks = [run for run in runs if sum(lengths[line] for line in run) >= min_chars]
+    blocks = [run for run in runs if sum(later["lengths"][line] for line in run) >= min_chars]
 
     aligned = {line for block in blocks for line in block}
-    sources = {passage: place for place, passage in enumerate(earlier_passages) if passage is not None}
-    strays = [(sources[passage], line) for line, passage in enumerate(passages) if passage in sources]
-    blocks += _runs_from([(source, line) for source, line in strays if line not in aligned], earlier, later)
-    return [[block[0], block[-1]] for block in blocks]
+    sources = {passage: place for place, passage in enumerate(earlier["passages"]) if passage is not None}
+    shared = ((sources[passage], line) for line, passage in enumerate(later["passages"]) if passage in sources)
+    strays = [(source, line) for source, line in shared if line not in aligned]
+    return [*blocks, *_runs_from(strays, earlier["hashes"], later["hashes"])]
 
 
 def _runs_from(starts: list[tuple[int, int]], earlier: list[int], later: list[int]) -> Iterator[range]:

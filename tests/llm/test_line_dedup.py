@@ -5,7 +5,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from fleetfolio.llm import plans
-from fleetfolio.llm.line_dedup import patience_diff, remove_common_blocks
+from fleetfolio.llm.line_dedup import LineIndex, bundle_pairs, patience_diff, remove_common_blocks
 from tests.llm.texts import ODD_ROWS, collected, documents_of, prose, table_rows
 
 NOTICE = "This made-up notice stands under a great many documents."
@@ -35,6 +35,36 @@ def test_alignment_is_anchored_on_unique_items():
     assert patience_diff("x..U", "U..y") == [(3, 0)]
 
 
+@given(st.lists(st.integers(0, 12), max_size=30), st.lists(st.integers(0, 6), max_size=10))
+@settings(deadline=None, max_examples=500)
+def test_an_excerpt_aligns_as_the_whole_document_does(whole, partner):
+    places = LineIndex(whole).excerpt(partner)
+    excerpt = [whole[place] for place in places]
+    assert [(places[a], b) for a, b in patience_diff(excerpt, partner)] == patience_diff(whole, partner)
+    assert [(a, places[b]) for a, b in patience_diff(partner, excerpt)] == patience_diff(partner, whole)
+    assert len(excerpt) <= 2 * sum(item in partner for item in whole) + 1
+
+
+def test_a_long_document_travels_once_and_a_much_copied_one_is_spread(spark):
+    key = "STRUCT<doc_id: BIGINT, lines: INT>"
+    anthology, original, short = (0, 5000), (1, 10), [(number, 10) for number in range(2, 302)]
+    rows = [(row, earlier) for row in short for earlier in (anthology, original)]
+    pairs = spark.createDataFrame(rows, f"row {key}, earlier {key}")
+    outlines = spark.createDataFrame([(row,) for row in (anthology, original, *short)], f"row {key}")
+    bundles = bundle_pairs(pairs, outlines, 500).collect()
+    assert Counter(bundle.host.row for bundle in bundles) == {anthology: 1, original: 6}
+    assert sorted((guest.row, bundle.host.row) for bundle in bundles for guest in bundle.guests) == rows
+
+
+def test_an_anthology_loses_what_came_before_it_and_keeps_what_is_quoted_later(spark):
+    keys = [key for key in range(401) if key != 200]
+    rows = [(200, "\n".join(map(line, keys))), *((key, f"{line(key)}\nBy {key}.") for key in keys)]
+    result = collected(remove_common_blocks(documents_of(spark, rows), bundle_lines=1))
+    expected = {key: (text, []) if key < 200 else (f"By {key}.", [200]) for key, text in rows}
+    expected[200] = "\n".join(map(line, keys[200:])), keys[:200]
+    assert {row["doc_id"]: (row["text"], row["source_ids"]) for row in result} == expected
+
+
 def test_deletes_aligned_blocks_from_the_later_document_only(spark):
     a, b, c, d = map(line, "abcd")
     passage = "\n".join(prose(f"verse {number}", 5) for number in range(12))

@@ -10,7 +10,7 @@ text of a tile only its number of links and one text that it is connected to.
 """
 
 from dataclasses import dataclass
-from functools import cached_property, partial
+from functools import cache, cached_property, partial
 from itertools import accumulate
 from math import ceil, exp, lgamma, log
 
@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from fleetfolio.llm.batches import Batches, ranges, text_batches
+from fleetfolio.llm.batches import Batches, owners, ranges, text_batches
 from fleetfolio.llm.corpus import ROW_KEY, keyed_texts, row_key, unused_name, with_findings
 from fleetfolio.llm.words import Words, mix, window_hashes, window_ranks
 from fleetfolio.operators.graphs import connected_components
@@ -183,24 +183,33 @@ def _sketch(similarity: Similarity, batches: Batches) -> Batches:
         )
 
 
-class _ShingleSets:
-    """The exact shingle sets of some texts. They are built only if a pair survives pruning."""
+class ShingleSets:
+    """The exact shingle sets of some texts, each kept as its *deviations* from what most of them hold.
 
-    def __init__(self, texts: pa.Array, size: int):
-        self._texts, self._size = texts, size
+    Two sets differ in just the shingles where one deviates and the other doesn't. Near copies have few deviations,
+    so comparing them costs what was edited, however long they are.
+    """
 
-    @cached_property
-    def _sets(self) -> list[np.ndarray]:
-        words = Words(self._texts, lower=True)
+    def __init__(self, texts: pa.Array, size: int):
+        words = Words(texts, lower=True)
         codes = words.strings().dictionary_encode().indices.to_numpy() + 1
-        padded, starts, first = _shingles(words, codes, self._size)
-        return [np.unique(ranks) for ranks in np.split(window_ranks(padded, starts, self._size), first[1:])]
+        padded, starts, first = _shingles(words, codes, size)
+        sets = [np.unique(ranks) for ranks in np.split(window_ranks(padded, starts, size), first[1:])]
+        usual = np.flatnonzero(2 * np.bincount(np.concatenate(sets)) > len(sets))
+        self.deviations = [np.setxor1d(own, usual, assume_unique=True) for own in sets]
+        self._sizes, self._counts = (np.fromiter(map(len, parts), np.int64) for parts in (sets, self.deviations))
+
+        shingles = np.concatenate(self.deviations)
+        self._deviants = owners(self._counts)[np.argsort(shingles)]
+        self._deviant_counts = np.bincount(shingles)
+        self._first_deviants = np.cumsum(self._deviant_counts) - self._deviant_counts
 
     def jaccard(self, text: int, others: np.ndarray) -> np.ndarray:
-        own, theirs = self._sets[text], [self._sets[other] for other in others.tolist()]
-        sizes = np.fromiter(map(len, theirs), np.int64)
-        common = np.add.reduceat(np.isin(np.concatenate(theirs), own, kind="table"), np.cumsum(sizes) - sizes)
-        return common / (len(own) + sizes - common)
+        own = self.deviations[text]
+        alike = self._deviants[ranges(self._first_deviants[own], self._deviant_counts[own])]
+        different = len(own) + self._counts[others] - 2 * np.bincount(alike, minlength=len(self._sizes))[others]
+        common = (self._sizes[text] + self._sizes[others] - different) // 2
+        return common / (common + different)
 
 
 def prune(similarity: Similarity, values: np.ndarray, text: int, candidates: np.ndarray) -> np.ndarray:
@@ -220,7 +229,8 @@ def _join_tile(similarity: Similarity, tile: pa.Table, low_block: int, high_bloc
     bands = tile["bands"].combine_chunks().flatten().to_numpy().reshape(len(tile), -1)
     led_bands, led = tile["led_bands"].combine_chunks(), np.zeros(bands.shape, np.bool_)
     led[led_bands.value_parent_indices().to_numpy(), led_bands.flatten().to_numpy()] = True
-    shingles = _ShingleSets(tile["text"].combine_chunks(), similarity.shingle_words)
+    # The sets are built only if a pair survives pruning.
+    shingles = cache(lambda: ShingleSets(tile["text"].combine_chunks(), similarity.shingle_words))
 
     links, connected, high = np.zeros(len(tile), np.int64), nodes.copy(), np.flatnonzero(blocks == high_block)
     for text in np.flatnonzero(blocks == low_block):
@@ -229,7 +239,7 @@ def _join_tile(similarity: Similarity, tile: pa.Table, low_block: int, high_bloc
         candidates = others[agree.any(axis=1) & led[text, agree.argmax(axis=1)]]
         credible = prune(similarity, bands.view(np.uint16), text, candidates)
         if len(credible):
-            similar = credible[shingles.jaccard(text, credible) >= similarity.threshold]
+            similar = credible[shingles().jaccard(text, credible) >= similarity.threshold]
             links[text] += copies[similar].sum()
             links[similar] += copies[text]
             joined = np.unique(connected[np.append(similar, text)])

@@ -2,10 +2,13 @@ from collections import Counter, defaultdict
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from fleetfolio.llm import plans
-from fleetfolio.llm.jaccard_join import Similarity, drop_near_duplicates, prune, similarity_classes
+from fleetfolio.llm.jaccard_join import ShingleSets, Similarity, drop_near_duplicates, prune, similarity_classes
 from tests.llm.texts import ODD_ROWS, collected, documents_of, lower_ascii, prose, table_rows, words_of
 
 COLUMNS = ("doc_id", "class_id", "class_size", "n_links", "n_copies")
@@ -77,6 +80,23 @@ def test_pruning_drops_distant_candidates_and_keeps_those_at_the_threshold():
     assert prune(similarity, values, 0, np.arange(1, len(values))).tolist() == list(range(1, 5001))
 
 
+@given(st.lists(st.text("abc", max_size=12), min_size=1, max_size=7), st.integers(1, 3))
+@settings(deadline=None)
+def test_verification_is_exact(texts, size):
+    sets = [{text[start : start + size] for start in range(max(len(text) - size + 1, 1))} for text in texts]
+    shingles = ShingleSets(pa.array(map(" ".join, texts)), size)
+    for number, own in enumerate(sets):
+        expected = [len(own & other) / len(own | other) for other in sets]
+        assert shingles.jaccard(number, np.arange(len(sets))).tolist() == expected
+
+
+def test_near_copies_are_compared_by_their_edits_alone():
+    base = prose("base", 5000)
+    shingles = ShingleSets(pa.array(edited(base, seed, 2) for seed in range(20)), 5)
+    # An edited word takes five shingles away and brings five new ones.
+    assert max(map(len, shingles.deviations)) <= 2 * 10
+
+
 def test_one_document_of_each_class_stays(spark):
     text = prose("kept", 300)
     documents = documents_of(spark, [(3, text), (2, edited(text, 0, 1)), (1, text), (1, text), (4, None), (5, "")])

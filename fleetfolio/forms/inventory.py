@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from fleetfolio.forms.stores import BY_CODE, BY_ID, Store
 from fleetfolio.forms.templates import stored_template
 from fleetfolio.functions.codec import value_paths
-from fleetfolio.functions.columns import let, not_null
+from fleetfolio.functions.columns import let, not_null, once
+from fleetfolio.functions.json_text import may_be_too_deep, parse_whole
 from fleetfolio.functions.numbers import digits_to_long
 from fleetfolio.functions.tagged import SCALAR, read_attributes, scalar_text
 from fleetfolio.operators.graphs import resolve_ancestry
@@ -15,6 +16,7 @@ from fleetfolio.operators.graphs import resolve_ancestry
 COMPARED_ATTRIBUTES = ["type", "status", "account_name"]
 
 _TYPE_BY_TAG = {"S": "string", "N": "number", "BOOL": "boolean", "NULL": "null", "L": "array", "M": "object"}
+_HUGE_EXPONENT = r'\{\s*"N"\s*:\s*"[-+.\d]+[eE][-+]?0*[1-9]\d{3,}"'
 _LABELLED_VALUE = (
     "label: STRUCT<S: STRING>, "
     "field_value: STRUCT<S: STRING, N: STRING, BOOL: BOOLEAN, NULL: BOOLEAN, L: ARRAY<STRUCT<>>, M: STRUCT<>>"
@@ -53,6 +55,25 @@ def attribute_census(items: DataFrame, store: Store) -> DataFrame:
     )
 
 
+def item_health(items: DataFrame, store: Store) -> DataFrame:
+    """Each item's size in `bytes`, and whatever makes other jobs treat it specially.
+
+    An item that isn't `readable` matches no search and counts as empty when updated. A `very_deep` one is beyond
+    Spark's parser, so it is slow to read and may not decode. `huge_exponents` counts the numbers that keep an
+    exponent of 1,000 or more instead of being spelt out. These two are null for an unreadable item.
+    """
+    attrs, readable = F.col("attrs"), F.col("readable")
+    very_deep = may_be_too_deep(attrs) & parse_whole(attrs, f"STRUCT<id: {SCALAR}>").isNull()
+    return items.withColumn("readable", once(read_attributes(attrs, {"id": SCALAR}).isNotNull())).select(
+        F.lit(store.name).alias("store"),
+        F.col(store.key).cast("string").alias("item_key"),
+        F.octet_length(attrs).cast("long").alias("bytes"),
+        readable,
+        F.when(readable, very_deep).alias("very_deep"),
+        F.when(readable, F.regexp_count(attrs, F.lit(_HUGE_EXPONENT))).alias("huge_exponents"),
+    )
+
+
 def _attribute_texts(*names: str) -> Column:
     """Selects one column per attribute with its string or number text, which is null in an unreadable item."""
 

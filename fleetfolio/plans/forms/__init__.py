@@ -186,6 +186,11 @@ def forms_attribute_census(spark: SparkSession, data_dir: str) -> DataFrame:
     return _for_both_stores(spark, lambda store: inventory.attribute_census(_items(spark, data_dir, store), store))
 
 
+def forms_item_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell for every item of both stores whether it is unreadable, very deep or holds numbers too long to spell."""
+    return _for_both_stores(spark, lambda store: inventory.item_health(_items(spark, data_dir, store), store))
+
+
 def forms_hierarchy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Resolve every form's top ancestor and depth, and expose broken and circular chains."""
     return inventory.form_hierarchy(_items(spark, data_dir, BY_ID))

@@ -4,7 +4,7 @@ import json
 
 import pytest
 
-from fleetfolio.forms import pipeline, requests, responses, search, sync, transfer
+from fleetfolio.forms import inventory, pipeline, requests, responses, search, sync, transfer
 from fleetfolio.forms.stores import BY_CODE, BY_ID
 from fleetfolio.plans.forms import ATTACHMENT, LINK
 from fleetfolio.plans.registry import PLANS
@@ -40,6 +40,31 @@ def test_syncing_twice_equals_syncing_once_and_reports_what_it_skips(spark, odd_
     assert_rows(sync.skipped_table(spark, f"{tmp_path}/skipped").read(), skipped * 2)
 
 
+def test_health_marks_the_items_that_other_jobs_treat_specially(spark):
+    numbers = '{"a":{"N":"1e1000"},"b":{"L":[{ "N" : "-2.5E-012345" },{"N":"1e999"},{"N":"1e0400"}]}}'
+    findings = {
+        '{"id":{"L":[]}}': (True, False, 0),
+        numbers: (True, False, 2),
+        json.dumps({"quoted": {"S": numbers * 50}}): (True, False, 0),
+        '{"a":' + '{"L":[' * 600 + '{"N":"1e5000"}' + "]}" * 600 + "}": (True, True, 1),
+        numbers[:-1]: (False, None, None),
+        '{"a":{"S":5}}': (False, None, None),
+        None: (False, None, None),
+    }
+    health = inventory.item_health(table_of(spark, "forms_by_id", *enumerate(findings)), BY_ID)
+    expected = [("id", str(key), attrs and len(attrs), *findings[attrs]) for key, attrs in enumerate(findings)]
+    assert_rows(health, expected)
+
+
+def test_health_covers_every_item_of_both_stores(spark, sample_dir):
+    expected = [
+        (store, str(key), len(attrs.encode()), True, False, 0)
+        for store in form_model.KEYS
+        for key, attrs in form_model.stored(sample_dir, store).items()
+    ]
+    assert_rows(PLANS["forms_item_health"](spark, sample_dir), expected)
+
+
 def test_a_preview_ignores_key_order_spacing_and_escapes(spark, odd_dir):
     saved = [read_input(spark, odd_dir, name) for name in ("form_listings", "form_details")]
     respelled = {

@@ -1,7 +1,7 @@
 """Removing blocks of lines that a document took over from an earlier one, by pairwise patience alignment."""
 
 import string
-from bisect import bisect_left
+from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
 from collections.abc import Callable, Iterator, Sequence
 from functools import partial
@@ -19,25 +19,18 @@ from fleetfolio.llm.corpus import ROW_KEY, keyed_texts, text_function, with_find
 from fleetfolio.operators.joins import lookup
 from fleetfolio.sources.scratch import release, stage
 
-# A document's lines that aren't blank: where they are, their lengths and hashes, and the passages that they begin.
-_OUTLINE = "numbers ARRAY<INT>, lengths ARRAY<INT>, hashes ARRAY<BIGINT>, passages ARRAY<BIGINT>"
+# A document's lines that aren't blank: where they are, their lengths and hashes, and the passages they begin and end.
+_OUTLINE = "numbers ARRAY<INT>, lengths ARRAY<INT>, hashes ARRAY<BIGINT>, begun ARRAY<BIGINT>, ended ARRAY<BIGINT>"
 # Lines to delete from the document `row`, because they are in an earlier one.
 _BLOCKS = f"ARRAY<STRUCT<row: {ROW_KEY}, source_id: BIGINT, first: INT, last: INT>>"
 
 
-def remove_common_blocks(
-    documents: DataFrame,
-    min_block_chars: int = 40,
-    max_frequency: int = 16,
-    min_passage_chars: int = 200,
-    bundle_lines: int = 10_000,
-) -> DataFrame:
-    """Delete from `text` the blocks of lines that align with an earlier, overlapping document.
+def remove_common_blocks(documents: DataFrame, min_block_chars: int = 40, bundle_lines: int = 10_000) -> DataFrame:
+    """Delete from `text` every block of lines that has `min_block_chars` and is in an earlier document too.
 
-    A line of `min_block_chars` that at most `max_frequency` documents hold is *rare*, and pairs each of them with
-    the first that holds it. A short or frequent line, such as a heading or a licence notice, proves no overlap by
-    itself. But together with the lines after it, up to `min_passage_chars`, it does so at any frequency, so widely
-    copied text is found as well. Pairs therefore grow with the lines, never with the square of a group.
+    A *passage* is a line of `min_block_chars`, or a shorter one with as many lines after it, or before it, as make
+    up that length. It pairs each document that holds it with the first that does, however many there are. Passages
+    cover every line of a block, so none is missed, and pairs grow with the lines, never with the square of a group.
 
     Each pair is aligned by patience diff, on the input texts. Aligned runs of `min_block_chars` go from the later
     document. One alignment cannot hold a passage that has changed places or that either document has twice, so such
@@ -49,10 +42,10 @@ def remove_common_blocks(
     document. Null and empty texts stay as they are, texts of any length are read whole, and an empty table gives
     an empty result.
     """
-    outline = text_function(partial(_outline, min_passage_chars=min_passage_chars), _OUTLINE)
+    outline = text_function(partial(_outline, min_chars=min_block_chars), _OUTLINE)
     outlines = keyed_texts(documents).select("row", F.inline(F.array(outline("text")))).dropDuplicates(["row"])
     outlines = stage(outlines.withColumn("row", F.col("row").withField("lines", F.size("hashes"))))
-    pairs = stage(overlapping_pairs(outlines, min_block_chars, max_frequency))
+    pairs = stage(overlapping_pairs(outlines))
     blocks = bundle_pairs(pairs, outlines, bundle_lines).select(F.inline(_aligner(min_block_chars)("host", "guests")))
     deletions = stage(
         blocks.select("row", "source_id", F.explode(F.sequence("first", "last")).alias("number"))
@@ -63,26 +56,15 @@ def remove_common_blocks(
     return with_findings(documents, deletions, _without_deleted_lines)
 
 
-def overlapping_pairs(outlines: DataFrame, min_line_chars: int, max_frequency: int) -> DataFrame:
-    """The distinct pairs of a document, `row`, and an `earlier` one that it shares a rare line or a passage with."""
-    lines = outlines.select("row", F.inline(F.arrays_zip("hashes", "lengths", "passages")))
-    lines = lines.toDF("row", "line", "length", "passage")
-    is_long = F.col("length") >= min_line_chars
-    shared = _with_first_holder(lines.where(is_long), "line")
-    is_rare = F.col("holders") <= max_frequency
-    others = lines.where(~is_long).unionByName(shared.where(~is_rare).select(lines.columns))
-    passages = _with_first_holder(others.select("row", "passage").dropna(), "passage")
-    pairs = shared.where(is_rare).select("row", "earlier").unionByName(passages.select("row", "earlier"))
+def overlapping_pairs(outlines: DataFrame) -> DataFrame:
+    """The distinct pairs of a document, `row`, and an `earlier` one that is the first to hold one of its passages."""
+    passages = F.array_distinct(F.array_compact(F.concat("begun", "ended")))
+    held = outlines.select("row", F.explode(passages).alias("passage"))
+    counted = held.groupBy("passage").agg(F.count("*").alias("holders"), F.min("row").alias("earlier"))
+    pairs = lookup(held, counted.where("holders > 1"), ["passage"], "inner").select("row", "earlier")
     return pairs.where(F.col("earlier") < F.col("row")).distinct()
 
 
-def _with_first_holder(rows: DataFrame, key: str) -> DataFrame:
-    """The rows whose `key` several documents hold, with the number of these `holders` and the first, `earlier`."""
-    holders = rows.select(key, "row").distinct().groupBy(key)
-    counted = holders.agg(F.count("*").alias("holders"), F.min("row").alias("earlier"))
-    return lookup(rows, counted.where("holders > 1"), [key], "inner")
-
-
 def bundle_pairs(pairs: DataFrame, outlines: DataFrame, bundle_lines: int) -> DataFrame:
     """Gather pairs by their longer document, whose outline is the `host`, with those of the shorter as `guests`.
 
@@ -126,22 +108,38 @@ def _hash(text: str) -> int:
     return xxh3_64_intdigest(text.encode()) - (1 << 63)
 
 
-def _outline(texts: pa.Array, min_passage_chars: int) -> dict:
-    outlines = {"numbers": [], "lengths": [], "hashes": [], "passages": []}
+def _outline(texts: pa.Array, min_chars: int) -> dict:
+    outlines = {"numbers": [], "lengths": [], "hashes": [], "begun": [], "ended": []}
     for text in texts.to_pylist():
         stripped = [line.strip(string.whitespace) for line in text.split("\n")]
         lines = list(filter(None, stripped))
-        before = list(accumulate(map(len, lines), initial=0))
-        ends = (bisect_left(before, chars + min_passage_chars) for chars in before[:-1])
+        lengths, hashes = list(map(len, lines)), list(map(_hash, lines))
+        before = list(accumulate(lengths, initial=0))
+        begun, ended = hashes.copy(), [None] * len(lines)
+        for line in (line for line, length in enumerate(lengths) if length < min_chars):
+            start, end = _passage_to(line, before, min_chars).start, _passage_from(line, before, min_chars).stop
+            begun[line] = _hash("\n".join(lines[line:end])) if end <= len(lines) else None
+            # A passage that would be too short without its last line is already the one that its first line begins.
+            if start >= 0 and before[line] - before[start] >= min_chars:
+                ended[line] = _hash("\n".join(lines[start : line + 1]))
         outlines["numbers"].append([number for number, line in enumerate(stripped) if line])
-        outlines["lengths"].append([len(line) for line in lines])
-        outlines["hashes"].append([_hash(line) for line in lines])
-        outlines["passages"].append(
-            [_hash("\n".join(lines[start:end])) if end <= len(lines) else None for start, end in enumerate(ends)]
-        )
+        outlines["lengths"].append(lengths)
+        outlines["hashes"].append(hashes)
+        outlines["begun"].append(begun)
+        outlines["ended"].append(ended)
     return outlines
 
 
+def _passage_from(line: int, before: list[int], min_chars: int) -> range:
+    """The passage that a line begins, given the characters `before` each. It overshoots if the text ends too soon."""
+    return range(line, bisect_left(before, before[line] + min_chars, lo=line + 1))
+
+
+def _passage_to(line: int, before: list[int], min_chars: int) -> range:
+    """The passage that a line ends. It starts at -1 if the text begins too late."""
+    return range(bisect_right(before, before[line + 1] - min_chars, hi=line + 1) - 1, line + 1)
+
+
 def _aligner(min_chars: int) -> Callable[..., Column]:
     """A column function that gives the blocks to delete, for a host and its guests."""
     schema = DataType.fromDDL(_BLOCKS)
@@ -180,28 +178,19 @@ class LineIndex:
 
 
 def _common_blocks(earlier: dict, later: dict, min_chars: int) -> list[Sequence[int]]:
-    """The lines in the outline `later` of each long enough run that is aligned without a gap on either side."""
+    """The lines in the outline `later` of each long enough aligned run, and of the shared passages that these miss."""
     matches = patience_diff(earlier["hashes"], later["hashes"])
     shifts = [(source - rank, line - rank, line) for rank, (source, line) in enumerate(matches)]
     runs = ([line for _, _, line in run] for _, run in groupby(shifts, lambda entry: entry[:2]))
     blocks = [run for run in runs if sum(later["lengths"][line] for line in run) >= min_chars]
 
     aligned = {line for block in blocks for line in block}
-    sources = {passage: place for place, passage in enumerate(earlier["passages"]) if passage is not None}
-    shared = ((sources[passage], line) for line, passage in enumerate(later["passages"]) if passage in sources)
-    strays = [(source, line) for source, line in shared if line not in aligned]
-    return [*blocks, *_runs_from(strays, earlier["hashes"], later["hashes"])]
-
-
-def _runs_from(starts: list[tuple[int, int]], earlier: list[int], later: list[int]) -> Iterator[range]:
-    """Follow pairs of equal lines for as long as both documents agree. No line of `later` is followed twice."""
-    end = 0
-    for source, line in starts:
-        if line >= end:
-            end = line
-            while source < len(earlier) and end < len(later) and earlier[source] == later[end]:
-                source, end = source + 1, end + 1
-            yield range(line, end)
+    before = list(accumulate(later["lengths"], initial=0))
+    for name, lines_of in (("begun", _passage_from), ("ended", _passage_to)):
+        known = set(earlier[name]) - {None}
+        shared = (lines_of(line, before, min_chars) for line, passage in enumerate(later[name]) if passage in known)
+        blocks += [lines for lines in shared if not aligned.issuperset(lines)]
+    return blocks
 
 
 def patience_diff(left: Sequence, right: Sequence) -> list[tuple[int, int]]:

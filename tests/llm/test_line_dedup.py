@@ -1,5 +1,6 @@
 from collections import Counter, defaultdict
 from itertools import combinations, pairwise
+from random import Random
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -15,6 +16,26 @@ def line(seed) -> str:
     return prose(seed, 14)
 
 
+def lines_of(text: str) -> list[str]:
+    return [part.strip() for part in text.split("\n") if part.strip()]
+
+
+def lines_left(texts: dict[int, str]) -> dict[int, list[str]]:
+    """Each document's lines outside the runs of 40 characters that any earlier document has at any place."""
+    lines, places, left = {key: lines_of(texts[key]) for key in sorted(texts)}, defaultdict(list), {}
+    for key, own in lines.items():
+        gone = set()
+        for first, part in enumerate(own):
+            for earlier, source in places[part]:
+                size = [*(a == b for a, b in zip(own[first:], lines[earlier][source:])), False].index(False)
+                if sum(map(len, own[first : first + size])) >= 40:
+                    gone.update(range(first, first + size))
+        left[key] = [part for place, part in enumerate(own) if place not in gone]
+        for place, part in enumerate(own):
+            places[part].append((key, place))
+    return left
+
+
 @given(st.lists(st.integers(0, 6), max_size=14), st.lists(st.integers(0, 6), max_size=14))
 @settings(deadline=None)
 def test_alignment_pairs_equal_items_in_order(left, right):
@@ -76,7 +97,8 @@ def test_deletes_aligned_blocks_from_the_later_document_only(spark):
         5: (f"{d}\n{line(5)}\n{c}", line(5)),
         10: (f"{passage}\n{line(10)}",) * 2,
         **{key: (f"{line(key)}\n{passage}", line(key)) for key in range(11, 40)},
-        **{key: (f"{line(key)}\n{NOTICE}",) * 2 for key in range(40, 70)},
+        40: (f"{line(40)}\n{NOTICE}",) * 2,
+        **{key: (f"{line(key)}\n{NOTICE}", line(key)) for key in range(41, 70)},
     }
     rows = [*ODD_ROWS, *((key, text) for key, (text, _) in given_and_expected.items())]
     result = collected(remove_common_blocks(documents_of(spark, rows)))
@@ -107,36 +129,37 @@ def test_passages_go_even_if_they_changed_places_or_are_held_twice(spark):
     assert result == {key: text for key, text, _ in originals} | {key: own for key, _, own in borrowers}
 
 
+def test_a_block_goes_however_many_documents_hold_it(spark):
+    rows, expected = [], {}
+    for holders in (2, 17, 1000):
+        verse = "\n".join(f"Verse {number} of {holders:04d}" for number in range(3))
+        for block, own in ((f"{holders:040d}", "By {}."), (verse, "By {}."), (f"{holders:0150d}", "")):
+            first = len(rows)
+            rows += [(key, f"{block}\n{own.format(key)}".strip()) for key in range(first, first + holders)]
+            expected |= {key: (own.format(key), [first]) for key, _ in rows[first:]} | {first: (rows[first][1], [])}
+    result = collected(remove_common_blocks(documents_of(spark, rows)))
+    assert {row["doc_id"]: (row["text"], row["source_ids"]) for row in result} == expected
+
+
+def test_a_block_s_short_ends_go_even_if_its_long_line_first_stood_alone(spark):
+    rows = list(enumerate([NOTICE, *[f"{NOTICE}\nYes."] * 2, *[f"No.\n{NOTICE}"] * 2]))
+    result = {row["doc_id"]: row["text"] for row in collected(remove_common_blocks(documents_of(spark, rows)))}
+    assert result == dict(enumerate([NOTICE, "Yes.", "", "No.", ""]))
+
+
+def test_documents_made_of_the_same_few_lines_lose_exactly_their_common_blocks(spark):
+    random, parts = Random(0), ["x" * length for length in (1, 3, 6, 9, 13, 19, 20, 21, 30, 39, 40, 60)]
+    texts = {key: "\n".join(random.choices(parts, k=random.randint(1, 25))) for key in range(150)}
+    result = collected(remove_common_blocks(documents_of(spark, list(texts.items()))))
+    assert {row["doc_id"]: lines_of(row["text"]) for row in result} == lines_left(texts)
+
+
 def test_empty_table(spark):
     assert remove_common_blocks(documents_of(spark, [])).collect() == []
 
 
 def test_plan_matches_aligning_documents_one_by_one(spark, sample_dir):
     texts = {row["doc_id"]: row["text"] for row in table_rows(sample_dir, "documents")}
-    lines = {key: [part.strip() for part in texts[key].split("\n") if part.strip()] for key in sorted(texts)}
-    holders = defaultdict(list)
-    for key, own in lines.items():
-        for part in set(own):
-            holders[part].append(key)
-
-    def partner(own, start):
-        if len(own[start]) >= 40 and len(holders[own[start]]) <= 16:
-            return holders[own[start]][0]
-        for end in range(start + 1, len(own) + 1):
-            if sum(map(len, own[start:end])) >= 200:
-                passage = "\n".join(["", *own[start:end], ""])
-                return next(key for key in holders[own[start]] if passage in "\n".join(["", *lines[key], ""]))
-        return None
-
     result = plans.deduplicated_lines(spark, sample_dir).collect()
     assert len(result) == len(texts) and sum(row.n_removed_lines for row in result) > 0
-    for row in result:
-        own, gone = lines[row.doc_id], set()
-        for earlier in {partner(own, start) for start in range(len(own))} - {None, row.doc_id}:
-            aligned = set(patience_diff(lines[earlier], own))
-            for source, first in (pair for pair in aligned if (pair[0] - 1, pair[1] - 1) not in aligned):
-                size = next(size for size in range(len(own) + 1) if (source + size, first + size) not in aligned)
-                if sum(map(len, own[first : first + size])) >= 40:
-                    gone.update(range(first, first + size))
-        kept = [part.strip() for part in row.text.split("\n") if part.strip()]
-        assert kept == [part for place, part in enumerate(own) if place not in gone]
+    assert {row.doc_id: lines_of(row.text) for row in result} == lines_left(texts)

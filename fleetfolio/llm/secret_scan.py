@@ -57,6 +57,8 @@ _PATH_STEP = re.compile(r"[^/]{16,}")
 _SEPARATOR = re.compile(r"[-_]+")
 _LONGEST_LABEL = 32
 _CONTROL_BYTES = bytes([*range(9), *range(14, 32)])
+# Text within binary data, in UTF-8 or UTF-16. Every match of `KINDS` lies in one: the shortest has 12 characters.
+_STRING = re.compile(rf"(?:[\t-\r -~]|{_UTF8_SEQUENCE.pattern}){{12,}}+|(?:[\t-\r -~]\x00){{11,}}+[\t-\r -~]*")
 
 # The first bytes of each compressed format that has a file reader.
 _READERS = {
@@ -232,7 +234,7 @@ def _is_text(data: bytes) -> bool:
 
 
 def _base64_layers(run: re.Match, above: _Origin | None) -> Iterator[Layer]:
-    """What a run of digits holds, if that is compressed or looks like text. Long words and names decode to noise.
+    """What a run of digits holds: all of it if that is compressed or looks like text, and else each string in it.
 
     The run may begin with a label, such as `v1-`. Text then shows at one of four alignments, and compressed data,
     which must be read from its first byte, behind the label's separator.
@@ -241,9 +243,15 @@ def _base64_layers(run: re.Match, above: _Origin | None) -> Iterator[Layer]:
     for skipped in (*range(4), *label_ends):
         digits = run[0][skipped:].rstrip("=")
         data = base64.urlsafe_b64decode(digits[: len(digits) - (len(digits) % 4 == 1)] + "==")
-        decoded = data.decode("latin-1")
+        decoded, offset = data.decode("latin-1"), run.start() + skipped
         if skipped < 4 and (_is_text(data) or _is_utf16(decoded)) or _compression(data[:_HEAD_BYTES]):
-            yield decoded, _Origin("base64", above, (run.start() + skipped, run.end()))
+            yield decoded, _Origin("base64", above, (offset, run.end()))
+        elif skipped < 4:
+            whole = _Origin("base64", above, (offset, run.end()))
+            for string in _STRING.finditer(decoded):
+                # Only every third byte begins where a digit does.
+                start, end = string.start() - string.start() % 3, string.end()
+                yield decoded[start:end], _Origin("base64", above, whole.locate(start, end))
 
 
 def _compression(data: bytes) -> str | None:

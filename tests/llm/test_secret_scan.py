@@ -6,9 +6,11 @@ import gzip
 import json
 import lzma
 import re
+import tarfile
 import zlib
 from collections import Counter
 from hashlib import sha256
+from random import Random
 from urllib.parse import quote, quote_plus
 
 import pytest
@@ -113,6 +115,34 @@ def test_a_label_before_base64_changes_no_finding(label, encoding):
     assert found_in(label + blob) == found_in(blob) != []
 
 
+def test_finds_secrets_in_an_encoded_archive():
+    content = SETTING + b"\nAKIA" + b"X" * 16
+    member = tarfile.TarInfo("made-up/settings.txt")
+    member.size = len(content)
+    found = found_in(base64.b64encode(member.tobuf() + content.ljust(1536, b"\0")).decode())
+    assert [(kind, layers) for kind, _, layers in found] == [("assign", ["base64"]), ("access", ["base64"])]
+
+
+@given(st.lists(st.sampled_from([*PARTS, "token=madeup", "\0", "x\0" * 11]), max_size=25).map("".join))
+@settings(deadline=None, max_examples=500)
+def test_binary_data_gives_every_match_of_the_patterns(text):
+    data = b"\xff" * 400 + text.encode()
+    secrets, _ = scan_text(base64.b64encode(data).decode(), LIMIT)
+    expected = {(kind, start * 4 // 3, -(-end * 4 // 3)) for kind, start, end in plain_spans(data.decode("latin-1"))}
+    assert {tuple(secret.values())[:3] for secret in secrets} >= expected
+
+
+@pytest.mark.parametrize("encoding", [*ENCODERS, "utf-16-le", "utf-16-be"])
+def test_text_within_binary_data_is_unwrapped_further(encoding):
+    inner = ENCODERS[encoding](SETTING) if encoding in ENCODERS else SETTING.decode().encode(encoding)
+    found = found_in(base64.b64encode(b"\xff" * 500 + inner + bytes(500)).decode())
+    assert "assign" in [kind for kind, _, _ in found]
+
+
+def test_noise_holds_no_secrets_and_does_not_use_up_the_budget():
+    assert scan_text(base64.encodebytes(Random(0).randbytes(50_000)).decode(), 0) == ([], True)
+
+
 def test_data_that_unpacks_to_itself_is_read_once(monkeypatch):
     monkeypatch.setattr(secret_scan, "_decompress", lambda layer, limit: ("gzip", layer.encode("latin-1")))
     assert found_in(base64.b64encode(SETTING).decode())

@@ -117,9 +117,10 @@ def _select(nodes: list[Node], measures: dict[Node, Density]) -> tuple[list[Node
     """The subtrees of content, and the least density on the path from the body to the greatest sum.
 
     Content may go on beside that path, for instance after an advert. What reaches the threshold there is taken if it
-    looks like more of the same, and so is the headline above the content.
+    looks like more of the same, and so is the headline above the content. `<article>` is a hint that only ever adds
+    text: the rest of the one around the greatest sum, and those beside it that are dense enough or much like it.
     """
-    best = max(_contenders(nodes, measures), key=lambda node: measures[node].total)
+    best = max(nodes, key=lambda node: measures[node].total)
     path = list(_ancestry(best))
     threshold = min(measures[node].density for node in path)
     main = next(node for node in path if _is_container(node, measures))
@@ -128,8 +129,7 @@ def _select(nodes: list[Node], measures: dict[Node, Density]) -> tuple[list[Node
     roots, needs_headline = [main], not measures[main].has_headline
     for step in path[path.index(main) : -1]:
         siblings = [node for node in step.parent.children if node in measures]
-        dense = (node for node in siblings if node is not step and measures[node].density >= threshold)
-        roots += [node for node in dense if _continues(node, step, main, measures)]
+        roots += [node for node in siblings if node is not step and _continues(node, step, main, measures, threshold)]
         above = [node for node in siblings[: siblings.index(step)] if measures[node].has_headline]
         if needs_headline and above:
             needs_headline = False
@@ -138,15 +138,6 @@ def _select(nodes: list[Node], measures: dict[Node, Density]) -> tuple[list[Node
     return roots, threshold
 
 
-def _contenders(nodes: list[Node], measures: dict[Node, Density]) -> list[Node]:
-    """All nodes, or only those within the articles that the page itself marks and gives a headline."""
-    marked = set()
-    for node in nodes:
-        if node.parent in marked or _is_article(node) and measures[node].has_headline and measures[node].plain_chars:
-            marked.add(node)
-    return [node for node in nodes if node in marked] or nodes
-
-
 def _is_article(node: Node) -> bool:
     return node.tag in ("article", "main") or node.attributes.get("role") in ("article", "main")
 
@@ -165,9 +156,13 @@ def _is_container(node: Node, measures: dict[Node, Density]) -> bool:
     return not is_single_line or node.tag in ("body", "main", "td") or node.parent.tag == "body"
 
 
-def _continues(node: Node, step: Node, main: Node, measures: dict[Node, Density]) -> bool:
+def _continues(node: Node, step: Node, main: Node, measures: dict[Node, Density], threshold: float) -> bool:
     """Whether a sibling of a `step` on the path is running text beside the content, or a box of the same kind."""
-    if main.tag in ("article", "main"):
+    own, content = measures[node], measures[main]
+    is_like_content = 4 * own.plain_chars >= content.plain_chars and 2 * own.density >= content.density
+    if node.tag == step.tag == "article":
+        return own.density >= threshold or is_like_content
+    if own.density < threshold:
         return False
     if node.tag is None or node.tag in _TEXT_PARTS:
         return step is main and node.parent.tag != "body"
@@ -176,8 +171,6 @@ def _continues(node: Node, step: Node, main: Node, measures: dict[Node, Density]
         return False
     if node.tag == "section" or kind and step is main:
         return True
-    own, content = measures[node], measures[main]
-    is_like_content = 4 * own.plain_chars >= content.plain_chars and 2 * own.density >= content.density
     return is_like_content and len(node.children) > 1 and "id" not in node.attributes
 
 

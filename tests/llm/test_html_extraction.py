@@ -38,6 +38,9 @@ LAYOUTS = {
     "clutter within": f"<article><h1>Title</h1><p>{A}<span class=ad>{NOISE}</span><div hidden>{NOISE}</div><p>Short."
     f"<script>if (a<b) w('</p>')</script><!-- <p>{NOISE} --><form><p>{NOISE}</form><p title='a>b'>{B}<p>{C}"
     f"<ul>{LINKS}</ul></article>",
+    "beside a teaser": f"<article><h1>Teaser</h1><p>{NOISE}</article><div><h1>Title</h1>{TEXT}</div>",
+    "split over articles": f"<article><h1>Title</h1><p>{A}<p>Short.<p>{B}</article><article><p>{C}</article>",
+    "going on after the article": f"<div><article><h1>Title</h1><p>{A}<p>Short.<p>{B}</article><p>{C}</div>",
 }
 
 
@@ -47,6 +50,12 @@ def test_finds_the_article_in_any_layout(layout):
     assert main_text(page) == f"Title\n{A}\nShort.\n{B}\n{C}"
 
 
+def test_a_story_s_thinner_part_is_kept_and_a_teaser_beside_it_is_not():
+    parts = [f"<h1>Title</h1><p>{A}<p>{B}<p>{C}", f"<h2>More</h2><p>{C}<p>Short.<p>{A}", f"<h1>Teaser</h1><p>{NOISE}"]
+    page = "".join(f"<article>{part}</article>" for part in parts)
+    assert main_text(page) == f"Title\n{A}\n{B}\n{C}\nMore\n{C}\nShort.\n{A}"
+
+
 def test_text_is_decoded_and_spaced():
     page = "<article><p> a\n\t<b>b</b>c <a href=x>&lt;d&gt;</a> &amp;amp; &#233;&#x41; 1 < 2 </p><ul><li>e<li>f</ul>"
     assert main_text(page) == "a bc <d> &amp; éA 1 < 2\ne\nf"

@@ -80,11 +80,18 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's secrets. The counts and the digest cover those in plain sight, and `spans` all of them."""
+    """Every document's secrets. The counts and the digest cover those in plain sight, and `spans` all of them.
+
+    A span is a pattern's whole match, so that of an assignment begins at its name.
+    """
+
+    def span(found: Column) -> Column:
+        kind, start, end = found["kind"], found["match_start"], found["end"]
+        rank = F.array_position(F.lit(list(KINDS)), kind)
+        return F.struct(start, rank, end, F.concat_ws(":", kind, start, end).alias("spelt"))
 
     def listed(secrets: Column) -> Column:
-        spelt = F.transform(secrets, lambda found: F.concat_ws(":", found["kind"], found["start"], found["end"]))
-        return F.array_join(spelt, ",")
+        return F.array_join(F.array_distinct(F.sort_array(F.transform(secrets, span))["spelt"]), ",")
 
     def count(kind: str) -> Column:
         return F.size(F.filter(plain, lambda found: found["kind"] == kind)).cast("long").alias(f"n_{kind}")

@@ -71,7 +71,8 @@ _READERS = {
 _WINDOW_BITS = {"zlib": zlib.MAX_WBITS, "deflate": -zlib.MAX_WBITS}
 _HEAD_BYTES = 512
 
-_SCAN = "secrets ARRAY<STRUCT<kind: STRING, start: BIGINT, end: BIGINT, layers: ARRAY<STRING>>>, complete BOOLEAN"
+_SECRET = "STRUCT<kind: STRING, start: BIGINT, end: BIGINT, layers: ARRAY<STRING>, match_start: BIGINT>"
+_SCAN = f"secrets ARRAY<{_SECRET}>, complete BOOLEAN"
 
 
 def find_secrets(documents: DataFrame, max_decoded_bytes: int = 64 << 20, mask: str = "<SECRET>") -> DataFrame:
@@ -80,7 +81,8 @@ def find_secrets(documents: DataFrame, max_decoded_bytes: int = 64 << 20, mask:
     Adds `secrets`, ordered by start and kind, and `redacted_text`, with `mask` in their place. A secret has a
     `kind`, a `start` and an exclusive `end` in code points of the input text, and the `layers` that hid it,
     outermost first. Under escapes the span is exact, under base64 it is the characters that hold the secret's bits,
-    and under compression it is the whole compressed block.
+    and under compression it is the whole compressed block. The pattern's whole match runs from `match_start` to `end`:
+    for an assignment it includes the name, which is not masked.
 
     Layers are unwrapped to any depth until nothing new appears. Against decompression bombs, one text may decode to
     `max_decoded_bytes` plus 32 times its length; if that stops the scan, `fully_decoded` is false.
@@ -145,7 +147,9 @@ def scan_text(text: str, max_decoded_bytes: int) -> tuple[list[dict], bool]:
             for match in pattern.finditer(layer):
                 if len(match[1]) >= least:
                     (start, end), layers = _trace(origin, match.span(1))
-                    secrets.setdefault((start, rank, end), {"kind": kind, "start": start, "end": end, "layers": layers})
+                    (match_start, _), _ = _trace(origin, match.span())
+                    secret = {"kind": kind, "start": start, "end": end, "layers": layers, "match_start": match_start}
+                    secrets.setdefault((start, rank, end), secret)
         for inner, inner_origin in _unwrap(layer, origin, budget):
             digest = blake2b(inner.encode(errors="surrogatepass")).digest()
             if inner and (mark := (digest, _trace(inner_origin, (0, len(inner)))[0])) not in seen:

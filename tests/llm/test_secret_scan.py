@@ -45,14 +45,14 @@ ENCODERS = {
 }
 
 
-def plain_spans(text):
+def plain_spans(text, group=1):
     patterns = {
         "assign": (r"""(?ai)(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 6),
         "access": ("(AKIA[A-Z0-9]+)", 20),
         "hex": ("([0-9a-f]+)", 24),
     }
     spans = [
-        (kind, *match.span(1))
+        (kind, *match.span(group))
         for kind, (pattern, least) in patterns.items()
         for match in re.finditer(pattern, text)
         if len(match[1]) >= least
@@ -163,12 +163,28 @@ def test_odd_rows_and_redaction(spark):
     assert find_secrets(documents_of(spark, [])).collect() == []
 
 
+def test_plan_reports_whole_matches_in_the_order_of_their_starts(spark, tmp_path):
+    cases = [
+        (None, "", ""),
+        ("token=short", "", ""),
+        ("\N{GRINNING FACE} PassWord = 'madeup1'", "assign:2:21", "assign:2:21"),
+        (f'token = "{"0f" * 12}"', "assign:0:33,hex:9:33", "assign:0:33,hex:9:33"),
+        (f"AKIA{'X' * 11}TOKEN=madeup1", "access:0:20,assign:15:28", "access:0:20,assign:15:28"),
+        ("a token%3Dmadeup1 secret:madeup2", "assign:18:32", "assign:2:17,assign:18:32"),
+        ("token=+madeup12345%20", "assign:0:18", "assign:0:18"),
+    ]
+    rows = [(doc_id, text) for doc_id, (text, _, _) in enumerate(cases)]
+    documents_of(spark, rows).select("doc_id", "text").write.parquet(f"{tmp_path}/documents.parquet")
+    result = plans.secret_findings(spark, str(tmp_path)).orderBy("doc_id").select("base_sha256", "spans")
+    assert result.collect() == [(sha256(plain.encode()).hexdigest(), spans) for _, plain, spans in cases]
+
+
 @pytest.mark.parametrize("folder", ["tiny_dir", "sample_dir"])
 def test_plan_matches_the_patterns(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
     result = {row.doc_id: row for row in plans.secret_findings(spark, data_dir).collect()}
     for document in table_rows(data_dir, "documents"):
-        row, spans = result[document["doc_id"]], plain_spans(document["text"])
+        row, spans = result[document["doc_id"]], plain_spans(document["text"], group=0)
         kinds, spelt = Counter(kind for kind, _, _ in spans), [":".join(map(str, span)) for span in spans]
         assert (row.n_assign, row.n_access, row.n_hex) == (kinds["assign"], kinds["access"], kinds["hex"])
         assert row.base_sha256 == sha256(",".join(spelt).encode()).hexdigest()

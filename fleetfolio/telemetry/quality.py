@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from fleetfolio.functions.columns import is_blank, names_where, not_null, once
 from fleetfolio.functions.json_text import json_type, members, parse_whole
 from fleetfolio.functions.utc import fortnight, micros, micros_between, midnight, utc_date, within_fortnights
-from fleetfolio.operators.joins import join_null_safe, lookup
+from fleetfolio.operators.joins import join_null_safe
 from fleetfolio.operators.ordered import accumulate, plan_slices, with_last_known
+from fleetfolio.operators.repeats import KEY_HASH, mark_repeats, repeated_hashes
 from fleetfolio.operators.rules import count_fired_rules
 from fleetfolio.sources.inputs import EVENT_FIELDS
 from fleetfolio.sources.scratch import stage, stage_measured
@@ -141,17 +142,20 @@ def reconcile_layers(messages: DataFrame, recovered: DataFrame, readings: DataFr
 def repeated_events(readings: DataFrame) -> DataFrame:
     """The events that occur more than once, with their number of variants and the columns that disagree."""
     others = [name for name in readings.columns if name not in EVENT_KEY]
-    keyed, key_hash = readings.where(not_null(*EVENT_KEY)), F.xxhash64(*EVENT_KEY).alias("key_hash")
+    keyed = readings.where(not_null(*EVENT_KEY))
     # Few events repeat, and the hashes of their keys tell which are worth comparing column by column.
-    repeated = keyed.groupBy(key_hash).count().where(F.col("count") > 1).drop("count")
-    suspects = lookup(keyed.select("*", key_hash), repeated, ["key_hash"], "left_semi")
-    variants = suspects.groupBy(readings.columns).count()
+    repeated = stage(repeated_hashes(keyed, EVENT_KEY))
+    marked = mark_repeats(keyed, EVENT_KEY, repeated).where(not_null(KEY_HASH))
+    # Both groupings include the hash, so they reuse the join's shuffle unless a hot key has to be split there.
+    suspects = marked.join(repeated.hint("merge"), KEY_HASH, "left_semi")
+    variants = suspects.groupBy(KEY_HASH, *readings.columns).count()
     # Inside a struct a null is a value, so it differs from the others instead of being skipped.
     differs = {name: F.min(F.struct(name)) != F.max(F.struct(name)) for name in others}
     return (
-        variants.groupBy(EVENT_KEY)
+        variants.groupBy(KEY_HASH, *EVENT_KEY)
         .agg(F.sum("count").alias("copies"), F.count("*").alias("variants"), names_where(differs).alias("differing"))
         .where(F.col("copies") > 1)
+        .drop(KEY_HASH)
     )
 
 

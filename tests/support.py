@@ -6,8 +6,11 @@ from datetime import UTC, datetime, timedelta
 
 import duckdb
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
+from fleetfolio.session import temporary_settings
 from fleetfolio.sources.inputs import EVENT_FIELDS, SCHEMAS
+from fleetfolio.sources.scratch import stage
 
 START = datetime(2025, 3, 3, 8, tzinfo=UTC)
 
@@ -46,6 +49,13 @@ def readings_of(spark, *changes):
     return spark.createDataFrame(rows, SCHEMAS["ev_readings"])
 
 
+def many_readings(spark, minutes, *changes):
+    """A stored table of the standard reading once a minute, and one more reading per dict of differences."""
+    rows = readings_of(spark, {}).withColumn("minute", F.explode(F.sequence(F.lit(0), F.lit(minutes - 1))))
+    rows = rows.withColumn("timestamp", F.timestamp_seconds(F.unix_seconds("timestamp") + 60 * F.col("minute")))
+    return stage(rows.drop("minute").unionByName(readings_of(spark, *changes)).coalesce(1))
+
+
 def body(**changes):
     return json.dumps({**READING, **changes}, default=lambda time: time.replace(tzinfo=None).isoformat())
 
@@ -76,6 +86,21 @@ def tuples(frame, *columns):
     return [tuple(row.values()) for row in records(frame.select(*columns) if columns else frame)]
 
 
+def rows_shuffled_with(frame, column):
+    """Compute a DataFrame, and count the rows in all of its shuffles that carry `column`."""
+
+    def rows_below(node):
+        children = node.children()
+        carries = node.nodeName() == "Exchange" and column in node.schema().fieldNames()
+        own = node.metrics().apply("shuffleRecordsWritten").value() if carries else 0
+        return own + sum(rows_below(children.apply(place)) for place in range(children.size()))
+
+    with temporary_settings(frame.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        fresh = frame.select("*")
+        fresh.collect()
+        return rows_below(fresh._jdf.queryExecution().executedPlan())
+
+
 def input_records(data_dir, name):
     return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
 

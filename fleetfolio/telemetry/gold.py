@@ -30,6 +30,8 @@ INCREMENTAL_FACT_SCHEMA = (
     "fact_id BIGINT, timestamp TIMESTAMP, station_id STRING, driver_id STRING, vehicle_id STRING, "
     f"event_date DATE, {_MEASURE_SCHEMA}, event_ingestion_time TIMESTAMP"
 )
+# The facts and their times have about a row per reading, and every load keeps a whole snapshot of both.
+_LARGE_TABLE = {"compression": "zstd"}
 
 
 @dataclass(frozen=True)
@@ -102,8 +104,12 @@ def refresh_vehicles(readings: DataFrame, location: str, earlier_vehicles: DataF
 
 def rebuild_facts(readings: DataFrame, history: DataFrame, location: str, load_time: datetime) -> DataFrame:
     """Overwrite the fact table, partitioned by date, and return it as read back."""
-    rows = star.by_event_date(star.keyed_facts(readings, history, load_time))
-    return replace_table(star.with_fact_id(rows), location, partition_by="event_date")
+    rows = star.keyed_facts(readings, history, load_time)
+    # What follows from the time and the load need not travel, and a vehicle's facts compress best side by side.
+    dated = star.by_event_date(rows.drop("time_sk", "event_ingestion_time"))
+    ordered = dated.sortWithinPartitions("event_date", "vehicle_id", "timestamp")
+    whole = ordered.withColumns({"time_sk": star.time_key(), "event_ingestion_time": instant(load_time)})
+    return replace_table(star.with_fact_id(whole.select(rows.columns)), location, "event_date", **_LARGE_TABLE)
 
 
 def build_star(
@@ -126,7 +132,7 @@ def build_star(
             drivers_then_facts,
             lambda: replace_table(star.dim_vehicle(readings), f"{gold}/dim_vehicle"),
             lambda: replace_table(star.dim_station(readings), f"{gold}/dim_station"),
-            lambda: replace_table(star.dim_time(readings), f"{gold}/dim_time"),
+            lambda: replace_table(star.dim_time(readings), f"{gold}/dim_time", **_LARGE_TABLE),
         ],
     )
     return Star(vehicles, stations, drivers, times, trips)

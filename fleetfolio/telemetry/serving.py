@@ -59,19 +59,25 @@ STATION_ACTIVITY_SQL = """
     JOIN {database}.dim_station USING (station_id)
 """
 
+# The facts are totalled before any dimension is joined. A driver's last date is that of their latest fact.
 DRIVER_ACTIVITY_SQL = """
-    SELECT driver_id, driver_name, effective_from, effective_to, is_current, zeroifnull(facts) AS facts,
-           zeroifnull(vehicles) AS vehicles, zeroifnull(stations) AS stations, last_date
-    FROM {database}.dim_driver d
-    LEFT JOIN (
-        SELECT driver_sk, count(*) AS facts, count(DISTINCT v.vehicle_id) AS vehicles,
-               count(DISTINCT s.station_id) AS stations, max(t.date) AS last_date
-        FROM {database}.fact_charging f
-        LEFT JOIN {database}.dim_time t ON f.time_sk = t.surrogate_key
+    WITH visits AS (
+        SELECT driver_sk, vehicle_id, station_id, count(*) AS facts, max(timestamp) AS last_time,
+               max_by(time_sk, timestamp) AS time_sk
+        FROM {database}.fact_charging
+        GROUP BY driver_sk, vehicle_id, station_id
+    ), totals AS (
+        SELECT driver_sk, sum(facts) AS facts, count(DISTINCT v.vehicle_id) AS vehicles,
+               count(DISTINCT s.station_id) AS stations, max_by(time_sk, last_time) AS time_sk
+        FROM visits f
         LEFT JOIN {database}.dim_vehicle v ON f.vehicle_id = v.vehicle_id
         LEFT JOIN {database}.dim_station s ON f.station_id = s.station_id
         GROUP BY driver_sk
-    ) ON driver_sk = d.surrogate_key
+    )
+    SELECT driver_id, driver_name, effective_from, effective_to, is_current, zeroifnull(facts) AS facts,
+           zeroifnull(vehicles) AS vehicles, zeroifnull(stations) AS stations, t.date AS last_date
+    FROM {database}.dim_driver d
+    LEFT JOIN (totals LEFT JOIN {database}.dim_time t ON time_sk = t.surrogate_key) ON driver_sk = d.surrogate_key
 """
 
 

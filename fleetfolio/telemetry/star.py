@@ -12,6 +12,7 @@ from fleetfolio.operators.dimensions import Type2Dimension
 from fleetfolio.operators.joins import lookup
 from fleetfolio.operators.ordered import number_rows, plan_slices
 from fleetfolio.operators.picking import greatest_per_key
+from fleetfolio.operators.repeats import KEY_HASH, mark_repeats, repeated_hashes
 
 GRAIN = ["timestamp", "station_id", "driver_id", "vehicle_id"]
 MEASURES = ["speed_kmh", "soc", "power_kw", "distance_delta_km", "odo_km", "is_charging"]
@@ -80,6 +81,13 @@ def facts(readings: DataFrame) -> DataFrame:
     return greatest_per_key(readings, GRAIN, MEASURES)
 
 
+def _facts_in_place(readings: DataFrame) -> DataFrame:
+    """The `facts` of a stored table, which is scanned three times so that only readings that may repeat are moved."""
+    marked = mark_repeats(readings.select(*GRAIN, *MEASURES), GRAIN, repeated_hashes(readings, GRAIN))
+    alone = F.col(KEY_HASH).isNull()
+    return marked.where(alone).drop(KEY_HASH).unionByName(facts(marked.where(~alone)))
+
+
 def current_drivers(history: DataFrame) -> DataFrame:
     """Each driver's current version as (`driver_sk`, `driver_name`); the highest key if there are several."""
     current = history.where("is_current").withColumnRenamed("surrogate_key", "driver_sk")
@@ -106,7 +114,7 @@ def with_fact_id(rows: DataFrame) -> DataFrame:
 
 def keyed_facts(readings: DataFrame, history: DataFrame, load_time: datetime) -> DataFrame:
     """The fact table's rows without their id. They point at their driver's current version, whatever their time."""
-    keyed = with_driver_key(facts(readings), history).withColumn("time_sk", time_key())
+    keyed = with_driver_key(_facts_in_place(readings), history).withColumn("time_sk", time_key())
     foreign_keys = ["vehicle_id", "station_id", "driver_sk", "time_sk"]
     return with_load_columns(keyed, load_time).select(
         *foreign_keys, "timestamp", "event_date", *MEASURES, "event_ingestion_time"

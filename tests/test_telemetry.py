@@ -6,13 +6,27 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from fleetfolio.operators import repeats
 from fleetfolio.plans import audits, ingest
 from fleetfolio.plans.analytics import TRAINING_CUTOFF
 from fleetfolio.sources.inputs import read_input
+from fleetfolio.sources.scratch import stage
 from fleetfolio.sources.tables import newest_snapshot
 from fleetfolio.sources.topics import folder_topic, publish
 from fleetfolio.telemetry import estimates, events, gold, journeys, layers, models, pipeline, quality, serving, star
-from tests.support import READING, assert_rows, at, body, messages_of, readings_of, records, table_of, tuples
+from tests.support import (
+    READING,
+    assert_rows,
+    at,
+    body,
+    many_readings,
+    messages_of,
+    readings_of,
+    records,
+    rows_shuffled_with,
+    table_of,
+    tuples,
+)
 
 DAY = 24 * 60
 NO_STATION = {
@@ -139,6 +153,35 @@ def test_the_star_is_consistent_and_a_second_build_changes_no_count(spark, rough
     assert tables.fact_trip.select("fact_id").dropna().distinct().count() == dict(counts)["fact_trip"]
 
 
+def test_only_readings_that_repeat_are_shuffled_to_pick_their_fact(spark):
+    readings = many_readings(spark, 5000, {"soc": 99}, {"soc": 1})
+    facts = star.keyed_facts(readings, stage(table_of(spark, "driver_history")), at(0))
+    assert rows_shuffled_with(facts, "vehicle_id") == 1
+    assert_rows(facts.groupBy("soc").count(), [(60, 4999), (99, 1)])
+
+
+def test_facts_are_exact_and_have_ids_of_their_own_when_the_filter_is_crowded(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "_WORDS", 16)
+    same_hash = [{"station_id": None, "driver_id": "x"}, {"station_id": "x", "driver_id": None}]
+    readings = many_readings(spark, 2000, *same_hash).union(many_readings(spark, 500).withColumn("soc", F.lit(99)))
+    facts = gold.derive_star(readings, table_of(spark, "driver_history"), at(0)).fact_trip
+    assert_rows(facts.groupBy("soc").count(), [(60, 1502), (99, 500)])
+    assert len(set(tuples(facts, "fact_id"))) == 2002
+
+
+def test_driver_activity_totals_the_facts_before_joining_them(spark, settings, tmp_path):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    others = [{"vehicle_id": "v2", "timestamp": None}, {"station_id": None}, {"driver_id": "d2", "timestamp": None}]
+    readings = many_readings(spark, 3 * DAY, *others, {"driver_id": None})
+    pipeline.refresh_serving(readings, f"{tmp_path}/gold", f"{tmp_path}/served", "activity", at(0))
+    activity = serving.driver_activity(spark, "activity")
+    assert rows_shuffled_with(activity, "driver_sk") < 100
+    assert_rows(
+        activity.select("driver_id", "facts", "vehicles", "stations", "last_date"),
+        [("d1", 3 * DAY + 2, 2, 1, date(2025, 3, 6)), ("d2", 1, 1, 1, None), (None, 0, 0, 0, None)],
+    )
+
+
 def test_orphans_and_doubled_keys_are_counted_for_every_foreign_key(spark):
     keys = spark.createDataFrame([(1,), (2,), (2,), (3,), (3,), (3,), (None,)], "key BIGINT")
     facts = keys.select([F.col("key").alias(column) for column, _, _ in serving.FOREIGN_KEYS])
